@@ -10,7 +10,13 @@ import numpy as np
 
 SIDE = 224
 _CENTRE = (SIDE - 1) / 2
-_FROM_CENTRE = np.arange(SIDE) - _CENTRE
+_FROM_CENTRE = np.arange(SIDE, dtype=np.float32) - _CENTRE
+_CHANNEL_BITS = np.array([[0xFF], [0xFF00], [0xFF0000]], np.int32)
+_BAND_ROWS = 32
+
+# Once glibc has seen a large block freed, it stops handing the kernels' short-lived arrays back to
+# the system after every use. The page faults this spares would double a warp's time.
+np.empty(2**24, np.uint8)
 
 
 def _nearest(length: int) -> np.ndarray:
@@ -30,15 +36,17 @@ def resize(rgb: np.ndarray) -> np.ndarray:
     return rgb.take(_nearest(rgb.shape[1]), axis=1).take(_nearest(rgb.shape[0]), axis=0)
 
 
-def _source_axis(per_x: float, per_y: float, offset: float) -> tuple[np.ndarray, np.ndarray]:
-    """Whole and fractional part of one source coordinate, for all output pixels."""
-    across = (per_x * _FROM_CENTRE).astype(np.float32)
-    down = (per_y * _FROM_CENTRE + offset + _CENTRE).astype(np.float32)
-    place = np.add.outer(down, across).ravel()
-    place.clip(0, SIDE - 1, out=place)
-    whole = np.floor(place)
-    place -= whole
-    return whole, place
+def _to_source(settings: Sequence[float]) -> np.ndarray:
+    """The matrix from an output pixel's (x, y, 1), counted from the centre, to its source."""
+    rotation, shift_x, shift_y, shear, zoom_x, zoom_y, flip = settings
+    turn, slant = radians(rotation), radians(shear)
+    rotate = [[cos(turn), -sin(turn), _CENTRE], [sin(turn), cos(turn), _CENTRE]]
+    stretch = [
+        [-zoom_x if flip else zoom_x, -zoom_y * sin(slant), SIDE * shift_x],
+        [0, zoom_y * cos(slant), SIDE * shift_y],
+        [0, 0, 1],
+    ]
+    return np.matmul(rotate, stretch).astype(np.float32)
 
 
 def _blend(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -49,26 +57,36 @@ def _blend(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
     return end
 
 
-def _warp(planes: np.ndarray, settings: Sequence[float]) -> np.ndarray:
-    """Sample (3, SIDE, SIDE) values bilinearly under an affine map, repeating the edges."""
-    rotation, shift_x, shift_y, shear, zoom_x, zoom_y, flip = settings
-    turn, slant = radians(rotation), radians(shear)
-    to_source = np.array([[cos(turn), -sin(turn)], [sin(turn), cos(turn)]]) @ np.array(
-        [
-            [-zoom_x if flip else zoom_x, -zoom_y * sin(slant), SIDE * shift_x],
-            [0.0, zoom_y * cos(slant), SIDE * shift_y],
-        ]
-    )
-    column, rightward = _source_axis(*to_source[0])
-    row, downward = _source_axis(*to_source[1])
+def _sample(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The three channels at each (column, row) of ``places``: bilinear, with repeated edges."""
+    places = places.clip(0, SIDE - 1)
+    column, row = whole = np.floor(places)
+    rightward, downward = places - whole
     corner = (row * SIDE + column).astype(np.intp)
-    warped = np.empty((3, SIDE * SIDE), np.float32)
-    for channel, plane in enumerate(planes.reshape(3, -1)):
-        # A neighbour beyond the last row or column has weight 0, so any value will do for it.
-        near = [plane[step:].take(corner, mode="wrap") for step in (0, 1, SIDE, SIDE + 1)]
-        upper, lower = _blend(near[0], near[1], rightward), _blend(near[2], near[3], rightward)
-        warped[channel] = _blend(upper, lower, downward)
-    return warped.reshape(3, SIDE, SIDE)
+
+    def neighbour(step: int) -> np.ndarray:
+        # One beyond the last row or column has weight 0, so any value will do for it.
+        return (packed[step:].take(corner, mode="wrap") & _CHANNEL_BITS).astype(np.float32)
+
+    upper = _blend(neighbour(0), neighbour(1), rightward)
+    return _blend(upper, _blend(neighbour(SIDE), neighbour(SIDE + 1), rightward), downward)
+
+
+def _warp(rgb: np.ndarray, settings: Sequence[float], pool: int) -> np.ndarray:
+    """Warp and pool a band of rows at a time, on one integer per pixel, to stay in the CPU cache."""
+    packed = resize(rgb @ (_CHANNEL_BITS // 255)).ravel()
+    side, mean = SIDE // pool, np.full(pool, 1 / pool, np.float32)
+    per_x, per_y, offset = _to_source(settings).T.reshape(3, 2, 1, 1).copy()
+    steps = _FROM_CENTRE[: side * pool]
+    across, down = per_x * steps, per_y * steps[:, None] + offset
+
+    bands, band_rows = [], pool * max(_BAND_ROWS // pool, 1)
+    for top in range(0, len(steps), band_rows):
+        band = _sample(packed, (across + down[:, top : top + band_rows]).reshape(2, -1))
+        if pool > 1:
+            band = (mean @ band.reshape(-1, pool, len(steps))).reshape(-1, pool) @ mean
+        bands.append(band.reshape(3, -1))
+    return (np.hstack(bands) / np.float32(_CHANNEL_BITS)).reshape(3, side, side)
 
 
 def prepare(rgb: np.ndarray, settings: Sequence[float] | None = None, pool: int = 1) -> np.ndarray:
@@ -77,11 +95,9 @@ def prepare(rgb: np.ndarray, settings: Sequence[float] | None = None, pool: int
     The result is (3, rows, columns). Without a warp, resizing and pooling are one small matrix
     product per axis and the full-size picture is never built.
     """
-    planes = np.ascontiguousarray(rgb.transpose(2, 0, 1), np.float32) / np.float32(255)
-    if settings is not None or pool == 1:
-        planes = planes.take(_nearest(rgb.shape[1]), axis=2).take(_nearest(rgb.shape[0]), axis=1)
     if settings is not None:
-        planes = _warp(planes, settings)
+        return _warp(rgb, settings, pool)
     if pool == 1:
-        return planes
-    return _block_means(planes.shape[1], pool) @ planes @ _block_means(planes.shape[2], pool).T
+        return resize(rgb).transpose(2, 0, 1) / np.float32(255)
+    planes = np.ascontiguousarray(rgb.transpose(2, 0, 1)) / np.float32(255)
+    return _block_means(rgb.shape[0], pool) @ planes @ _block_means(rgb.shape[1], pool).T

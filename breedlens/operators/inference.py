@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,17 @@ def with_probabilities(rows: DataFrame, network: Network, element: str = "float"
     )
 
 
+def with_features_and_probabilities(pictures: DataFrame, network: Network) -> DataFrame:
+    """Replace ``picture`` by both ``features`` and ``probs``, from one forward pass."""
+    shared = share(pictures.sparkSession, network)
+
+    def score(chunk: pa.RecordBatch) -> list[pa.Array]:
+        features = network_output(shared.value.base(), chunk)
+        return [list_column(features), list_column(softmax(shared.value.head().forward(features)))]
+
+    return map_chunks(pictures, score, "features array<float>, probs array<double>")
+
+
 def with_each_model(pictures: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """One row per picture and named network, with ``model_uri`` and ``probs``, from one pass."""
     shared = [share(pictures.sparkSession, network) for network in networks.values()]
@@ -71,7 +83,12 @@ def with_head_scores(rows: DataFrame, head: Network) -> DataFrame:
     return scored.withColumn("predicted", argmax(F.col("logits")))
 
 
-def classify(pictures: DataFrame, network: Network, classes: ClassMap) -> DataFrame:
-    """Replace ``picture`` by ``predicted_label`` and ``confidence``, or the ``reason`` for none."""
+def classify(pictures: DataFrame, network: Network, classes: ClassMap, now: datetime) -> DataFrame:
+    """Replace ``picture`` by ``predicted_label`` and ``confidence``, or the ``reason`` for none.
+
+    ``scored_at`` is never before the file's ``modified_at``, or a file from a clock that runs
+    ahead would look rewritten on every run.
+    """
     scored = with_probabilities(flag_unreadable(pictures), network)
-    return with_breed(scored, classes, network.n_classes).drop("probs", "predicted")
+    named = with_breed(scored, classes, network.n_classes).drop("probs", "predicted")
+    return named.withColumn("scored_at", F.greatest(F.lit(now), "modified_at"))

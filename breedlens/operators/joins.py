@@ -7,7 +7,7 @@ far larger than the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -18,6 +18,7 @@ BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_TASK = 1_000_000
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 4096
+_STREAM_SALTS = 8
 
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
@@ -29,6 +30,24 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def salt_of(rows: DataFrame, salts: Column) -> Column:
+    """A number below ``salts`` for each row.
+
+    It draws on the partition's number, which separates copies and is the same for a retried task.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+
+
+def _join_with_salts(
+    left: DataFrame, right: DataFrame, key: str, how: str, salts: Column
+) -> DataFrame:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join can't be salted")
+    salted = left.withColumn("_salt", salt_of(left, salts))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -37,8 +56,6 @@ def salted_join(
     The rows of a hot key get one of several salts, and its ``right`` rows are repeated for each.
     All other keys join as usual, so the bounds on keys and salts never change the result.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how} join can't be salted")
     hot = F.broadcast(
         left.groupBy(key)
         .agg(F.least(ceil_div(F.count("*"), rows_per_task), F.lit(_MAX_SALTS)).alias("_salts"))
@@ -46,21 +63,21 @@ def salted_join(
         .orderBy(F.desc("_salts"), key)
         .limit(_MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates copies of one row, and a retried task has the same number.
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = left.join(hot, key, "left").select(*left.columns, own_salt.alias("_salt"))
-    repeated = right.join(hot, key, "left").select(*right.columns, every_salt.alias("_salt"))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    sides = (side.join(hot, key, "left") for side in (left, right))
+    return _join_with_salts(*sides, key, how, F.coalesce("_salts", F.lit(1)))
 
 
 def lookup_join(
     rows: DataFrame, facts: DataFrame, key: str, how: str, limit: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join ``facts`` by broadcast if they measure small enough, and with salts otherwise."""
+    """Join ``facts`` by broadcast if they measure small enough, and with salts otherwise.
+
+    ``rows`` may be a stream. Its hot keys aren't known in advance, so then all keys are salted.
+    """
     if fits_broadcast(facts, limit):
         return rows.join(F.broadcast(facts), key, how)
+    if rows.isStreaming:
+        return _join_with_salts(rows, facts, key, how, F.lit(_STREAM_SALTS))
     return salted_join(rows, facts, key, how)
 
 

@@ -20,7 +20,7 @@ from breedlens.imaging.chunks import list_column, map_chunks, network_input, rec
 from breedlens.operators.batching import gather_batches
 from breedlens.operators.joins import fits_broadcast
 from breedlens.runtime import ship_package
-from breedlens.schemas import NEW_PICTURES_FOLDER, PATH
+from breedlens.schemas import NEW_PICTURES_FOLDER, PATH, InputError
 
 GRID_BLOCK = 56
 
@@ -28,7 +28,7 @@ GRID_BLOCK = 56
 def new_pictures(files: DataFrame, folder: str = NEW_PICTURES_FOLDER) -> DataFrame:
     """The files directly in ``folder`` that are named like pictures, whatever they hold."""
     if not folder:
-        raise ValueError("the folder of new pictures must be given")
+        raise InputError("the folder of new pictures must be given")
     path = F.col("file_path")
     return files.where(lies_directly_in(path, folder) & has_picture_ending(path))
 
@@ -43,11 +43,11 @@ def as_unlabelled_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core work when the table has too few files for that; else shuffle nothing."""
+def _spread(rows: DataFrame, key: str, files: DataFrame) -> DataFrame:
+    """Give every core work if ``files`` comes in too few pieces for that; else shuffle nothing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_files = rows.isStreaming or len(rows.inputFiles()) < cores
-    return rows.repartition(cores, key) if few_files else rows
+    pieces = len(files.inputFiles()) or files.rdd.getNumPartitions()
+    return rows.repartition(cores, key) if pieces < cores else rows
 
 
 def _decoded(rows: DataFrame, max_side: int) -> DataFrame:
@@ -62,14 +62,15 @@ def decode_files(files: DataFrame, *keep: str, max_side: int = pixels.SIDE) -> D
     By default a large picture keeps only the pixels that the network's resize would pick, which
     bounds a row at 150 KB. Pass ``decoder.FULL_SIZE`` for all of them.
     """
-    return _decoded(spread(files.select("file_path", *keep, "content"), "file_path"), max_side)
+    contents = files.select("file_path", *keep, "content")
+    return _decoded(_spread(contents, "file_path", files), max_side)
 
 
 def attach_pictures(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The ``rows`` that have a file, with its decoded ``picture``, null if unreadable."""
     contents = files.select(F.col("file_path").alias(PATH), "content")
     wanted = F.broadcast(rows) if fits_broadcast(rows) else rows
-    return _decoded(spread(contents.join(wanted, PATH), PATH), pixels.SIDE)
+    return _decoded(_spread(contents.join(wanted, PATH), PATH, files), pixels.SIDE)
 
 
 def flag_unreadable(pictures: DataFrame) -> DataFrame:
@@ -87,8 +88,7 @@ def check_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
     readable = F.col("_readable")
     reason = F.when(readable.isNull(), "missing").when(~readable, "unreadable")
-    # Spark sizes the flags by the files' bytes; the hint rules out decoding under a broadcast.
-    return rows.join(flags.hint("merge"), PATH, "left").select(*rows.columns, reason.alias("reason"))
+    return rows.join(flags, PATH, "left").select(*rows.columns, reason.alias("reason"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:

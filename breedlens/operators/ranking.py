@@ -62,7 +62,7 @@ def sorted_positions(
     """Add ``pos``: 0, 1, 2, ... by rising ``order``, in each of a few large ``within`` groups."""
     # Range bounds differ from one evaluation to the next, so the sorted rows are written once.
     ordered = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *within, *order)
+        rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
         .withColumns({"_bucket": F.spark_partition_id(), "pos": F.monotonically_increasing_id()})
     )

@@ -28,25 +28,35 @@ def with_breed(rows: DataFrame, classes: ClassMap, n_classes: int = N_CLASSES) -
     return predicted.withColumn("predicted_label", classes.breed_of(F.col("predicted")))
 
 
-def pair_with_truth(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
-    """Pair each distinct, undamaged score with each distinct row of its path in the images table.
+def distinct_scores(scores: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The undamaged scores with their ``predicted`` label, from a table or a stream.
 
-    A score delivered twice counts once; a picture scored again counts again. ``scores`` may be a
-    stream. Copies collapse before the first shuffle. Neither side is grouped by the path alone,
-    so adaptive execution is free to split a hot path among tasks.
+    A score delivered twice counts once; a picture scored again counts again.
     """
     # Plain columns are grouped in generated code; an array of floats is not.
     parts = {f"_p{label}": F.get("probs", label) for label in range(n_classes)}
-    distinct = (
+    return (
         scores.where(is_sound(F.col("probs"), n_classes))
         .withColumns(parts)
         .select(*MODEL_KEY, "epoch", PATH, "scored_at", *parts)
         .distinct()
         .withColumn("probs", F.array(*parts))
+        .withColumn("predicted", argmax(F.col("probs")))
         .drop(*parts)
     )
-    truth = images.distinct().select(PATH, "split", "label")
-    return distinct.withColumn("predicted", argmax(F.col("probs"))).join(truth, PATH)
+
+
+def distinct_truth(images: DataFrame) -> DataFrame:
+    return images.distinct().select(PATH, "split", "label")
+
+
+def pair_with_truth(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Pair each distinct, undamaged score with each distinct row of its path in the images table.
+
+    Copies collapse before the first shuffle. Neither side is grouped by the path alone, so
+    adaptive execution is free to split a hot path among tasks.
+    """
+    return distinct_scores(scores, n_classes).join(distinct_truth(images), PATH)
 
 
 def count_unpaired(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:

@@ -39,14 +39,15 @@ def sheet_pictures(screened: DataFrame) -> DataFrame:
         screened.where(F.col("reason").isNull())
         .groupBy(F.col("relative_path").alias(PATH))
         .agg(
+            F.min("breed").alias("breed"),
             F.min("label").alias("label"),
-            (F.min("label") != F.max("label")).alias("conflicting"),
+            (F.min("breed") != F.max("breed")).alias("conflicting"),
         )
     )
 
 
 def accepted_pictures(pictures: DataFrame) -> DataFrame:
-    return pictures.where(~F.col("conflicting")).select(PATH, "label")
+    return pictures.where(~F.col("conflicting")).drop("conflicting")
 
 
 def rejected_rows(screened: DataFrame, pictures: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def train_forest(
     scores = _no_scores(usable)
     with Shards(train_rows(usable), SAMPLE_KEY) as train:
         if train.n_rows:
-            path = run.artifact_path("random_forest")
-            forest.fit(train.rows, n_classes).save(path)
-            model = RandomForestClassificationModel.load(path)
+            run.save_model("random_forest", forest.fit(train.rows, n_classes))
+            model = RandomForestClassificationModel.load(run.model_path("random_forest"))
             scores = classical.forest_probabilities(_held_out(usable), model)
     return _publish(run, "random_forest", scores, n_classes)
 
@@ -78,7 +77,7 @@ def train_softmax(
         summary = model.stages[-1].summary
         loss, steps = summary.objectiveHistory[-1], summary.totalIterations
         run.record("train", "linear_softmax", loss=loss, iterations=steps)
-        model.save(run.artifact_path("linear_softmax"))
+        run.save_model("linear_softmax", model)
         scores = classical.softmax_probabilities(_held_out(usable), model, n_classes)
     return _publish(run, "linear_softmax", scores, n_classes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from breedlens.operators.joins import lookup_join
 from breedlens.operators.keys import collapse_by_path
 from breedlens.operators.splits import select_split
-from breedlens.schemas import FILES, PATH
+from breedlens.schemas import PATH
 from breedlens.sources.delimited import read_sheet, read_split_files
 from breedlens.sources.folders import read_picture_tree
 from breedlens.sources.workspace import Run, accepted
@@ -34,7 +34,7 @@ def ingest_split_files(run: Run, paths: Sequence[str]) -> DataFrame:
 
 def ingest_folder(run: Run, root: str) -> DataFrame:
     """Pack the pictures below ``root`` into table ``image_files``, so that scans stay cheap."""
-    store = run.workspace.table("image_files", FILES)
+    store = run.workspace.files
     run.record("ingest", files_packed=store.replace(read_picture_tree(run.spark, root, run.stash)))
     return store.read()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.models.network import Network
@@ -28,11 +28,6 @@ _BY_MODEL = (
 )
 
 
-def _scoring_time(run: Run) -> Column:
-    """Never before the file's own time, or a clock that runs ahead would keep it stale for good."""
-    return F.greatest(F.lit(run.started_at), "modified_at")
-
-
 def predict_folder(
     run: Run,
     files: DataFrame,
@@ -41,12 +36,13 @@ def predict_folder(
     folder: str = NEW_PICTURES_FOLDER,
 ) -> DataFrame:
     """Replace the predictions table and its CSV copy by the scores of all new pictures."""
-    pictures = decode_files(new_pictures(files, folder), "modified_at")
-    scored = run.stash(classify(pictures.withColumnRenamed("file_path", PATH), network, classes))
+    listed = new_pictures(files, folder)
+    pictures = decode_files(listed, "modified_at").withColumnRenamed("file_path", PATH)
+    scored = run.stash(classify(pictures, network, classes, run.started_at))
     unreadable = run.quarantine("new_pictures", scored.select(PATH, "reason"))
 
     table = run.workspace.predictions
-    written = table.replace(accepted(scored).withColumn("scored_at", _scoring_time(run)))
+    written = table.replace(accepted(scored))
     predictions = table.read()
     export_predictions(run.workspace, predictions)
     run.record(
@@ -84,11 +80,10 @@ def merge_predictions(
 
     due = plan.where(F.col("outcome").isin("inserted", "updated"))
     pictures = attach_pictures(due.select(PATH, "modified_at", "outcome"), listed)
-    scored = run.stash(classify(pictures, network, classes))
+    scored = run.stash(classify(pictures, network, classes, run.started_at))
     unreadable = run.quarantine("new_pictures", scored.select(PATH, "reason"))
 
-    fresh = accepted(scored).withColumn("scored_at", _scoring_time(run))
-    table.replace(stack([plan.where(F.col("outcome") == "kept"), fresh]))
+    table.replace(stack([plan.where(F.col("outcome") == "kept"), accepted(scored)]))
     merged = table.read()
 
     counts = {"kept": 0, "updated": 0, "inserted": 0}

@@ -43,7 +43,7 @@ def set_up_dataset(
     split = assign_splits(sheets.accepted_pictures(pictures), [PATH], "label", shares, seed)
 
     workspace = run.workspace
-    written = workspace.images.replace(split.withColumn("breed", classes.breed_of(F.col("label"))))
+    written = workspace.images.replace(split)
     images = workspace.images.read()
     export_splits(workspace, images)
     workspace.predictions.create()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breedlens.operators import metrics, reports, scores
+from breedlens.operators import figures, metrics, reports, scores
 from breedlens.operators.scores import MODEL_KEY, PASS_KEY
 from breedlens.operators.weights import model_class_weights
 from breedlens.plans.evaluation import align_scores, append_test_metrics
@@ -130,6 +130,13 @@ SELECT run_id, model, epoch, c.breed AS true_breed,
 FROM final f, class_map c GROUP BY run_id, model, epoch, c.breed"""
 
 
+def confusion_heat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trained model's last test confusion matrix, drawn as an SVG heat map."""
+    classes = read_classes(spark, data_dir)
+    matrices = reports.final_matrices(*_scores_and_images(spark, data_dir), classes)
+    return figures.draw_heat_maps(matrices)
+
+
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and the class-weighted loss of every pass, from its stored probabilities."""
     weights = model_class_weights(read_table(spark, data_dir, "dataset_splits"))

@@ -51,11 +51,10 @@ def image_warp(spark: SparkSession, data_dir: str, warp: Warp = STRONG_WARP) ->
 
 def augmented_training_batches(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
     """One epoch of shuffled, augmented and class-weighted pictures, each as its colour grid."""
+    images, files = _images_and_files(spark, data_dir)
     with fresh_run(spark) as run:
-        planned = preparation.plan_training_epoch(run, *_images_and_files(spark, data_dir), epoch)
-    return pictures.with_grid(
-        planned.select(PATH, "label", "pos", "batch_no", "weight", "settings", "picture")
-    )
+        rows = preparation.plan_training_epoch(run, images, files, epoch, compute=pictures.with_grid)
+    return rows.select(PATH, "label", "pos", "batch_no", "weight", "settings", "grid")
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breedlens.operators import review
+from breedlens.operators import figures, review
 from breedlens.plans.comparison import compare_with_truth
 from breedlens.queries.paths import CLEAN_TABLES_SQL
 from breedlens.sources.inputs import read_table, read_tables
@@ -51,6 +51,12 @@ FROM clean_review_lists JOIN verdicts USING (list_id) JOIN matches USING (image_
 WHERE passes"""
 
 
+def review_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete review list drawn as SVG pages of twelve captioned pictures."""
+    files = read_table(spark, data_dir, "image_files")
+    return figures.draw_panels(compare_predictions(spark, data_dir), files)
+
+
 def review_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review list is complete, with its missing, repeated and fileless pictures."""
     entries = review.check_entries(*read_tables(spark, data_dir, *_REVIEW_TABLES))

@@ -53,11 +53,15 @@ INPUTS = {
 }
 
 
-class MissingColumnError(ValueError):
+class InputError(ValueError):
+    """A job can't work with what it was given."""
+
+
+class MissingColumnError(InputError):
     """An input lacks a column that the job needs."""
 
 
-class DataCheckError(ValueError):
+class DataCheckError(InputError):
     """A job in strict mode met rows that it would otherwise set aside."""
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Callable, Iterator
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from breedlens.functions.paths import has_picture_ending
 from breedlens.imaging.chunks import rechunk
 from breedlens.operators.keys import stack
-from breedlens.runtime import local_frame, materialize, ship_package, shuffle_partitions
+from breedlens.runtime import local_frame, materialize, ship_package
 from breedlens.sources import storage
 
+_FILES_PER_TASK = 2000
 _FILES_PER_CHUNK = 32
 _ENTRIES = "file_path string, modified_at timestamp, is_folder boolean"
 _ARROW_ENTRIES = pa.schema(
@@ -46,7 +48,7 @@ def _list_folders(folders: DataFrame, root: str) -> DataFrame:
                 ]
                 yield from pa.table(columns, schema=_ARROW_ENTRIES).to_batches(10_000)
 
-    tasks = shuffle_partitions(folders.sparkSession)
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
     return folders.repartition(tasks, "prefix").mapInArrow(list_entries, _ENTRIES)
 
 
@@ -84,11 +86,11 @@ def read_picture_tree(
                     contents.append(file.read())
             yield chunk.append_column("content", pa.array(contents, pa.binary()))
 
+    pictures = list_tree(spark, root, keep).where(has_picture_ending(F.col("file_path")))
+    tasks = max(spark.sparkContext.defaultParallelism, pictures.count() // _FILES_PER_TASK)
     size = F.octet_length("content").cast("bigint").alias("byte_count")
     return (
-        list_tree(spark, root, keep)
-        .where(has_picture_ending(F.col("file_path")))
-        .repartition(shuffle_partitions(spark), "file_path")
+        pictures.repartition(tasks, "file_path")
         .mapInArrow(read_files, "file_path string, modified_at timestamp, content binary")
         .select("file_path", "modified_at", size, "content")
         .where(F.col("byte_count") > 0)
@@ -115,3 +117,25 @@ def watch_folder(
             "content",
         )
     )
+
+
+def write_tree(files: DataFrame, root: str) -> None:
+    """Write each ``content`` to its relative ``file_path`` below ``root``, which must be new."""
+    spark = files.sparkSession
+    ship_package(spark)
+    root = storage.OwnFolder(spark, storage.qualified(spark, root)).path
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_folder(root)
+        for chunk in rechunk(batches, _FILES_PER_CHUNK):
+            for row in chunk.to_pylist():
+                if ".." in row["file_path"].split("/"):
+                    raise ValueError(f"{row['file_path']!r} would lie outside {root}")
+                target = f"{base}/{row['file_path']}"
+                system.create_dir(posixpath.dirname(target))
+                with system.open_output_stream(target, compression=None) as file:
+                    file.write(row["content"])
+            yield chunk.select(["file_path"])
+
+    written = files.select("file_path", "content").mapInArrow(write_files, "file_path string")
+    written.write.format("noop").mode("append").save()

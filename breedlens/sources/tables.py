@@ -50,6 +50,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def holds(self, tag: str) -> bool:
+        return any(version.tag == tag for version in self._versions())
+
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
@@ -57,14 +60,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A declared table that was never written is empty."""
-        folders = [f"{self.path}/{version.folder}" for version in self._current()]
-        if not folders and self.schema:
+        current = self._current()
+        if not current and self.schema:
             return local_frame(self.spark, [], self.schema)
-        if not folders:
+        if not current:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.options(**self.options)
-        rows = reader.load(folders, self.file_format, self.schema)
-        return self._merged(rows) if len(folders) > 1 else rows
+        folders = [f"{self.path}/{version.folder}" for version in current]
+        rows = self.spark.read.options(**self.options).load(folders, self.file_format, self.schema)
+        return rows if current[-1].kind == "full" else self._merged(rows)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole contents and return their number."""
@@ -75,12 +78,12 @@ class Table:
 
         A table that has grown to ``compact_at`` folders is rewritten as one in the same step.
         """
-        if tag is not None and any(version.tag == tag for version in self._versions()):
+        if tag is not None and self.holds(tag):
             return 0
         if compact_at and len(self._current()) >= compact_at:
             everything = self.read().unionByName(self._conformed(rows))
             return self._write(self._merged(everything), "full", tag)
-        return self._write(self._merged(rows), "part", tag)
+        return self._write(rows, "part", tag)
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open. Whoever owns the storage may remove them."""

@@ -18,11 +18,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breedlens import schemas
+from breedlens.operators.review import latest_per_path
 from breedlens.runtime import fresh_path, local_frame, materialize
+from breedlens.sources import storage
 from breedlens.sources.storage import OwnFolder
 from breedlens.sources.tables import Table
 
@@ -46,8 +49,9 @@ class Workspace:
             raise ValueError("a workspace needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = self.table("image_files", schemas.FILES)
         self.images = self.table("images", schemas.IMAGES)
-        self.predictions = self.table("predictions", schemas.PREDICTIONS)
+        self.predictions = self.table("predictions", schemas.PREDICTIONS, latest_per_path)
         self.metrics = self.table("metrics", schemas.METRICS)
 
     @classmethod
@@ -102,9 +106,18 @@ class Run:
     def table(self, name: str, schema: str | None = None) -> Table:
         return self.workspace.table(f"runs/{self.run_id}/{name}", schema)
 
-    def artifact_path(self, name: str) -> str:
-        """Where the run keeps a model in Spark ML's own format."""
-        return self.workspace.path(f"runs/{self.run_id}/models/{name}")
+    def save_model(self, name: str, model: MLWritable) -> None:
+        """Save a Spark ML model under this run, beside any that an earlier attempt left."""
+        path = f"{self.table(f'models/{name}').path}/{time.time_ns()}"
+        model.save(path)
+        storage.write_bytes(self.spark, f"{path}/_SUCCESS", b"")
+
+    def model_path(self, name: str) -> str:
+        """Where the last completely saved Spark ML model of this name can be loaded from."""
+        folder = self.table(f"models/{name}").path
+        if saved := storage.folders_holding(self.spark, folder, "_SUCCESS"):
+            return f"{folder}/{saved[-1]}"
+        raise FileNotFoundError(f"run {self.run_id} has saved no model {name!r}")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one of the run's own tables and read it back."""

@@ -52,7 +52,7 @@ def start_intake(
         )
         unusable = rejected(batch.rows).drop("relative_path", "label")
         batch.add_to(rejected_sheet_rows(workspace), unusable)
-        batch.add_to(catalogue(workspace), entries)
+        batch.add_to(catalogue(workspace), _add_up(entries))
 
     screened = screen_sheet(sheet, classes, working_folder)
     return start_stream(screened, workspace, "intake", handle, interval)

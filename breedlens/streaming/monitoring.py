@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breedlens.operators.history import PATIENCE, curve_entries, stopping_points
+from breedlens.operators.joins import lookup_join
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.metrics import overall_metrics
 from breedlens.operators.ranking import first_per_group
-from breedlens.operators.scores import MODEL_KEY, PASS_KEY, pair_with_truth, with_breed
-from breedlens.schemas import METRICS
+from breedlens.operators.scores import (
+    MODEL_KEY,
+    PASS_KEY,
+    distinct_scores,
+    distinct_truth,
+    with_breed,
+)
+from breedlens.schemas import METRICS, PATH
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace
 from breedlens.streaming.runner import Batch, start_stream
@@ -41,9 +48,9 @@ def start_running_metrics(
 ) -> StreamingQuery:
     """Update ``running_metrics`` after each batch. A score delivered again counts once, ever."""
     table = running_metrics(workspace)
-    metrics = overall_metrics(pair_with_truth(scores, images), PASS_KEY)
+    pairs = lookup_join(distinct_scores(scores), distinct_truth(images), PATH, "inner")
     return start_stream(
-        metrics,
+        overall_metrics(pairs, PASS_KEY),
         workspace,
         "running_metrics",
         lambda batch: _upsert(batch, table, batch.rows),
@@ -105,7 +112,7 @@ def start_early_stopping(
     losses = workspace.table("val_losses", METRICS, _latest_entries)
 
     def handle(batch: Batch) -> None:
-        batch.add_to(losses)
+        batch.add_to(losses, _latest_entries(batch.rows))
         touched = batch.rows.select(*MODEL_KEY).distinct()
         curves = losses.read().join(touched, list(MODEL_KEY), "semi")
         _upsert(batch, stop_decisions(workspace), stopping_points(curves, patience))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breedlens.models.network import Network
 from breedlens.operators.inference import classify
+from breedlens.operators.joins import salt_of
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.pictures import decode_files, new_pictures
 from breedlens.operators.review import clean_predictions, clean_truth, is_correct, latest_per_path
-from breedlens.schemas import NEW_PICTURES_FOLDER, PATH, PREDICTIONS
+from breedlens.schemas import NEW_PICTURES_FOLDER, PATH
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace, accepted, rejected
-from breedlens.streaming.runner import Batch, start_stream
+from breedlens.streaming.runner import Batch, cached, start_stream
 
 JOIN_SALTS = 4
 
@@ -23,11 +26,6 @@ def unreadable_arrivals(workspace: Workspace) -> Table:
     return workspace.table("quarantine/new_pictures", f"{PATH} string, reason string")
 
 
-def latest_predictions(workspace: Workspace) -> Table:
-    """The predictions table, keyed by path: of several rows for a picture the latest counts."""
-    return workspace.table("predictions", PREDICTIONS, latest_per_path)
-
-
 def truth_matches(workspace: Workspace) -> Table:
     schema = "scored_at timestamp, predicted_label string, real_breed string, correct boolean"
     return workspace.table("truth_matches", f"{PATH} string, {schema}")
@@ -42,24 +40,25 @@ def start_scoring(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score each new picture once, across restarts, into the predictions table."""
-    pictures = decode_files(new_pictures(files, folder), "modified_at")
-    scored = classify(pictures.withColumnRenamed("file_path", PATH), network, classes)
-    stamped = scored.withColumn("scored_at", F.greatest(F.current_timestamp(), "modified_at"))
 
     def handle(batch: Batch) -> None:
-        batch.add_to(unreadable_arrivals(workspace), rejected(batch.rows))
-        batch.add_to(latest_predictions(workspace), accepted(batch.rows))
+        pictures = decode_files(batch.rows, "modified_at").withColumnRenamed("file_path", PATH)
+        with cached(classify(pictures, network, classes, datetime.now(timezone.utc))) as scored:
+            batch.add_to(unreadable_arrivals(workspace), rejected(scored))
+            batch.add_to(workspace.predictions, accepted(scored))
 
-    return start_stream(stamped, workspace, "scoring", handle, interval)
+    return start_stream(new_pictures(files, folder), workspace, "scoring", handle, interval)
 
 
 def start_upserting(
     predictions: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert results by path. The winner is found by its values, so lateness does no harm."""
-    table = latest_predictions(workspace)
-    rows = clean_predictions(predictions)
-    return start_stream(rows, workspace, "upserting", lambda batch: batch.add_to(table), interval)
+
+    def handle(batch: Batch) -> None:
+        batch.add_to(workspace.predictions, latest_per_path(batch.rows))
+
+    return start_stream(clean_predictions(predictions), workspace, "upserting", handle, interval)
 
 
 def start_matching(
@@ -77,13 +76,14 @@ def start_matching(
     """
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        place = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-        return rows.withColumn(own, place).withColumn(other, F.explode(F.lit(list(range(salts)))))
+        placed = rows.withColumn(own, salt_of(rows, F.lit(salts)).cast("int"))
+        return placed.withColumn(other, F.explode(F.lit(list(range(salts)))))
+
+    def handle(batch: Batch) -> None:
+        batch.add_to(truth_matches(workspace), batch.rows.select("*", is_correct()))
 
     scored = clean_predictions(predictions).select(PATH, "scored_at", "predicted_label")
     matches = on_grid(scored, "_row", "_column").join(
         on_grid(clean_truth(truth), "_column", "_row"), [PATH, "_row", "_column"]
     )
-    table = truth_matches(workspace)
-    rows = matches.select(*scored.columns, "real_breed", is_correct())
-    return start_stream(rows, workspace, "matching", lambda batch: batch.add_to(table), interval)
+    return start_stream(matches, workspace, "matching", handle, interval)

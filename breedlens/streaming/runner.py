@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,22 @@ class Batch:
     number: int
     tag: str
 
-    def add_to(self, table: Table, rows: DataFrame | None = None) -> None:
-        """Append or upsert the batch's rows, or ``rows`` made of them, unless that is done."""
-        table.append(self.rows if rows is None else rows, self.tag, COMPACT_AT)
+    def add_to(self, table: Table, rows: DataFrame) -> None:
+        """Append or upsert ``rows`` made of this batch, unless an earlier attempt did."""
+        if table.holds(self.tag):
+            # Spark commits a batch's state only when its rows are pulled.
+            self.rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, self.tag, COMPACT_AT)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows of one batch only once for several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def start_stream(
@@ -48,13 +62,7 @@ def start_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, and so does the query's id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            # State is only committed for rows that are pulled, also if the batch is a replay.
-            rows.count()
-            handle(Batch(rows, number, f"{query_id}-{number}"))
-        finally:
-            rows.unpersist()
+        handle(Batch(rows, number, f"{query_id}-{number}"))
 
     writer = (
         stream.writeStream.outputMode(mode)

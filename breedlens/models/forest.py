@@ -1,17 +1,10 @@
-"""Spark ML learners on feature vectors: a random forest and a linear softmax classifier."""
+"""A Spark ML random forest on feature vectors."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,33 +50,3 @@ def forest_probabilities(rows: DataFrame, model: RandomForestClassificationModel
     """Replace ``features`` by ``probs``."""
     probs = vector_to_array("probability").alias("probs")
     return model.transform(_with_vectors(rows)).select(*rows.drop("features").columns, probs)
-
-
-def fit_softmax(train: DataFrame, labels: Sequence[int], penalty: float = 0.005) -> PipelineModel:
-    """Minimise the mean weighted cross-entropy plus ``penalty`` times the squared coefficients.
-
-    Only the ``labels`` that have train rows get a score; the model's first stage lists them.
-    """
-    index = StringIndexerModel.from_labels([str(label) for label in labels], "label", "position")
-    regression = LogisticRegression(
-        family="multinomial",
-        labelCol="position",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=2000,
-        tol=1e-12,
-    )
-    return Pipeline(stages=[index, regression]).fit(_with_vectors(train))
-
-
-def softmax_probabilities(
-    rows: DataFrame, model: PipelineModel, n_classes: int = N_CLASSES
-) -> DataFrame:
-    """Replace ``features`` by ``probs``, with 0 for a label that the model never saw."""
-    index, regression = model.stages
-    known = vector_to_array("probability")
-    by_label = {int(label): known[position] for position, label in enumerate(index.labels)}
-    probs = F.array(*(by_label.get(label, F.lit(0.0)) for label in range(n_classes)))
-    scored = regression.transform(_with_vectors(rows))
-    return scored.select(*rows.drop("features").columns, probs.alias("probs"))

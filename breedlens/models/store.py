@@ -16,7 +16,7 @@ from breedlens.models.network import Layer, Network
 from breedlens.runtime import local_frame, ship_package
 from breedlens.schemas import LAYERS
 from breedlens.sources.tables import Table
-from breedlens.sources.workspace import Workspace
+from breedlens.sources.workspace import Run, Workspace
 
 DEFAULT_CLASSIFIER = "local/classifier"
 DEFAULT_HEAD = "local/feature_head"
@@ -108,7 +108,8 @@ def layer_rows(spark: SparkSession, network: Network, uri: str, run_id: int | No
         if layer.weights is not None:
             inputs, outputs = layer.weights.shape
             channels = inputs // (layer.side or 1) ** 2
-            record.update(n_in=channels, n_out=outputs, weights=layer.weights.ravel())
+            record.update(n_in=channels, n_out=outputs)
+            record.update(weights=np.float32(layer.weights).ravel(), bias=np.float32(layer.bias))
         records.append(record)
     return local_frame(spark, records, LAYERS).coalesce(1)
 
@@ -139,3 +140,7 @@ class ModelStore:
 
     def save(self, network: Network, uri: str, run_id: int | None = None) -> None:
         self._table(uri).replace(layer_rows(self.workspace.spark, network, uri, run_id))
+
+
+def save_under_run(run: Run, network: Network, name: str = "classifier") -> None:
+    ModelStore(run.workspace).save(network, run_uri(run.run_id, name), run.run_id)

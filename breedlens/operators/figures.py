@@ -27,6 +27,7 @@ _TEXT = '<text x="%s" y="%s">%s</text>'
 _PANEL_COLUMNS, _TILE_WIDTH, _TILE_HEIGHT = 3, 240, 280
 _TILE = '<g transform="translate(%s,%s)" fill="%s">%s%s%s</g>'
 _THUMBNAIL = '<image x="8" y="48" width="224" height="224" href="data:image/png;base64,%s"/>'
+_UNREADABLE = '<rect x="8" y="48" width="224" height="224" fill="gainsboro"/>'
 
 _CELL_WIDTH, _CELL_HEIGHT = 130, 60
 _CELL = '<rect x="%s" y="%s" width="128" height="58" fill="#5598e7" fill-opacity="%s"/>%s'
@@ -69,7 +70,7 @@ def draw_panels(comparison: DataFrame, files: DataFrame) -> DataFrame:
         F.when(wrong, "firebrick").otherwise("black"),
         _text(middle, 20, F.concat_ws("", F.lit("Predicted: "), "predicted_label")),
         _text(middle, 38, F.concat_ws("", F.lit("Real: "), "real_breed")),
-        picture.otherwise(_text(middle, 160, F.lit("(unreadable)"))),
+        picture.otherwise(_UNREADABLE),
     )
     size = _PANEL_COLUMNS * _TILE_WIDTH, PANEL_SIZE // _PANEL_COLUMNS * _TILE_HEIGHT
     tiles = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "tile")))["tile"], "")

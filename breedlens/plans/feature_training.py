@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import is_sound
-from breedlens.models import classical
 from breedlens.models.architectures import fresh_head
-from breedlens.models.store import ModelStore, run_uri
+from breedlens.models.forest import Forest, forest_probabilities
+from breedlens.models.linear import fit_softmax
+from breedlens.models.store import save_under_run
 from breedlens.models.training import Schedule, Shards, feature_moments, fit
 from breedlens.operators.inference import with_probabilities
 from breedlens.operators.scores import with_prediction
@@ -51,7 +52,7 @@ def _publish(run: Run, model: str, scores: DataFrame, n_classes: int) -> DataFra
 def train_forest(
     run: Run,
     samples: DataFrame,
-    forest: classical.Forest = classical.Forest(),
+    forest: Forest = Forest(),
     width: int = N_FEATURES,
     n_classes: int = N_CLASSES,
 ) -> DataFrame:
@@ -62,7 +63,7 @@ def train_forest(
         if train.n_rows:
             run.save_model("random_forest", forest.fit(train.rows, n_classes))
             model = RandomForestClassificationModel.load(run.model_path("random_forest"))
-            scores = classical.forest_probabilities(_held_out(usable), model)
+            scores = forest_probabilities(_held_out(usable), model)
     return _publish(run, "random_forest", scores, n_classes)
 
 
@@ -73,12 +74,11 @@ def train_softmax(
     usable = usable_samples(run, samples, width, n_classes)
     scores = _no_scores(usable)
     if weights := record_class_weights(run, usable, n_classes):
-        model = classical.fit_softmax(weighted_train_rows(usable, weights), list(weights))
-        summary = model.stages[-1].summary
-        loss, steps = summary.objectiveHistory[-1], summary.totalIterations
-        run.record("train", "linear_softmax", loss=loss, iterations=steps)
-        run.save_model("linear_softmax", model)
-        scores = classical.softmax_probabilities(_held_out(usable), model, n_classes)
+        with Shards(weighted_train_rows(usable, weights), SAMPLE_KEY) as train:
+            model, loss = fit_softmax(train, list(weights), width, n_classes)
+        run.record("train", "linear_softmax", loss=loss)
+        save_under_run(run, model, "linear_softmax")
+        scores = with_probabilities(_held_out(usable), model, "double")
     return _publish(run, "linear_softmax", scores, n_classes)
 
 
@@ -99,6 +99,6 @@ def train_dense_head(
     ):
         start = fresh_head(*feature_moments(train, width), n_classes=n_classes, seed=schedule.seed)
         head = follow_fit(run, "dense_head", start, fit(start, train, val, schedule))
-    ModelStore(run.workspace).save(head, run_uri(run.run_id, "feature_head"), run.run_id)
+    save_under_run(run, head, "feature_head")
     scores = with_probabilities(_held_out(usable), head, "double")
     return _publish(run, "dense_head", scores, n_classes)

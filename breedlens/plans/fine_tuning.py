@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.models.network import Adam, Network
-from breedlens.models.store import ModelStore, run_uri
+from breedlens.models.store import save_under_run
 from breedlens.models.training import Shards, loss_and_hits, weighted_gradient
 from breedlens.operators.labels import look_up
 from breedlens.plans.feature_training import SAMPLE_KEY, usable_samples
@@ -97,6 +97,5 @@ def fine_tune_head(
             while state.adam.steps < epochs:
                 state.adam.step(state.parameters, state.gradient, learning_rate)
                 state = finish_epoch(shards, state.parameters, state.adam)
-        tuned = head.with_parameters(state.parameters.astype(np.float32))
-        ModelStore(run.workspace).save(tuned, run_uri(run.run_id, "feature_head"), run.run_id)
+        save_under_run(run, head.with_parameters(state.parameters), "feature_head")
     return checkpoints.read().select("epoch", "train_loss", "val_loss")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from breedlens.schemas import INPUTS
+from breedlens.sources.workspace import Run
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -67,3 +70,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert actual.column_names == expected.column_names
     assert [*map(_kind, actual.schema.types)] == [*map(_kind, expected.schema.types)]
     assert_rows(actual, rows_of(expected))
+
+
+def logged(run: Run, stage: str, model: str | None = None) -> dict[str, float]:
+    """What a run recorded for a stage, outside any epoch."""
+    entries = run.log().where("epoch IS NULL").orderBy("logged_at").collect()
+    return {row.metric: row.metric_value for row in entries if (row.stage, row.model) == (stage, model)}
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

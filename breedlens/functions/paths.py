@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from functools import reduce
 from operator import or_
 
@@ -13,12 +12,9 @@ from pyspark.sql import functions as F
 # Endings of the file names that count as pictures. Case matters.
 PICTURE_ENDINGS = (".jpg", ".jpeg", ".png")
 
-# Finds a '.' or '..' segment, a doubled or trailing slash, or empty text.
-_UNCLEAN = r"(\A|/)\.\.?(/|\z)|//|/\z|\A\z"
 
-
-def _resolve_segments(path: Column) -> Column:
-    rooted = path.startswith("/")
+def _cancel_parents(body: Column, rooted: Column) -> Column:
+    """Let each '..' cancel the name before it. Without one it stays, except at the root."""
 
     def step(kept: Column, segment: Column) -> Column:
         goes_up = segment == ".."
@@ -26,29 +22,39 @@ def _resolve_segments(path: Column) -> Column:
         return (
             F.when(goes_up & has_name, F.slice(kept, 1, F.size(kept) - 1))
             .when(goes_up & rooted, kept)
-            .when(segment.isin("", "."), kept)
             .otherwise(F.concat(kept, F.array(segment)))
         )
 
-    def join(kept: Column) -> Column:
-        text = F.array_join(kept, "/")
-        return F.when(rooted, F.concat(F.lit("/"), text)).when(text == "", ".").otherwise(text)
+    return F.array_join(F.aggregate(F.split(body, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _in_slashes(path: Column) -> Column:
+    return F.concat(F.lit("/"), path, F.lit("/"))
+
 
-    return F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step, join)
+def _is_rooted(path: Column) -> Column:
+    return F.substring(path, 1, 1).isin("/", "\\")
 
 
-def _with_slashes(path: Column) -> Column:
-    return F.replace(path, F.lit("\\"), F.lit("/"))
+def _dot_if_empty(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A\z", ".")
 
 
 def clean_path(path: Column) -> Column:
     """One form for all spellings: backslashes become slashes; '.', '..' and spare slashes go.
 
-    Case, spaces and Unicode stay. If nothing is left the result is '.'. Most paths need no more
-    than the change of slashes, and only the others are taken apart.
+    Case, spaces and Unicode stay. If nothing is left the result is '.'. Only the few paths that
+    hold two dots in a row are taken apart into segments.
     """
-    slashed = _with_slashes(path)
-    return F.when(slashed.rlike(_UNCLEAN), _resolve_segments(slashed)).otherwise(slashed)
+    rooted = _is_rooted(path)
+    tidy = F.regexp_replace(_in_slashes(_replace(path, "\\", "/")), r"/(?:\.?/)++", "/")
+    body = F.btrim(tidy, F.lit("/"))
+    resolved = F.when(path.contains(".."), _cancel_parents(body, rooted)).otherwise(body)
+    return _dot_if_empty(F.concat(F.when(rooted, "/").otherwise(""), resolved))
 
 
 def _segments(working_folder: str) -> list[str]:
@@ -63,20 +69,19 @@ def _as_prefix(segments: list[str]) -> str:
 
 def absolute_path(path: Column, working_folder: str) -> Column:
     """The clean path from the root, with relative paths starting at ``working_folder``."""
-    start = F.when(path.substr(1, 1).isin("/", "\\"), "")
-    return clean_path(F.concat(start.otherwise(_as_prefix(_segments(working_folder))), path))
+    start = F.when(_is_rooted(path), "").otherwise(_as_prefix(_segments(working_folder)))
+    return clean_path(F.concat(start, path))
 
 
 def relative_path(absolute: Column, working_folder: str) -> Column:
     """The shortest way from ``working_folder`` to a clean absolute path, by whole segments."""
     segments = _segments(working_folder)
-    way = F.concat(absolute, F.lit("/"))
-    # The deepest common folder is tried first. Its replacement has no leading slash, so no
-    # shallower one matches afterwards.
+    # A clean path has no doubled slash, so one can mark its start. The deepest common folder is
+    # tried first and takes the mark with it.
+    way = _replace(_in_slashes(absolute), "///", "//")
     for depth in range(len(segments), -1, -1):
-        common = re.escape(_as_prefix(segments[:depth]))
-        way = F.regexp_replace(way, rf"\A{common}/?", "../" * (len(segments) - depth))
-    return F.regexp_replace(F.regexp_replace(way, r"/\z", ""), r"\A\z", ".")
+        way = _replace(way, "/" + _as_prefix(segments[:depth]), "../" * (len(segments) - depth))
+    return _dot_if_empty(F.rtrim(way, F.lit("/")))
 
 
 def has_picture_ending(path: Column) -> Column:

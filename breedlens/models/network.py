@@ -17,6 +17,8 @@ from math import sqrt
 
 import numpy as np
 
+_ADAM_BLOCK = 2**15
+
 
 @dataclass(frozen=True, eq=False)
 class Layer:
@@ -224,9 +226,12 @@ class Adam:
         return cls(np.zeros_like(parameters), np.zeros_like(parameters))
 
     def step(self, parameters: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
-        """Move ``parameters`` in place."""
+        """Move ``parameters`` in place, a cache-sized block at a time."""
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.variance += 0.001 * (gradient * gradient - self.variance)
         rate = learning_rate * sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        parameters -= rate * self.mean / (np.sqrt(self.variance) + 1e-7)
+        for start in range(0, len(parameters), _ADAM_BLOCK):
+            block = slice(start, start + _ADAM_BLOCK)
+            slope, mean, variance = gradient[block], self.mean[block], self.variance[block]
+            mean += 0.1 * (slope - mean)
+            variance += 0.001 * (slope * slope - variance)
+            parameters[block] -= rate * mean / (np.sqrt(variance) + 1e-7)

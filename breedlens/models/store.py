@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from math import isqrt
 
 import numpy as np
@@ -23,6 +24,7 @@ DEFAULT_HEAD = "local/feature_head"
 
 # Every task holds a whole network, so this bounds what is ever broadcast.
 MAX_NETWORK_BYTES = 2**30
+_ONE_FILE_BYTES = 2**24
 
 
 class ModelError(ValueError):
@@ -111,7 +113,8 @@ def layer_rows(spark: SparkSession, network: Network, uri: str, run_id: int | No
             record.update(n_in=channels, n_out=outputs)
             record.update(weights=np.float32(layer.weights).ravel(), bias=np.float32(layer.bias))
         records.append(record)
-    return local_frame(spark, records, LAYERS).coalesce(1)
+    rows = local_frame(spark, records, LAYERS)
+    return rows.coalesce(1) if network.n_bytes < _ONE_FILE_BYTES else rows.repartition(len(records))
 
 
 class ModelStore:
@@ -122,7 +125,9 @@ class ModelStore:
         self.given = given
 
     def _table(self, uri: str) -> Table:
-        return self.workspace.table(f"models/{uri}", LAYERS)
+        # Weights don't repeat, so a dictionary would only slow the writer down.
+        options = {"parquet.enable.dictionary": False}
+        return replace(self.workspace.table(f"models/{uri}", LAYERS), options=options)
 
     def load(self, uri: str = DEFAULT_CLASSIFIER) -> Network:
         saved = self._table(uri)

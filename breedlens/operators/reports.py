@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import decimal_text, floor_div
 from breedlens.operators.history import stopping_points
+from breedlens.operators.joins import fits_broadcast
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.metrics import confusion_rows, overall_metrics
 from breedlens.operators.ranking import first_per_group
 from breedlens.operators.scores import MODEL_KEY, PASS_KEY, pair_with_truth
-from breedlens.schemas import HELD_OUT, N_CLASSES
+from breedlens.schemas import HELD_OUT, N_CLASSES, PATH
 
 _EPOCH_KEY = (*MODEL_KEY, "epoch")
 
@@ -20,13 +21,21 @@ def _pairs(scores: DataFrame, images: DataFrame, *splits: str) -> DataFrame:
     return pair_with_truth(scores, images.where(F.col("split").isin(*splits)))
 
 
+def _test_pairs(scores: DataFrame, images: DataFrame) -> DataFrame:
+    """Few scores are of test pictures; if their paths can be broadcast, only those are shuffled."""
+    tested = images.where(F.col("split") == "test").select(PATH)
+    if fits_broadcast(tested):
+        scores = scores.join(F.broadcast(tested), PATH, "semi")
+    return _pairs(scores, images, "test")
+
+
 def _last_epoch(epochs: DataFrame) -> DataFrame:
     return first_per_group(epochs, MODEL_KEY, [F.desc("epoch")])
 
 
 def final_matrices(scores: DataFrame, images: DataFrame, classes: ClassMap) -> DataFrame:
     """Each model's test confusion ``matrix``, from the last epoch at which it was tested."""
-    tested = _pairs(scores, images, "test").groupBy(*_EPOCH_KEY)
+    tested = _test_pairs(scores, images).groupBy(*_EPOCH_KEY)
     return _last_epoch(tested.agg(confusion_rows(classes).alias("matrix")))
 
 
@@ -77,7 +86,7 @@ def restoring_gains(log: DataFrame, scores: DataFrame, images: DataFrame) -> Dat
 def entries_for_test_passes(scores: DataFrame, images: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 of every pass over test, as entries for the metrics log."""
     finished = F.max("scored_at").alias("logged_at")
-    passes = overall_metrics(_pairs(scores, images, "test"), PASS_KEY, N_CLASSES, finished)
+    passes = overall_metrics(_test_pairs(scores, images), PASS_KEY, N_CLASSES, finished)
     return passes.withColumnsRenamed({"split": "stage", "weighted_f1": "f1"}).unpivot(
         ["run_id", "logged_at", "model", "stage", "epoch"],
         ["accuracy", "f1"],

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cached_property
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,11 @@ from breedlens.sources.workspace import Run, Workspace
 from breedlens.streaming import intake, monitoring, predictions
 
 _OPTIONS = {
+    "query": dict(help="module and function, such as evaluation.weighted_metrics"),
     "--sheet": dict(help="the master sheet as CSV, in place of table image_master"),
     "--splits": dict(nargs="+", help="split files as CSV, in place of the images table"),
     "--truth": dict(help="the truth sheet as CSV, in place of table real_breeds"),
+    "--predictions": dict(help="predictions as CSV, in place of the predictions table"),
     "--root": dict(required=True, help="the folder from which pictures' paths are counted"),
     "--folder": dict(default=schemas.NEW_PICTURES_FOLDER, help="the folder of new pictures"),
     "--working-folder": dict(default=schemas.WORKING_FOLDER, help="where relative paths start"),
@@ -84,7 +87,8 @@ class Job:
 
     def schedule(self, default: Schedule) -> Schedule:
         given = {name: self._given(name) for name in ("epochs", "learning_rate", "batch_size")}
-        return replace(default, **{name: value for name, value in given.items() if value is not None})
+        chosen = {name: value for name, value in given.items() if value is not None}
+        return replace(default, **chosen)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -96,6 +100,12 @@ class Job:
             return ingest.ingest_split_files(self.run, paths)
         return self.table("dataset_splits", "images")
 
+    @cached_property
+    def predictions(self) -> DataFrame:
+        if path := self._given("predictions"):
+            return ingest.ingest_predictions(self.run, path)
+        return self.table("stored_predictions", "predictions")
+
     @cached_property
     def classes(self) -> ClassMap:
         has_own = self._has("class_map")
@@ -146,7 +156,12 @@ def setup(job: Job) -> DataFrame:
     """Turn the master sheet into the labelled, split images table."""
     options, sheet = job.options, job.sheet("sheet", "image_master")
     return set_up_dataset(
-        job.run, sheet, job.classes, options.working_folder, seed=options.seed, strict=options.strict
+        job.run,
+        sheet,
+        job.classes,
+        options.working_folder,
+        seed=options.seed,
+        strict=options.strict,
     )
 
 
@@ -196,7 +211,8 @@ def evaluate(job: Job) -> DataFrame:
 @_command("--folder", "--model-run-id")
 def predict(job: Job) -> DataFrame:
     """Score all new pictures and replace the predictions table and its CSV copy."""
-    return prediction.predict_folder(job.run, job.files, job.network, job.classes, job.options.folder)
+    folder = job.options.folder
+    return prediction.predict_folder(job.run, job.files, job.network, job.classes, folder)
 
 
 @_command("--folder", "--model-run-id")
@@ -206,12 +222,12 @@ def merge(job: Job) -> DataFrame:
     return prediction.merge_predictions(job.run, job.files, job.network, job.classes, folder)
 
 
-@_command("--truth", "--strict", "--panels")
+@_command("--predictions", "--truth", "--strict", "--panels")
 def compare(job: Job) -> DataFrame:
     """Put predicted and real breed side by side for every complete review list."""
-    lists, predicted = job.table("review_lists"), job.table("stored_predictions", "predictions")
     truth = job.sheet("truth", "real_breeds")
-    shown = compare_with_truth(job.run, lists, predicted, truth, job.files, job.options.strict)
+    tables = job.table("review_lists"), job.predictions, truth, job.files
+    shown = compare_with_truth(job.run, *tables, job.options.strict)
     if job.options.panels:
         _write_figures(figures.draw_panels(shown, job.files), job.options.panels, "list_id", "page")
     return shown
@@ -233,6 +249,17 @@ def run_all(job: Job) -> DataFrame:
     return run_all_stages(job.run, sheet, job.files, job.classes, job.network, *settings)
 
 
+@_command("query")
+def report(job: Job) -> DataFrame:
+    """Run a function of breedlens.queries on the data folder and keep its result under the run."""
+    module, _, name = job.options.query.partition(".")
+    try:
+        query = getattr(import_module(f"breedlens.queries.{module}"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise schemas.InputError(f"there is no query {job.options.query!r}") from error
+    return job.run.publish(name, query(job.spark, job.options.data))
+
+
 def _score_stream(job: Job, files: DataFrame) -> DataFrame:
     settings = job.network, job.classes, job.options.folder, job.options.interval
     predictions.start_scoring(files, job.workspace, *settings).awaitTermination()
@@ -270,7 +297,8 @@ def stream_upserts(job: Job) -> DataFrame:
 @_command("--landing", "--truth-landing", "--interval")
 def stream_matches(job: Job) -> DataFrame:
     """Match predictions with their truth as either arrives."""
-    both = job.arrivals("stored_predictions"), job.arrivals("real_breeds", job.options.truth_landing)
+    truth = job.arrivals("real_breeds", job.options.truth_landing)
+    both = job.arrivals("stored_predictions"), truth
     predictions.start_matching(*both, job.workspace, job.options.interval).awaitTermination()
     return predictions.truth_matches(job.workspace).read()
 

@@ -73,7 +73,7 @@ def _sample(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _warp(rgb: np.ndarray, settings: Sequence[float], pool: int) -> np.ndarray:
-    """Warp and pool a band of rows at a time, on one integer per pixel, to stay in the CPU cache."""
+    """Warp and pool a band of rows at a time, on one integer per pixel, to stay in cache."""
     packed = resize(rgb @ (_CHANNEL_BITS // 255)).ravel()
     side, mean = SIDE // pool, np.full(pool, 1 / pool, np.float32)
     per_x, per_y, offset = _to_source(settings).T.reshape(3, 2, 1, 1).copy()

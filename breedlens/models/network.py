@@ -17,6 +17,7 @@ from math import sqrt
 
 import numpy as np
 
+_PATCH_VALUES = 2**24
 _ADAM_BLOCK = 2**15
 
 
@@ -150,9 +151,28 @@ class Network:
             return 1, self
         return self.layers[0].side, Network(self.layers[1:], max(self.frozen - 1, 0))
 
+    def _pieces(self, x: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+        """``x`` cut into runs of pictures few enough for the widest convolution's patches."""
+        if x.ndim == 2:
+            return [(slice(None), x)]
+        pixels, widest = x[0, 0].size, 1
+        for layer in self.layers:
+            if layer.kind == "conv":
+                widest = max(widest, pixels * len(layer.weights))
+            elif layer.kind.endswith("pool"):
+                pixels //= layer.side**2
+        size = max(_PATCH_VALUES // widest, 1)
+        runs = [slice(start, start + size) for start in range(0, x.shape[1], size)]
+        return [(run, x[:, run]) for run in runs]
+
     def forward(self, x: np.ndarray) -> np.ndarray:
-        """The last layer's output, before any softmax and without dropout."""
-        return reduce(lambda values, layer: _forward(layer, values), self.layers, x)
+        """The last layer's output, one row per input, before any softmax and without dropout."""
+        outputs = []
+        for _, values in self._pieces(x):
+            for layer in self.layers:
+                values = _forward(layer, values)
+            outputs.append(values)
+        return np.concatenate(outputs)
 
     def _trainable(self) -> list[int]:
         places = range(self.frozen, len(self.layers))
@@ -183,6 +203,19 @@ class Network:
         dropout: np.random.Generator | None = None,
     ) -> tuple[float, np.ndarray]:
         """The weighted sum of the rows' cross-entropies and its gradient by ``parameters()``."""
+        results = (
+            self._backpropagate(piece, labels[run], row_weights[run], dropout)
+            for run, piece in self._pieces(x)
+        )
+        return reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), results)
+
+    def _backpropagate(
+        self,
+        x: np.ndarray,
+        labels: np.ndarray,
+        row_weights: np.ndarray,
+        dropout: np.random.Generator | None,
+    ) -> tuple[float, np.ndarray]:
         values, kept_shares = [x], []
         for layer in self.layers:
             out = _forward(layer, values[-1])

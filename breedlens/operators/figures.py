@@ -108,7 +108,7 @@ def draw_heat_maps(matrices: DataFrame) -> DataFrame:
         return F.concat(_text(*centre(place, -1), breed), _text(*centre(-1, place), breed))
 
     width, height = (side + 1) * _CELL_WIDTH, (side + 2) * _CELL_HEIGHT
-    title = F.format_string("%s of run %s on the test pictures, epoch %s", "model", "run_id", "epoch")
+    title = F.format_string("%s of run %s on test, epoch %s", "model", "run_id", "epoch")
     body = F.concat_ws(
         "",
         _text(width // 2, _CELL_HEIGHT // 2, title),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 import numpy as np
@@ -35,6 +35,24 @@ def with_features(pictures: DataFrame, network: Network) -> DataFrame:
     )
 
 
+def with_outside_model(
+    pictures: DataFrame, load: Callable[[], Callable[[np.ndarray], np.ndarray]], name: str
+) -> DataFrame:
+    """Replace ``picture`` by column ``name``, the flattened output of any framework's model.
+
+    ``load`` runs once in each task. Its result is called on (n, 224, 224, 3) values from 0 to 1.
+    """
+    loaded = []
+
+    def apply(chunk: pa.RecordBatch) -> list[pa.Array]:
+        if not loaded:
+            loaded.append(load())
+        batch = np.ascontiguousarray(network_input(chunk).transpose(1, 2, 3, 0))
+        return [list_column(np.asarray(loaded[0](batch)))]
+
+    return map_chunks(pictures, apply, f"{name} array<float>")
+
+
 def with_probabilities(rows: DataFrame, network: Network, element: str = "float") -> DataFrame:
     """Replace ``picture`` or ``features`` by ``probs``, one probability per label."""
     shared = share(rows.sparkSession, network)

@@ -18,7 +18,7 @@ from breedlens.functions.paths import has_picture_ending, lies_directly_in
 from breedlens.imaging import decoder, pixels
 from breedlens.imaging.chunks import list_column, map_chunks, network_input, rechunk, rgb_arrays
 from breedlens.operators.batching import gather_batches
-from breedlens.operators.joins import fits_broadcast
+from breedlens.operators.joins import fits_broadcast, salted_join
 from breedlens.runtime import ship_package
 from breedlens.schemas import NEW_PICTURES_FOLDER, PATH, InputError
 
@@ -46,7 +46,10 @@ def as_unlabelled_rows(files: DataFrame) -> DataFrame:
 def _spread(rows: DataFrame, key: str, files: DataFrame) -> DataFrame:
     """Give every core work if ``files`` comes in too few pieces for that; else shuffle nothing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = len(files.inputFiles()) or files.rdd.getNumPartitions()
+    pieces = files.rdd.getNumPartitions()
+    if pieces <= 2 * cores:
+        # Spark cuts even a small file once per core, but one row group fills only one of the cuts.
+        pieces = len(files.inputFiles()) or pieces
     return rows.repartition(cores, key) if pieces < cores else rows
 
 
@@ -88,7 +91,7 @@ def check_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
     readable = F.col("_readable")
     reason = F.when(readable.isNull(), "missing").when(~readable, "unreadable")
-    return rows.join(flags, PATH, "left").select(*rows.columns, reason.alias("reason"))
+    return salted_join(rows, flags, PATH, "left").select(*rows.columns, reason.alias("reason"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:

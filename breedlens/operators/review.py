@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from breedlens.functions.numbers import nan_to_null
 from breedlens.operators.joins import multiplying_join, salted_join
 from breedlens.operators.keys import count_mentions, stack, with_clean_paths
+from breedlens.operators.labels import ClassMap
 from breedlens.operators.metrics import class_metrics
 from breedlens.operators.ranking import first_per_group, top_per_group
 from breedlens.schemas import PATH, require_columns
@@ -62,10 +63,9 @@ def coverage(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 
 def breed_quality(predictions: DataFrame, truth: DataFrame, class_map: DataFrame) -> DataFrame:
     """Precision, recall and F1 per breed of the current predictions with an undisputed truth."""
-    breeds = class_map.select(F.col("breed").alias("real_breed"))
     undisputed = (
         clean_truth(truth)
-        .join(breeds, "real_breed", "semi")
+        .where(F.col("real_breed").isin(*ClassMap.from_table(class_map).labels))
         .groupBy(PATH)
         .agg(F.min("real_breed").alias("label"), F.max("real_breed").alias("_other"))
         .where(F.col("label") == F.col("_other"))
@@ -96,7 +96,9 @@ def check_entries(
     present = F.lit(True)
     mentions = stack(
         [
-            clean_predictions(predictions).select(PATH, "predicted_label", present.alias("_scored")),
+            clean_predictions(predictions).select(
+                PATH, "predicted_label", present.alias("_scored")
+            ),
             clean_truth(truth).withColumn("_known", present),
             files.select(F.col("file_path").alias(PATH), present.alias("_stored")),
         ]

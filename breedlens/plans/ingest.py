@@ -11,7 +11,7 @@ from breedlens.operators.joins import lookup_join
 from breedlens.operators.keys import collapse_by_path
 from breedlens.operators.splits import select_split
 from breedlens.schemas import PATH
-from breedlens.sources.delimited import read_sheet, read_split_files
+from breedlens.sources.delimited import read_predictions, read_sheet, read_split_files
 from breedlens.sources.folders import read_picture_tree
 from breedlens.sources.workspace import Run, accepted
 
@@ -32,6 +32,11 @@ def ingest_split_files(run: Run, paths: Sequence[str]) -> DataFrame:
     return _sound_lines(run, "split_lines", read_split_files(run.spark, paths))
 
 
+def ingest_predictions(run: Run, path: str) -> DataFrame:
+    """Predictions that were handed over as CSV. Malformed lines are quarantined."""
+    return _sound_lines(run, "prediction_lines", read_predictions(run.spark, path))
+
+
 def ingest_folder(run: Run, root: str) -> DataFrame:
     """Pack the pictures below ``root`` into table ``image_files``, so that scans stay cheap."""
     store = run.workspace.files

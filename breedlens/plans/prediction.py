@@ -46,7 +46,10 @@ def predict_folder(
     predictions = table.read()
     export_predictions(run.workspace, predictions)
     run.record(
-        "predict", files_listed=written + unreadable, files_scored=written, files_rejected=unreadable
+        "predict",
+        files_listed=written + unreadable,
+        files_scored=written,
+        files_rejected=unreadable,
     )
     return predictions
 

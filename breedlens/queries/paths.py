@@ -78,7 +78,7 @@ resolved AS (
 
 
 def normalize_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean form for every spelling of a path, so that sheets from any machine can be joined."""
+    """One clean form for every spelling of a path, so that sheets from any machine can meet."""
     tables = "image_master", "stored_predictions", "real_breeds", "review_lists"
     return keys.path_spellings(read_tables(spark, data_dir, *tables))
 
@@ -108,7 +108,10 @@ _CLASS_COLUMNS = {
 def duplicate_image_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths with more than one row in a table, and whether those rows disagree on the class."""
     return keys.repeated_paths(
-        {name: (read_table(spark, data_dir, name), column) for name, column in _CLASS_COLUMNS.items()}
+        {
+            name: (read_table(spark, data_dir, name), column)
+            for name, column in _CLASS_COLUMNS.items()
+        }
     )
 
 

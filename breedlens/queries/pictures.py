@@ -53,7 +53,9 @@ def augmented_training_batches(spark: SparkSession, data_dir: str, epoch: int =
     """One epoch of shuffled, augmented and class-weighted pictures, each as its colour grid."""
     images, files = _images_and_files(spark, data_dir)
     with fresh_run(spark) as run:
-        rows = preparation.plan_training_epoch(run, images, files, epoch, compute=pictures.with_grid)
+        rows = preparation.plan_training_epoch(
+            run, images, files, epoch, compute=pictures.with_grid
+        )
     return rows.select(PATH, "label", "pos", "batch_no", "weight", "settings", "grid")
 
 

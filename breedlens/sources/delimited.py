@@ -1,4 +1,4 @@
-"""CSV files with a header, as spreadsheets write them. Text passes through unchanged."""
+"""CSV files with a header, as spreadsheets write them. Text without NULs passes unchanged."""
 
 from __future__ import annotations
 
@@ -23,7 +23,6 @@ CSV_OPTIONS = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
 }
 
 # The headers of the exported files, and the name of the split column in each layout.
@@ -62,8 +61,10 @@ def read_cells(spark: SparkSession, path: str, what: str, *required: str) -> Dat
     require_columns(header, what, *required)
     names = [*(name.lower() for name in header.columns), "raw_line"]
     declared = StructType([StructField(name, StringType()) for name in names])
+    # A lone file needs no check of its header, and so may have unnamed or same-named columns.
+    lone = len(header.inputFiles()) == 1
     cells = spark.read.options(**CSV_OPTIONS).csv(
-        path, declared, columnNameOfCorruptRecord="raw_line"
+        path, declared, columnNameOfCorruptRecord="raw_line", enforceSchema=lone
     )
     return cells.withColumn("reason", F.when(F.col("raw_line").isNotNull(), "malformed_line"))
 
@@ -74,6 +75,13 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     return cells.select(PATH, "breed", "raw_line", "reason")
 
 
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an export of predictions."""
+    cells = read_cells(spark, path, "the predictions file", PATH, "predicted_label", "confidence")
+    confidence = F.col("confidence").try_cast("float").alias("confidence")
+    return cells.select(PATH, "predicted_label", confidence, "raw_line", "reason")
+
+
 def _read_split_file(spark: SparkSession, path: str) -> DataFrame:
     cells = read_cells(spark, path, "the split file", PATH, "breed", "label")
     layouts = [name for name, column in SPLIT_COLUMNS.items() if column.lower() in cells.columns]

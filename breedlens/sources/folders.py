@@ -55,7 +55,7 @@ def _list_folders(folders: DataFrame, root: str) -> DataFrame:
 def list_tree(
     spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
-    """All files below ``root``, listed by executors one depth at a time; ``keep`` stores a depth."""
+    """All files below ``root``, listed by executors depth by depth; ``keep`` stores a depth."""
     ship_package(spark)
     folders, depths = local_frame(spark, [{"prefix": ""}], "prefix string"), []
     while not folders.isEmpty():

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARK = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,11 +28,17 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path!r}")
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly in ``parent`` that hold such a file."""
-    system, pattern = _locate(spark, f"{parent}/*/{file_name}")
-    matches = system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether whoever wrote the folder marked it as finished."""
+    return exists(spark, f"{folder}/{SUCCESS_MARK}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

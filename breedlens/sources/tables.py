@@ -1,13 +1,14 @@
 """Output tables whose changes become visible whole or not at all, on plain files.
 
 Each write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``.
-A reader takes the newest full version plus the additions after it. Nothing is renamed or deleted,
-so a failed job can't harm earlier contents, also on object stores. Additions may come from several
-jobs at once; replacing takes a single writer.
+A reader takes the newest full version plus the parts added after it. Nothing is renamed or
+deleted, so a failed job can't harm earlier contents, also on object stores. Several jobs may add
+parts at once; replacing takes a single writer.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -20,16 +21,14 @@ from pyspark.sql.types import StructType
 from breedlens.runtime import local_frame
 from breedlens.sources import storage
 
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-\w+-?(?P<tag>.*)")
 
-class _Version(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    tag: str
 
-    @property
-    def folder(self) -> str:
-        return "-".join(self)
+class _Write(NamedTuple):
+    folder: str
+    number: int
+    is_full: bool
+    tag: str
 
 
 @dataclass
@@ -48,15 +47,21 @@ class Table:
     options: Mapping[str, object] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._current())
 
     def holds(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self._versions())
+        """Whether a write with this tag has succeeded."""
+        tagged = (write.folder for write in self._attempts() if write.tag == tag)
+        return any(storage.is_complete(self.spark, folder) for folder in tagged)
 
-    def create(self) -> None:
-        """Create the table, empty and with its declared schema, unless it exists."""
-        if not self.exists():
-            self.replace(self.read())
+    def folders(self) -> list[str]:
+        """Where the current rows lie, for other tools. After ``replace`` that is one folder."""
+        return [write.folder for write in self._current()]
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will open. Whoever owns the storage may remove them."""
+        oldest = min((write.number for write in self._current()), default=0)
+        return [write.folder for write in self._attempts() if write.number < oldest]
 
     def read(self) -> DataFrame:
         """The current rows. A declared table that was never written is empty."""
@@ -65,39 +70,47 @@ class Table:
             return local_frame(self.spark, [], self.schema)
         if not current:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = [f"{self.path}/{version.folder}" for version in current]
+        folders = [write.folder for write in current]
         rows = self.spark.read.options(**self.options).load(folders, self.file_format, self.schema)
-        return rows if current[-1].kind == "full" else self._merged(rows)
+        return rows if current[-1].is_full else self._merged(rows)
+
+    def create(self) -> None:
+        """Create the table, empty and with its declared schema, unless it exists."""
+        if not self.exists():
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole contents and return their number."""
-        return self._write(rows, "full", None)
+        return self._write(rows, "full", "")
 
-    def append(self, rows: DataFrame, tag: str | None = None, compact_at: int | None = None) -> int:
+    def append(self, rows: DataFrame, tag: str = "", compact_at: int | None = None) -> int:
         """Add ``rows``, unless a write with this ``tag`` succeeded before. Returns rows written.
 
         A table that has grown to ``compact_at`` folders is rewritten as one in the same step.
         """
-        if tag is not None and self.holds(tag):
+        if tag and self.holds(tag):
             return 0
         if compact_at and len(self._current()) >= compact_at:
             everything = self.read().unionByName(self._conformed(rows))
             return self._write(self._merged(everything), "full", tag)
         return self._write(rows, "part", tag)
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open. Whoever owns the storage may remove them."""
-        old = self._versions()[: -len(self._current())]
-        return [f"{self.path}/{version.folder}" for version in old]
-
-    def _versions(self) -> list[_Version]:
-        folders = storage.folders_holding(self.spark, self.path, "_SUCCESS")
-        return [_Version(*folder.split("-", 3)) for folder in folders]
-
-    def _current(self) -> list[_Version]:
-        versions = self._versions()
-        full = [place for place, version in enumerate(versions) if version.kind == "full"]
-        return versions[max(full, default=0) :]
+    def _attempts(self) -> list[_Write]:
+        names = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        return [
+            _Write(f"{self.path}/{one[0]}", int(one["number"]), one["kind"] == "full", one["tag"])
+            for one in names
+            if one
+        ]
+
+    def _current(self) -> list[_Write]:
+        current: list[_Write] = []
+        for write in reversed(self._attempts()):
+            if storage.is_complete(self.spark, write.folder):
+                current.insert(0, write)
+                if write.is_full:
+                    break
+        return current
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
@@ -108,15 +121,15 @@ class Table:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._conformed(self.merge(rows)) if self.merge else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> int:
-        number = max((int(version.number) for version in self._versions()), default=0) + 1
-        version = _Version(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag or "untagged")
+    def _write(self, rows: DataFrame, kind: str, tag: str) -> int:
+        number = max((write.number for write in self._attempts()), default=0) + 1
+        name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
         written = Observation()
         (
             self._conformed(rows)
             .observe(written, F.count("*").alias("rows"))
             .write.options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(f"{self.path}/{version.folder}", self.file_format)
+            .save(f"{self.path}/{name}", self.file_format)
         )
         return written.get["rows"]

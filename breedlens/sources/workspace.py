@@ -103,20 +103,24 @@ class Run:
         self._scratch = self._scratch or OwnFolder(self.spark, fresh_path(self.spark, "scratch"))
         return materialize(rows, f"{self._scratch.path}/{uuid.uuid4().hex}")
 
+    def _path(self, name: str) -> str:
+        return self.workspace.path(f"runs/{self.run_id}/{name}")
+
     def table(self, name: str, schema: str | None = None) -> Table:
-        return self.workspace.table(f"runs/{self.run_id}/{name}", schema)
+        return Table(self.spark, self._path(name), schema)
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Save a Spark ML model under this run, beside any that an earlier attempt left."""
-        path = f"{self.table(f'models/{name}').path}/{time.time_ns()}"
+        path = self._path(f"models/{name}/{time.time_ns()}")
         model.save(path)
-        storage.write_bytes(self.spark, f"{path}/_SUCCESS", b"")
+        storage.write_bytes(self.spark, f"{path}/{storage.SUCCESS_MARK}", b"")
 
     def model_path(self, name: str) -> str:
         """Where the last completely saved Spark ML model of this name can be loaded from."""
-        folder = self.table(f"models/{name}").path
-        if saved := storage.folders_holding(self.spark, folder, "_SUCCESS"):
-            return f"{folder}/{saved[-1]}"
+        folder = self._path(f"models/{name}")
+        for attempt in reversed(storage.list_names(self.spark, folder)):
+            if storage.is_complete(self.spark, f"{folder}/{attempt}"):
+                return f"{folder}/{attempt}"
         raise FileNotFoundError(f"run {self.run_id} has saved no model {name!r}")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

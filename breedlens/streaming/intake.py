@@ -21,7 +21,7 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 
 def catalogue(workspace: Workspace) -> Table:
-    """One row per picture and breed, with the number of sheet rows behind it and their first time."""
+    """One row per picture and breed, with the number and first time of its sheet rows."""
     schema = f"{PATH} string, breed string, label int, n_rows bigint, first_added_at timestamp"
     return workspace.table("catalogue", schema, _add_up)
 

@@ -1,4 +1,4 @@
-"""Slow, literal versions of the picture and network arithmetic, sharing no code with the library."""
+"""Slow, literal picture and network arithmetic that shares no code with the library."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def decode_jpeg(content: bytes) -> np.ndarray:
         elif marker == 0xC4:
             code, symbols = 0, iter(body[17:])
             for bits, count in enumerate(body[1:17], 1):
-                codes.update({(body[0], f"{code + n:0{bits}b}"): next(symbols) for n in range(count)})
+                for own in range(code, code + count):
+                    codes[body[0], f"{own:0{bits}b}"] = next(symbols)
                 code = 2 * (code + count)
     stream = iter("".join(f"{byte:08b}" for byte in content[start:].replace(b"\xff\0", b"\xff")))
 
@@ -102,7 +103,7 @@ def is_new_picture(path: str) -> bool:
 
 
 def resize(rgb: np.ndarray) -> np.ndarray:
-    rows, columns = ([floor((2 * i + 1) * side / 448) for i in range(224)] for side in rgb.shape[:2])
+    rows, columns = ([floor((2 * i + 1) * n / 448) for i in range(224)] for n in rgb.shape[:2])
     return rgb[np.ix_(rows, columns)]
 
 
@@ -152,7 +153,8 @@ def forward(layers: list[dict], x: np.ndarray) -> np.ndarray:
             weights = np.reshape(layer["weights"], (side, side, layer["n_in"], -1))
             padded, size = np.pad(x, [(side // 2, side // 2)] * 2 + [(0, 0)]), len(x)
             x = layer["bias"] + sum(
-                padded[i : i + size, j : j + size] @ weights[i, j] for i, j in np.ndindex(side, side)
+                padded[i : i + size, j : j + size] @ weights[i, j]
+                for i, j in np.ndindex(side, side)
             )
         else:
             windows = x.reshape(len(x) // side, side, len(x) // side, side, -1)
@@ -169,7 +171,8 @@ def usable_samples(data_dir: str, *splits: str) -> tuple[list[int], np.ndarray,
         for row in table(data_dir, "image_features")
         if row["split"] in splits and 0 <= row["label"] < 4 and is_usable(row["features"])
     ]
-    ids, vectors, labels = ([row[name] for row in rows] for name in ("sample_id", "features", "label"))
+    names = "sample_id", "features", "label"
+    ids, vectors, labels = ([row[name] for row in rows] for name in names)
     return ids, np.array(vectors), np.array(labels)
 
 
@@ -189,7 +192,8 @@ def quality(pairs: list[tuple[int, int]]) -> list[float]:
         true = sum(truth == label for truth, _ in pairs)
         predicted = sum(prediction == label for _, prediction in pairs)
         hits = pairs.count((label, label))
-        totals += [hits, true * hits / max(predicted, 1), hits, true * 2 * hits / (true + predicted)]
+        precision, f1 = hits / max(predicted, 1), 2 * hits / (true + predicted)
+        totals += [hits, true * precision, hits, true * f1]
     return (totals / max(len(pairs), 1)).tolist()
 
 

@@ -75,7 +75,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
 def logged(run: Run, stage: str, model: str | None = None) -> dict[str, float]:
     """What a run recorded for a stage, outside any epoch."""
     entries = run.log().where("epoch IS NULL").orderBy("logged_at").collect()
-    return {row.metric: row.metric_value for row in entries if (row.stage, row.model) == (stage, model)}
+    own = (row for row in entries if (row.stage, row.model) == (stage, model))
+    return {row.metric: row.metric_value for row in own}
 
 
 def final_plan(result: DataFrame) -> str:

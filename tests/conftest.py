@@ -39,7 +39,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, tiny_dir) -> str:
     """Made-up tables full of the rows that are easy to get wrong."""
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), tiny_dir, made_up.awkward_rows())
+    folder = tmp_path_factory.mktemp("awkward")
+    return made_up.write_tables(folder, tiny_dir, made_up.awkward_rows())
 
 
 @pytest.fixture(scope="session")

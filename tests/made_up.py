@@ -70,11 +70,12 @@ _NAMES = [
     *("\uff5e.png", "\U0001f415.png"),
 ]
 _ODD_PATHS = [
-    *("", " ", ".", "..", "/", "//", "\\", "/..", "a/..", "a/../../../x", "/a/../../b", "...", "..a"),
+    *("", " ", ".", "..", "...", "..a", "/", "//", "\\"),
+    *("/..", "a/..", "a/../../../x", "/a/../../b"),
     *("/srv", "/srv/work", "/srv/work/", "/srv/workshop/a.jpg", "../work/a", "C:\\dogs\\..\\..\\1"),
     *("a/.\n", "a/\n", "#comment", "cr\rlf\r\n", '""', "\\N", "null", "e\u0301.png", "\ttab\t"),
 ]
-_ODD_BREEDS = [None, "", " ", "pug", "Pug ", "N/A", "10", "2", "\uff5e", "\U0001f415", 'a "b",\n<c>&']
+_ODD_BREEDS = [None, "", " ", "pug", "Pug ", "N/A", "10", "2", "～", "\U0001f415", '"a",\n<b>&']
 
 
 def _respelt(chance: random.Random, path: str) -> str:
@@ -103,7 +104,8 @@ def _scores(chance: random.Random, paths: list[str]) -> list[tuple]:
         probs = chance.choice(damaged) if chance.random() < 0.1 else chance.choices(values, k=4)
         model, epoch = chance.choice(["a", "B", "100%", ""]), chance.choice([-1, 1, 2, 3, 9])
         hours = chance.choice([0, 0.2, 0.999, 1, 5.5, -500_000.5])
-        rows.append((chance.choice([1, 1, 2, 2**40]), model, epoch, chance.choice(paths), probs, at(hours)))
+        run_id = chance.choice([1, 1, 2, 2**40])
+        rows.append((run_id, model, epoch, chance.choice(paths), probs, at(hours)))
     return rows + rows[:60] + [rows[7]] * 300
 
 
@@ -135,7 +137,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
         breed = BREEDS[len(path) % 4] if chance.random() < 0.9 else "Pug"
         typed = path if path in _ODD_PATHS else _respelt(chance, path)
         sheet.append((typed, breed, "me", chance.choice([None, at(number)]), 'a, "b"\r\nc\\'))
-    sheet += [(path, breed, None, None, None) for breed in _ODD_BREEDS for path in (None, labelled[0])]
+    for breed in _ODD_BREEDS:
+        sheet += [(path, breed, None, None, None) for path in (None, labelled[0])]
     sheet += [(None, "Pug", None, None, None), *[sheet[5]] * 80]
 
     splits = [
@@ -151,9 +154,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
     confidences = [None, nan, inf, 0.0, 1e-42, 0.5, 0.5, 0.1, 0.99999994]
     predicted = [
-        (_respelt(chance, path), chance.choice([*BREEDS, ""]), chance.choice(confidences), at(hours))
+        (_respelt(chance, path), chance.choice([*BREEDS, ""]), chance.choice(confidences), time)
         for path in new[3:] + new[-12:] * 3 + _ODD_PATHS
-        for hours in [chance.choice([1, 2])]
+        for time in [at(chance.choice([1, 2]))]
     ]
     predicted += [predicted[0]] * 50 + [("", "Pug", 0.5, at(0))]
     truth = [

@@ -1,4 +1,4 @@
-"""The commands, chained as a user would. The dog pictures are coloured noise made up for the test."""
+"""The commands, chained as a user would. The pictures are coloured noise made up for the test."""
 
 import shutil
 
@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 
 from breedlens import cli
+from breedlens.queries.history import BEST_RUNS_SQL
+from breedlens.queries.review import COMPARE_PREDICTIONS_SQL
 from breedlens.schemas import BREEDS
-from tests.comparing import assert_rows
+from breedlens.sources.delimited import export_predictions
+from breedlens.sources.inputs import read_table
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import noise, png
 
 COLOURS = [(220, 220, 220), (220, 160, 40), (150, 120, 110), (20, 10, 10)]
@@ -48,6 +52,22 @@ def test_from_loose_files_and_a_csv_sheet_to_predictions(command, workspace, tmp
     assert_rows(workspace.predictions.read().select("image_file_path", "predicted_label"), expected)
 
 
+def test_a_report_is_kept_under_its_run(command, workspace, tiny_dir):
+    command("report", "history.best_runs", "--run-id", 4)
+    assert_matches_sql(workspace.run(4).table("best_runs").read(), BEST_RUNS_SQL, tiny_dir)
+
+
+def test_exported_predictions_can_be_compared(spark, command, workspace, small_dir):
+    export = export_predictions(workspace, read_table(spark, small_dir, "stored_predictions"))
+    command("compare", "--predictions", *export.folders(), data=small_dir)
+    assert_matches_sql(workspace.table("comparison").read(), COMPARE_PREDICTIONS_SQL, small_dir)
+
+
+def test_a_learner_on_features_saves_its_model(command, workspace):
+    command("train-on-features", "--learner", "softmax", "--run-id", 4)
+    assert workspace.table("models/runs/4/linear_softmax").exists()
+
+
 def test_figures_are_written_as_files(command, small_dir, tmp_path):
     command("compare", "--panels", tmp_path / "panels", data=small_dir)
     command("heat-maps", "--out", tmp_path / "maps")
@@ -84,6 +104,7 @@ def test_streams_drain_their_folders(command, workspace, tiny_dir, tmp_path, nam
         (["predict", "--model-run-id", 5], "no model 'runs/5/classifier'"),
         (["predict", "--folder", ""], "folder of new pictures"),
         (["setup", "--sheet", "absent.csv"], "not found"),
+        (["report", "history.worst_runs"], "no query"),
         (["setup", "--strict"], "breeds without a label"),
     ],
 )

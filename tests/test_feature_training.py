@@ -61,7 +61,9 @@ def softmax_optimum(data_dir):
 def tuned_losses(data_dir):
     """Ten literal Adam steps on the saved head."""
     layers = brute_force.layers_of(data_dir, DEFAULT_HEAD)
-    values = [np.reshape(one[name], (-1, one["n_out"])) for one in layers for name in ("weights", "bias")]
+    values = [
+        np.reshape(one[name], (-1, one["n_out"])) for one in layers for name in ("weights", "bias")
+    ]
     _, x, labels = brute_force.usable_samples(data_dir, "train")
     _, val_x, val_labels = brute_force.usable_samples(data_dir, "val")
     weights, truth = row_weights(labels), np.eye(4, dtype=bool)
@@ -96,9 +98,11 @@ def test_forest_learns_and_predicts_the_same_when_loaded_again(spark, run, small
 def test_forest_keeps_a_place_for_absent_labels_and_quarantines_damage(spark, run, awkward_dir):
     samples = samples_of(spark, awkward_dir).where("label <> 3 OR split <> 'train'")
     predictions = feature_training.train_forest(run, samples, Forest(trees=5))
-    assert {(len(row.probs), row.probs[1], row.probs[3]) for row in predictions.collect()} == {(4, 0, 0)}
+    unseen = predictions.selectExpr("size(probs)", "probs[1]", "probs[3]").distinct()
+    assert_rows(unseen, [(4, 0, 0)])
     reasons = run.quarantined("samples").groupBy("reason").count()
-    assert_rows(reasons, [("damaged_vector", 7), ("unknown_label", samples.where("label = 9").count())])
+    unknown = samples.where("label = 9").count()
+    assert_rows(reasons, [("damaged_vector", 7), ("unknown_label", unknown)])
 
 
 @pytest.mark.parametrize("data_dir", ["tiny", "small", "awkward"], indirect=True)
@@ -123,8 +127,9 @@ def test_a_single_training_label_gets_all_probability(spark, run, awkward_dir, l
 def test_dense_head_learns_and_restores_its_best_epoch(spark, run, small_dir):
     predictions = feature_training.train_dense_head(run, samples_of(spark, small_dir))
     assert accuracy(predictions) >= 0.75
-    curves = history.learning_curves(run.log(), "loss", "val_loss", "val_accuracy").dropna().collect()
-    val_losses = [-np.log(row.probs[row.label]) for row in predictions.where("split = 'val'").collect()]
+    curves = history.learning_curves(run.log()).drop("val_f1").dropna().collect()
+    val = predictions.where("split = 'val'").collect()
+    val_losses = [-np.log(row.probs[row.label]) for row in val]
     assert min(row.val_loss for row in curves) == pytest.approx(np.mean(val_losses), rel=1e-6)
 
     saved = ModelStore(run.workspace).load(run_uri(run.run_id, "feature_head"))
@@ -139,7 +144,8 @@ def test_dense_head_stops_early_when_val_only_gets_worse(spark, run, small_dir):
     stop = history.stopping_points(run.log()).first()
     assert (stop.best_epoch, stop.stop_epoch, stop.stopped_early) == (1, 6, True)
     assert history.learning_curves(run.log()).count() == 6
-    val_losses = [-np.log(row.probs[row.label]) for row in predictions.where("split = 'val'").collect()]
+    val = predictions.where("split = 'val'").collect()
+    val_losses = [-np.log(row.probs[row.label]) for row in val]
     assert np.mean(val_losses) == pytest.approx(stop.best_val_loss, rel=1e-6)
 
 
@@ -181,7 +187,8 @@ def test_fine_tuning_resumes_without_repeating_an_epoch(spark, workspace, tiny_d
 
 def test_fine_tuning_without_val_rows_has_no_val_loss(spark, run, tiny_dir):
     samples = samples_of(spark, tiny_dir).where("split = 'train'")
-    losses = fine_tuning.fine_tune_head(run, samples, read_network(spark, tiny_dir, DEFAULT_HEAD), 1)
+    head = read_network(spark, tiny_dir, DEFAULT_HEAD)
+    losses = fine_tuning.fine_tune_head(run, samples, head, epochs=1)
     assert_rows(losses.select("epoch", "val_loss"), [(0, None), (1, None)])
 
 

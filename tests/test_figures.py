@@ -36,10 +36,10 @@ def test_panels_show_every_entry_with_its_caption_and_its_own_picture(spark, dat
 
 
 def test_long_lists_get_several_pages_and_markup_in_names_stays_text(spark):
-    entries = [(1, pos, "ab"[pos % 2], "Pug", "<b>&" if pos == 13 else "Pug") for pos in range(1, 15)]
-    columns = "list_id bigint, pos int, image_file_path string, predicted_label string, real_breed string"
+    entries = [(1, n, "ab"[n % 2], "Pug", "<b>&" if n == 13 else "Pug") for n in range(1, 15)]
+    columns = f"{schemas.INPUTS['review_lists']}, predicted_label string, real_breed string"
     files = spark.createDataFrame([file_row("a", png(noise(1))), file_row("b", b"")], schemas.FILES)
-    first, second = draw_panels(spark.createDataFrame(entries, columns), files).sort("page").collect()
+    first, second = sorted(draw_panels(spark.createDataFrame(entries, columns), files).collect())
     assert (first[:4], second[:4]) == ((1, 1, 12, 0), (1, 2, 2, 1))
     broken, sound = ElementTree.fromstring(second.svg).findall("{*}g")
     assert texts(broken) == ["Predicted: Pug", "Real: <b>&"]

@@ -11,8 +11,10 @@ from breedlens.imaging.chunks import rechunk
 from breedlens.imaging.decoder import FULL_SIZE
 from breedlens.operators import pictures
 from breedlens.operators.augmentation import Warp
+from breedlens.operators.inference import with_outside_model
 from breedlens.schemas import FILES
 from tests import brute_force
+from tests.comparing import assert_rows
 from tests.made_up import file_row, noise, png
 
 
@@ -74,12 +76,14 @@ def test_every_kind_of_png_gives_its_stored_samples(spark):
         (png((rgb * np.uint16(257)).astype(">u2")), rgb),
         (png(rgb) + b"trailing bytes", rgb),
     ]
-    for picture, (_, expected) in zip(decoded(spark, [case[0] for case in cases]), cases, strict=True):
+    contents, samples = zip(*cases)
+    for picture, expected in zip(decoded(spark, contents), samples, strict=True):
         np.testing.assert_array_equal(picture, expected)
 
 
 def test_jpeg_pixels_agree_with_a_plain_decoder(spark, jpegs):
-    for picture, (_, expected) in zip(decoded(spark, [one[0] for one in jpegs]), jpegs, strict=True):
+    contents, samples = zip(*jpegs)
+    for picture, expected in zip(decoded(spark, contents), samples, strict=True):
         difference = np.abs(picture.astype(int) - expected)
         assert difference.max() <= 3 and difference.mean() < 0.5
 
@@ -150,10 +154,23 @@ def test_full_pixels_are_offered_plain_and_warped(spark):
     flipped = pictures.with_pixels(rows.withColumn("settings", Warp(flip=True).settings()))
     expected = brute_force.prepare(rgb)
     np.testing.assert_allclose(plain.pixels, expected.ravel(), atol=1e-7)
-    np.testing.assert_allclose(flipped.dropna().first().pixels, expected[:, ::-1].ravel(), atol=1e-6)
+    mirrored = flipped.dropna().first()
+    np.testing.assert_allclose(mirrored.pixels, expected[:, ::-1].ravel(), atol=1e-6)
     assert broken.pixels is None
 
 
+def test_an_outside_model_is_loaded_once_per_task_and_gets_prepared_pictures(spark):
+    def load():
+        loads.add(1)
+        return lambda batch: batch[:, :1, :2]
+
+    loads, rgb = spark.sparkContext.accumulator(0), noise(8, 224, 224)[:3]
+    rows = pictures.decode_files(files_of(spark, [png(rgb)] * 40)).coalesce(1)
+    features = with_outside_model(rows, load, "features").select("features")
+    assert_rows(features, [((rgb[0, :2] / 255).ravel().tolist(),)] * 40, 1e-6)
+    assert loads.value == 1
+
+
 def test_rechunking_ignores_how_rows_arrive():
     rows = pa.record_batch({"n": range(11)})
     chunks = rechunk([rows[:1], rows[1:1], rows[1:3], rows[3:]], 4)

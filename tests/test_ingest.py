@@ -1,11 +1,14 @@
 """Reading CSV files and folders. The malformed lines and odd names are made up for the tests."""
 
 import csv
+import random
 
+import numpy as np
 import pytest
 
 from breedlens.plans import ingest
 from breedlens.schemas import IMAGES, MissingColumnError
+from breedlens.sources.delimited import PREDICTIONS_FILE, export_predictions
 from breedlens.sources.folders import write_tree
 from tests import brute_force
 from tests.comparing import assert_rows, logged
@@ -36,6 +39,28 @@ def test_malformed_lines_of_a_spreadsheet_export_are_quarantined(run, tmp_path):
     assert logged(run, "ingest") == {"lines_rejected": 2}
 
 
+def test_unnamed_and_same_named_extra_columns_do_no_harm(run, tmp_path):
+    path = write(tmp_path / "sheet.csv", ",Image_File_Path,Note,Note,Breed,\n0,a,x,y,Pug,\n")
+    assert_rows(ingest.ingest_sheet(run, path), [("a", "Pug")])
+
+
+NUL_IS_LOST = pytest.mark.xfail(
+    strict=True, reason="Spark's CSV drops a NUL from a cell that also has a quote or line break"
+)
+
+
+@pytest.mark.parametrize("extra", ["", pytest.param("\0", marks=NUL_IS_LOST)])
+def test_any_text_and_any_float_survive_an_export(spark, run, extra):
+    chance = random.Random(0)
+    letters = 'a ,"\'\\#\t\r\n\x1a\x85\u2028\ufeffé\U0001f415' + extra
+    texts = ["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(6000)]
+    numbers = np.nan_to_num(np.frombuffer(chance.randbytes(4 * 3000), np.float32)).tolist()
+    rows = list(zip(texts[::2], texts[1::2], numbers))
+    export = export_predictions(run.workspace, spark.createDataFrame(rows, PREDICTIONS_FILE))
+    assert_rows(export.read(), rows, tolerance=0)
+    assert_rows(ingest.ingest_predictions(run, *export.folders()), rows, tolerance=0)
+
+
 def test_an_absent_sheet_or_column_is_named(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         ingest.ingest_sheet(run, str(tmp_path / "absent.csv"))
@@ -51,8 +76,9 @@ def test_files_with_differently_ordered_columns_fail_rather_than_shift(run, tmp_
 
 
 def test_split_files_of_both_layouts_stack(run, tmp_path):
-    old = write(tmp_path / "old.csv", "Image_File_Path,Breed,Label,Set\na,Pug,02,val \nb,Pug,2.5,x\n")
-    new = write(tmp_path / "new.csv", "Image_File_Path,Breed,Label,Split\nc,,-1,Train\nd,Pug,,x\n")
+    header = "Image_File_Path,Breed,Label"
+    old = write(tmp_path / "old.csv", f"{header},Set\na,Pug,02,val \nb,Pug,2.5,x\n")
+    new = write(tmp_path / "new.csv", f"{header},Split\nc,,-1,Train\nd,Pug,,x\n")
     assert_rows(
         ingest.ingest_split_files(run, [old, new]),
         [("old", "a", "Pug", 2, "2", "val "), ("new", "c", None, -1, "-1", "Train")],
@@ -92,7 +118,8 @@ def test_files_are_never_written_outside_their_new_root(spark, tmp_path):
 
 
 def test_all_rows_of_a_conflicting_path_are_quarantined(spark, run):
-    repeated, first, second = ("a", "Pug", 2, "val"), ("b", "Pug", 2, "val"), ("b", "Pug", 2, "test")
+    repeated = ("a", "Pug", 2, "val")
+    first, second = ("b", "Pug", 2, "val"), ("b", "Pug", 2, "test")
     ingest.replace_images(run, spark.createDataFrame([("gone", "Pug", 2, "val")], IMAGES))
     rows = spark.createDataFrame([repeated, repeated, first, first, second], IMAGES)
     assert_rows(ingest.replace_images(run, rows), [repeated])

@@ -44,7 +44,7 @@ def network(spark, tiny_dir):
 
 
 def new_folder(spark, hours=0, **contents):
-    rows = [file_row(f"new_images/{name}.png", content, hours) for name, content in contents.items()]
+    rows = [file_row(f"new_images/{name}.png", data, hours) for name, data in contents.items()]
     return spark.createDataFrame(rows, schemas.FILES)
 
 
@@ -52,7 +52,8 @@ def new_folder(spark, hours=0, **contents):
 def test_setup_gives_each_undisputed_picture_one_row_in_splits_of_exact_size(spark, data_dir):
     undisputed = f"""
         WITH {dataset.USABLE_ROWS_SQL}
-        SELECT {PATH}, min(breed), min(label) FROM usable GROUP BY 1 HAVING min(breed) = max(breed)"""
+        SELECT {PATH}, min(breed), min(label) FROM usable
+        GROUP BY 1 HAVING min(breed) = max(breed)"""
     expected = rows_of(run_sql(undisputed, data_dir))
     rows = rows_of(dataset.setup_dataset(spark, data_dir))
     assert [row[:3] for row in rows] == expected
@@ -115,7 +116,8 @@ def test_feature_tables_are_written_and_measured(spark, run, network):
     rows = [("new_images/a.png", "Pug", 2, split) for split in ("train", "val", "val", "test")]
     rows += [("new_images/b.png", "Pug", 2, "val"), ("gone", "Pug", 2, "train")]
     files = new_folder(spark, a=png(noise(1)), b=b"")
-    preparation.build_feature_tables(run, spark.createDataFrame(rows, schemas.IMAGES), files, network)
+    images = spark.createDataFrame(rows, schemas.IMAGES)
+    preparation.build_feature_tables(run, images, files, network)
     for split in ("train", "val"):
         assert_rows(run.table(f"{split}_features").read().select("split"), [(split,)])
         assert logged(run, split) == {"feature_rows": 1, "feature_width": 64}
@@ -151,7 +153,7 @@ def test_prediction_replaces_table_and_csv_but_a_failed_run_does_not(spark, run,
 
 def test_merging_scores_only_what_changed_and_then_rests(spark, run, network):
     scored_at = {"kept": 5, "kept_broken": 6, "stale": 4, "stale_broken": 4, "gone": 9}
-    earlier = [(f"new_images\\{name}.png", "old", 0.5, at(hour)) for name, hour in scored_at.items()]
+    earlier = [(f"new_images\\{name}.png", "old", 0.5, at(scored_at[name])) for name in scored_at]
     run.workspace.predictions.replace(spark.createDataFrame(earlier, schemas.PREDICTIONS))
     picture = png(noise(1))
     files = new_folder(spark, 5, kept=picture, kept_broken=b"", stale=picture, stale_broken=b"")
@@ -193,7 +195,8 @@ def test_comparison_reports_each_kind_of_fault_and_can_be_strict(spark, run):
         compare_with_truth(run, *inputs[:2], inputs[2].drop("breed"), inputs[3])
 
     shown = compare_with_truth(run, *inputs).collect()
-    assert [(row[PATH], row.title) for row in shown] == [(p, "Predicted: Pug\nReal: ") for p in "bac"]
+    assert [row[PATH] for row in shown] == ["b", "a", "c"]
+    assert {row.title for row in shown} == {"Predicted: Pug\nReal: "}
     assert rows_of(run.table("list_faults").read()) == [
         (2, "a", False, True, False),
         (3, "d", True, False, False),

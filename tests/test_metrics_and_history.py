@@ -37,7 +37,7 @@ def test_overall_metrics_agree_with_spark_ml_when_a_class_is_never_predicted(spa
     ],
 )
 def test_early_stopping(spark, losses, expected):
-    log = [(1, at(0), "m", "val", epoch, "loss", float(loss)) for epoch, loss in enumerate(losses, 1)]
+    log = [(1, at(0), "m", "val", n, "loss", float(loss)) for n, loss in enumerate(losses, 1)]
     stops = history.stopping_points(spark.createDataFrame(log, schemas.METRICS))
     assert_rows(stops, [(1, "m", *expected)])
 

@@ -48,6 +48,17 @@ def test_gradients_equal_finite_differences_also_where_maxima_tie(pictures, froz
     np.testing.assert_allclose(measured(parameters)[1], slopes, atol=1e-6)
 
 
+def test_a_batch_cut_up_to_save_memory_gives_the_same_results(monkeypatch):
+    def results():
+        loss, gradient = network.loss_and_gradient(RANDOM_PICTURES, LABELS, ROW_WEIGHTS)
+        return [loss, *gradient, *network.forward(RANDOM_PICTURES).ravel()]
+
+    network = every_kind_of_layer()
+    whole = results()
+    monkeypatch.setattr("breedlens.models.network._PATCH_VALUES", 2 * 27 * 81)
+    assert results() == pytest.approx(whole)
+
+
 def test_folding_the_scale_layer_keeps_the_function():
     network = every_kind_of_layer()
     folded = architectures.without_scaling(network)

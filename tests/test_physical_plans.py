@@ -49,7 +49,8 @@ def test_bytes_are_not_shuffled_when_the_store_has_enough_files(spark, small_dir
 
 def test_scoring_stored_vectors_stays_in_generated_code(spark, tiny_dir):
     plan = final_plan(evaluation.weighted_metrics(spark, tiny_dir))
-    assert not any(slow in plan for slow in ("lambda", "Python", "SortAggregate", "SinglePartition"))
+    for slow in ("lambda", "Python", "SortAggregate", "SinglePartition"):
+        assert slow not in plan
 
 
 def test_a_picture_with_a_third_of_all_scores_is_joined_by_several_tasks(spark, configure):

@@ -70,7 +70,9 @@ def test_transfer_classifier_learns_and_reports_what_it_returns(spark, run, smal
 
 def test_tuning_the_last_five_layers_leaves_earlier_ones_alone(spark, run, awkward_dir):
     data, pretrained = data_of(spark, awkward_dir), read_network(spark, awkward_dir)
-    rows = picture_training.train_transfer_classifier(run, data, pretrained, Schedule(2), 5).collect()
+    rows = picture_training.train_transfer_classifier(
+        run, data, pretrained, Schedule(epochs=2), tuned_layers=5
+    ).collect()
     usable = {
         (row[PATH], row.label, row.split)
         for row in data.images.where("split IN ('val', 'test') AND label BETWEEN 0 AND 3").collect()

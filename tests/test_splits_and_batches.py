@@ -31,7 +31,8 @@ def test_four_equal_classes_split_into_350_75_75(spark):
 
 
 @pytest.mark.parametrize(
-    "sizes", [{0: 1}, {0: 1, 1: 1}, {3: 2, -1: 2, 9: 2}, {0: 997, 1: 1, 2: 3}, dict.fromkeys(range(37), 1)]
+    "sizes",
+    [{0: 1}, {0: 1, 1: 1}, {3: 2, -1: 2, 9: 2}, {0: 997, 1: 1, 2: 3}, dict.fromkeys(range(37), 1)],
 )
 def test_split_sizes_follow_the_largest_remainders(spark, sizes):
     rows = splits.assign_splits(classes_of(spark, sizes), ["id"]).collect()
@@ -56,7 +57,8 @@ def test_split_depends_on_the_seed_but_not_on_order_or_partitioning(spark):
 
 
 def test_other_shares(spark):
-    split = splits.assign_splits(classes_of(spark, {0: 50}), ["id"], shares=splits.Shares(80, 0, 20))
+    shares = splits.Shares(80, 0, 20)
+    split = splits.assign_splits(classes_of(spark, {0: 50}), ["id"], shares=shares)
     assert_rows(split.groupBy("split").count(), [("train", 40), ("test", 10)])
     with pytest.raises(ValueError, match="100"):
         splits.Shares(70, 20, 20)

@@ -103,7 +103,8 @@ def test_running_metrics(spark, deliver, workspace, awkward_dir, monkeypatch):
 
 
 def test_hourly_scores(deliver, workspace, awkward_dir):
-    deliver(lambda rows: monitoring.start_hourly_scores(rows, workspace, STOCK_CLASSES), "model_scores")
+    start = monitoring.start_hourly_scores
+    deliver(lambda scores: start(scores, workspace, STOCK_CLASSES), "model_scores")
     hours = monitoring.hourly_scores(workspace).read().drop("batch")
     expected = f"""
         WITH {evaluation.DECODED_SQL}

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from breedlens.schemas import InputError
+
 # Endings of the file names that count as pictures. Case matters.
 PICTURE_ENDINGS = (".jpg", ".jpeg", ".png")
 
@@ -59,7 +61,7 @@ def clean_path(path: Column) -> Column:
 
 def _segments(working_folder: str) -> list[str]:
     if not working_folder.startswith("/"):
-        raise ValueError(f"the working folder must be absolute, not {working_folder!r}")
+        raise InputError(f"the working folder must be absolute, not {working_folder!r}")
     return [name for name in posixpath.normpath(working_folder).split("/") if name]
 
 

@@ -8,7 +8,7 @@ with the compiler that ships with Spark, so there is nothing to build or install
 from __future__ import annotations
 
 from importlib.resources import files
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
@@ -21,8 +21,9 @@ PICTURE = "format string, height int, width int, rgb binary"
 FULL_SIZE = 2**31 - 1
 
 _FUNCTION = "breedlens_decode"
+# Marks a session that has the function. A stream's copy of the session inherits both.
+_REGISTERED_JAR = "breedlens.decoder.jar"
 _compiled: WeakKeyDictionary[SparkContext, tuple[str, object]] = WeakKeyDictionary()
-_registered: WeakSet[SparkSession] = WeakSet()
 
 
 def _compile(spark: SparkSession) -> tuple[str, object]:
@@ -45,11 +46,11 @@ def decode(spark: SparkSession, content: Column, max_side: int = FULL_SIZE) -> C
     """
     if spark.sparkContext not in _compiled:
         _compiled[spark.sparkContext] = _compile(spark)
-    if spark not in _registered:
-        jar, decoder = _compiled[spark.sparkContext]
+    jar, decoder = _compiled[spark.sparkContext]
+    if spark.conf.get(_REGISTERED_JAR, None) != jar:
         session = spark._jsparkSession
         spark.sql(f'ADD JAR "{jar}"')
         result_type = session.parseDataType(StructType.fromDDL(PICTURE).json())
         session.udf().register(_FUNCTION, decoder, result_type)
-        _registered.add(spark)
+        spark.conf.set(_REGISTERED_JAR, jar)
     return F.call_function(_FUNCTION, content, F.lit(max_side))

@@ -6,18 +6,14 @@ buckets, each bucket is numbered on its own, and a running total of bucket sizes
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breedlens.functions.draws import DRAW_BITS, draw
-from breedlens.runtime import materialize, shuffle_partitions
-
-
-def _rows_before(within: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*within).orderBy("_bucket")
-    return F.sum("_rows").over(earlier) - F.col("_rows")
+from breedlens.runtime import local_frame, materialize, shuffle_partitions
 
 
 def shuffled_positions(
@@ -39,9 +35,8 @@ def shuffled_positions(
     # Structs are equal also where both hold a null, so a null group survives the joins.
     group, cell = F.struct(*within), F.struct(*within, "_bucket")
     sizes = drawn.groupBy(*within, "_bucket").agg(F.count("*").alias("_rows"))
-    offsets = sizes.select(
-        group.alias("_group"), cell.alias("_cell"), _rows_before(within).alias("_offset")
-    )
+    before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_bucket")) - F.col("_rows")
+    offsets = sizes.select(group.alias("_group"), cell.alias("_cell"), before.alias("_offset"))
     if describe_groups:
         facts = describe_groups(sizes.groupBy(*within).agg(F.sum("_rows").alias("n_rows")))
         offsets = offsets.join(facts.withColumn("_group", group).drop(*within), "_group")
@@ -66,18 +61,17 @@ def sorted_positions(
         .sortWithinPartitions(*within, *order)
         .withColumns({"_bucket": F.spark_partition_id(), "pos": F.monotonically_increasing_id()})
     )
-    offsets = (
-        ordered.groupBy(*within, "_bucket")
-        .agg(F.count("*").alias("_rows"), F.min("pos").alias("_first"))
-        .select(
-            F.struct(*within, "_bucket").alias("_cell"),
-            (_rows_before(within) - F.col("_first")).alias("_offset"),
-        )
-    )
-    # There are at most as many offsets as partitions plus groups.
+    # Sorted like this, the rows form at most as many stretches as partitions plus groups.
+    cell = F.struct(*within, "_bucket").alias("_cell")
+    stretches = ordered.groupBy(cell).agg(F.min("pos").alias("_offset"), F.count("*").alias("n"))
+    rows_before, offsets = Counter(), []
+    for own_cell, first, size in sorted(stretches.collect(), key=lambda stretch: stretch[1]):
+        offsets.append({"_cell": own_cell.asDict(), "_offset": rows_before[own_cell[:-1]] - first})
+        rows_before[own_cell[:-1]] += size
+    schema = stretches.drop("n").schema.toDDL()
     return (
-        ordered.withColumn("_cell", F.struct(*within, "_bucket"))
-        .join(F.broadcast(offsets), "_cell")
+        ordered.select("*", cell)
+        .join(F.broadcast(local_frame(rows.sparkSession, offsets, schema)), "_cell")
         .withColumn("pos", F.col("pos") + F.col("_offset"))
         .drop("_bucket", "_cell", "_offset")
     )

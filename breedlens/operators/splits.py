@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.draws import uniform
 from breedlens.functions.numbers import ceil_div, floor_div, wide
 from breedlens.operators.labels import label_text
-from breedlens.operators.ranking import shuffled_positions
-from breedlens.operators.weights import balanced_weight
-from breedlens.schemas import N_CLASSES, PATH, SEED, SPLITS
+from breedlens.operators.ranking import shuffled_positions, sorted_positions
+from breedlens.operators.weights import with_balanced_weight
+from breedlens.runtime import materialize
+from breedlens.schemas import N_CLASSES, PATH, SEED, SPLITS, InputError
+
+FEW_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,37 +31,52 @@ class Shares:
     def __post_init__(self) -> None:
         shares = (self.train, self.val, self.test)
         if min(shares) < 0 or sum(shares) != 100 or self.train == 100:
-            raise ValueError(f"shares must add up to 100 and hold some rows out, not {shares}")
-
-
-def _share_out(sizes: DataFrame, label: str, name: str, part: int, whole: int) -> DataFrame:
-    """Move part/whole of all ``n_rows`` to column ``name``, by the method of largest remainders."""
-    classes = Window.partitionBy()
-    total = F.sum("n_rows").over(classes)
-    claim = wide(F.col("_due")) * wide(F.col("n_rows"))
-    turn = F.row_number().over(classes.orderBy(F.desc("_remainder"), label))
-    leftover = F.col("_due") - F.sum(name).over(classes)
+            raise InputError(f"shares must add up to 100 and hold some rows out, not {shares}")
+
+
+def _share_out_few(sizes: list[int], part: int, whole: int) -> list[int]:
+    """Share part/whole of all rows among classes by largest remainders, ties to the earlier."""
+    total = sum(sizes)
+    due = total * part // whole
+    claims = [divmod(due * size, total or 1) for size in sizes]
+    turns = sorted(range(len(sizes)), key=lambda place: -claims[place][1])
+    lucky = set(turns[: due - sum(quota for quota, _ in claims)])
+    return [quota + (place in lucky) for place, (quota, _) in enumerate(claims)]
+
+
+def _share_out_many(sizes: DataFrame, label: str, name: str, part: int, whole: int) -> DataFrame:
+    """The same on the cluster, moving each class's share from ``n_rows`` to column ``name``."""
+    total = sizes.agg(F.sum("n_rows")).first()[0]
+    due = total * part // whole
+    claim = wide(F.lit(due)) * wide(F.col("n_rows"))
+    claims = sizes.withColumns({name: floor_div(claim, total), "_turn": -(claim % total)})
+    leftover = due - claims.agg(F.sum(name)).first()[0]
     return (
-        sizes.withColumns(
-            {"_total": F.greatest(total, F.lit(1)), "_due": floor_div(total * part, whole)}
-        )
-        .withColumns(
-            {name: floor_div(claim, F.col("_total")), "_remainder": claim % F.col("_total")}
-        )
-        .withColumn(name, F.col(name) + (turn <= leftover).cast("bigint"))
+        sorted_positions(claims, ["_turn", label])
+        .withColumn(name, F.col(name) + (F.col("pos") < leftover).cast("bigint"))
         .withColumn("n_rows", F.col("n_rows") - F.col(name))
-        .drop("_total", "_due", "_remainder")
+        .drop("_turn", "pos")
     )
 
 
 def split_quotas(sizes: DataFrame, label: str = "label", shares: Shares = Shares()) -> DataFrame:
     """Turn each class's ``n_rows`` into ``n_train``, ``n_val`` and ``n_test``.
 
-    The windows here see one row per class, never the data itself.
+    For up to ``FEW_CLASSES`` that is plain arithmetic on their counts; more are ranked by Spark.
     """
-    held_out = _share_out(sizes, label, "n_train", shares.train, 100)
-    rest = _share_out(held_out, label, "n_val", shares.val, shares.val + shares.test)
-    return rest.select(label, "n_train", "n_val", F.col("n_rows").alias("n_test"))
+    train_share, val_share = (shares.train, 100), (shares.val, shares.val + shares.test)
+    first = sizes.select(label, "n_rows").orderBy(label).limit(FEW_CLASSES + 1).toArrow()
+    if len(first) > FEW_CLASSES:
+        held_out = _share_out_many(materialize(sizes), label, "n_train", *train_share)
+        rest = _share_out_many(held_out, label, "n_val", *val_share)
+        return rest.select(label, "n_train", "n_val", F.col("n_rows").alias("n_test"))
+
+    left, quotas = first["n_rows"].to_pylist(), first.select([label])
+    for name, share in {"n_train": train_share, "n_val": val_share, "n_test": (1, 1)}.items():
+        taken = _share_out_few(left, *share)
+        left = [size - quota for size, quota in zip(left, taken)]
+        quotas = quotas.append_column(name, pa.array(taken, pa.int64()))
+    return sizes.sparkSession.createDataFrame(quotas)
 
 
 def _split_at(place: Column, train: Column | int, val: Column | int) -> Column:
@@ -90,17 +109,14 @@ def assign_stable_splits(
 def plan_splits(pictures: DataFrame, class_map: DataFrame, shares: Shares = Shares()) -> DataFrame:
     """The sizes that ``assign_splits`` would give each class, and its training weight."""
     sizes = pictures.groupBy("label").agg(F.count("*").alias("n_rows"))
-    return (
-        class_map.join(split_quotas(sizes, "label", shares), "label", "left")
-        .fillna(0, ["n_train", "n_val", "n_test"])
-        .withColumn("weight", balanced_weight(F.col("n_train")))
-    )
+    quotas = with_balanced_weight(split_quotas(sizes, "label", shares), "n_train")
+    return class_map.join(quotas, "label", "left").fillna(0, ["n_train", "n_val", "n_test"])
 
 
 def select_split(images: DataFrame, split: str) -> DataFrame:
     """The rows of one split, as stored."""
     if split not in SPLITS:
-        raise ValueError(f"the split must be one of {', '.join(SPLITS)}, not {split!r}")
+        raise InputError(f"the split must be one of {', '.join(SPLITS)}, not {split!r}")
     return images.where(F.col("split") == split).select(PATH, "breed", "label", label_text())
 
 

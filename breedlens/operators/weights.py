@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.operators.joins import lookup_join
@@ -13,16 +13,18 @@ def train_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def balanced_weight(size: Column) -> Column:
-    """N / (k * size), in a table with one row per class: N rows in k classes that aren't empty."""
-    classes = Window.partitionBy()
-    return F.try_divide(F.sum(size).over(classes), F.count_if(size > 0).over(classes) * size)
+def with_balanced_weight(classes: DataFrame, size: str) -> DataFrame:
+    """Add ``weight``, N / (k * ``size``), for N rows in the k classes that aren't empty."""
+    totals = F.struct(F.sum(size).alias("rows"), F.count_if(F.col(size) > 0).alias("classes"))
+    weight = F.try_divide(F.col("_all.rows"), F.col("_all.classes") * F.col(size))
+    with_totals = classes.withColumn("_all", classes.agg(totals).scalar())
+    return with_totals.select(*classes.columns, weight.alias("weight"))
 
 
 def weigh_classes(rows: DataFrame) -> DataFrame:
     """Size and weight of each label of the train split, keyed by the label's value."""
     sizes = train_rows(rows).groupBy("label").agg(F.count("*").alias("n_rows"))
-    return sizes.withColumn("weight", balanced_weight(F.col("n_rows")))
+    return with_balanced_weight(sizes, "n_rows")
 
 
 def model_class_weights(rows: DataFrame, n_classes: int = N_CLASSES) -> dict[int, float]:

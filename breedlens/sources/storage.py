@@ -58,7 +58,7 @@ class OwnFolder:
         self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} exists already; name a new folder")
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:

@@ -46,7 +46,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 class Workspace:
     def __init__(self, spark: SparkSession, root: str) -> None:
         if not root:
-            raise ValueError("a workspace needs a root folder")
+            raise schemas.InputError("a workspace needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = self.table("image_files", schemas.FILES)
@@ -140,7 +140,8 @@ class Run:
         self, stage: str, model: str | None = None, epoch: int | None = None, **values: float | None
     ) -> None:
         """Add one entry per value to the metrics log. Entries are written in groups."""
-        logger.info("run %s, %s, model %s, epoch %s: %s", self.run_id, stage, model, epoch, values)
+        where = filter(None, [model, stage, epoch is not None and f"epoch {epoch}"])
+        logger.info("%s: %s", " ".join(where), ", ".join(f"{k} {v}" for k, v in values.items()))
         now = datetime.now(timezone.utc)
         entry = dict(run_id=self.run_id, logged_at=now, model=model, stage=stage, epoch=epoch)
         for metric, value in values.items():

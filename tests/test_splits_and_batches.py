@@ -40,8 +40,12 @@ def test_split_sizes_follow_the_largest_remainders(spark, sizes):
     assert sorted(row.id for row in rows) == list(range(sum(sizes.values())))
 
 
-def test_quotas_stay_exact_for_trillions_of_rows(spark):
-    sizes = {0: 10**13 + 1, 1: 3 * 10**12 + 7, 2: 11}
+@pytest.mark.parametrize("few_classes", [splits.FEW_CLASSES, 2])
+def test_quotas_are_exact_for_trillions_of_rows_in_few_or_many_classes(
+    spark, monkeypatch, few_classes
+):
+    monkeypatch.setattr(splits, "FEW_CLASSES", few_classes)
+    sizes = {0: 10**13 + 1, 1: 3 * 10**12 + 7} | dict.fromkeys(range(2, 30), 11)
     quotas = splits.split_quotas(spark.createDataFrame(sizes.items(), "label int, n_rows bigint"))
     exact = brute_force.split_sizes(sizes)
     names = "train", "val", "test"

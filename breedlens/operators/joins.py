@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, StringType
 from breedlens.functions.numbers import ceil_div
 from breedlens.runtime import shuffle_partitions
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 1_000_000
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 4096

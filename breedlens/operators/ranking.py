@@ -29,7 +29,7 @@ def shuffled_positions(
     their rows. They travel with the buckets, so no join on the group alone is needed.
     """
     bucket_bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
-    drawn = rows.withColumn("_draw", draw(seed, "order", *within, *key))
+    drawn = rows.withColumn("_draw", draw(seed, f"order within {' '.join(within)}", *within, *key))
     drawn = drawn.withColumn("_bucket", F.shiftright("_draw", DRAW_BITS - bucket_bits))
 
     # Structs are equal also where both hold a null, so a null group survives the joins.

@@ -6,13 +6,14 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,15 @@ from breedlens.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark reads thousands of rows at a time, but never more than one row group. Where a row holds a
+# picture, small groups are what keeps a reader's memory in bounds.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.block.row.count.limit": 256,
+    "parquet.page.size.row.check.min": 2,
+    "parquet.enable.dictionary": False,
+}
+
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -34,6 +44,19 @@ def get_session(app_name: str = "breedlens") -> SparkSession:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, fill in those of ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -58,10 +81,16 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return storage.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, set up for wide rows if any column holds bytes."""
+    holds_bytes = ":binary" in rows.schema.simpleString()
+    return rows.write.options(**_SMALL_ROW_GROUPS) if holds_bytes else rows.write
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into files that outlive any executor, and read them back."""
     path = path or fresh_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    writer_for(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breedlens.runtime import local_frame
+from breedlens.runtime import local_frame, writer_for
 from breedlens.sources import storage
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-\w+-?(?P<tag>.*)")
@@ -126,9 +126,8 @@ class Table:
         name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
         written = Observation()
         (
-            self._conformed(rows)
-            .observe(written, F.count("*").alias("rows"))
-            .write.options(**self.options)
+            writer_for(self._conformed(rows).observe(written, F.count("*").alias("rows")))
+            .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .save(f"{self.path}/{name}", self.file_format)
         )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from breedlens.runtime import is_local
+from breedlens.runtime import default_settings, is_local
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace
 
@@ -50,23 +50,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, while a starting query takes its copy."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        # State partitions are never coalesced, and one machine has no use for Spark's 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_stream(
     stream: DataFrame,
     workspace: Workspace,
@@ -93,5 +76,10 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _state_defaults(spark):
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    # The query takes a copy of the session's settings as it starts.
+    with default_settings(spark, settings):
         return writer.start()

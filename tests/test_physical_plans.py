@@ -1,11 +1,13 @@
 """What makes the jobs hold up on large data, read off the plans that Spark executes."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from breedlens.operators import metrics, pictures, scores
 from breedlens.queries import evaluation, paths, review, scoring, training_data
 from breedlens.queries.pictures import image_warp
+from breedlens.runtime import materialize
 from breedlens.sources.inputs import read_table
 from tests.comparing import assert_rows, final_plan
 
@@ -47,6 +49,11 @@ def test_bytes_are_not_shuffled_when_the_store_has_enough_files(spark, small_dir
     assert "Exchange hashpartitioning" not in final_plan(labelled)
 
 
+def test_stored_pictures_come_in_row_groups_that_fit_a_readers_memory(spark):
+    stored = materialize(spark.range(0, 1000, 1, 1).selectExpr("struct(binary('rgb')) AS picture"))
+    assert pq.read_metadata(*stored.inputFiles()).num_row_groups == 4
+
+
 def test_scoring_stored_vectors_stays_in_generated_code(spark, tiny_dir):
     plan = final_plan(evaluation.weighted_metrics(spark, tiny_dir))
     for slow in ("lambda", "Python", "SortAggregate", "SinglePartition"):

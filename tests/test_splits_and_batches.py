@@ -118,6 +118,13 @@ def test_each_epoch_is_its_own_shuffle_of_all_training_paths(spark, small_dir):
     assert np.abs(correlations).max() < 4 / sqrt(len(paths))
 
 
+def test_an_epochs_order_owes_nothing_to_the_split(spark):
+    pictures = spark.range(2000).selectExpr(f"string(id) AS {PATH}", "int(id % 2) AS label")
+    images = splits.assign_splits(pictures, [PATH])
+    placed = batching.shuffle_into_batches(batching.training_epochs(images, 1)).join(images, PATH)
+    assert abs(placed.corr("pos", "label")) < 4 / sqrt(1400)
+
+
 def test_there_is_no_training_without_an_epoch(spark):
     with pytest.raises(ValueError, match="epoch"):
         batching.training_epochs(spark.range(1), 0)

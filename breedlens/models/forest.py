@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from breedlens.schemas import N_CLASSES, SEED
 
+_LEAST_TASKS = 8
+_ROWS_PER_TASK = 50_000
+
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
@@ -29,21 +33,26 @@ class Forest:
     least_leaf_share: float = 0.00025
     seed: int = SEED
 
-    def fit(self, train: DataFrame, n_classes: int = N_CLASSES) -> RandomForestClassificationModel:
+    def fit(
+        self, train: DataFrame, key: Sequence[str], n_classes: int = N_CLASSES
+    ) -> RandomForestClassificationModel:
+        """Rows are dealt out by ``key``, so the forest doesn't depend on how they were stored."""
         learner = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minWeightFractionPerNode=self.least_leaf_share,
             seed=self.seed,
             cacheNodeIds=True,
-            maxMemoryInMB=512,
             predictionCol="",
             rawPredictionCol="votes",
         )
         # Declaring the classes saves a pass and keeps a place for a label without train rows.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         label = F.col("label").cast("double").alias("label", metadata=classes)
-        return learner.fit(_with_vectors(train).select("features", label))
+        # Each task sends a histogram per open node, however few its rows, so tasks should be large.
+        tasks = max(_LEAST_TASKS, train.count() // _ROWS_PER_TASK)
+        rows = train.repartition(tasks, *key).sortWithinPartitions(*key)
+        return learner.fit(_with_vectors(rows).select("features", label))
 
 
 def forest_probabilities(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:

@@ -58,12 +58,11 @@ def train_forest(
 ) -> DataFrame:
     """Fit and save a random forest, and predict val and test with it as loaded again."""
     usable = usable_samples(run, samples, width, n_classes)
-    scores = _no_scores(usable)
-    with Shards(train_rows(usable), SAMPLE_KEY) as train:
-        if train.n_rows:
-            run.save_model("random_forest", forest.fit(train.rows, n_classes))
-            model = RandomForestClassificationModel.load(run.model_path("random_forest"))
-            scores = forest_probabilities(_held_out(usable), model)
+    train, scores = train_rows(usable), _no_scores(usable)
+    if not train.isEmpty():
+        run.save_model("random_forest", forest.fit(train, SAMPLE_KEY, n_classes))
+        model = RandomForestClassificationModel.load(run.model_path("random_forest"))
+        scores = forest_probabilities(_held_out(usable), model)
     return _publish(run, "random_forest", scores, n_classes)
 
 

@@ -65,7 +65,8 @@ def merge_predictions(
     """Bring the predictions table up to date in one change, scoring only new or rewritten files.
 
     ``earlier`` predictions stand in for the table's own rows. Each resulting row tells its
-    ``outcome``. What to score is decided from names and times, before any content is read.
+    ``outcome``. What to score is decided from names and times, before any content is read. The
+    CSV copy follows the table.
     """
     listed = new_pictures(files, folder)
     table = run.workspace.table("predictions", f"{PREDICTIONS}, outcome string")
@@ -88,6 +89,7 @@ def merge_predictions(
 
     table.replace(stack([plan.where(F.col("outcome") == "kept"), accepted(scored)]))
     merged = table.read()
+    export_predictions(run.workspace, merged)
 
     counts = {"kept": 0, "updated": 0, "inserted": 0}
     counts.update(merged.groupBy("outcome").count().collect())

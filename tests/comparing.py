@@ -33,10 +33,15 @@ def _sort_key(value) -> tuple:
     return (2, value.timestamp() if isinstance(value, datetime) else value)
 
 
+def _in_order(rows) -> list[tuple]:
+    """Sorted so that last digits matter only between rows that are otherwise alike."""
+    return sorted(rows, key=lambda row: (_sort_key(row), repr(tuple(row))))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _same(actual, expected, tolerance: float) -> bool:
@@ -51,7 +56,7 @@ def _same(actual, expected, tolerance: float) -> bool:
 
 def assert_rows(result: DataFrame | pa.Table, expected, tolerance: float = 1e-12) -> None:
     """The same rows in any order, repeats included."""
-    actual, expected = rows_of(result), sorted(expected, key=_sort_key)
+    actual, expected = rows_of(result), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted, tolerance), f"{got} should be {wanted}"
     assert len(actual) == len(expected)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from breedlens.models.forest import Forest, forest_probabilities
-from breedlens.models.store import DEFAULT_HEAD, ModelStore, run_uri
+from breedlens.models.store import DEFAULT_HEAD, ModelError, ModelStore, run_uri
 from breedlens.models.training import Schedule
 from breedlens.operators import history
 from breedlens.operators.inference import with_probabilities
@@ -149,6 +149,13 @@ def test_dense_head_stops_early_when_val_only_gets_worse(spark, run, small_dir):
     assert np.mean(val_losses) == pytest.approx(stop.best_val_loss, rel=1e-6)
 
 
+def test_a_diverging_fit_fails_and_saves_nothing(spark, run, tiny_dir):
+    with pytest.raises(ModelError, match="diverged"):
+        reckless = Schedule(learning_rate=1e38)
+        feature_training.train_dense_head(run, samples_of(spark, tiny_dir), reckless)
+    assert not run.workspace.table(f"models/{run_uri(run.run_id, 'feature_head')}").exists()
+
+
 def test_neither_test_rows_nor_partitioning_influence_the_head(spark, workspace, small_dir):
     def trained_on(samples):
         with workspace.run() as run:

@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a hot key only if both sides come straight from a shuffle, and it judges
-by input size. These helpers serve the other cases: a side aggregated on the join key, and output
-far larger than the input.
+Adaptive execution alone can't be relied on for that. It splits a hot key only if both sides come
+straight from a shuffle, and it judges by compressed input bytes, of which copies have few.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from breedlens.functions.numbers import ceil_div
 from breedlens.runtime import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 20_000
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 4096
 _STREAM_SALTS = 8
@@ -49,15 +48,22 @@ def _join_with_salts(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    rows_per_task: int = ROWS_PER_TASK,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of ``left`` is shared by several tasks.
 
     The rows of a hot key get one of several salts, and its ``right`` rows are repeated for each.
     All other keys join as usual, so the bounds on keys and salts never change the result.
+    Keys are counted in ``census`` if that is given, as a cheaper frame with much the same counts.
     """
     hot = F.broadcast(
-        left.groupBy(key)
+        (left if census is None else census)
+        .groupBy(key)
         .agg(F.least(ceil_div(F.count("*"), rows_per_task), F.lit(_MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
@@ -68,7 +74,12 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, facts: DataFrame, key: str, how: str, limit: int = BROADCAST_BYTES
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: str,
+    limit: int = BROADCAST_BYTES,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` by broadcast if they measure small enough, and with salts otherwise.
 
@@ -78,11 +89,11 @@ def lookup_join(
         return rows.join(F.broadcast(facts), key, how)
     if rows.isStreaming:
         return _join_with_salts(rows, facts, key, how, F.lit(_STREAM_SALTS))
-    return salted_join(rows, facts, key, how)
+    return salted_join(rows, facts, key, how, census=census)
 
 
 def multiplying_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_piece: int = 50_000
+    left: DataFrame, right: DataFrame, key: str, rows_per_piece: int = ROWS_PER_TASK
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 

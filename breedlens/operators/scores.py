@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import argmax, is_sound
+from breedlens.operators.joins import lookup_join
 from breedlens.operators.labels import ClassMap
 from breedlens.schemas import N_CLASSES, PATH
 
@@ -46,17 +47,14 @@ def distinct_scores(scores: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     )
 
 
-def distinct_truth(images: DataFrame) -> DataFrame:
-    return images.distinct().select(PATH, "split", "label")
-
-
 def pair_with_truth(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Pair each distinct, undamaged score with each distinct row of its path in the images table.
 
-    Copies collapse before the first shuffle. Neither side is grouped by the path alone, so
-    adaptive execution is free to split a hot path among tasks.
+    ``scores`` may be a stream. Copies collapse before the first shuffle, and the scores of a hot
+    path are joined by several tasks.
     """
-    return distinct_scores(scores, n_classes).join(distinct_truth(images), PATH)
+    truth = images.distinct().select(PATH, "split", "label")
+    return lookup_join(distinct_scores(scores, n_classes), truth, PATH, "inner", census=scores)
 
 
 def count_unpaired(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:

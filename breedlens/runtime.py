@@ -37,9 +37,8 @@ def get_session(app_name: str = "breedlens") -> SparkSession:
     """The session for command-line runs. Master and resources come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Noting the source line of every column expression triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

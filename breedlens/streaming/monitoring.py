@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breedlens.operators.history import PATIENCE, curve_entries, stopping_points
-from breedlens.operators.joins import lookup_join
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.metrics import overall_metrics
 from breedlens.operators.ranking import first_per_group
-from breedlens.operators.scores import (
-    MODEL_KEY,
-    PASS_KEY,
-    distinct_scores,
-    distinct_truth,
-    with_breed,
-)
-from breedlens.schemas import METRICS, PATH
+from breedlens.operators.scores import MODEL_KEY, PASS_KEY, pair_with_truth, with_breed
+from breedlens.schemas import METRICS
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace
 from breedlens.streaming.runner import Batch, start_stream
@@ -48,9 +41,8 @@ def start_running_metrics(
 ) -> StreamingQuery:
     """Update ``running_metrics`` after each batch. A score delivered again counts once, ever."""
     table = running_metrics(workspace)
-    pairs = lookup_join(distinct_scores(scores), distinct_truth(images), PATH, "inner")
     return start_stream(
-        overall_metrics(pairs, PASS_KEY),
+        overall_metrics(pair_with_truth(scores, images), PASS_KEY),
         workspace,
         "running_metrics",
         lambda batch: _upsert(batch, table, batch.rows),

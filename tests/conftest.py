@@ -18,6 +18,9 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On inputs this small, building and compiling plans is most of the time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone that is no whole number of hours from UTC exposes any use of local time.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from breedlens.operators import metrics, pictures, scores
+from breedlens.operators import joins, metrics, pictures, scores
 from breedlens.queries import evaluation, paths, review, scoring, training_data
 from breedlens.queries.pictures import image_warp
 from breedlens.runtime import materialize
@@ -60,17 +60,16 @@ def test_scoring_stored_vectors_stays_in_generated_code(spark, tiny_dir):
         assert slow not in plan
 
 
-def test_a_picture_with_a_third_of_all_scores_is_joined_by_several_tasks(spark, configure):
+def test_a_picture_with_a_third_of_all_scores_is_shared_by_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 64,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 32,
         }
     )
-    stored = spark.range(60_000).selectExpr(
+    stored = spark.range(600_000).selectExpr(
         "xxhash64(id % 97) AS run_id",
         "'m' AS model",
         "int(id % 13) AS epoch",
@@ -81,6 +80,7 @@ def test_a_picture_with_a_third_of_all_scores_is_joined_by_several_tasks(spark,
     images = spark.range(1000).selectExpr(
         "string(id) AS image_file_path", "int(sign(id)) AS label", "'val' AS split"
     )
-    result = metrics.overall_metrics(scores.pair_with_truth(stored, images), scores.PASS_KEY)
-    assert "SortMergeJoin(skew=true)" in final_plan(result)
-    assert_rows(result.agg(F.sum("n_pairs"), F.sum("n_hits")), [(60_000, 20_040)])
+    pairs = scores.pair_with_truth(stored, images)
+    per_task = [row[1] for row in pairs.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(per_task) == 600_000 and max(per_task) < 0.15 * 600_000
+    assert_rows(metrics.overall_metrics(pairs).select("n_hits"), [(200_400,)])

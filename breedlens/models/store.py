@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import replace
 from math import isqrt
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from breedlens.imaging.pixels import SIDE
 from breedlens.models.network import Layer, Network
-from breedlens.runtime import local_frame, ship_package
+from breedlens.runtime import ship_package
 from breedlens.schemas import LAYERS
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Run, Workspace
@@ -24,7 +23,6 @@ DEFAULT_HEAD = "local/feature_head"
 
 # Every task holds a whole network, so this bounds what is ever broadcast.
 MAX_NETWORK_BYTES = 2**30
-_ONE_FILE_BYTES = 2**24
 
 
 class ModelError(ValueError):
@@ -102,7 +100,7 @@ def run_models(layers: DataFrame) -> Iterator[tuple[str, int]]:
     return map(tuple, models.toLocalIterator())
 
 
-def layer_rows(spark: SparkSession, network: Network, uri: str, run_id: int | None) -> DataFrame:
+def _layer_records(network: Network, uri: str, run_id: int | None) -> list[dict]:
     """A network as the rows that ``load_network`` reads."""
     records = []
     for number, layer in enumerate(network.layers, 1):
@@ -113,8 +111,7 @@ def layer_rows(spark: SparkSession, network: Network, uri: str, run_id: int | No
             record.update(n_in=channels, n_out=outputs)
             record.update(weights=np.float32(layer.weights).ravel(), bias=np.float32(layer.bias))
         records.append(record)
-    rows = local_frame(spark, records, LAYERS)
-    return rows.coalesce(1) if network.n_bytes < _ONE_FILE_BYTES else rows.repartition(len(records))
+    return records
 
 
 class ModelStore:
@@ -125,9 +122,7 @@ class ModelStore:
         self.given = given
 
     def _table(self, uri: str) -> Table:
-        # Weights don't repeat, so a dictionary would only slow the writer down.
-        options = {"parquet.enable.dictionary": False}
-        return replace(self.workspace.table(f"models/{uri}", LAYERS), options=options)
+        return self.workspace.table(f"models/{uri}", LAYERS)
 
     def load(self, uri: str = DEFAULT_CLASSIFIER) -> Network:
         saved = self._table(uri)
@@ -144,7 +139,7 @@ class ModelStore:
         raise ModelError("there is no sound pretrained model to start from")
 
     def save(self, network: Network, uri: str, run_id: int | None = None) -> None:
-        self._table(uri).replace(layer_rows(self.workspace.spark, network, uri, run_id))
+        self._table(uri).replace(_layer_records(network, uri, run_id))
 
 
 def save_under_run(run: Run, network: Network, name: str = "classifier") -> None:

@@ -20,7 +20,6 @@ from breedlens.models.training import Shards, loss_and_hits, weighted_gradient
 from breedlens.operators.labels import look_up
 from breedlens.plans.feature_training import SAMPLE_KEY, usable_samples
 from breedlens.plans.fitting import record_class_weights
-from breedlens.runtime import local_frame
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Run
 
@@ -85,7 +84,7 @@ def fine_tune_head(
         train_loss, val_loss, gradient = _measure(shards, head.with_parameters(parameters))
         vectors = zip(_VECTORS, (parameters, gradient, adam.mean, adam.variance))
         row = dict(vectors, epoch=adam.steps, train_loss=train_loss, val_loss=val_loss)
-        checkpoints.append(local_frame(run.spark, [row], _CHECKPOINTS))
+        checkpoints.append([row])
         run.record("train", "tuned_head", adam.steps, loss=train_loss)
         run.record("val", "tuned_head", adam.steps, loss=val_loss)
         return _State(parameters, gradient, adam)

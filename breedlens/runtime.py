@@ -93,10 +93,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def as_arrow(records: Sequence[Mapping], schema: str) -> pa.Table:
+    """A few records under a Spark schema. Absent fields are null, others are ignored."""
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
-    """A few records as a DataFrame that needs no Python worker. Absent fields are null."""
-    declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    """A few records as a DataFrame that needs no Python worker."""
+    return spark.createDataFrame(as_arrow(records, schema), schema)
 
 
 def share_archive(spark: SparkSession, ending: str, members: Mapping[str, bytes]) -> str:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARK = "_SUCCESS"
+_SUCCESS_MARK = "_SUCCESS"
+_BYTES_PER_CALL = 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether whoever wrote the folder marked it as finished."""
-    return exists(spark, f"{folder}/{SUCCESS_MARK}")
+    return exists(spark, f"{folder}/{_SUCCESS_MARK}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -46,11 +47,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
     finally:
         stream.close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_bytes(spark, f"{folder}/{_SUCCESS_MARK}", b"")
+
+
 class OwnFolder:
     """A folder that didn't exist before this object made it, and that it alone may remove."""
 

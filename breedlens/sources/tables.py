@@ -8,19 +8,23 @@ parts at once; replacing takes a single writer.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breedlens.runtime import local_frame, writer_for
+from breedlens.runtime import as_arrow, local_frame, writer_for
 from breedlens.sources import storage
 
+Rows = DataFrame | Sequence[Mapping]
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-\w+-?(?P<tag>.*)")
 
 
@@ -77,13 +81,13 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self.replace(self.read())
+            self.replace([])
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: Rows) -> int:
         """Make ``rows`` the table's whole contents and return their number."""
         return self._write(rows, "full", "")
 
-    def append(self, rows: DataFrame, tag: str = "", compact_at: int | None = None) -> int:
+    def append(self, rows: Rows, tag: str = "", compact_at: int | None = None) -> int:
         """Add ``rows``, unless a write with this ``tag`` succeeded before. Returns rows written.
 
         A table that has grown to ``compact_at`` folders is rewritten as one in the same step.
@@ -121,14 +125,26 @@ class Table:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._conformed(self.merge(rows)) if self.merge else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> int:
+    def _write(self, rows: Rows, kind: str, tag: str) -> int:
         number = max((write.number for write in self._attempts()), default=0) + 1
         name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        save = self._save_frame if isinstance(rows, DataFrame) else self._save_records
+        return save(rows, f"{self.path}/{name}")
+
+    def _save_records(self, records: Sequence[Mapping], folder: str) -> int:
+        """Log entries and weights need no job, so they can be saved also without executors."""
+        content = io.BytesIO()
+        pq.write_table(as_arrow(records, self.schema), content, use_dictionary=False)
+        storage.write_bytes(self.spark, f"{folder}/part-00000.parquet", content.getvalue())
+        storage.mark_complete(self.spark, folder)
+        return len(records)
+
+    def _save_frame(self, rows: DataFrame, folder: str) -> int:
         written = Observation()
         (
             writer_for(self._conformed(rows).observe(written, F.count("*").alias("rows")))
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(f"{self.path}/{name}", self.file_format)
+            .save(folder, self.file_format)
         )
         return written.get["rows"]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from breedlens import schemas
 from breedlens.operators.review import latest_per_path
-from breedlens.runtime import fresh_path, local_frame, materialize
+from breedlens.runtime import fresh_path, materialize
 from breedlens.sources import storage
 from breedlens.sources.storage import OwnFolder
 from breedlens.sources.tables import Table
@@ -113,7 +113,7 @@ class Run:
         """Save a Spark ML model under this run, beside any that an earlier attempt left."""
         path = self._path(f"models/{name}/{time.time_ns()}")
         model.save(path)
-        storage.write_bytes(self.spark, f"{path}/{storage.SUCCESS_MARK}", b"")
+        storage.mark_complete(self.spark, path)
 
     def model_path(self, name: str) -> str:
         """Where the last completely saved Spark ML model of this name can be loaded from."""
@@ -159,8 +159,7 @@ class Run:
 
     def flush(self) -> None:
         if self._entries:
-            entries = local_frame(self.spark, self._entries, schemas.METRICS)
-            self.workspace.metrics.append(entries.coalesce(1))
+            self.workspace.metrics.append(self._entries)
         self._entries, self._flushed_at = [], time.monotonic()
 
     def log(self) -> DataFrame:

@@ -90,10 +90,11 @@ def test_more_rows_bring_more_shards_and_more_rows_in_each():
     assert counts == sorted(set(counts)) and per_shard == sorted(per_shard)
 
 
-def test_a_saved_network_has_the_rows_it_was_loaded_from(spark, tiny_dir):
+def test_a_saved_network_has_the_rows_it_was_loaded_from(spark, tiny_dir, workspace):
     layers = read_table(spark, tiny_dir, "model_layers")
     uri = store.DEFAULT_CLASSIFIER
-    saved = store.layer_rows(spark, store.load_network(layers, uri), uri, None)
+    store.ModelStore(workspace).save(store.load_network(layers, uri), uri)
+    saved = workspace.table(f"models/{uri}").read()
     stored = layers.where(F.col("model_uri") == uri)
     assert saved.orderBy("layer_no").collect() == stored.orderBy("layer_no").collect()
 

@@ -147,4 +147,4 @@ def test_an_augmentation_without_ranges_changes_nothing_and_says_so(spark):
     none = Augmentation(0, 0, 0, 0, 0, flip=False)
     drawn = spark.range(20).selectExpr(f"string(id) AS {PATH}").select(none.settings(1))
     assert_rows(drawn, [([0, 0, 0, 0, 1, 1, 0],)] * 20)
-    assert dict(none.to_frame(spark).collect()).items() >= {("zoom", "0"), ("flip", "False")}
+    assert none.describe().items() >= {("zoom", "0"), ("flip", "False")}

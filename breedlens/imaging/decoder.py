@@ -15,19 +15,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breedlens.runtime import share_archive
+from breedlens.runtime import once_per_session, share_archive
 
 PICTURE = "format string, height int, width int, rgb binary"
 FULL_SIZE = 2**31 - 1
 
 _FUNCTION = "breedlens_decode"
-# Marks a session that has the function. A stream's copy of the session inherits both.
-_REGISTERED_JAR = "breedlens.decoder.jar"
 _compiled: WeakKeyDictionary[SparkContext, tuple[str, object]] = WeakKeyDictionary()
 
 
 def _compile(spark: SparkSession) -> tuple[str, object]:
-    """The path of the decoder's jar in the shared folder, and an instance of its class."""
+    """The URI of the decoder's jar in the shared folder, and an instance of its class."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(files(__package__).joinpath("RgbDecoder.java").read_text("utf-8"))
     classes = {
@@ -38,19 +36,22 @@ def _compile(spark: SparkSession) -> tuple[str, object]:
     return share_archive(spark, ".jar", classes), decoder
 
 
+@once_per_session
+def _register(spark: SparkSession) -> None:
+    if spark.sparkContext not in _compiled:
+        _compiled[spark.sparkContext] = _compile(spark)
+    jar, decoder = _compiled[spark.sparkContext]
+    spark.sql(f'ADD JAR "{jar}"')
+    session = spark._jsparkSession
+    result_type = session.parseDataType(StructType.fromDDL(PICTURE).json())
+    session.udf().register(_FUNCTION, decoder, result_type)
+
+
 def decode(spark: SparkSession, content: Column, max_side: int = FULL_SIZE) -> Column:
     """The ``PICTURE`` in ``content``, or null unless that is a whole JPEG or PNG.
 
     ``rgb`` holds 8-bit values by row, column and channel: grey is copied, a palette looked up and
     alpha dropped. A side longer than ``max_side`` is resized to it by nearest pixel.
     """
-    if spark.sparkContext not in _compiled:
-        _compiled[spark.sparkContext] = _compile(spark)
-    jar, decoder = _compiled[spark.sparkContext]
-    if spark.conf.get(_REGISTERED_JAR, None) != jar:
-        session = spark._jsparkSession
-        spark.sql(f'ADD JAR "{jar}"')
-        result_type = session.parseDataType(StructType.fromDDL(PICTURE).json())
-        session.udf().register(_FUNCTION, decoder, result_type)
-        spark.conf.set(_REGISTERED_JAR, jar)
+    _register(spark)
     return F.call_function(_FUNCTION, content, F.lit(max_side))

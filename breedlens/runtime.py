@@ -6,10 +6,11 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -30,7 +31,7 @@ _SMALL_ROW_GROUPS = {
     "parquet.enable.dictionary": False,
 }
 
-_contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_shipped: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def get_session(app_name: str = "breedlens") -> SparkSession:
@@ -104,24 +105,44 @@ def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) ->
 
 
 def share_archive(spark: SparkSession, ending: str, members: Mapping[str, bytes]) -> str:
-    """Put a zip archive of ``members`` into the shared folder and return its path."""
+    """Put a zip archive of ``members`` into the shared folder and return its URI."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     path = fresh_path(spark, "breedlens") + ending
     storage.write_bytes(spark, path, buffer.getvalue())
-    return path
+    return storage.as_uri(spark, path)
 
 
+def once_per_session(step: Callable[[SparkSession], None]) -> Callable[[SparkSession], None]:
+    """Skip a set-up step for sessions that had it. A stream's copy of a session is a new one."""
+    done: set[str] = set()
+
+    @wraps(step)
+    def guarded(spark: SparkSession) -> None:
+        session_id = spark._jsparkSession.sessionUUID()
+        if session_id not in done:
+            step(spark)
+            done.add(session_id)
+
+    return guarded
+
+
+@once_per_session
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, unless ``--py-files`` already brought it."""
     package = Path(__file__).parent
-    if spark.sparkContext in _contexts_with_package or not package.is_dir():
+    if not package.is_dir():
         return
-    modules = {
-        module.relative_to(package.parent).as_posix(): module.read_bytes()
-        for module in package.rglob("*.py")
-    }
-    spark.sparkContext.addPyFile(share_archive(spark, ".zip", modules))
-    _contexts_with_package.add(spark.sparkContext)
+    context = spark.sparkContext
+    if context not in _shipped:
+        modules = {
+            module.relative_to(package.parent).as_posix(): module.read_bytes()
+            for module in package.rglob("*.py")
+        }
+        archive = share_archive(spark, ".zip", modules)
+        context.addPyFile(archive)
+        _shipped[context] = archive
+    # A session that isolates its artifacts sees only the files that it added itself.
+    spark.sql(f'ADD FILE "{_shipped[context]}"')

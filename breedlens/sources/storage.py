@@ -19,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with spaces and the like escaped, as Spark wants it for jars and added files."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

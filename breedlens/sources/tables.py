@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from breedlens.runtime import as_arrow, local_frame, writer_for
 from breedlens.sources import storage
 
+# A Parquet table with a declared schema also takes a few plain records.
 Rows = DataFrame | Sequence[Mapping]
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-\w+-?(?P<tag>.*)")

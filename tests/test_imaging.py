@@ -81,6 +81,13 @@ def test_every_kind_of_png_gives_its_stored_samples(spark):
         np.testing.assert_array_equal(picture, expected)
 
 
+def test_a_new_session_that_isolates_its_artifacts_gets_the_decoder_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.artifact.isolation.enabled", True)
+    described = pictures.describe_files(files_of(session, [png(noise(1))]))
+    assert_rows(described.select("readable", "height", "width"), [(True, 9, 13)])
+
+
 def test_jpeg_pixels_agree_with_a_plain_decoder(spark, jpegs):
     contents, samples = zip(*jpegs)
     for picture, expected in zip(decoded(spark, contents), samples, strict=True):

@@ -7,6 +7,7 @@ from contextlib import suppress
 from math import isqrt
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,12 @@ def _assemble(rows: Sequence[Mapping]) -> Network:
 
 def load_network(layers: DataFrame, uri: str = DEFAULT_CLASSIFIER) -> Network:
     """Read one network from a table of layers."""
-    stored = layers.where(F.col("model_uri") == uri).toArrow().sort_by("layer_no")
+    try:
+        stored = layers.where(F.col("model_uri") == uri).toArrow().sort_by("layer_no")
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        raise ModelError(f"the files of model {uri!r} can't be read") from error
     if not len(stored):
         raise ModelError(f"there is no model {uri!r}")
     rows = stored.drop_columns(["weights", "bias"]).to_pylist()

@@ -123,7 +123,8 @@ def write_tree(files: DataFrame, root: str) -> None:
     """Write each ``content`` to its relative ``file_path`` below ``root``, which must be new."""
     spark = files.sparkSession
     ship_package(spark)
-    root = storage.OwnFolder(spark, storage.qualified(spark, root)).path
+    storage.make_new_folder(spark, root)
+    root = storage.qualified(spark, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(root)

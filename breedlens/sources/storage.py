@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SUCCESS_MARK = "_SUCCESS"
@@ -62,15 +66,20 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_bytes(spark, f"{folder}/{_SUCCESS_MARK}", b"")
 
 
-class OwnFolder:
-    """A folder that didn't exist before this object made it, and that it alone may remove."""
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists already; name a new folder")
+    system.mkdirs(location)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(f"{path} exists already; name a new folder")
-        self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, randomly named folder in ``parent``. It alone is removed when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.ml.util import MLWritable
@@ -24,9 +23,8 @@ from pyspark.sql import functions as F
 
 from breedlens import schemas
 from breedlens.operators.review import latest_per_path
-from breedlens.runtime import fresh_path, materialize
+from breedlens.runtime import fresh_path, materialize, shared_folder
 from breedlens.sources import storage
-from breedlens.sources.storage import OwnFolder
 from breedlens.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -85,23 +83,19 @@ class Run:
         self.started_at = datetime.now(timezone.utc)
         self._entries: list[dict] = []
         self._flushed_at = time.monotonic()
-        self._scratch: OwnFolder | None = None
+        self._scratch = ExitStack()
 
     def __enter__(self) -> Run:
         return self
 
     def __exit__(self, *exception) -> None:
-        try:
+        with self._scratch:
             self.flush()
-        finally:
-            if self._scratch:
-                self._scratch.remove()
-                self._scratch = None
 
     def stash(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for several uses. The result is valid until the run ends."""
-        self._scratch = self._scratch or OwnFolder(self.spark, fresh_path(self.spark, "scratch"))
-        return materialize(rows, f"{self._scratch.path}/{uuid.uuid4().hex}")
+        scratch = storage.scratch_folder(self.spark, shared_folder(self.spark))
+        return materialize(rows, f"{self._scratch.enter_context(scratch)}/rows")
 
     def _path(self, name: str) -> str:
         return self.workspace.path(f"runs/{self.run_id}/{name}")

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from breedlens.models import architectures, reduction, store, training
 from breedlens.models.network import Layer, Network
+from breedlens.schemas import LAYERS
 from breedlens.sources.inputs import read_table
 
 RANDOM_PICTURES = np.random.default_rng(0).random((3, 5, 9, 9))
@@ -128,6 +130,15 @@ def test_absent_and_broken_models_are_refused(spark, tiny_dir, column, damage):
         store.load_network(layers)
 
 
+def test_a_corrupted_model_file_counts_as_a_broken_model(workspace):
+    table = workspace.table(f"models/{store.DEFAULT_CLASSIFIER}", LAYERS)
+    table.create()
+    # The corruption is made up for the test.
+    Path(*table.folders(), "part-00000.parquet").write_bytes(b"cut off")
+    with pytest.raises(store.ModelError, match="can't be read"):
+        store.ModelStore(workspace).load()
+
+
 def test_the_store_finds_models_by_run_and_prefers_saved_ones(spark, tiny_dir, workspace):
     layers = read_table(spark, tiny_dir, "model_layers")
     models = store.ModelStore(workspace, layers)

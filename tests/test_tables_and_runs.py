@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from breedlens import runtime
-from breedlens.sources.storage import OwnFolder
+from breedlens.sources.storage import make_new_folder, scratch_folder
 from tests.comparing import assert_rows, logged
 
 
@@ -70,9 +70,13 @@ def test_a_failing_stage_is_logged_and_the_scratch_folder_removed(spark, workspa
     assert workspace.run(3).finished_stages() == set()
 
 
-def test_an_existing_folder_is_never_taken_as_ones_own(spark, tmp_path):
+def test_scratch_never_takes_over_or_removes_what_was_there(spark, tmp_path):
+    (tmp_path / "kept").touch()
     with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))
+        make_new_folder(spark, str(tmp_path))
+    with scratch_folder(spark, str(tmp_path)) as scratch:
+        assert os.listdir(scratch) == []
+    assert os.listdir(tmp_path) == ["kept"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

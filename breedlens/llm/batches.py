@@ -73,7 +73,7 @@ def map_records(
         held, size = [], 0
         for record in work(batches):
             held.append(record)
-            size += _ROW_BYTES + sum(len(record[name]) for name in wide)
+            size += _ROW_BYTES + sum(len(record[name]) for name in wide if record[name] is not None)
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(held, layout)
                 held, size = [], 0

@@ -36,7 +36,6 @@ from breedlens.sources import storage
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<B?q")
 _PAYLOAD = slice(_LENGTH.size + _CHECKSUM.size, -_CHECKSUM.size)
 _OFFSETS = "doc_id bigint, shard int, offset bigint, n_bytes bigint, start bigint, n_tokens bigint"
-_RECORDS = "doc_id bigint, start bigint, token_ids array<int>"
 
 
 def _shard_path(folder: str, shard: int) -> str:
@@ -140,7 +139,7 @@ def _in_groups(entries: Iterator[dict]) -> Iterator[list[dict]]:
     yield group
 
 
-def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _read_records(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     place = itemgetter("shard", "offset")
     for entries in _in_groups(records_of(batches)):
         stored = {}
@@ -153,7 +152,8 @@ def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[di
                 path = _shard_path(folder, entry["shard"])
                 raise CorruptFileError(f"{path}: the record at {entry['offset']} fails its checksum")
             width, has_key, key = _PAYLOAD_HEAD.unpack_from(payload)
-            ids = np.frombuffer(payload, f"<u{width}", offset=_PAYLOAD_HEAD.size).astype(np.int32)
+            ids = np.frombuffer(payload, f"<u{width}", offset=_PAYLOAD_HEAD.size).astype("<i4")
+            ids = ids.tobytes() if packed else ids
             yield {"doc_id": key if has_key else None, "start": entry["start"], "token_ids": ids}
 
 
@@ -163,11 +163,13 @@ def read_token_records(
     *,
     index: DataFrame | None = None,
     shuffle_seed: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``token_ids`` of the records that ``index`` names, by default all.
 
     With ``shuffle_seed`` they come in a reproducible random order, for which only the index is
-    shuffled. A record with a wrong length or checksum fails the job.
+    shuffled. ``packed`` gives the ids as the bytes of little-endian 32-bit integers instead of an
+    array. A record with a wrong length or checksum fails the job.
     """
     index = read_token_index(spark, folder) if index is None else index
     order = [F.col("shard"), F.col("offset")]
@@ -176,5 +178,6 @@ def read_token_records(
     # Index rows are tiny beside their records, so the shards tell how many tasks are needed.
     n_tasks = max(spark.read.parquet(f"{folder}/shards").count(), 1)
     entries = index.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    read = partial(_read_records, storage.qualified(spark, folder))
-    return map_records(entries.select("shard", "offset", "n_bytes", "start"), read, _RECORDS)
+    read = partial(_read_records, storage.qualified(spark, folder), packed)
+    schema = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
+    return map_records(entries.select("shard", "offset", "n_bytes", "start"), read, schema)

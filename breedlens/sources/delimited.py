@@ -1,19 +1,21 @@
-"""CSV files with a header, as spreadsheets write them. Text without NULs passes unchanged."""
+"""CSV files with a header, as spreadsheets write them. Text passes unchanged."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from breedlens.functions.numbers import nan_to_null
 from breedlens.operators.keys import stack
 from breedlens.operators.labels import label_text
-from breedlens.schemas import PATH, MissingColumnError, require_columns
-from breedlens.sources.storage import require_path
-from breedlens.sources.tables import Table
+from breedlens.schemas import PATH, DataCheckError, MissingColumnError, require_columns
+from breedlens.sources import storage
+from breedlens.sources.tables import conformed
 from breedlens.sources.workspace import Workspace
 
 # RFC 4180: quotes are doubled, a backslash is a plain character, and a cell may span lines.
@@ -30,22 +32,62 @@ SPLITS_FILE = "Image_File_Path string, Breed string, Label int, Split string"
 PREDICTIONS_FILE = "Image_File_Path string, Predicted_Label string, Confidence float"
 SPLIT_COLUMNS = {"new": "Split", "old": "Set"}
 
-
-def csv_export(workspace: Workspace, name: str, header: str) -> Table:
-    path = workspace.path(f"exports/{name}")
-    return Table(workspace.spark, path, header, file_format="csv", options=CSV_OPTIONS)
-
-
-def export_splits(workspace: Workspace, images: DataFrame) -> Table:
+_EXPORT_FILE = re.compile(r"export-\d+\.csv")
+# Spark's CSV code loses a NUL from a cell that also has a quote or a line break.
+_LOSSY_CELL = r'(?s)^(?=.*\x00).*["\r\n]'
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """A folder of CSV files, under the same names each time, that any tool can read as it is."""
+
+    workspace: Workspace
+    name: str
+    header: str
+
+    @property
+    def path(self) -> str:
+        return self.workspace.path(f"exports/{self.name}")
+
+    def read(self) -> DataFrame:
+        return self.workspace.spark.read.options(**CSV_OPTIONS).csv(self.path, self.header)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write ``rows`` aside, and only then give the export's files their new content.
+
+        Files that a larger export needed keep just their header; no other file is touched. A cell
+        that wouldn't read back unchanged fails the export and leaves the earlier one.
+        """
+        spark, rows = self.workspace.spark, conformed(rows, self.header)
+        cells = F.array(*(name for name, kind in rows.dtypes if kind == "string"))
+        lossy, checked = F.filter(cells, lambda cell: cell.rlike(_LOSSY_CELL)), Observation()
+        with storage.scratch_folder(spark, self.workspace.path("exports")) as scratch:
+            draft = f"{scratch}/rows"
+            observed = rows.observe(checked, F.min(F.array_min(lossy)).alias("cell"))
+            observed.write.options(**CSV_OPTIONS).csv(draft)
+            if cell := checked.get["cell"]:
+                raise DataCheckError(f"CSV can't hold a cell like {cell!r} unchanged")
+
+            drafts = [name for name in storage.list_names(spark, draft) if name.endswith(".csv")]
+            earlier = filter(_EXPORT_FILE.fullmatch, storage.list_names(spark, self.path))
+            for name in list(earlier)[len(drafts) :]:
+                storage.write_bytes(spark, f"{draft}/{name}", f"{','.join(rows.columns)}\n".encode())
+                drafts.append(name)
+            storage.make_folder(spark, self.path)
+            for number, name in enumerate(drafts):
+                storage.put_in_place(spark, f"{draft}/{name}", f"{self.path}/export-{number:06d}.csv")
+
+
+def export_splits(workspace: Workspace, images: DataFrame) -> CsvExport:
     """Replace the CSV copy of the images table."""
-    export = csv_export(workspace, "dataset_splits", SPLITS_FILE)
+    export = CsvExport(workspace, "dataset_splits", SPLITS_FILE)
     export.replace(images)
     return export
 
 
-def export_predictions(workspace: Workspace, predictions: DataFrame) -> Table:
+def export_predictions(workspace: Workspace, predictions: DataFrame) -> CsvExport:
     """Replace the CSV copy of the predictions. Confidences keep every bit; NaN is an empty cell."""
-    export = csv_export(workspace, "predictions", PREDICTIONS_FILE)
+    export = CsvExport(workspace, "predictions", PREDICTIONS_FILE)
     export.replace(predictions.withColumn("confidence", nan_to_null(F.col("confidence"))))
     return export
 
@@ -56,7 +98,7 @@ def read_cells(spark: SparkSession, path: str, what: str, *required: str) -> Dat
     The header only says where each column stands. No type is ever inferred, and a file whose
     header differs from the others fails the job rather than shift its columns.
     """
-    require_path(spark, path, what)
+    storage.require_path(spark, path, what)
     header = spark.read.options(**CSV_OPTIONS).csv(path)
     require_columns(header, what, *required)
     names = [*(name.lower() for name in header.columns), "raw_line"]

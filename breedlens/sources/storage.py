@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _SUCCESS_MARK = "_SUCCESS"
@@ -62,24 +63,74 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def write_if_absent(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Write a new file, or tell that someone else was first."""
+    try:
+        write_bytes(spark, path, content)
+    except Py4JJavaError as error:
+        if "Already" not in error.java_exception.getClass().getSimpleName():
+            raise
+        return False
+    return True
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make the finished file ``draft`` the content of the file ``path``, in one step."""
+    source, target = (_locate(spark, qualified(spark, one))[1] for one in (draft, path))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     write_bytes(spark, f"{folder}/{_SUCCESS_MARK}", b"")
 
 
-def make_new_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} exists already; name a new folder")
     system.mkdirs(location)
 
 
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already; name a new folder")
+    make_folder(spark, path)
+
+
+class OwnPaths:
+    """Files and folders that this process has named and made. No others are ever removed."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def remove(self, spark: SparkSession, paths: Iterable[str]) -> None:
+        for path in self._paths.intersection(paths):
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+            self._paths.discard(path)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, randomly named folder in ``parent``. It alone is removed when the block ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    path, own = f"{parent}/scratch-{uuid.uuid4().hex}", OwnPaths()
     make_new_folder(spark, path)
+    own.add(path)
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        own.remove(spark, [path])

@@ -1,18 +1,22 @@
 """Output tables whose changes become visible whole or not at all, on plain files.
 
 Each write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``.
-A reader takes the newest full version plus the parts added after it. Nothing is renamed or
-deleted, so a failed job can't harm earlier contents, also on object stores. Several jobs may add
-parts at once; replacing takes a single writer.
+A reader takes the newest full version plus the parts added after it. Several jobs may add parts at
+once; replacing takes a single writer.
+
+Compaction folds parts into a merged folder, and then publishes a small numbered ledger that names
+the merged folders in force and the parts they cover. A ledger's number can be taken only once, so of
+two rival compactions one wins, and a part that no ledger names is always read.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -23,19 +27,48 @@ from pyspark.sql.types import StructType
 from breedlens.runtime import as_arrow, local_frame, writer_for
 from breedlens.sources import storage
 
-# A Parquet table with a declared schema also takes a few plain records.
+# A table with a declared schema also takes a few plain records.
 Rows = DataFrame | Sequence[Mapping]
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-\w+-?(?P<tag>.*)")
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part|merged)-\w+-?(?P<tag>.*)")
+_LEDGER_NAME = re.compile(r"ledger-(\d+)\.json")
 
 
 class _Write(NamedTuple):
-    folder: str
+    name: str
     number: int
-    is_full: bool
+    kind: str
     tag: str
 
 
+def _writer_and_batch(tag: str) -> tuple[str, int]:
+    writer, _, batch = tag.rpartition("-")
+    return writer, int(batch)
+
+
+@dataclass(frozen=True)
+class _Ledger:
+    """Merged folders with the number of parts in each, parts they cover, and each writer's last batch."""
+
+    number: int = 0
+    merged: dict[str, int] = field(default_factory=dict)
+    covered: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+
+class _State(NamedTuple):
+    """What one listing of the table's folder shows."""
+
+    attempts: list[_Write]
+    current: list[_Write]
+    ledger: _Ledger
+    ledger_numbers: list[int]
+
+    def last_batches(self) -> dict[str, int]:
+        tagged = (_writer_and_batch(write.tag) for write in self.current if write.tag)
+        return dict(sorted([*self.ledger.last_batches.items(), *tagged]))
+
+
 @dataclass
 class Table:
     """A table at ``path``.
@@ -48,36 +81,30 @@ class Table:
     path: str
     schema: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, object] = field(default_factory=dict)
+    own: storage.OwnPaths = field(default_factory=storage.OwnPaths)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(self._state().current)
 
     def holds(self, tag: str) -> bool:
-        """Whether a write with this tag has succeeded."""
-        tagged = (write.folder for write in self._attempts() if write.tag == tag)
-        return any(storage.is_complete(self.spark, folder) for folder in tagged)
+        """Whether the write with this tag, ``<writer>-<rising number>``, has succeeded."""
+        return self._holds(self._state(), tag)
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for other tools. After ``replace`` that is one folder."""
-        return [write.folder for write in self._current()]
+        return [self._at(write.name) for write in self._state().current]
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will open. Whoever owns the storage may remove them."""
-        oldest = min((write.number for write in self._current()), default=0)
-        return [write.folder for write in self._attempts() if write.number < oldest]
+        """What no new reader will open. Whoever owns the storage may remove it."""
+        return self._superseded(self._state())
 
     def read(self) -> DataFrame:
         """The current rows. A declared table that was never written is empty."""
-        current = self._current()
-        if not current and self.schema:
-            return local_frame(self.spark, [], self.schema)
-        if not current:
+        if current := self._state().current:
+            return self._read(current)
+        if not self.schema:
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = [write.folder for write in current]
-        rows = self.spark.read.options(**self.options).load(folders, self.file_format, self.schema)
-        return rows if current[-1].is_full else self._merged(rows)
+        return local_frame(self.spark, [], self.schema)
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -86,51 +113,130 @@ class Table:
 
     def replace(self, rows: Rows) -> int:
         """Make ``rows`` the table's whole contents and return their number."""
-        return self._write(rows, "full", "")
+        return self._save(rows, self._next_name(self._state(), "full"))
 
     def append(self, rows: Rows, tag: str = "", compact_at: int | None = None) -> int:
-        """Add ``rows``, unless a write with this ``tag`` succeeded before. Returns rows written.
+        """Add ``rows``, unless the table ``holds`` this ``tag``. Returns the rows written.
 
-        A table that has grown to ``compact_at`` folders is rewritten as one in the same step.
+        If ``compact_at`` parts have piled up, they are compacted afterwards.
         """
-        if tag and self.holds(tag):
+        state = self._state()
+        if tag and self._holds(state, tag):
             return 0
-        if compact_at and len(self._current()) >= compact_at:
-            everything = self.read().unionByName(self._conformed(rows))
-            return self._write(self._merged(everything), "full", tag)
-        return self._write(rows, "part", tag)
-
-    def _attempts(self) -> list[_Write]:
-        names = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
-        return [
-            _Write(f"{self.path}/{one[0]}", int(one["number"]), one["kind"] == "full", one["tag"])
-            for one in names
-            if one
-        ]
+        written = self._save(rows, self._next_name(state, "part") + (tag and f"-{tag}"))
+        if compact_at and sum(write.kind == "part" for write in state.current) >= compact_at:
+            self._compact(state)
+        return written
+
+    def _compact(self, state: _State) -> None:
+        """Merge the parts, and as in counting in binary the merged folders that are no larger.
+
+        A row is thus rewritten a logarithmic number of times. What the compaction before this one
+        superseded is removed if this process wrote it; until then, readers could finish with it.
+        """
+        parts = [write for write in state.current if write.kind == "part"]
+        older = [write for write in state.current if write.kind == "merged"]
+        taken, size = list(parts), len(parts)
+        while older and state.ledger.merged[older[-1].name] <= size:
+            size += state.ledger.merged[older[-1].name]
+            taken.append(older.pop())
+        # With the number of its newest part, it is hidden by whatever replacement hides those.
+        name = self._new_name(parts[-1].number, "merged")
+        self._save(self._read(taken), name)
 
-    def _current(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in reversed(self._attempts()):
-            if storage.is_complete(self.spark, write.folder):
+        still_there = {write.name for write in state.attempts}.intersection(state.ledger.covered)
+        ledger = _Ledger(
+            number=max(state.ledger_numbers, default=0) + 1,
+            merged={write.name: state.ledger.merged[write.name] for write in older} | {name: size},
+            covered=sorted(still_there) + [write.name for write in parts],
+            last_batches=state.last_batches(),
+        )
+        path = self._ledger_path(ledger.number)
+        if storage.write_if_absent(self.spark, path, json.dumps(asdict(ledger)).encode()):
+            self.own.add(path)
+            if ledger.number == state.ledger.number + 1:
+                self.own.remove(self.spark, self._superseded(state))
+
+    def _at(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _ledger_path(self, number: int) -> str:
+        return self._at(f"ledger-{number:09d}.json")
+
+    def _last_whole_ledger(self, numbers: Sequence[int]) -> _Ledger:
+        for number in reversed(numbers):
+            try:
+                return _Ledger(**json.loads(storage.read_bytes(self.spark, self._ledger_path(number))))
+            except json.JSONDecodeError:
+                continue
+        return _Ledger()
+
+    def _state(self) -> _State:
+        names = storage.list_names(self.spark, self.path)
+        numbers = [int(found[1]) for found in map(_LEDGER_NAME.fullmatch, names) if found]
+        ledger = self._last_whole_ledger(numbers)
+        attempts = [
+            _Write(found[0], int(found["number"]), found["kind"], found["tag"])
+            for found in map(_FOLDER_NAME.fullmatch, names)
+            if found
+        ]
+        current, covered = [], set(ledger.covered)
+        for write in reversed(attempts):
+            if write.kind == "merged":
+                counts = write.name in ledger.merged
+            else:
+                counts = write.name not in covered and self._is_complete(write)
+            if counts:
                 current.insert(0, write)
-                if write.is_full:
+                if write.kind == "full":
                     break
-        return current
+        return _State(attempts, current, ledger, numbers)
+
+    def _is_complete(self, write: _Write) -> bool:
+        return storage.is_complete(self.spark, self._at(write.name))
+
+    def _holds(self, state: _State, tag: str) -> bool:
+        writer, batch = _writer_and_batch(tag)
+        tagged = (write for write in state.attempts if write.tag == tag)
+        return batch <= state.last_batches().get(writer, -1) or any(map(self._is_complete, tagged))
+
+    def _superseded(self, state: _State) -> list[str]:
+        """Unfinished parts and unpublished merged folders aren't listed until they can't count."""
+        newest = {write.kind: write.number for write in state.current}
+        folders = [
+            self._at(write.name)
+            for write in state.attempts
+            if write not in state.current
+            and (
+                write.name in state.ledger.covered
+                or write.number < newest.get("full", 0)
+                or (write.kind == "merged" and write.number <= newest.get("merged", 0))
+            )
+        ]
+        earlier = (number for number in state.ledger_numbers if number < state.ledger.number)
+        return [*folders, *map(self._ledger_path, earlier)]
+
+    def _read(self, writes: Sequence[_Write]) -> DataFrame:
+        folders = [self._at(write.name) for write in writes]
+        rows = self.spark.read.load(folders, "parquet", self.schema)
+        if self.merge and writes[-1].kind != "full":
+            return self._conformed(self.merge(rows))
+        return rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        if not self.schema:
-            return rows
-        declared = StructType.fromDDL(self.schema)
-        return rows.select(*declared.names).to(declared)
+        return conformed(rows, self.schema) if self.schema else rows
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(self.merge(rows)) if self.merge else rows
+    def _new_name(self, number: int, kind: str) -> str:
+        return f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
 
-    def _write(self, rows: Rows, kind: str, tag: str) -> int:
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+    def _next_name(self, state: _State, kind: str) -> str:
+        return self._new_name(max((write.number for write in state.attempts), default=0) + 1, kind)
+
+    def _save(self, rows: Rows, name: str) -> int:
         save = self._save_frame if isinstance(rows, DataFrame) else self._save_records
-        return save(rows, f"{self.path}/{name}")
+        written = save(rows, self._at(name))
+        self.own.add(self._at(name))
+        return written
 
     def _save_records(self, records: Sequence[Mapping], folder: str) -> int:
         """Log entries and weights need no job, so they can be saved also without executors."""
@@ -144,8 +250,13 @@ class Table:
         written = Observation()
         (
             writer_for(self._conformed(rows).observe(written, F.count("*").alias("rows")))
-            .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(folder, self.file_format)
+            .parquet(folder)
         )
         return written.get["rows"]
+
+
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns that ``schema`` declares, with its spelling and types."""
+    declared = StructType.fromDDL(schema)
+    return rows.select(*declared.names).to(declared)

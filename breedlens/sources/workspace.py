@@ -47,10 +47,12 @@ class Workspace:
             raise schemas.InputError("a workspace needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own = storage.OwnPaths()
         self.files = self.table("image_files", schemas.FILES)
         self.images = self.table("images", schemas.IMAGES)
         self.predictions = self.table("predictions", schemas.PREDICTIONS, latest_per_path)
         self.metrics = self.table("metrics", schemas.METRICS)
+        self.scores = self.table("model_scores", schemas.INPUTS["model_scores"])
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
@@ -66,7 +68,7 @@ class Workspace:
         schema: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Table:
-        return Table(self.spark, self.path(name), schema, merge)
+        return Table(self.spark, self.path(name), schema, merge, self._own)
 
     def run(self, run_id: int | None = None) -> Run:
         """Start a run, or take up the one with this id again. New ids are times in microseconds."""

@@ -2,12 +2,13 @@
 
 import csv
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from breedlens.plans import ingest
-from breedlens.schemas import IMAGES, MissingColumnError
+from breedlens.schemas import DataCheckError, IMAGES, MissingColumnError
 from breedlens.sources.delimited import PREDICTIONS_FILE, export_predictions
 from breedlens.sources.folders import write_tree
 from tests import brute_force
@@ -44,21 +45,31 @@ def test_unnamed_and_same_named_extra_columns_do_no_harm(run, tmp_path):
     assert_rows(ingest.ingest_sheet(run, path), [("a", "Pug")])
 
 
-NUL_IS_LOST = pytest.mark.xfail(
-    strict=True, reason="Spark's CSV drops a NUL from a cell that also has a quote or line break"
-)
-
-
-@pytest.mark.parametrize("extra", ["", pytest.param("\0", marks=NUL_IS_LOST)])
+@pytest.mark.parametrize("extra", ['"\r\n', "\0"], ids=["quotes and breaks", "NUL"])
 def test_any_text_and_any_float_survive_an_export(spark, run, extra):
     chance = random.Random(0)
-    letters = 'a ,"\'\\#\t\r\n\x1a\x85\u2028\ufeffé\U0001f415' + extra
+    letters = "a ,'\\#\t\x1a\x85\u2028\ufeffé\U0001f415" + extra
     texts = ["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(6000)]
     numbers = np.nan_to_num(np.frombuffer(chance.randbytes(4 * 3000), np.float32)).tolist()
     rows = list(zip(texts[::2], texts[1::2], numbers))
     export = export_predictions(run.workspace, spark.createDataFrame(rows, PREDICTIONS_FILE))
     assert_rows(export.read(), rows, tolerance=0)
-    assert_rows(ingest.ingest_predictions(run, *export.folders()), rows, tolerance=0)
+    assert_rows(ingest.ingest_predictions(run, export.path), rows, tolerance=0)
+
+
+def test_a_plain_reader_sees_only_the_latest_whole_export(spark, workspace):
+    def export(*paths):
+        rows = spark.createDataFrame([(path, "Pug", 0.5) for path in paths], PREDICTIONS_FILE)
+        return export_predictions(workspace, rows.repartition(len(paths)))
+
+    folder = export("a", "b", "c", "d").path
+    notes = write(Path(folder, "_notes.txt"), "someone else's")
+    export("e")
+    with pytest.raises(DataCheckError, match=r"f\\x00"):
+        export('f\0"', "g")
+    plain = spark.read.csv(folder, header=True, recursiveFileLookup=True)
+    assert_rows(plain, [("e", "Pug", "0.5")])
+    assert Path(notes).read_text() == "someone else's"
 
 
 def test_an_absent_sheet_or_column_is_named(run, tmp_path):

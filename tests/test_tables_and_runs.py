@@ -1,4 +1,5 @@
 import os
+from glob import glob
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from breedlens import runtime
+from breedlens.sources import storage
 from breedlens.sources.storage import make_new_folder, scratch_folder
+from breedlens.sources.tables import Table
+from breedlens.sources.workspace import Workspace
 from tests.comparing import assert_rows, logged
 
 
@@ -54,6 +58,51 @@ def test_upserts_merge_count_once_per_tag_and_survive_compaction(spark, workspac
     assert len(table.superseded()) == 2
 
 
+def while_compacting(monkeypatch, interfere):
+    """Has ``interfere`` run once, between the next compaction's rewrite and its publication."""
+    publish, pending = storage.write_if_absent, [interfere]
+
+    def delayed(*arguments):
+        while pending:
+            pending.pop()()
+        return publish(*arguments)
+
+    monkeypatch.setattr(storage, "write_if_absent", delayed)
+
+
+@pytest.mark.parametrize("rival_compacts_at", [None, 1])
+def test_a_part_added_during_a_compaction_is_kept_once(workspace, monkeypatch, rival_compacts_at):
+    ours = workspace.table("numbers", "id int")
+    theirs = Workspace(workspace.spark, workspace.root).table("numbers", "id int")
+    while_compacting(monkeypatch, lambda: theirs.append([{"id": 9}], "b-0", rival_compacts_at))
+    for number in range(6):
+        ours.append([{"id": number}], f"a-{number}", compact_at=2)
+        assert ours.read().count() == number + 1 + (number >= 2)
+    assert_rows(theirs.read(), [(number,) for number in (0, 1, 2, 3, 4, 5, 9)])
+    assert theirs.holds("b-0") and theirs.holds("a-0") and not theirs.holds("b-1")
+
+
+def test_a_replacement_during_a_compaction_is_not_undone(workspace, monkeypatch):
+    table = workspace.table("numbers", "id int")
+    while_compacting(monkeypatch, lambda: table.replace([{"id": 9}]))
+    for number in range(3):
+        table.append([{"id": number}], compact_at=2)
+    assert_rows(table.read(), [(9,)])
+
+
+def test_listing_and_rewriting_stay_bounded_over_200_appends(workspace, monkeypatch):
+    Workspace(workspace.spark, workspace.root).table("numbers", "id int").append([{"id": -1}])
+    table, save, rewritten = workspace.table("numbers", "id int"), Table._save_frame, []
+    (of_an_earlier_run,) = os.listdir(table.path)
+    monkeypatch.setattr(Table, "_save_frame", lambda *given: rewritten.append(save(*given)))
+    for number in range(200):
+        table.append([{"id": number}], f"a-{number}", compact_at=12)
+        assert len(glob(f"{table.path}/*")) <= 3 * 12
+    assert sum(rewritten) < 3 * 200
+    assert_rows(table.read(), [(number,) for number in range(-1, 200)])
+    assert f"{table.path}/{of_an_earlier_run}" in table.superseded()
+
+
 def test_an_undeclared_table_that_was_never_written_is_an_error(workspace):
     with pytest.raises(FileNotFoundError):
         workspace.table("nothing").read()

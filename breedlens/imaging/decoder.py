@@ -18,40 +18,54 @@ from pyspark.sql.types import StructType
 from breedlens.runtime import once_per_session, share_archive
 
 PICTURE = "format string, height int, width int, rgb binary"
+MEANS = (
+    "image_format string, height int, width int, "
+    "mean_red double, mean_green double, mean_blue double"
+)
 FULL_SIZE = 2**31 - 1
 
-_FUNCTION = "breedlens_decode"
+# Each SQL function with its Java class and its result.
+_FUNCTIONS = {
+    "breedlens_decode": ("breedlens.RgbDecoder", PICTURE),
+    "breedlens_means": ("breedlens.RgbDecoder$Means", MEANS),
+}
 _compiled: WeakKeyDictionary[SparkContext, tuple[str, object]] = WeakKeyDictionary()
 
 
 def _compile(spark: SparkSession) -> tuple[str, object]:
-    """The URI of the decoder's jar in the shared folder, and an instance of its class."""
+    """The URI of the decoder's jar in the shared folder, and a loader of its classes."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(files(__package__).joinpath("RgbDecoder.java").read_text("utf-8"))
     classes = {
         name.replace(".", "/") + ".class": bytes(code)
         for name, code in compiler.getBytecodes().items()
     }
-    decoder = compiler.getClassLoader().loadClass("breedlens.RgbDecoder").newInstance()
-    return share_archive(spark, ".jar", classes), decoder
+    return share_archive(spark, ".jar", classes), compiler.getClassLoader()
 
 
 @once_per_session
 def _register(spark: SparkSession) -> None:
     if spark.sparkContext not in _compiled:
         _compiled[spark.sparkContext] = _compile(spark)
-    jar, decoder = _compiled[spark.sparkContext]
+    jar, loader = _compiled[spark.sparkContext]
     spark.sql(f'ADD JAR "{jar}"')
     session = spark._jsparkSession
-    result_type = session.parseDataType(StructType.fromDDL(PICTURE).json())
-    session.udf().register(_FUNCTION, decoder, result_type)
+    for name, (java_class, result) in _FUNCTIONS.items():
+        result_type = session.parseDataType(StructType.fromDDL(result).json())
+        session.udf().register(name, loader.loadClass(java_class).newInstance(), result_type)
 
 
 def decode(spark: SparkSession, content: Column, max_side: int = FULL_SIZE) -> Column:
     """The ``PICTURE`` in ``content``, or null unless that is a whole JPEG or PNG.
 
-    ``rgb`` holds 8-bit values by row, column and channel: grey is copied, a palette looked up and
-    alpha dropped. A side longer than ``max_side`` is resized to it by nearest pixel.
+    ``rgb`` holds 8-bit values by row, column and channel: grey is copied, a palette looked up, inks
+    converted and alpha dropped. A side longer than ``max_side`` is resized to it by nearest pixel.
     """
     _register(spark)
-    return F.call_function(_FUNCTION, content, F.lit(max_side))
+    return F.call_function("breedlens_decode", content, F.lit(max_side))
+
+
+def mean_colour(spark: SparkSession, content: Column) -> Column:
+    """The ``MEANS`` over all the pixels that ``decode`` gives, without keeping them."""
+    _register(spark)
+    return F.call_function("breedlens_means", content, F.lit(FULL_SIZE))

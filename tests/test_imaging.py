@@ -133,6 +133,49 @@ def test_corrupted_and_forged_files_are_unreadable(spark, jpegs):
     assert decoded(spark, [flipped, giant, hollow, b"GIF89a" + bytes(40)]) == [None] * 4
 
 
+def test_a_picture_of_256_megapixels_is_read_in_strips(spark):
+    shades = (np.arange(16_000) // 64).astype(np.uint8)
+    content = png(np.broadcast_to(shades[:, None, None], (16_000, 16_000, 1)))
+    described = pictures.describe_files(files_of(spark, [content])).drop("file_path")
+    assert_rows(described, [(True, "png", 16_000, 16_000, *[shades.mean()] * 3)])
+    (shrunk,) = decoded(spark, [content], 224)
+    np.testing.assert_array_equal(shrunk[:, 0, 0], shades[(2 * np.arange(224) + 1) * 8_000 // 224])
+
+
+def flat_four_channel_jpeg(levels, transform):
+    """One block of 8 x 8 equal pixels in each channel, with the smallest tables that can say so."""
+
+    def segment(marker, body):
+        return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
+
+    bits = ""
+    for offset in (level - 128 for level in levels):
+        size = abs(offset).bit_length()
+        bits += f"{size:04b}{(offset - (offset < 0)) % 2**size:0{size}b}0"
+    bits += "1" * (-len(bits) % 8)
+    channels = range(1, 5)
+    parts = [
+        b"\xff\xd8",
+        segment(0xEE, b"Adobe" + struct.pack(">HHHB", 100, 0, 0, transform)),
+        segment(0xDB, bytes([0] + [8] * 64)),
+        segment(0xC0, bytes([8, 0, 8, 0, 8, 4, *(n for c in channels for n in (c, 0x11, 0))])),
+        segment(0xC4, bytes([0x00, 0, 0, 0, 9, *[0] * 12, *range(9)])),
+        segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
+        segment(0xDA, bytes([4, *(n for c in channels for n in (c, 0)), 0, 63, 0])),
+        int(bits, 2).to_bytes(len(bits) // 8, "big").replace(b"\xff", b"\xff\0"),
+        b"\xff\xd9",
+    ]
+    return b"".join(parts)
+
+
+def test_jpegs_for_print_are_converted_to_rgb(spark):
+    cmyk = flat_four_channel_jpeg([255, 100, 0, 204], transform=0)
+    ycck = flat_four_channel_jpeg([76, 85, 255, 255], transform=2)
+    orange, cyan = decoded(spark, [cmyk, ycck])
+    np.testing.assert_array_equal(orange, np.broadcast_to([204, 80, 0], (8, 8, 3)))
+    np.testing.assert_allclose(cyan, np.broadcast_to([0, 255, 255], (8, 8, 3)), atol=1)
+
+
 def test_shrinking_in_the_decoder_keeps_the_pixels_that_resizing_picks(spark):
     originals = [noise(5, *sides) for sides in [(225, 224), (700, 3), (10, 449), (480, 640)]]
     for shrunk, rgb in zip(decoded(spark, map(png, originals), 224), originals, strict=True):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens import schemas
-from breedlens.models.architectures import LARGE_CNN
 from breedlens.models.network import Network
 from breedlens.models.store import DEFAULT_HEAD, ModelError, ModelStore, classifier_uri
 from breedlens.models.training import Schedule
@@ -43,10 +42,9 @@ _OPTIONS = {
     "--seed": dict(type=int, default=schemas.SEED),
     "--epochs": dict(type=int),
     "--learning-rate": dict(type=float),
-    "--batch-size": dict(type=int),
-    "--shards": dict(type=int, help="tasks per epoch; by default it grows with the data"),
+    "--steps": dict(type=int, help="batches, and so updates of the weights, per epoch"),
+    "--shards": dict(type=int, help="tasks per step; the model doesn't depend on it"),
     "--tuned-layers": dict(type=int, default=0, help="how many of the base's last layers learn"),
-    "--input-pool": dict(type=int, default=1, help="average this many pixels a side first"),
     "--learner": dict(required=True, choices=["forest", "softmax", "head", "fine-tune"]),
     "--panels": dict(help="a new folder into which to draw the lists"),
     "--out": dict(required=True, help="a new folder for the figures"),
@@ -86,7 +84,7 @@ class Job:
         return inputs.read_arrivals(self.spark, folder or self.options.landing, name)
 
     def schedule(self, default: Schedule) -> Schedule:
-        given = {name: self._given(name) for name in ("epochs", "learning_rate", "batch_size")}
+        given = {name: self._given(name) for name in ("epochs", "learning_rate", "steps")}
         chosen = {name: value for name, value in given.items() if value is not None}
         return replace(default, **chosen)
 
@@ -106,6 +104,13 @@ class Job:
             return ingest.ingest_predictions(self.run, path)
         return self.table("stored_predictions", "predictions")
 
+    @cached_property
+    def scores_and_truth(self) -> tuple[DataFrame, DataFrame]:
+        """The scores of the workspace's own runs, or else the given ones, with their split."""
+        if self.workspace.scores.exists():
+            return self.workspace.scores.read(), self.images
+        return self.table("model_scores"), self.table("dataset_splits")
+
     @cached_property
     def classes(self) -> ClassMap:
         has_own = self._has("class_map")
@@ -128,10 +133,12 @@ class Job:
 
 Command = Callable[[Job], DataFrame | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
-_FIT_OPTIONS = ("--splits", "--epochs", "--learning-rate", "--batch-size", "--shards")
+_FIT_OPTIONS = ("--splits", "--epochs", "--learning-rate", "--steps", "--shards")
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
+    """Register a command with its options. Brackets make an otherwise required one optional."""
+
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
         return function
@@ -169,24 +176,24 @@ def setup(job: Job) -> DataFrame:
 def train(job: Job) -> DataFrame:
     """Train a classifier on a saved model's base, evaluate it and make it the default."""
     tuned = job.options.tuned_layers
-    schedule = job.schedule(picture_training.BASE_TUNING if tuned else Schedule())
+    schedule = job.schedule(picture_training.transfer_schedule(tuned))
     return picture_training.train_transfer_classifier(
         job.run, job.pictures, job.network, schedule, tuned
     ).drop("features")
 
 
-@_command(*_FIT_OPTIONS, "--input-pool")
+@_command(*_FIT_OPTIONS)
 def train_from_scratch(job: Job) -> DataFrame:
     """Train the large convolutional network from random weights."""
-    shape = replace(LARGE_CNN, input_pool=job.options.input_pool)
     schedule = job.schedule(picture_training.LARGE_FROM_SCRATCH)
-    return picture_training.train_from_scratch(job.run, job.pictures, shape, schedule)
+    return picture_training.train_from_scratch(job.run, job.pictures, schedule=schedule)
 
 
-@_command("--splits", "--shards", "--model-run-id")
+@_command("--splits", "--shards", "--model-run-id", "--tuned-layers")
 def compare_models(job: Job) -> DataFrame:
     """Train a small network, a random forest and a transfer network, and compare them on val."""
-    return picture_training.compare_models(job.run, job.pictures, job.network)
+    tuned = job.options.tuned_layers
+    return picture_training.compare_models(job.run, job.pictures, job.network, tuned_layers=tuned)
 
 
 @_command("--learner")
@@ -196,9 +203,11 @@ def train_on_features(job: Job) -> DataFrame:
         "forest": feature_training.train_forest,
         "softmax": feature_training.train_softmax,
         "head": feature_training.train_dense_head,
-        "fine-tune": lambda run, rows: fine_tune_head(run, rows, job.models.load(DEFAULT_HEAD)),
     }
-    return learners[job.options.learner](job.run, job.table("image_features"))
+    samples = job.table("image_features")
+    if job.options.learner == "fine-tune":
+        return fine_tune_head(job.run, samples, job.models.load(DEFAULT_HEAD))
+    return learners[job.options.learner](job.run, samples, n_classes=len(job.classes))
 
 
 @_command("--splits", "--model-run-id")
@@ -208,11 +217,12 @@ def evaluate(job: Job) -> DataFrame:
     return picture_training.evaluate_or_train(job.run, job.pictures, job.models, uri)
 
 
-@_command("--folder", "--model-run-id")
+@_command("[--root]", "--folder", "--model-run-id")
 def predict(job: Job) -> DataFrame:
-    """Score all new pictures and replace the predictions table and its CSV copy."""
-    folder = job.options.folder
-    return prediction.predict_folder(job.run, job.files, job.network, job.classes, folder)
+    """Score all new pictures, of the file store or below --root, into the table and its CSV copy."""
+    root, folder = job.options.root, job.options.folder
+    files = folders.read_subfolder(job.spark, root, folder, job.run.stash) if root else job.files
+    return prediction.predict_folder(job.run, files, job.network, job.classes, folder)
 
 
 @_command("--folder", "--model-run-id")
@@ -236,16 +246,25 @@ def compare(job: Job) -> DataFrame:
 @_command("--out")
 def heat_maps(job: Job) -> None:
     """Draw the final test confusion matrix of every model that left scores."""
-    scores, images = job.table("model_scores"), job.table("dataset_splits")
-    drawn = figures.draw_heat_maps(reports.final_matrices(scores, images, job.classes))
+    drawn = figures.draw_heat_maps(reports.final_matrices(*job.scores_and_truth, job.classes))
     _write_figures(drawn, job.options.out, "run_id", "model")
 
 
-@_command("--sheet", "--working-folder", "--folder", "--epochs")
+@_command()
+def rank_runs(job: Job) -> DataFrame:
+    """Rank each run's models on val, and report what restoring the best epoch gained."""
+    evidence = *job.scores_and_truth, len(job.classes)
+    log = job.table("run_metrics", "metrics" if job.workspace.scores.exists() else None)
+    job.run.publish("restoring_gains", reports.restoring_gains(log, *evidence))
+    return job.run.publish("model_ranking", reports.rank_models(*evidence))
+
+
+@_command("--sheet", "--working-folder", "--folder", "--epochs", "--tuned-layers")
 def run_all(job: Job) -> DataFrame:
     """Run setup, training and prediction. The same --run-id again skips finished stages."""
     sheet, options = job.sheet("sheet", "image_master"), job.options
-    settings = options.folder, options.working_folder, job.schedule(Schedule())
+    schedule = job.schedule(picture_training.transfer_schedule(options.tuned_layers))
+    settings = options.folder, options.working_folder, schedule, options.tuned_layers
     return run_all_stages(job.run, sheet, job.files, job.classes, job.network, *settings)
 
 
@@ -306,9 +325,10 @@ def stream_matches(job: Job) -> DataFrame:
 @_command("--landing", "--interval")
 def stream_metrics(job: Job) -> DataFrame:
     """Keep accuracy and F1 of running evaluations current as scores arrive."""
-    scores, interval = job.arrivals("model_scores"), job.options.interval
-    monitoring.start_running_metrics(scores, job.images, job.workspace, interval).awaitTermination()
-    return monitoring.running_metrics(job.workspace).read()
+    scores, n_classes = job.arrivals("model_scores"), len(job.classes)
+    settings = job.workspace, job.options.interval, n_classes
+    monitoring.start_running_metrics(scores, job.images, *settings).awaitTermination()
+    return monitoring.running_metrics(job.workspace, n_classes).read()
 
 
 @_command("--landing", "--interval")
@@ -338,7 +358,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--workspace", required=True, help="the folder for all results")
         command.add_argument("--run-id", type=int, help="by default a new one")
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            relaxed = {"required": False} if option.startswith("[") else {}
+            command.add_argument(option.strip("[]"), **_OPTIONS[option.strip("[]")] | relaxed)
     return parser
 
 

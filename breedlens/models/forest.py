@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breedlens.functions.draws import draw
 from breedlens.schemas import N_CLASSES, SEED
 
 _LEAST_TASKS = 8
@@ -24,13 +25,14 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 class Forest:
     """The settings of a random forest.
 
-    Every task holds the whole forest, so its size must not grow with the data: a leaf needs
-    ``least_leaf_share`` of the rows, which allows 4,000 leaves a tree.
+    Trees are grown in full, so the forest grows with its training set, and every task holds all of
+    it. ``max_train_rows`` therefore bounds the labelled rows used for the fit: beyond it, a seeded,
+    uniform sample of that size is taken. ``None`` uses all rows.
     """
 
     trees: int = 200
     max_depth: int = 20
-    least_leaf_share: float = 0.00025
+    max_train_rows: int | None = 100_000
     seed: int = SEED
 
     def fit(
@@ -40,7 +42,6 @@ class Forest:
         learner = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.least_leaf_share,
             seed=self.seed,
             cacheNodeIds=True,
             predictionCol="",
@@ -49,8 +50,12 @@ class Forest:
         # Declaring the classes saves a pass and keeps a place for a label without train rows.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         label = F.col("label").cast("double").alias("label", metadata=classes)
+        n_rows = train.count()
+        if self.max_train_rows is not None and n_rows > self.max_train_rows:
+            n_rows = self.max_train_rows
+            train = train.orderBy(draw(self.seed, "forest", *key), *key).limit(n_rows)
         # Each task sends a histogram per open node, however few its rows, so tasks should be large.
-        tasks = max(_LEAST_TASKS, train.count() // _ROWS_PER_TASK)
+        tasks = max(_LEAST_TASKS, n_rows // _ROWS_PER_TASK)
         rows = train.repartition(tasks, *key).sortWithinPartitions(*key)
         return learner.fit(_with_vectors(rows).select("features", label))
 

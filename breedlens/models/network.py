@@ -17,6 +17,8 @@ from math import sqrt
 
 import numpy as np
 
+from breedlens.functions.scrambling import uniform_at
+
 _PATCH_VALUES = 2**24
 _ADAM_BLOCK = 2**15
 
@@ -200,11 +202,15 @@ class Network:
         x: np.ndarray,
         labels: np.ndarray,
         row_weights: np.ndarray,
-        dropout: np.random.Generator | None = None,
+        dropout_seeds: np.ndarray | None = None,
     ) -> tuple[float, np.ndarray]:
-        """The weighted sum of the rows' cross-entropies and its gradient by ``parameters()``."""
+        """The weighted sum of the rows' cross-entropies and its gradient by ``parameters()``.
+
+        Each row's dropout is drawn from its own 64-bit seed. Without seeds there is none.
+        """
+        by_row = [labels, row_weights] + ([] if dropout_seeds is None else [dropout_seeds])
         results = (
-            self._backpropagate(piece, labels[run], row_weights[run], dropout)
+            self._backpropagate(piece, *(values[run] for values in by_row))
             for run, piece in self._pieces(x)
         )
         return reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), results)
@@ -214,14 +220,15 @@ class Network:
         x: np.ndarray,
         labels: np.ndarray,
         row_weights: np.ndarray,
-        dropout: np.random.Generator | None,
+        seeds: np.ndarray | None = None,
     ) -> tuple[float, np.ndarray]:
         values, kept_shares = [x], []
-        for layer in self.layers:
+        for place, layer in enumerate(self.layers):
             out = _forward(layer, values[-1])
-            kept_shares.append(1.0 if dropout is None else 1 - layer.dropout)
+            kept_shares.append(1.0 if seeds is None else 1 - layer.dropout)
             if kept_shares[-1] < 1:
-                out = out * (dropout.random(out.shape) < kept_shares[-1]) / kept_shares[-1]
+                draws = uniform_at(seeds[:, None], (place << 32) + np.arange(out.shape[1]))
+                out = out * (draws < kept_shares[-1]) / kept_shares[-1]
             values.append(out)
 
         log_probs = log_softmax(values[-1])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from breedlens.operators.labels import ClassMap
 from breedlens.operators.pictures import flag_unreadable
 from breedlens.operators.scores import with_breed
 
+# So many networks share one pass over the pictures, which bounds what a task holds.
+MODELS_PER_PASS = 8
+
 
 def network_output(network: Network, chunk: pa.RecordBatch) -> np.ndarray:
     """The last layer's values for a chunk of rows, before any softmax."""
@@ -74,17 +79,30 @@ def with_features_and_probabilities(pictures: DataFrame, network: Network) -> Da
     return map_chunks(pictures, score, "features array<float>, probs array<double>")
 
 
-def with_each_model(pictures: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
-    """One row per picture and named network, with ``model_uri`` and ``probs``, from one pass."""
+@contextmanager
+def scored_by_each(
+    pictures: DataFrame, networks: Mapping[str | int, Network], name: str
+) -> Iterator[DataFrame]:
+    """One row per picture and network, with its key as ``name`` and ``probs``, from one pass.
+
+    The networks leave the executors when the block ends, so write the rows within it.
+    """
     shared = [share(pictures.sparkSession, network) for network in networks.values()]
-    names = [f"_probs_{place}" for place in range(len(networks))]
-    scored = map_chunks(
-        pictures,
-        lambda chunk: [list_column(softmax(network_output(one.value, chunk))) for one in shared],
-        ", ".join(f"{name} array<float>" for name in names),
-    )
-    by_model = F.map_from_arrays(F.lit(list(networks)), F.array(*names))
-    return scored.select("*", F.explode(by_model).alias("model_uri", "probs")).drop(*names)
+    columns = [f"_probs_{place}" for place in range(len(networks))]
+
+    def score(chunk: pa.RecordBatch) -> list[pa.Array]:
+        prepared = cache(partial(network_input, chunk))
+        parts = (one.value.split_input_pool() for one in shared)
+        logits = (rest.forward(prepared(pool)).astype(np.float64) for pool, rest in parts)
+        return [list_column(softmax(values)) for values in logits]
+
+    try:
+        scored = map_chunks(pictures, score, ", ".join(f"{one} array<float>" for one in columns))
+        by_key = F.map_from_arrays(F.lit(list(networks)), F.array(*columns))
+        yield scored.select("*", F.explode(by_key).alias(name, "probs")).drop(*columns)
+    finally:
+        for one in shared:
+            one.destroy()
 
 
 def with_head_scores(rows: DataFrame, head: Network) -> DataFrame:

@@ -6,6 +6,9 @@ straight from a shuffle, and it judges by compressed input bytes, of which copie
 
 from __future__ import annotations
 
+from functools import reduce
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -17,16 +20,22 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 20_000
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 4096
-_STREAM_SALTS = 8
+_FILTER_WORDS = 2**23
+_FILTER_BITS_PER_KEY = 4
 
 
-def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure a frame of plain columns and tell whether it takes at most ``limit`` bytes."""
-    row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+def row_bytes(rows: DataFrame) -> Column:
+    """What each row of a frame of plain columns takes in memory."""
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     for column in rows.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+    return size
+
+
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure a frame of plain columns and tell whether it takes at most ``limit`` bytes."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
 
 
 def salt_of(rows: DataFrame, salts: Column) -> Column:
@@ -37,14 +46,40 @@ def salt_of(rows: DataFrame, salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
 
 
-def _join_with_salts(
-    left: DataFrame, right: DataFrame, key: str, how: str, salts: Column
-) -> DataFrame:
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how} join can't be salted")
-    salted = left.withColumn("_salt", salt_of(left, salts))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is ``wanted``, and perhaps a few more, without shuffling ``rows``.
+
+    Keys that measure too large for a broadcast are reduced to a Bloom filter of at most 2^29 bits,
+    with each key's bits in one word. For 50 million keys it lets under 2% of other rows through.
+    """
+    if fits_broadcast(wanted.select(key)):
+        return rows.join(F.broadcast(wanted.select(key)), key, "semi")
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = (F.shiftrightunsigned(hashed, 32) % _FILTER_WORDS).alias("_word")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).select(*rows.columns)
+
+
+def _hottest(keys: DataFrame, load: Column, key: str) -> DataFrame:
+    """A bounded broadcast of the keys whose ``load`` is more than one task's."""
+    return F.broadcast(keys.where(load > 1).orderBy(load.desc(), key).limit(_MAX_SALTED_KEYS))
+
+
+def _dealt(rows: DataFrame, name: str, salts: str) -> DataFrame:
+    return rows.withColumn(name, salt_of(rows, F.coalesce(salts, F.lit(1))))
+
+
+def _repeated(rows: DataFrame, name: str, salts: str) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1)))
+
+
+def _salts_per_key(rows: DataFrame, key: str, rows_per_salt: int, name: str) -> DataFrame:
+    salts = F.least(ceil_div(F.count("*"), rows_per_salt), F.lit(_MAX_SALTS))
+    return rows.groupBy(key).agg(salts.alias(name))
 
 
 def salted_join(
@@ -61,16 +96,33 @@ def salted_join(
     All other keys join as usual, so the bounds on keys and salts never change the result.
     Keys are counted in ``census`` if that is given, as a cheaper frame with much the same counts.
     """
-    hot = F.broadcast(
-        (left if census is None else census)
-        .groupBy(key)
-        .agg(F.least(ceil_div(F.count("*"), rows_per_task), F.lit(_MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), key)
-        .limit(_MAX_SALTED_KEYS)
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join can't be salted")
+    salts = _salts_per_key(left if census is None else census, key, rows_per_task, "_salts")
+    hot = _hottest(salts, F.col("_salts"), key)
+    salted = _dealt(left.join(hot, key, "left"), "_salt", "_salts")
+    repeated = _repeated(right.join(hot, key, "left"), "_salt", "_salts")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join that lays the pairs of a hot key over a grid of cells of ``pairs_per_task``.
+
+    A ``left`` row fills one row of the grid and a ``right`` row one column, so they meet once.
+    """
+    side = isqrt(pairs_per_task)
+    shapes = _salts_per_key(left, key, side, "_n_rows").join(
+        _salts_per_key(right, key, side, "_n_columns"), key
     )
-    sides = (side.join(hot, key, "left") for side in (left, right))
-    return _join_with_salts(*sides, key, how, F.coalesce("_salts", F.lit(1)))
+    hot = _hottest(shapes, F.col("_n_rows") * F.col("_n_columns"), key)
+    rows, columns = ("_row", "_n_rows"), ("_column", "_n_columns")
+    across = _repeated(_dealt(left.join(hot, key, "left"), *rows), *columns)
+    down = _repeated(_dealt(right.join(hot, key, "left"), *columns), *rows)
+    # The inputs are small beside the pairs, so adaptive execution would merge them into one task.
+    cell, tasks = [key, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    return across.repartition(tasks, *cell).join(down, cell).drop(*rows, *columns)
 
 
 def lookup_join(
@@ -81,14 +133,9 @@ def lookup_join(
     limit: int = BROADCAST_BYTES,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` by broadcast if they measure small enough, and with salts otherwise.
-
-    ``rows`` may be a stream. Its hot keys aren't known in advance, so then all keys are salted.
-    """
+    """Join ``facts`` by broadcast if they measure small enough, and with salts otherwise."""
     if fits_broadcast(facts, limit):
         return rows.join(F.broadcast(facts), key, how)
-    if rows.isStreaming:
-        return _join_with_salts(rows, facts, key, how, F.lit(_STREAM_SALTS))
     return salted_join(rows, facts, key, how, census=census)
 
 
@@ -100,11 +147,10 @@ def multiplying_join(
     Copies of a row are joined once, as a count. The repeats come back afterwards, in pieces spread
     over the cluster, so no task has to put out the whole product of a hot key.
     """
-    matches = salted_join(
+    matches = grid_join(
         left.groupBy(*left.columns).agg(F.count("*").alias("_left")),
         right.groupBy(*right.columns).agg(F.count("*").alias("_right")),
         key,
-        "inner",
         rows_per_piece,
     )
     columns = matches.drop("_left", "_right").columns

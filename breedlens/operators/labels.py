@@ -42,6 +42,9 @@ class ClassMap:
             raise ValueError(f"a class map may have at most {MAX_CLASSES} rows")
         return cls(dict(sorted(rows, key=lambda row: row.label)))
 
+    def __len__(self) -> int:
+        return len(self.labels)
+
     def label_of(self, breed: Column) -> Column:
         """The label of exactly this spelling, or null."""
         return look_up(breed, self.labels, "int")

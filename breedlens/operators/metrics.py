@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import ratio
 from breedlens.operators.labels import ClassMap, look_up
-from breedlens.schemas import BREEDS, N_CLASSES
+from breedlens.schemas import N_CLASSES
 
 _LEAST_PROBABILITY = 1e-7
+_TALLIES = ("true", "predicted", "hits")
 
 
 def _quality(true: Column, predicted: Column, hits: Column) -> dict[str, Column]:
@@ -31,7 +32,7 @@ def confusion_cells(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*by, "label", "predicted").agg(F.count("*").alias("n_pairs"))
 
 
-def confusion_rows(classes: ClassMap, predicted_names: Sequence[str] = BREEDS) -> Column:
+def confusion_rows(classes: ClassMap) -> Column:
     """An aggregate: the full matrix as one struct per true breed, with a count per prediction."""
 
     def row(breed: str, label: int) -> Column:
@@ -39,7 +40,7 @@ def confusion_rows(classes: ClassMap, predicted_names: Sequence[str] = BREEDS) -
             F.count_if((F.col("label") == label) & (F.col("predicted") == predicted)).alias(
                 "as_" + "_".join(name.lower().split())
             )
-            for predicted, name in enumerate(predicted_names)
+            for name, predicted in classes.labels.items()
         )
         return F.struct(F.lit(breed).alias("true_breed"), *cells)
 
@@ -66,38 +67,44 @@ def class_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumns({f"class_{name}": value for name, value in quality.items()})
 
 
-def overall_metrics(
+def tally_names(n_classes: int) -> list[str]:
+    by_label = (f"n_{kind}_{number}" for number in range(n_classes) for kind in _TALLIES)
+    return ["n_pairs", "n_hits", *by_label]
+
+
+def tally(
     pairs: DataFrame, by: Sequence[str] = (), n_classes: int = N_CLASSES, *also: Column
 ) -> DataFrame:
-    """Accuracy, and precision, recall and F1 averaged over labels by their true counts.
-
-    This is a single aggregation, so it also runs on a stream; ``also`` adds aggregates to it.
-    A true label that the model can't predict has no hits and only adds to ``n_pairs``.
-    """
+    """The counts behind ``overall_metrics``. Those of separate batches of pairs add up."""
     label, predicted = F.col("label"), F.col("predicted")
-    per_label = (
-        F.struct(
-            F.count_if(label == number).alias("true"),
-            F.count_if(predicted == number).alias("predicted"),
-            F.count_if((label == number) & (predicted == number)).alias("hits"),
-        ).alias(f"_label_{number}")
-        for number in range(n_classes)
-    )
-    counts = pairs.groupBy(*by).agg(
-        F.count("*").alias("n_pairs"),
-        F.count_if(label == predicted).alias("n_hits"),
-        *also,
-        *per_label,
-    )
-    names = [f"_label_{number}" for number in range(n_classes)]
+    counted = [F.lit(True), label == predicted]
+    for number in range(n_classes):
+        counted += [label == number, predicted == number, (label == number) & (predicted == number)]
+    counts = (F.count_if(one).alias(name) for one, name in zip(counted, tally_names(n_classes)))
+    return pairs.groupBy(*by).agg(*counts, *also)
+
+
+def with_overall_metrics(tallies: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     totals = {"accuracy": F.col("n_hits")}
-    for one in map(F.col, names):
-        for name, value in _quality(one["true"], one["predicted"], one["hits"]).items():
-            totals[f"weighted_{name}"] = totals.get(f"weighted_{name}", 0) + one["true"] * value
+    for number in range(n_classes):
+        true, predicted, hits = (F.col(f"n_{kind}_{number}") for kind in _TALLIES)
+        for name, value in _quality(true, predicted, hits).items():
+            totals[f"weighted_{name}"] = totals.get(f"weighted_{name}", 0) + true * value
     # Recall weighted by true counts is the share of hits; this way it is so to the last digit.
     totals["weighted_recall"] = F.col("n_hits")
-    means = {name: ratio(total, F.col("n_pairs")) for name, total in totals.items()}
-    return counts.withColumns(means).drop(*names)
+    return tallies.withColumns({name: ratio(sum_, F.col("n_pairs")) for name, sum_ in totals.items()})
+
+
+def overall_metrics(
+    pairs: DataFrame, by: Sequence[str] = (), n_classes: int = N_CLASSES, *also: Column
+) -> DataFrame:
+    """Accuracy, and precision, recall and F1 averaged over labels by their true counts.
+
+    This is a single aggregation; ``also`` adds aggregates to it. A true label that the model can't
+    predict has no hits and only adds to ``n_pairs``.
+    """
+    measured = with_overall_metrics(tally(pairs, by, n_classes, *also), n_classes)
+    return measured.drop(*tally_names(n_classes)[2:])
 
 
 def cross_entropy(

@@ -1,29 +1,35 @@
 """From stored files to pixels.
 
-Pictures are decoded and reduced in the task that reads them. Where a join is needed, the narrow
-side moves to the files if it can; otherwise the compressed bytes are shuffled once.
+Files are filtered, decoded and reduced in the task that reads them. Where a join is needed, the
+narrow side moves to the files if it can; otherwise only what was made of the wanted files moves.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.paths import has_picture_ending, lies_directly_in
 from breedlens.imaging import decoder, pixels
 from breedlens.imaging.chunks import list_column, map_chunks, network_input, rechunk, rgb_arrays
 from breedlens.operators.batching import gather_batches
-from breedlens.operators.joins import fits_broadcast, salted_join
+from breedlens.operators.joins import among, fits_broadcast, salted_join
 from breedlens.runtime import ship_package
 from breedlens.schemas import NEW_PICTURES_FOLDER, PATH, InputError
 
 GRID_BLOCK = 56
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(pictures: DataFrame) -> DataFrame:
+    return pictures
+
 
 def new_pictures(files: DataFrame, folder: str = NEW_PICTURES_FOLDER) -> DataFrame:
     """The files directly in ``folder`` that are named like pictures, whatever they hold."""
@@ -53,10 +59,22 @@ def _spread(rows: DataFrame, key: str, files: DataFrame) -> DataFrame:
     return rows.repartition(cores, key) if pieces < cores else rows
 
 
+def _once(value: Column) -> Column:
+    """Exploding keeps Catalyst from copying the decoder into every later use of its result."""
+    return F.explode(F.array(value))
+
+
 def _decoded(rows: DataFrame, max_side: int) -> DataFrame:
-    # Exploding keeps Catalyst from copying the decoder into every later filter on its result.
     picture = decoder.decode(rows.sparkSession, F.col("content"), max_side)
-    return rows.withColumn("picture", F.explode(F.array(picture))).drop("content")
+    return rows.withColumn("picture", _once(picture)).drop("content")
+
+
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select(F.col("file_path").alias(PATH), "content")
+
+
+def _named_pictures(rows: DataFrame, files: DataFrame, max_side: int) -> DataFrame:
+    return _decoded(_spread(among(_contents(files), rows, PATH), PATH, files), max_side)
 
 
 def decode_files(files: DataFrame, *keep: str, max_side: int = pixels.SIDE) -> DataFrame:
@@ -69,11 +87,15 @@ def decode_files(files: DataFrame, *keep: str, max_side: int = pixels.SIDE) -> D
     return _decoded(_spread(contents, "file_path", files), max_side)
 
 
-def attach_pictures(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``rows`` that have a file, with its decoded ``picture``, null if unreadable."""
-    contents = files.select(F.col("file_path").alias(PATH), "content")
-    wanted = F.broadcast(rows) if fits_broadcast(rows) else rows
-    return _decoded(_spread(contents.join(wanted, PATH), PATH, files), pixels.SIDE)
+def attach_pictures(rows: DataFrame, files: DataFrame, per_file: Step = unchanged) -> DataFrame:
+    """The ``rows`` that have a file, with its decoded ``picture``, null if unreadable.
+
+    ``per_file`` may reduce the picture further before anything is shuffled.
+    """
+    if fits_broadcast(rows):
+        matched = _contents(files).join(F.broadcast(rows), PATH)
+        return per_file(_decoded(_spread(matched, PATH, files), pixels.SIDE))
+    return salted_join(rows, per_file(_named_pictures(rows, files, pixels.SIDE)), PATH, "inner")
 
 
 def flag_unreadable(pictures: DataFrame) -> DataFrame:
@@ -86,8 +108,8 @@ def without_file(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def check_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``reason``: 'missing', 'unreadable', or null. Only a flag per file joins the rows."""
-    flags = decode_files(files, max_side=1).select(
-        F.col("file_path").alias(PATH), F.col("picture").isNotNull().alias("_readable")
+    flags = _named_pictures(rows, files, max_side=1).select(
+        PATH, F.col("picture").isNotNull().alias("_readable")
     )
     readable = F.col("_readable")
     reason = F.when(readable.isNull(), "missing").when(~readable, "unreadable")
@@ -96,20 +118,11 @@ def check_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Whether each file is readable and, if so, its format, size and mean colour."""
-
-    def describe(chunk: pa.RecordBatch) -> list[pa.Array]:
-        means = np.array([rgb.mean(axis=0).mean(axis=0) for rgb in rgb_arrays(chunk)])
-        header = [chunk["picture"].field(name) for name in ("format", "height", "width")]
-        return [*header, *map(pa.array, means.T)]
-
-    described = map_chunks(
-        decode_files(files, max_side=decoder.FULL_SIZE),
-        describe,
-        "image_format string, height int, width int, "
-        "mean_red double, mean_green double, mean_blue double",
+    contents = _spread(files.select("file_path", "content"), "file_path", files)
+    means = _once(decoder.mean_colour(files.sparkSession, F.col("content")))
+    return contents.withColumn("means", means).select(
+        "file_path", F.col("means").isNotNull().alias("readable"), "means.*"
     )
-    readable = F.col("image_format").isNotNull().alias("readable")
-    return described.select("file_path", readable, *described.columns[1:])
 
 
 def _channels_last(chunk: pa.RecordBatch, pool: int = 1) -> pa.Array:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import decimal_text, floor_div
 from breedlens.operators.history import stopping_points
-from breedlens.operators.joins import fits_broadcast
+from breedlens.operators.joins import among
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.metrics import confusion_rows, overall_metrics
 from breedlens.operators.ranking import first_per_group
@@ -17,16 +17,18 @@ from breedlens.schemas import HELD_OUT, N_CLASSES, PATH
 _EPOCH_KEY = (*MODEL_KEY, "epoch")
 
 
-def _pairs(scores: DataFrame, images: DataFrame, *splits: str) -> DataFrame:
-    return pair_with_truth(scores, images.where(F.col("split").isin(*splits)))
+def _pairs(scores: DataFrame, images: DataFrame, n_classes: int, *splits: str) -> DataFrame:
+    return pair_with_truth(scores, images.where(F.col("split").isin(*splits)), n_classes)
 
 
-def _test_pairs(scores: DataFrame, images: DataFrame) -> DataFrame:
-    """Few scores are of test pictures; if their paths can be broadcast, only those are shuffled."""
-    tested = images.where(F.col("split") == "test").select(PATH)
-    if fits_broadcast(tested):
-        scores = scores.join(F.broadcast(tested), PATH, "semi")
-    return _pairs(scores, images, "test")
+def _test_pairs(scores: DataFrame, images: DataFrame, n_classes: int) -> DataFrame:
+    """Few scores are of test pictures, so the others are left out before the shuffle."""
+    tested = among(scores, images.where(F.col("split") == "test"), PATH)
+    return _pairs(tested, images, n_classes, "test")
+
+
+def _val_metrics(scores: DataFrame, images: DataFrame, n_classes: int) -> DataFrame:
+    return overall_metrics(_pairs(scores, images, n_classes, "val"), _EPOCH_KEY, n_classes)
 
 
 def _last_epoch(epochs: DataFrame) -> DataFrame:
@@ -35,25 +37,25 @@ def _last_epoch(epochs: DataFrame) -> DataFrame:
 
 def final_matrices(scores: DataFrame, images: DataFrame, classes: ClassMap) -> DataFrame:
     """Each model's test confusion ``matrix``, from the last epoch at which it was tested."""
-    tested = _test_pairs(scores, images).groupBy(*_EPOCH_KEY)
+    tested = _test_pairs(scores, images, len(classes)).groupBy(*_EPOCH_KEY)
     return _last_epoch(tested.agg(confusion_rows(classes).alias("matrix")))
 
 
-def rank_models(scores: DataFrame, images: DataFrame) -> DataFrame:
+def rank_models(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The models of each run, placed by the accuracy of their last pass over val."""
-    final = _last_epoch(overall_metrics(_pairs(scores, images, "val"), _EPOCH_KEY))
+    final = _last_epoch(_val_metrics(scores, images, n_classes))
     place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("accuracy"), "model"))
     return final.select(*_EPOCH_KEY, "n_pairs", "accuracy", "weighted_f1", place.alias("place"))
 
 
-def closing_lines(scores: DataFrame, images: DataFrame) -> DataFrame:
+def closing_lines(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """A line on val and on test for each model's last epoch, with accuracy 0 if it has no pairs."""
     due = (
         scores.groupBy(*MODEL_KEY)
         .agg(F.max("epoch").alias("epoch"))
         .withColumn("split", F.explode(F.lit(list(HELD_OUT))))
     )
-    measured = overall_metrics(_pairs(scores, images, *HELD_OUT), PASS_KEY)
+    measured = overall_metrics(_pairs(scores, images, n_classes, *HELD_OUT), PASS_KEY, n_classes)
     passes = due.join(measured, list(PASS_KEY), "left").fillna(0, ["n_pairs", "n_hits", "accuracy"])
 
     # Ten-thousandths, half up, from the counts: a double could fall on the wrong side of a half.
@@ -66,14 +68,16 @@ def closing_lines(scores: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
-def restoring_gains(log: DataFrame, scores: DataFrame, images: DataFrame) -> DataFrame:
+def restoring_gains(
+    log: DataFrame, scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Val accuracy at the epoch that early stopping restores, beside that at which it stops."""
     fits = (
         stopping_points(log)
         .where(F.col("best_epoch").isNotNull())
         .join(scores.select(*MODEL_KEY).distinct(), list(MODEL_KEY))
     )
-    measured = overall_metrics(_pairs(scores, images, "val"), _EPOCH_KEY)
+    measured = _val_metrics(scores, images, n_classes)
     moments = {"restored_accuracy": "best_epoch", "stop_accuracy": "stop_epoch"}
     accuracies = (
         F.max(F.when(F.col("epoch") == F.col(epoch), F.col("accuracy"))).alias(name)
@@ -83,10 +87,12 @@ def restoring_gains(log: DataFrame, scores: DataFrame, images: DataFrame) -> Dat
     return epochs.groupBy(*MODEL_KEY, *moments.values()).agg(*accuracies)
 
 
-def entries_for_test_passes(scores: DataFrame, images: DataFrame) -> DataFrame:
+def entries_for_test_passes(
+    scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Accuracy and weighted F1 of every pass over test, as entries for the metrics log."""
     finished = F.max("scored_at").alias("logged_at")
-    passes = overall_metrics(_test_pairs(scores, images), PASS_KEY, N_CLASSES, finished)
+    passes = overall_metrics(_test_pairs(scores, images, n_classes), PASS_KEY, n_classes, finished)
     return passes.withColumnsRenamed({"split": "stage", "weighted_f1": "f1"}).unpivot(
         ["run_id", "logged_at", "model", "stage", "epoch"],
         ["accuracy", "f1"],

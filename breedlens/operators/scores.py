@@ -23,9 +23,9 @@ def with_prediction(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     )
 
 
-def with_breed(rows: DataFrame, classes: ClassMap, n_classes: int = N_CLASSES) -> DataFrame:
+def with_breed(rows: DataFrame, classes: ClassMap, n_classes: int | None = None) -> DataFrame:
     """As ``with_prediction``, and the breed's name as ``predicted_label``."""
-    predicted = with_prediction(rows, n_classes)
+    predicted = with_prediction(rows, n_classes or len(classes))
     return predicted.withColumn("predicted_label", classes.breed_of(F.col("predicted")))
 
 
@@ -47,14 +47,18 @@ def distinct_scores(scores: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     )
 
 
+def truth_of(images: DataFrame) -> DataFrame:
+    return images.distinct().select(PATH, "split", "label")
+
+
 def pair_with_truth(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Pair each distinct, undamaged score with each distinct row of its path in the images table.
 
-    ``scores`` may be a stream. Copies collapse before the first shuffle, and the scores of a hot
-    path are joined by several tasks.
+    Copies collapse before the first shuffle, and the scores of a hot path are joined by several
+    tasks.
     """
-    truth = images.distinct().select(PATH, "split", "label")
-    return lookup_join(distinct_scores(scores, n_classes), truth, PATH, "inner", census=scores)
+    distinct = distinct_scores(scores, n_classes)
+    return lookup_join(distinct, truth_of(images), PATH, "inner", census=scores)
 
 
 def count_unpaired(scores: DataFrame, images: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.paths import absolute_path, relative_path
-from breedlens.operators.joins import lookup_join
+from breedlens.operators.joins import salted_join
 from breedlens.operators.labels import ClassMap
 from breedlens.schemas import PATH, WORKING_FOLDER, require_columns
 
@@ -50,14 +50,20 @@ def accepted_pictures(pictures: DataFrame) -> DataFrame:
     return pictures.where(~F.col("conflicting")).drop("conflicting")
 
 
-def rejected_rows(screened: DataFrame, pictures: DataFrame) -> DataFrame:
-    """The sheet rows, as typed, that lead to no accepted picture, each with its reason."""
+def rejected_rows(screened: DataFrame, pictures: DataFrame, few_conflicts: bool) -> DataFrame:
+    """The sheet rows, as typed, that lead to no accepted picture, each with its reason.
+
+    ``few_conflicts`` says that the conflicting pictures were measured and may be broadcast.
+    """
     conflicts = pictures.where("conflicting").select(
         F.col(PATH).alias("relative_path"), F.lit("conflicting_breeds").alias("_conflict")
     )
+    if few_conflicts:
+        joined = screened.join(F.broadcast(conflicts), "relative_path", "left")
+    else:
+        joined = salted_join(screened, conflicts, "relative_path", "left")
     return (
-        lookup_join(screened, conflicts, "relative_path", "left")
-        .withColumn("reason", F.coalesce("reason", "_conflict"))
+        joined.withColumn("reason", F.coalesce("reason", "_conflict"))
         .where(F.col("reason").isNotNull())
         .drop("relative_path", "label", "_conflict")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from breedlens.functions.draws import uniform
 from breedlens.functions.numbers import ceil_div, floor_div, wide
-from breedlens.operators.labels import label_text
+from breedlens.operators.labels import label_text, look_up
 from breedlens.operators.ranking import shuffled_positions, sorted_positions
 from breedlens.operators.weights import with_balanced_weight
 from breedlens.runtime import materialize
@@ -33,6 +33,10 @@ class Shares:
         if min(shares) < 0 or sum(shares) != 100 or self.train == 100:
             raise InputError(f"shares must add up to 100 and hold some rows out, not {shares}")
 
+    def of_the_rest(self) -> dict[str, tuple[int, int]]:
+        """The fraction that train takes of all rows, and that val takes of what is left."""
+        return {"n_train": (self.train, 100), "n_val": (self.val, self.val + self.test)}
+
 
 def _share_out_few(sizes: list[int], part: int, whole: int) -> list[int]:
     """Share part/whole of all rows among classes by largest remainders, ties to the earlier."""
@@ -44,6 +48,14 @@ def _share_out_few(sizes: list[int], part: int, whole: int) -> list[int]:
     return [quota + (place in lucky) for place, (quota, _) in enumerate(claims)]
 
 
+def _few_quotas(sizes: list[int], shares: Shares) -> dict[str, list[int]]:
+    quotas = {}
+    for name, share in (shares.of_the_rest() | {"n_test": (1, 1)}).items():
+        quotas[name] = _share_out_few(sizes, *share)
+        sizes = [size - quota for size, quota in zip(sizes, quotas[name])]
+    return quotas
+
+
 def _share_out_many(sizes: DataFrame, label: str, name: str, part: int, whole: int) -> DataFrame:
     """The same on the cluster, moving each class's share from ``n_rows`` to column ``name``."""
     total = sizes.agg(F.sum("n_rows")).first()[0]
@@ -64,17 +76,15 @@ def split_quotas(sizes: DataFrame, label: str = "label", shares: Shares = Shares
 
     For up to ``FEW_CLASSES`` that is plain arithmetic on their counts; more are ranked by Spark.
     """
-    train_share, val_share = (shares.train, 100), (shares.val, shares.val + shares.test)
     first = sizes.select(label, "n_rows").orderBy(label).limit(FEW_CLASSES + 1).toArrow()
     if len(first) > FEW_CLASSES:
-        held_out = _share_out_many(materialize(sizes), label, "n_train", *train_share)
-        rest = _share_out_many(held_out, label, "n_val", *val_share)
+        rest = materialize(sizes)
+        for name, share in shares.of_the_rest().items():
+            rest = _share_out_many(rest, label, name, *share)
         return rest.select(label, "n_train", "n_val", F.col("n_rows").alias("n_test"))
 
-    left, quotas = first["n_rows"].to_pylist(), first.select([label])
-    for name, share in {"n_train": train_share, "n_val": val_share, "n_test": (1, 1)}.items():
-        taken = _share_out_few(left, *share)
-        left = [size - quota for size, quota in zip(left, taken)]
+    quotas = first.select([label])
+    for name, taken in _few_quotas(first["n_rows"].to_pylist(), shares).items():
         quotas = quotas.append_column(name, pa.array(taken, pa.int64()))
     return sizes.sparkSession.createDataFrame(quotas)
 
@@ -98,6 +108,20 @@ def assign_splits(
     return placed.select(*rows.drop("split").columns, split.alias("split"))
 
 
+def assign_counted_splits(
+    rows: DataFrame, key: Sequence[str], sizes: Mapping[int, int], shares: Shares, seed: int
+) -> DataFrame:
+    """``assign_splits`` for rows whose number per ``label`` is known, which saves counting them."""
+    labels = sorted(sizes)
+    quotas = _few_quotas([sizes[label] for label in labels], shares)
+    train, val = (
+        look_up(F.col("label"), dict(zip(labels, quotas[name])), "bigint")
+        for name in ("n_train", "n_val")
+    )
+    split = _split_at(F.col("pos"), train, val).alias("split")
+    return shuffled_positions(rows, key, seed, ["label"]).select(*rows.drop("split").columns, split)
+
+
 def assign_stable_splits(
     rows: DataFrame, key: str = PATH, shares: Shares = Shares(), seed: int = SEED
 ) -> DataFrame:

@@ -25,6 +25,7 @@ def run_all_stages(
     folder: str = NEW_PICTURES_FOLDER,
     working_folder: str = WORKING_FOLDER,
     schedule: Schedule = Schedule(),
+    tuned_layers: int = 0,
 ) -> DataFrame:
     """From the master sheet to breeds for the new pictures. Returns the predictions table.
 
@@ -38,7 +39,7 @@ def run_all_stages(
 
     def training() -> None:
         data = PictureData(workspace.images.read(), files, classes)
-        train_transfer_classifier(run, data, pretrained, schedule)
+        train_transfer_classifier(run, data, pretrained, schedule, tuned_layers)
 
     def prediction() -> None:
         network = ModelStore(workspace).load(run_uri(run.run_id))

@@ -94,7 +94,7 @@ def train_dense_head(
     weights = record_class_weights(run, usable, n_classes)
     with (
         Shards(weighted_train_rows(usable, weights), SAMPLE_KEY, shards) as train,
-        Shards(usable.where(F.col("split") == "val"), SAMPLE_KEY, train.count) as val,
+        Shards(usable.where(F.col("split") == "val"), SAMPLE_KEY, shards) as val,
     ):
         start = fresh_head(*feature_moments(train, width), n_classes=n_classes, seed=schedule.seed)
         head = follow_fit(run, "dense_head", start, fit(start, train, val, schedule))

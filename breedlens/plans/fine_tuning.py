@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from breedlens.models.network import Adam, Network
 from breedlens.models.store import save_under_run
-from breedlens.models.training import Shards, loss_and_hits, weighted_gradient
+from breedlens.models.training import Shards, loss_and_tallies, weighted_gradient
 from breedlens.operators.labels import look_up
 from breedlens.plans.feature_training import SAMPLE_KEY, usable_samples
 from breedlens.plans.fitting import record_class_weights
@@ -57,7 +57,7 @@ def _measure(samples: Shards, network: Network) -> tuple[float, float | None, np
         if len(train):
             totals[2], totals[4:] = weighted_gradient(shared, train)
         if len(val):
-            totals[3] = loss_and_hits(shared, val)[0]
+            totals[3] = loss_and_tallies(shared, val)[0]
         return totals
 
     totals = samples.chunk_total(network, sums, width)

@@ -5,23 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from breedlens.models.network import Network
 from breedlens.models.store import ModelStore
-from breedlens.operators.inference import classify, with_each_model
+from breedlens.operators.inference import MODELS_PER_PASS, classify, scored_by_each
 from breedlens.operators.keys import stack
 from breedlens.operators.labels import ClassMap, look_up
 from breedlens.operators.pictures import attach_pictures, decode_files, new_pictures
 from breedlens.operators.review import current_predictions
 from breedlens.operators.scores import with_breed
-from breedlens.runtime import local_frame
 from breedlens.schemas import NEW_PICTURES_FOLDER, PATH, PREDICTIONS
 from breedlens.sources.delimited import export_predictions
-from breedlens.sources.workspace import Run, accepted
+from breedlens.sources.workspace import Run, accepted, rejected
 
-_MODELS_PER_PASS = 8
 _BY_MODEL = (
     "model_uri string, run_id bigint, image_file_path string, predicted_label string, "
     "confidence float"
@@ -65,27 +63,44 @@ def merge_predictions(
     """Bring the predictions table up to date in one change, scoring only new or rewritten files.
 
     ``earlier`` predictions stand in for the table's own rows. Each resulting row tells its
-    ``outcome``. What to score is decided from names and times, before any content is read. The
-    CSV copy follows the table.
+    ``outcome``. What to score is decided from names and times, before any content is read, and
+    the scan for contents skips what is older than all of that. Unreadable files are remembered, and
+    not opened again until they are rewritten. The CSV copy follows the table.
     """
     listed = new_pictures(files, folder)
     table = run.workspace.table("predictions", f"{PREDICTIONS}, outcome string")
     target = current_predictions(table.read().drop("outcome") if earlier is None else earlier)
+    rejects = run.workspace.table("unreadable_pictures", f"{PATH} string, rejected_as_of timestamp")
 
     scored_at, modified_at = F.col("scored_at"), F.col("modified_at")
     outcome = (
         F.when(modified_at.isNull(), "deleted")
+        .when(scored_at >= modified_at, "kept")
+        .when(F.col("rejected_as_of") == modified_at, "unreadable")
         .when(scored_at.isNull(), "inserted")
-        .when(scored_at < modified_at, "updated")
-        .otherwise("kept")
+        .otherwise("updated")
     )
     listing = listed.select(F.col("file_path").alias(PATH), "modified_at")
-    plan = run.stash(listing.join(target, PATH, "full").withColumn("outcome", outcome))
+    is_due, planned = F.col("outcome").isin("inserted", "updated"), Observation()
+    plan = run.stash(
+        listing.join(rejects.read(), PATH, "left")
+        .join(target, PATH, "full")
+        .withColumn("outcome", outcome)
+        .drop("rejected_as_of")
+        .observe(
+            planned,
+            F.min(F.when(is_due, F.unix_micros(modified_at))).alias("oldest_due"),
+            F.count(scored_at).alias("n_earlier"),
+        )
+    )
 
-    due = plan.where(F.col("outcome").isin("inserted", "updated"))
-    pictures = attach_pictures(due.select(PATH, "modified_at", "outcome"), listed)
+    recent = listed.where(modified_at >= F.timestamp_micros(F.lit(planned.get["oldest_due"])))
+    pictures = attach_pictures(plan.where(is_due).select(PATH, "modified_at", "outcome"), recent)
     scored = run.stash(classify(pictures, network, classes, run.started_at))
-    unreadable = run.quarantine("new_pictures", scored.select(PATH, "reason"))
+    known = plan.where(F.col("outcome") == "unreadable").withColumn("reason", F.col("outcome"))
+    broken = stack(rows.select(PATH, "modified_at", "reason") for rows in (known, rejected(scored)))
+    unreadable = run.quarantine("new_pictures", broken.drop("modified_at"))
+    rejects.replace(broken.withColumnRenamed("modified_at", "rejected_as_of"))
 
     table.replace(stack([plan.where(F.col("outcome") == "kept"), accepted(scored)]))
     merged = table.read()
@@ -93,12 +108,13 @@ def merge_predictions(
 
     counts = {"kept": 0, "updated": 0, "inserted": 0}
     counts.update(merged.groupBy("outcome").count().collect())
-    deleted = plan.where(scored_at.isNotNull()).count() - counts["kept"] - counts["updated"]
+    deleted = planned.get["n_earlier"] - counts["kept"] - counts["updated"]
     run.record("merge", **counts, deleted=deleted, files_rejected=unreadable)
     return merged
 
 
 def predict_with_models(
+    run: Run,
     files: DataFrame,
     store: ModelStore,
     models: Iterable[tuple[str, int | None]],
@@ -107,14 +123,15 @@ def predict_with_models(
 ) -> DataFrame:
     """The predictions of each model, given by URI and run id, for the readable new pictures.
 
-    Several models share one pass over the files; their number per pass bounds a task's memory.
+    Several models share one pass over the files, which is written out before the next are loaded.
     """
     pictures = decode_files(new_pictures(files, folder)).where(F.col("picture").isNotNull())
-    passes, models = [local_frame(files.sparkSession, [], _BY_MODEL)], iter(models)
-    while run_ids := dict(islice(models, _MODELS_PER_PASS)):
-        scored = with_each_model(pictures, {uri: store.load(uri) for uri in run_ids})
-        named = with_breed(scored, classes, len(classes.labels)).withColumns(
-            {"run_id": look_up(F.col("model_uri"), run_ids, "bigint"), PATH: F.col("file_path")}
-        )
-        passes.append(named.select(*passes[0].columns))
-    return stack(passes)
+    table, models = run.table("predictions_by_model", _BY_MODEL), iter(models)
+    table.replace([])
+    while run_ids := dict(islice(models, MODELS_PER_PASS)):
+        networks = {uri: store.load(uri) for uri in run_ids}
+        with scored_by_each(pictures, networks, "model_uri") as scored:
+            named = with_breed(scored, classes)
+            run_id = look_up(F.col("model_uri"), run_ids, "bigint")
+            table.append(named.withColumns({"run_id": run_id, PATH: F.col("file_path")}))
+    return table.read()

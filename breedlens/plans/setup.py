@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from breedlens.operators import sheet as sheets
+from breedlens.operators.joins import BROADCAST_BYTES, row_bytes
 from breedlens.operators.labels import ClassMap
-from breedlens.operators.splits import Shares, assign_splits
+from breedlens.operators.splits import Shares, assign_counted_splits
 from breedlens.schemas import PATH, SEED, WORKING_FOLDER, DataCheckError
 from breedlens.sources.delimited import export_splits
 from breedlens.sources.workspace import Run
@@ -38,14 +39,24 @@ def set_up_dataset(
     if strict:
         _require_mapped_breeds(sheet, classes)
 
-    pictures = run.stash(sheets.sheet_pictures(screened))
-    set_aside = run.quarantine("sheet", sheets.rejected_rows(screened, pictures))
-    split = assign_splits(sheets.accepted_pictures(pictures), [PATH], "label", shares, seed)
+    # The sheet is read once, and all counts that later steps need are taken in passing.
+    read, grouped = Observation(), Observation()
+    screened = run.stash(screened.observe(read, F.count("*").alias("rows")))
+    pictures, conflicting = sheets.sheet_pictures(screened), F.col("conflicting")
+    labels = sorted(set(classes.labels.values()))
+    sizes = (F.count_if(~conflicting & (F.col("label") == n)).alias(str(n)) for n in labels)
+    conflict_bytes = F.sum(F.when(conflicting, row_bytes(pictures))).alias("conflict_bytes")
+    pictures = run.stash(pictures.observe(grouped, *sizes, conflict_bytes))
+
+    few_conflicts = (grouped.get["conflict_bytes"] or 0) <= BROADCAST_BYTES
+    set_aside = run.quarantine("sheet", sheets.rejected_rows(screened, pictures, few_conflicts))
+    counted = {label: grouped.get[str(label)] for label in labels}
+    split = assign_counted_splits(sheets.accepted_pictures(pictures), [PATH], counted, shares, seed)
 
     workspace = run.workspace
     written = workspace.images.replace(split)
     images = workspace.images.read()
     export_splits(workspace, images)
     workspace.predictions.create()
-    run.record("setup", rows_read=sheet.count(), rows_rejected=set_aside, rows_written=written)
+    run.record("setup", rows_read=read.get["rows"], rows_rejected=set_aside, rows_written=written)
     return images

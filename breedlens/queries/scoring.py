@@ -44,9 +44,10 @@ def predict_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_with_run_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new pictures as scored by the model of each training run."""
     files, layers = read_tables(spark, data_dir, "image_files", "model_layers")
-    models = store.ModelStore(Workspace.fresh(spark), layers)
     classes = read_classes(spark, data_dir)
-    return prediction.predict_with_models(files, models, store.run_models(layers), classes)
+    with fresh_run(spark) as run:
+        models = store.ModelStore(run.workspace, layers)
+        return prediction.predict_with_models(run, files, models, store.run_models(layers), classes)
 
 
 def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:

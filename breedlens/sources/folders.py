@@ -97,6 +97,14 @@ def read_picture_tree(
     )
 
 
+def read_subfolder(
+    spark: SparkSession, root: str, folder: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The pictures below ``root``/``folder`` alone, with paths relative to ``root``."""
+    files = read_picture_tree(spark, f"{root}/{folder}", keep)
+    return files.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
+
+
 def watch_folder(
     spark: SparkSession, root: str, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:

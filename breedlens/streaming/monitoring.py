@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breedlens.operators.history import PATIENCE, curve_entries, stopping_points
+from breedlens.operators.joins import among, lookup_join
 from breedlens.operators.labels import ClassMap
-from breedlens.operators.metrics import overall_metrics
+from breedlens.operators.metrics import tally, tally_names, with_overall_metrics
 from breedlens.operators.ranking import first_per_group
-from breedlens.operators.scores import MODEL_KEY, PASS_KEY, pair_with_truth, with_breed
-from breedlens.schemas import METRICS
+from breedlens.operators.scores import MODEL_KEY, PASS_KEY, distinct_scores, truth_of, with_breed
+from breedlens.schemas import METRICS, N_CLASSES, PATH
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace
-from breedlens.streaming.runner import Batch, start_stream
+from breedlens.streaming.runner import Batch, cached, start_stream
+
+_LOSS_BUCKETS = 1024
 
 
 def _last_batch_wins(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -27,28 +30,41 @@ def _upsert(batch: Batch, table: Table, rows: DataFrame) -> None:
     batch.add_to(table, rows.withColumn("batch", F.lit(batch.number)))
 
 
-def running_metrics(workspace: Workspace) -> Table:
-    """Accuracy and weighted F1 of every evaluation pass so far."""
+def running_metrics(workspace: Workspace, n_classes: int = N_CLASSES) -> Table:
+    """Accuracy and weighted F1 of every evaluation pass so far, and the counts behind them."""
+    counts = tally_names(n_classes)
+
+    def add_up(tallies: DataFrame) -> DataFrame:
+        totals = tallies.groupBy(*PASS_KEY).agg(*(F.sum(name).alias(name) for name in counts))
+        return with_overall_metrics(totals, n_classes)
+
     schema = (
-        "run_id bigint, model string, epoch int, split string, n_pairs bigint, accuracy double, "
-        "weighted_f1 double, batch bigint"
+        "run_id bigint, model string, epoch int, split string, accuracy double, "
+        f"weighted_f1 double, {', '.join(f'{name} bigint' for name in counts)}"
     )
-    return workspace.table("running_metrics", schema, _last_batch_wins(PASS_KEY))
+    return workspace.table("running_metrics", schema, add_up)
 
 
 def start_running_metrics(
-    scores: DataFrame, images: DataFrame, workspace: Workspace, interval: str | None = None
+    scores: DataFrame,
+    images: DataFrame,
+    workspace: Workspace,
+    interval: str | None = None,
+    n_classes: int = N_CLASSES,
 ) -> StreamingQuery:
-    """Update ``running_metrics`` after each batch. A score delivered again counts once, ever."""
-    table = running_metrics(workspace)
-    return start_stream(
-        overall_metrics(pair_with_truth(scores, images), PASS_KEY),
-        workspace,
-        "running_metrics",
-        lambda batch: _upsert(batch, table, batch.rows),
-        interval,
-        "update",
-    )
+    """Update ``running_metrics`` after each batch. A score delivered again counts once, ever.
+
+    A batch meets only the images that it names, and its own hot paths are counted and salted.
+    """
+
+    def handle(batch: Batch) -> None:
+        with cached(batch.rows) as new:
+            pairs = lookup_join(new, truth_of(among(images, new, PATH)), PATH, "inner")
+            counts = with_overall_metrics(tally(pairs, PASS_KEY, n_classes), n_classes)
+            batch.add_to(running_metrics(workspace, n_classes), counts)
+
+    distinct = distinct_scores(scores, n_classes)
+    return start_stream(distinct, workspace, "running_metrics", handle, interval)
 
 
 def hourly_scores(workspace: Workspace) -> Table:
@@ -84,8 +100,20 @@ def start_hourly_scores(
 
 
 def _latest_entries(log: DataFrame) -> DataFrame:
+    """Sorted by bucket, so that a scan for some buckets can skip the pages of all others."""
     order = [F.desc("logged_at"), F.desc("metric_value")]
-    return first_per_group(log, [*MODEL_KEY, "epoch"], order)
+    return first_per_group(log, ["bucket", *MODEL_KEY, "epoch"], order).sortWithinPartitions("bucket")
+
+
+def val_losses(workspace: Workspace) -> Table:
+    """The val loss of every fit and epoch, with a ``bucket`` drawn from the run."""
+    return workspace.table("val_losses", f"{METRICS}, bucket int", _latest_entries)
+
+
+def curves_touched_by(entries: DataFrame, losses: Table) -> DataFrame:
+    buckets = [row.bucket for row in entries.select("bucket").distinct().collect()]
+    stored = losses.read().where(F.col("bucket").isin(buckets))
+    return stored.join(entries.select(*MODEL_KEY).distinct(), list(MODEL_KEY), "semi")
 
 
 def stop_decisions(workspace: Workspace) -> Table:
@@ -101,13 +129,13 @@ def start_early_stopping(
     log: DataFrame, workspace: Workspace, patience: int = PATIENCE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``stop_decisions`` current. A late or corrected loss revises its fit's decision."""
-    losses = workspace.table("val_losses", METRICS, _latest_entries)
+    losses = val_losses(workspace)
 
     def handle(batch: Batch) -> None:
         batch.add_to(losses, _latest_entries(batch.rows))
-        touched = batch.rows.select(*MODEL_KEY).distinct()
-        curves = losses.read().join(touched, list(MODEL_KEY), "semi")
+        curves = curves_touched_by(batch.rows, losses)
         _upsert(batch, stop_decisions(workspace), stopping_points(curves, patience))
 
-    entries = curve_entries(log, "val_loss")
+    bucket = F.pmod(F.hash("run_id"), _LOSS_BUCKETS)
+    entries = curve_entries(log, "val_loss").withColumn("bucket", bucket)
     return start_stream(entries, workspace, "early_stopping", handle, interval)

@@ -1,6 +1,7 @@
 """The commands, chained as a user would. The pictures are coloured noise made up for the test."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pytest
@@ -52,6 +53,38 @@ def test_from_loose_files_and_a_csv_sheet_to_predictions(command, workspace, tmp
     assert_rows(workspace.predictions.read().select("image_file_path", "predicted_label"), expected)
 
 
+def test_a_run_on_five_classes_leads_to_its_own_reports(spark, command, workspace, tiny_dir, tmp_path):
+    breeds, root, data = [*BREEDS, "Blue Heeler"], tmp_path / "pictures", tmp_path / "data"
+    lines = ["Image_File_Path,Breed"]
+    for folder in (root / "new_images", data):
+        folder.mkdir(parents=True)
+    for number in range(100):
+        picture = png(noise(number) // 8 + np.uint8([*COLOURS, (30, 60, 220)][number % 5]))
+        (root / f"{number}.png").write_bytes(picture)
+        lines.append(f"{number}.png,{breeds[number % 5]}")
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    shutil.copy(f"{tiny_dir}/model_layers.parquet", data)
+    class_map = spark.createDataFrame(list(zip(breeds, range(5))), "breed string, label int")
+    class_map.write.parquet(str(data / "class_map.parquet"))
+
+    command = partial(command, data=data)
+    command("pack", "--root", root)
+    training = "--epochs", 4, "--tuned-layers", 5, "--run-id", 11
+    command("run-all", "--sheet", tmp_path / "sheet.csv", *training)
+    command("heat-maps", "--out", tmp_path / "maps")
+    drawing = (tmp_path / "maps/11-transfer_cnn.svg").read_text()
+    assert drawing.count("fill-opacity") == 5 * 5 and drawing.count("Blue Heeler") == 2
+    command("rank-runs", "--run-id", 12)
+    ranking = workspace.run(12).table("model_ranking").read()
+    assert_rows(ranking.select("run_id", "epoch", "n_pairs"), [(11, 4, 15)])
+    assert workspace.run(12).table("restoring_gains").read().first().restored_accuracy > 0.7
+
+    (root / "new_images/unpacked.png").write_bytes(picture)
+    command("predict", "--root", root)
+    exported = spark.read.csv(workspace.path("exports/predictions"), header=True)
+    assert_rows(exported.drop("Confidence"), [("new_images/unpacked.png", "Blue Heeler")])
+
+
 def test_a_report_is_kept_under_its_run(command, workspace, tiny_dir):
     command("report", "history.best_runs", "--run-id", 4)
     assert_matches_sql(workspace.run(4).table("best_runs").read(), BEST_RUNS_SQL, tiny_dir)
@@ -59,7 +92,7 @@ def test_a_report_is_kept_under_its_run(command, workspace, tiny_dir):
 
 def test_exported_predictions_can_be_compared(spark, command, workspace, small_dir):
     export = export_predictions(workspace, read_table(spark, small_dir, "stored_predictions"))
-    command("compare", "--predictions", *export.folders(), data=small_dir)
+    command("compare", "--predictions", export.path, data=small_dir)
     assert_matches_sql(workspace.table("comparison").read(), COMPARE_PREDICTIONS_SQL, small_dir)
 
 

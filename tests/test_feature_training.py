@@ -105,6 +105,20 @@ def test_forest_keeps_a_place_for_absent_labels_and_quarantines_damage(spark, ru
     assert_rows(reasons, [("damaged_vector", 7), ("unknown_label", unknown)])
 
 
+def test_trees_grow_to_single_rows_unless_the_training_set_is_bounded(spark, tmp_path):
+    def nodes(forest, name):
+        forest.fit(noise, ["id"]).save(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name / "data")).select("nodeData.*")
+
+    noise = spark.range(9_000).selectExpr(
+        "id", "pmod(hash(id), 4) AS label", "transform(sequence(1, 6), n -> float(hash(id, n))) features"
+    )
+    assert not nodes(Forest(trees=1), "full").where("leftChild = -1 AND rawCount = 1").isEmpty()
+    bounded = nodes(Forest(trees=1, max_depth=2, max_train_rows=500), "bounded")
+    bootstrapped = bounded.where("id = 0").first().rawCount
+    assert bootstrapped == pytest.approx(500, abs=4 * 500**0.5)
+
+
 @pytest.mark.parametrize("data_dir", ["tiny", "small", "awkward"], indirect=True)
 def test_softmax_reaches_the_exact_minimum(spark, run, data_dir):
     expected, loss = softmax_optimum(data_dir)
@@ -127,10 +141,13 @@ def test_a_single_training_label_gets_all_probability(spark, run, awkward_dir, l
 def test_dense_head_learns_and_restores_its_best_epoch(spark, run, small_dir):
     predictions = feature_training.train_dense_head(run, samples_of(spark, small_dir))
     assert accuracy(predictions) >= 0.75
-    curves = history.learning_curves(run.log()).drop("val_f1").dropna().collect()
+    curves = history.learning_curves(run.log()).dropna().collect()
     val = predictions.where("split = 'val'").collect()
     val_losses = [-np.log(row.probs[row.label]) for row in val]
     assert min(row.val_loss for row in curves) == pytest.approx(np.mean(val_losses), rel=1e-6)
+    best = min(curves, key=lambda row: row.val_loss)
+    quality = brute_force.quality([(row.label, row.predicted) for row in val])
+    assert [best.val_accuracy, best.val_f1] == pytest.approx(quality[::3])
 
     saved = ModelStore(run.workspace).load(run_uri(run.run_id, "feature_head"))
     again = with_probabilities(held_out(spark, small_dir), saved, "double")

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from breedlens import schemas
+from breedlens.models import store
+from breedlens.operators import inference
+from breedlens.operators.inference import classify
 from breedlens.operators.labels import STOCK_CLASSES
 from breedlens.operators.pictures import pixel_batches
 from breedlens.plans import evaluation, prediction, preparation
@@ -14,11 +17,12 @@ from breedlens.plans.comparison import compare_with_truth
 from breedlens.plans.setup import set_up_dataset
 from breedlens.queries import dataset
 from breedlens.queries.scoring import read_network
+from breedlens.runtime import default_settings
 from breedlens.schemas import PATH
-from breedlens.sources.delimited import PREDICTIONS_FILE, SPLITS_FILE, csv_export
+from breedlens.sources.delimited import PREDICTIONS_FILE, SPLITS_FILE, CsvExport
 from breedlens.sources.inputs import read_table, read_tables
 from tests import brute_force
-from tests.comparing import assert_rows, logged, rows_of, run_sql
+from tests.comparing import assert_rows, final_plan, logged, rows_of, run_sql
 from tests.made_up import at, file_row, noise, png
 
 SHEET = [
@@ -74,10 +78,25 @@ def test_setup_publishes_quarantines_counts_and_can_be_rerun(spark, run, sheet):
     kept = [("x", "Pug", 0.5, at(0))]
     workspace.predictions.replace(spark.createDataFrame(kept, schemas.PREDICTIONS))
     assert_rows(set_up_dataset(run, sheet.repartition(3), STOCK_CLASSES), images)
-    assert_rows(csv_export(workspace, "dataset_splits", SPLITS_FILE).read(), images)
+    assert_rows(CsvExport(workspace, "dataset_splits", SPLITS_FILE).read(), images)
     assert_rows(workspace.predictions.read(), kept)
 
 
+def test_setup_reads_the_sheet_once_and_starts_few_jobs(spark, run, sheet):
+    context, rows_read = spark.sparkContext, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    context.setJobGroup("setup", "")
+    set_up_dataset(run, sheet.mapInArrow(counted, sheet.schema), STOCK_CLASSES)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_read.value == len(SHEET)
+    assert len(context.statusTracker().getJobIdsForGroup("setup")) <= 11
+
+
 def test_setup_that_refuses_its_sheet_writes_nothing(workspace, sheet, tmp_path):
     with pytest.raises(schemas.MissingColumnError, match="breed"), workspace.run() as run:
         set_up_dataset(run, sheet.drop("Breed"), STOCK_CLASSES)
@@ -145,7 +164,7 @@ def test_prediction_replaces_table_and_csv_but_a_failed_run_does_not(spark, run,
     with pytest.raises(schemas.InputError, match="folder"):
         prediction.predict_folder(run, files, network, STOCK_CLASSES, folder="")
     assert_rows(run.workspace.predictions.read(), rows)
-    export = csv_export(run.workspace, "predictions", PREDICTIONS_FILE).read()
+    export = CsvExport(run.workspace, "predictions", PREDICTIONS_FILE).read()
     assert_rows(export, [row[:3] for row in rows])
     header = spark.read.text(export.inputFiles()[0]).first().value
     assert header == "Image_File_Path,Predicted_Label,Confidence"
@@ -176,6 +195,44 @@ def test_merging_scores_only_what_changed_and_then_rests(spark, run, network):
     assert_rows(again, [(*row[:-1], "kept") for row in rows_of(merged)])
 
 
+def test_merging_opens_no_old_file_and_no_known_reject(spark, run, network, tmp_path, monkeypatch):
+    def merge_with(hours, **contents):
+        new_folder(spark, hours, **contents).write.mode("append").parquet(str(tmp_path / "files"))
+        files = spark.read.parquet(str(tmp_path / "files"))
+        prediction.merge_predictions(run, files, network, STOCK_CLASSES)
+
+    def watched(pictures, *settings):
+        opened.append((rows_of(pictures.select(PATH)), final_plan(pictures)))
+        return classify(pictures, *settings)
+
+    opened = []
+    monkeypatch.setattr(prediction, "classify", watched)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        merge_with(0, old=png(noise(0)), broken=b"text")
+        merge_with(5, new=png(noise(1)))
+    paths, plan = opened[1]
+    assert paths == [("new_images/new.png",)] and "GreaterThanOrEqual(modified_at" in plan
+    assert_rows(run.quarantined("new_pictures"), [("new_images/broken.png", "unreadable")])
+
+
+def test_each_pass_of_models_is_freed_before_the_next(spark, run, network, monkeypatch):
+    def share(session, loaded):
+        assert not any(earlier._jbroadcast.isValid() for earlier in shared)
+        shared.append(store.share(session, loaded))
+        return shared[-1]
+
+    shared, models = [], store.ModelStore(run.workspace)
+    monkeypatch.setattr(inference, "share", share)
+    monkeypatch.setattr(prediction, "MODELS_PER_PASS", 1)
+    named = [(store.run_uri(run_id), run_id) for run_id in (1, 2)]
+    for uri, run_id in named:
+        models.save(network, uri, run_id)
+    files = new_folder(spark, a=png(noise(1)))
+    result = prediction.predict_with_models(run, files, models, named, STOCK_CLASSES)
+    assert_rows(result.select("model_uri", "run_id"), named)
+    assert len(shared) == 2
+
+
 def test_comparison_reports_each_kind_of_fault_and_can_be_strict(spark, run):
     def frame(name, rows):
         return spark.createDataFrame(rows, schemas.INPUTS[name])

@@ -42,7 +42,7 @@ def test_gradients_equal_finite_differences_also_where_maxima_tie(pictures, froz
     parameters = network.parameters()
 
     def measured(at):
-        dropout = np.random.default_rng(2)
+        dropout = 1_000 * np.arange(len(LABELS))
         return network.with_parameters(at).loss_and_gradient(pictures, LABELS, ROW_WEIGHTS, dropout)
 
     steps = 1e-6 * np.eye(len(parameters))
@@ -85,11 +85,11 @@ def test_vectors_add_up_the_same_directly_and_in_a_tree(spark, collect_bytes):
     np.testing.assert_array_equal(total, np.arange(600_000.0) * sum(range(30)))
 
 
-def test_more_rows_bring_more_shards_and_more_rows_in_each():
-    sizes = [0, 300, 30_000, 3_000_000, 3_000_000_000]
-    counts = [training.shard_count(size) for size in sizes]
-    per_shard = [size / count for size, count in zip(sizes, counts)]
-    assert counts == sorted(set(counts)) and per_shard == sorted(per_shard)
+def test_shards_follow_the_bytes_and_a_large_input_is_not_shuffled(spark, monkeypatch):
+    examples = spark.range(0, 9_000, 1, 20).selectExpr("id", "array(1F, 2F) AS features")
+    assert training.Shards(examples, ["id"]).count == min(3, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(training, "SHARD_BYTES", 10)
+    assert training.Shards(examples, ["id"]).rows is examples
 
 
 def test_a_saved_network_has_the_rows_it_was_loaded_from(spark, tiny_dir, workspace):

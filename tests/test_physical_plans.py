@@ -1,15 +1,21 @@
 """What makes the jobs hold up on large data, read off the plans that Spark executes."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from breedlens.models.store import DEFAULT_CLASSIFIER, ModelStore
+from breedlens.models.training import Schedule
 from breedlens.operators import joins, metrics, pictures, scores
+from breedlens.operators.inference import with_probabilities
+from breedlens.plans import picture_training, preparation
 from breedlens.queries import evaluation, paths, review, scoring, training_data
 from breedlens.queries.pictures import image_warp
 from breedlens.runtime import materialize
 from breedlens.sources.inputs import read_table
-from tests.comparing import assert_rows, final_plan
+from tests.comparing import assert_rows, final_plan, rows_of
 
 
 @pytest.fixture
@@ -32,17 +38,67 @@ def test_queries_on_names_read_no_content(spark, tiny_dir, query):
     assert "content" not in final_plan(query(spark, tiny_dir))
 
 
+def scored_new_pictures(spark, data_dir):
+    new = pictures.new_pictures(read_table(spark, data_dir, "image_files"))
+    readable = pictures.decode_files(new).where(F.col("picture").isNotNull())
+    return with_probabilities(readable, scoring.read_network(spark, data_dir))
+
+
 def test_folder_and_split_filters_reach_the_scan(spark, tiny_dir):
-    scored = scoring.predict_with_run_models(spark, tiny_dir)
+    scored = scored_new_pictures(spark, tiny_dir)
     assert "StringStartsWith(file_path,new_images/)" in final_plan(scored)
     assert "EqualTo(split,train)" in final_plan(training_data.load_split(spark, tiny_dir))
 
 
-@pytest.mark.parametrize("query", [image_warp, scoring.predict_with_run_models])
+@pytest.mark.parametrize("query", [image_warp, scored_new_pictures])
 def test_a_picture_is_decoded_once(spark, tiny_dir, query):
     assert final_plan(query(spark, tiny_dir)).count("breedlens_decode(") == 1
 
 
+def test_describing_files_sends_no_pixels_to_python(file_store):
+    plan = final_plan(pictures.describe_files(file_store))
+    assert plan.count("breedlens_means(") == 1 and "Arrow" not in plan and "rgb" not in plan
+
+
+def test_files_that_no_row_names_are_not_decoded(spark, small_dir, file_store):
+    plan = final_plan(pictures.check_files(read_table(spark, small_dir, "dataset_splits"), file_store))
+    assert "LeftSemi" in plan.partition("breedlens_decode(")[2]
+
+
+def train(run, data, network):
+    picture_training.train_transfer_classifier(run, data, network, Schedule(epochs=1, steps=1))
+    return run.table("held_out_predictions").read().select("image_file_path", "label", "split")
+
+
+def evaluate(run, data, network):
+    ModelStore(run.workspace).save(network, DEFAULT_CLASSIFIER)
+    return picture_training.evaluate_or_train(run, data, ModelStore(run.workspace))
+
+
+def build_features(run, data, network):
+    return preparation.build_feature_tables(run, data.images, data.files, network)
+
+
+@pytest.mark.parametrize("job", [train, evaluate, build_features])
+def test_no_file_content_is_shuffled_when_the_labels_outgrow_a_broadcast(
+    spark, run, tiny_dir, configure, monkeypatch, capsys, job
+):
+    files = read_table(spark, tiny_dir, "image_files")
+    files = materialize(files.repartition(spark.sparkContext.defaultParallelism))
+    data = picture_training.PictureData(read_table(spark, tiny_dir, "dataset_splits"), files)
+    network, stash = scoring.read_network(spark, tiny_dir), run.stash
+    expected = rows_of(job(run, data, network))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for module in (joins, pictures):
+        monkeypatch.setattr(module, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(run, "stash", lambda rows: rows.explain("formatted") or stash(rows))
+    assert_rows(job(run, data, network), expected, 1e-5)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert any("picture" in columns for columns in shuffled) == (job is not evaluate)
+
+
 def test_bytes_are_not_shuffled_when_the_store_has_enough_files(spark, small_dir, file_store):
     assert "Exchange" not in final_plan(pictures.describe_files(file_store))
     labelled = pictures.attach_pictures(read_table(spark, small_dir, "dataset_splits"), file_store)

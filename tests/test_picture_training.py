@@ -88,6 +88,17 @@ def test_tuning_the_last_five_layers_leaves_earlier_ones_alone(spark, run, awkwa
     np.testing.assert_allclose(rows[0].features, brute_force.forward(tuned[:7], picture), atol=1e-5)
 
 
+def test_one_task_and_sixteen_train_the_same_weights(spark, workspace, tiny_dir):
+    def trained_by(shards):
+        data = replace(data_of(spark, tiny_dir), shards=shards)
+        with workspace.run() as run:
+            picture_training.train_transfer_classifier(run, data, pretrained, Schedule(epochs=2), 5)
+        return ModelStore(workspace).load(run_uri(run.run_id)).parameters()
+
+    pretrained = read_network(spark, tiny_dir)
+    np.testing.assert_allclose(trained_by(1), trained_by(16), rtol=1e-3, atol=1e-4)
+
+
 def test_a_tuned_base_classifies_held_out_pictures(spark, small_dir):
     rows = training.backbone_fine_tuning(spark, small_dir).collect()
     assert np.mean([row.label == row.predicted for row in rows]) >= 0.8
@@ -115,6 +126,8 @@ def test_three_models_are_compared_on_their_written_predictions(spark, run, smal
         assert n_val == len(pairs) and accuracy >= floors[model]
         assert [accuracy, weighted_f1] == pytest.approx(brute_force.quality(pairs)[::3])
 
+    scored = run.workspace.scores.read().groupBy("model").agg(F.count_distinct("epoch"))
+    assert_rows(scored, [("custom_cnn", 15), ("random_forest", 1), ("transfer_cnn", 10)])
     log = run.log()
     epochs = history.best_epochs(log).select("model", "n_epochs")
     assert_rows(epochs, [("custom_cnn", 15), ("transfer_cnn", 10)])

@@ -12,7 +12,7 @@ from breedlens.sources.folders import watch_folder
 from breedlens.sources.inputs import read_arrivals, read_table
 from breedlens.streaming import intake, monitoring, predictions, runner
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, final_plan, rows_of
 from tests.made_up import noise, png
 
 
@@ -93,11 +93,12 @@ def test_matching(deliver, workspace, awkward_dir):
 
 def test_running_metrics(spark, deliver, workspace, awkward_dir, monkeypatch):
     # The images table outgrows a broadcast between two starts of the stream.
-    fits = iter([True])
+    fits = iter([True, True])
     monkeypatch.setattr(joins, "fits_broadcast", lambda *_: next(fits, False))
     images = read_table(spark, awkward_dir, "dataset_splits")
     deliver(lambda rows: monitoring.start_running_metrics(rows, images, workspace), "model_scores")
-    metrics = monitoring.running_metrics(workspace).read().drop("batch")
+    metrics = monitoring.running_metrics(workspace).read()
+    metrics = metrics.select("run_id", "model", "epoch", "split", "n_pairs", "accuracy", "weighted_f1")
     expected = f"SELECT {', '.join(metrics.columns)} FROM ({evaluation.WEIGHTED_METRICS_SQL})"
     assert_matches_sql(metrics, expected, awkward_dir)
 
@@ -120,6 +121,10 @@ def test_early_stopping(deliver, workspace, awkward_dir):
     decisions = monitoring.stop_decisions(workspace).read().drop("batch")
     assert_matches_sql(decisions, history.EARLY_STOP_SQL, awkward_dir)
 
+    losses = monitoring.val_losses(workspace)
+    curves = monitoring.curves_touched_by(losses.read().orderBy("run_id").limit(1), losses)
+    assert "EqualTo(bucket," in final_plan(curves)
+
 
 def test_a_watched_folder_has_only_its_added_files_scored(spark, workspace, tiny_dir, tmp_path):
     def add_and_score(*names):

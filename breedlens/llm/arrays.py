@@ -5,20 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# The constants of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
-    mixed = values ^ (values >> 30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start, and where the last one ends."""

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from breedlens.llm.arrays import GOLDEN, bounds_of, byte_runs, expand, flat_bytes, list_runs, mix
+from breedlens.functions.scrambling import GOLDEN, uniform_at
+from breedlens.llm.arrays import bounds_of, byte_runs, expand, flat_bytes, list_runs
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
@@ -160,12 +161,12 @@ def sample(vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray) -> pa.Lis
 
     start, end = cuts[:-1], cuts[1:]
     last_byte = lattice.bounds[1:][stretches.indices.to_numpy()] - 1
+    # Each seed's stream is shifted so that places count from the start of its own text.
     origins = seeds.view(np.uint64) - bounds[:-1].view(np.uint64) * GOLDEN
     origin = np.repeat(origins, np.diff(np.searchsorted(cuts, bounds)))
     drawn = np.full(len(data), -1, np.int32)
     while len(end):
-        uniform = (mix(origin + end.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
-        edge = lattice.draw_edges(last_byte, uniform)
+        edge = lattice.draw_edges(last_byte, uniform_at(origin, end))
         length = lattice.length[edge]
         end, last_byte = end - length, last_byte - length
         drawn[end] = lattice.piece[edge]

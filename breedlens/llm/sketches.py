@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from breedlens.llm.arrays import GOLDEN, bounds_of, list_runs, mix
+from breedlens.functions.scrambling import GOLDEN, mix
+from breedlens.llm.arrays import bounds_of, list_runs
 from breedlens.llm.words import SPACED_LOWER, Words
 
 _EMPTY = np.iinfo(np.uint64).max

@@ -127,16 +127,16 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .groupBy("content")
         .agg(F.min(F.struct("original", "n_originals")).alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .select("content", "first.*")
+        .select(
+            "content",
+            "first.n_originals",
+            F.col("first.original.id").alias("original_id"),
+            F.col("first.original.content").alias("original_url"),
+        )
     )
+    is_later = capture != document_key(F.col("original_id"), F.col("original_url"))
     joined = lookup_join(captures, materialize(originals), "content", "left")
-    return joined.withColumns(
-        {
-            "revisit": F.coalesce(F.col("original") != capture, F.lit(False)),
-            "original_id": F.col("original.id"),
-            "original_url": F.col("original.content"),
-        }
-    ).drop("original")
+    return joined.withColumn("revisit", F.col("n_originals").isNotNull() & is_later)
 
 
 def write_warc(

@@ -8,7 +8,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from breedlens.llm.arrays import GOLDEN, bounds_of, byte_runs, expand, flat_bytes, mix
+from breedlens.functions.scrambling import GOLDEN, mix
+from breedlens.llm.arrays import bounds_of, byte_runs, expand, flat_bytes
 
 _SPACE = ord(" ")
 _BYTES = [bytes([value]) for value in range(256)]

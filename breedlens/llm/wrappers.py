@@ -19,6 +19,7 @@ _MIN_PAGES, _MIN_SHARE = 2, 0.5
 _MIN_PAGES_IN_ARTICLE, _MIN_SHARE_IN_ARTICLE = 5, 0.9
 _MIN_LANDMARK_SHARE = 0.25
 _DOMINANT_SHARE = 0.7
+_LAYOUT_TAGS = ("div", "section", "form", "table", "tr", "td")
 
 
 @dataclass(slots=True, eq=False)
@@ -106,11 +107,11 @@ def _main_nodes(page: Node) -> list[Node]:
             return titled
         if sum(node.n_chars for node in found) > _MIN_LANDMARK_SHARE * page.n_chars:
             return found
-    for child in page.children:
-        is_container = child.children and child.tag in ("div", "section", "table", "tr", "td")
-        dominates = child.n_chars >= _DOMINANT_SHARE * page.n_chars
-        if is_container and dominates and child.holds_title == page.holds_title:
-            return _main_nodes(child)
+    if all(child.tag in _LAYOUT_TAGS for child in page.children):
+        for child in page.children:
+            dominates = child.children and child.n_chars >= _DOMINANT_SHARE * page.n_chars
+            if dominates and child.holds_title == page.holds_title:
+                return _main_nodes(child)
     return [page]
 
 

@@ -31,16 +31,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that loses all its words that way goes. Null and empty texts stay as they are, and
     repeated rows are treated alike.
     """
-    names = docs.columns
-    rest = F.struct(*(docs[n] for n, name in enumerate(names) if name != "text")).alias("rest")
-    cut = remove_repeated_chunks(docs.select("doc_id", "text", rest))
-    changed = F.col("n_removed_chunks") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars"))
-    return (
-        cut.where(~changed | F.col("text").rlike(r"\S"))
-        .select("text", F.col("rest").withField("n_chars", n_chars).alias("rest"))
-        .select(*("text" if name == "text" else F.col("rest")[name].alias(name) for name in names))
-    )
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_chunks(docs.select("doc_id", "text", others))
+    changed, text = F.col("n_removed_chunks") > 0, F.col("text")
+    n_chars = F.when(changed, F.length(text)).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", text).withField("n_chars", n_chars)
+    return cut.where(~changed | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

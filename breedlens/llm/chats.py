@@ -3,8 +3,8 @@
 Many services log the whole conversation again after every exchange. Rendered as they are, such
 snapshots would repeat a conversation's opening many times, so only the maximal ones are kept.
 
-The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are handled
-in parts of ``turns_per_part`` turn numbers, so that an endless one is spread over many tasks.
+The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are
+handled in parts of ``turns_per_part`` turn numbers, so an endless one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _PART = ("conv_id", "part")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, role, ``divider``, text, ``closing`` and ``gap``; by default ChatML."""
+    """A turn is ``opening``, role, ``divider``, text, ``closing``, ``gap``; by default ChatML."""
 
     opening: str = "<|im_start|>"
     divider: str = "\n"
@@ -81,7 +81,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     terms = (
         ranked.join(offsets, list(_PART))
         .withColumn("position", F.col("offset") + F.col("rank"))
-        .withColumns({lane: F.xxhash64(F.lit(lane), "position", "role", "content") for lane in _LANES})
+        .withColumns({n: F.xxhash64(F.lit(n), "position", "role", "content") for n in _LANES})
     )
     carries = (
         terms.groupBy(*_PART)
@@ -89,7 +89,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         .select(*_PART, *(carried(F.bit_xor(lane)).alias(f"carried_{lane}") for lane in _LANES))
     )
     after = {
-        lane: F.bit_xor(lane).over(_in_part()).bitwiseXOR(F.col(f"carried_{lane}")) for lane in _LANES
+        lane: F.bit_xor(lane).over(_in_part()).bitwiseXOR(F.col(f"carried_{lane}"))
+        for lane in _LANES
     }
     before = {lane: rolled.bitwiseXOR(F.col(lane)) for lane, rolled in after.items()}
 
@@ -134,7 +135,8 @@ def render_chats(
     0; ties go by role and a hash of the text. A repeated row counts once. Other columns are
     ignored, and an empty table gives no rows.
     """
-    head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.divider))
+    role = template.defused(F.col("role"))
+    head = F.concat(F.lit(template.opening), role, F.lit(template.divider))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     end = F.sum(F.length("rendered")).over(_in_part()) - len(template.gap)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

@@ -42,7 +42,7 @@ class WindowSet:
     """The distinct windows of some benchmark items.
 
     Hash ``h`` stands for the windows ``window_bounds[h]:window_bounds[h + 1]``, more than one only
-    after a collision. Window ``w`` occurs in the items ``items[item_bounds[w]:item_bounds[w + 1]]``.
+    after a collision. Window ``w`` occurs in ``items[item_bounds[w]:item_bounds[w + 1]]``.
     """
 
     words: Words
@@ -91,8 +91,8 @@ class WindowSet:
             hit, step = expand(self.window_bounds[slots[places] + 1] - lowest)
             pairs = np.stack([places[hit], lowest[hit] + step])
             place, window = pairs = pairs[:, self.width[pairs[1]] == width]
-            same = _same_words(words, place, self.words, self.first_word[window], self.width[window])
-            found.append(pairs[:, same])
+            first, widths = self.first_word[window], self.width[window]
+            found.append(pairs[:, _same_words(words, place, self.words, first, widths)])
         return tuple(np.concatenate(found, axis=1))
 
     def items_by_text(self, text: np.ndarray, window: np.ndarray, n_texts: int) -> pa.ListArray:
@@ -186,7 +186,12 @@ def _outside(text: Column, spans: Column) -> Column:
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, *, max_hit_share: float = 0, text: str = "text", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    max_hit_share: float = 0,
+    text: str = "text",
+    **options,
 ) -> DataFrame:
     """Drop documents with more than ``max_hit_share`` of their words hit; cut spans from the rest.
 

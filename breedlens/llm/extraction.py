@@ -49,7 +49,8 @@ def _extract(cohort_pages: int, batches) -> Iterator[dict]:
             trees = [parse(page["html"]) for page in cohort]
             wrapper = Wrapper(trees)
             for page, tree in zip(cohort, trees):
-                yield {"id": page["id"], "url": page["url"], "text": wrapper.main_text(tree).encode()}
+                text = wrapper.main_text(tree)
+                yield {"id": page["id"], "url": page["url"], "text": text.encode()}
 
 
 def extract_main_text(
@@ -60,7 +61,7 @@ def extract_main_text(
     html: str = "html",
     cohort_pages: int = COHORT_PAGES,
 ) -> DataFrame:
-    """Per page: ``key``, ``url``, the ``text`` of its article with a block per line, and ``n_chars``.
+    """Per page: ``key``, ``url``, its article as ``text`` with a block per line, and ``n_chars``.
 
     The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, so a huge site is
     spread over the cluster and every page takes part in an induction. The trees of a cohort are

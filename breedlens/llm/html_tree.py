@@ -42,9 +42,9 @@ _FURNITURE_ELEMENTS = frozenset(
 )
 _ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup related replies share "
-    "sharing sidebar social subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup related replies "
+    "share sharing sidebar social subscribe toolbar widget".split()
 )
 
 _TOKEN = re.compile(

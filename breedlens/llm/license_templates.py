@@ -49,7 +49,7 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _NOTICES = (
     *(
-        (f"{label}-{version}", f"{name} {_BY_THE_FOUNDATION} {_VERSION} {version.removesuffix('.0')}")
+        (f"{label}-{version}", f"{name}{_BY_THE_FOUNDATION}{_VERSION}{version.removesuffix('.0')}")
         for label, (name, versions) in _GNU.items()
         for version in versions
     ),
@@ -80,9 +80,9 @@ The above copyright notice and this permission notice {_optional("(including the
 shall be included in all copies or substantial portions of the {_WORK}.
 THE {_WORK} PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
-IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
-OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {_WORK} OR THE USE OR
-OTHER DEALINGS IN THE {_WORK}.
+IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {_WORK} OR THE
+USE OR OTHER DEALINGS IN THE {_WORK}.
 """
 _ISC = f"""
 Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with

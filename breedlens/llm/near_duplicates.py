@@ -37,7 +37,7 @@ def _block(n_blocks: Column, draw: int = 0) -> Column:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's least node as ``leader``, for buckets of two or more."""
+    """``bucket``, ``node`` and the least node as ``leader``, for buckets of two or more."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
         placed.groupBy("bucket")
@@ -50,7 +50,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _neighbour_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Small tiles of nodes with one leader. Each node sits in two, which ties the tiles together."""
+    """Small tiles of nodes with one leader. Each node sits in two, which ties them together."""
     small = block_shingles / _SMALL_BLOCKS_PER_BLOCK
     sizes = candidates.groupBy("leader").agg(F.ceil(2 * F.sum("weight") / small).alias("n_tiles"))
     seats = F.array_distinct(F.array(*(_block(F.col("n_tiles"), draw) for draw in (0, 1))))
@@ -189,7 +189,10 @@ def near_duplicate_classes(
     """
     own, first = F.col("document.id"), F.col("first.id")
     return _classify(docs, similarity, key, text, block_shingles).select(
-        own.alias(key), "n_shingles", first.alias("component_id"), own.eqNullSafe(first).alias("kept")
+        own.alias(key),
+        "n_shingles",
+        first.alias("component_id"),
+        own.eqNullSafe(first).alias("kept"),
     )
 
 

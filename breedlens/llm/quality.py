@@ -145,11 +145,9 @@ class LabelModel:
                 on_good[vote] += n_docs * beliefs[votes]
                 on_bad[vote] += n_docs * (1 - beliefs[votes])
         n_good, n_bad = (sum(tally.values()) for tally in tallies[0])
-        accuracies = tuple(
-            (share(good[GOOD], good[BAD], _PRIOR_ON_GOOD), share(bad[BAD], bad[GOOD], _PRIOR_ON_BAD))
-            for good, bad in tallies
-        )
-        return cls(share(n_good, n_bad, _PRIOR_GOOD_SHARE), accuracies)
+        on_good = (share(good[GOOD], good[BAD], _PRIOR_ON_GOOD) for good, _ in tallies)
+        on_bad = (share(bad[BAD], bad[GOOD], _PRIOR_ON_BAD) for _, bad in tallies)
+        return cls(share(n_good, n_bad, _PRIOR_GOOD_SHARE), tuple(zip(on_good, on_bad)))
 
     @property
     def _prior_odds(self) -> float:

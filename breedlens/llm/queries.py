@@ -97,7 +97,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
     return mark_contamination(_texts(spark, data_dir), benchmark).select(
         "doc_id",
@@ -152,7 +152,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids as binary records, and check each as it is read back."""
     folder, vocabulary = fresh_path(spark, "tokens"), tokenizer_file(WORD_VOCABULARY)
-    write_token_records(_texts(spark, data_dir), folder, vocabulary, end_id=1, drops_white_space=True)
+    docs = _texts(spark, data_dir)
+    write_token_records(docs, folder, vocabulary, end_id=1, drops_white_space=True)
     return read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",

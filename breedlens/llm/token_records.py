@@ -55,7 +55,8 @@ def frame(payloads: Sequence[bytes]) -> list[bytes]:
 def _encode(definition: str, end_id: int | None, by_word: bool, batches) -> Iterator[tuple]:
     """Key, number of ids and record of each document."""
     encoder = encoder_for(definition)
-    encode, width = encoder.word_by_word if by_word else encoder.whole_texts, encoder.id_type.itemsize
+    encode = encoder.word_by_word if by_word else encoder.whole_texts
+    width = encoder.id_type.itemsize
     ending = b"" if end_id is None else end_id.to_bytes(width, "little")
     for batch in batches:
         for part in slices(batch["text"]):
@@ -106,9 +107,10 @@ def write_token_records(
         F.xxhash64(text).alias("tie"),
     )
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encode = partial(_encode, definition, end_id, drops_white_space)
     offsets = map_records(
         texts.repartitionByRange(*order).sortWithinPartitions(*order),
-        lambda batches: _write_shard(folder, _encode(definition, end_id, drops_white_space, batches)),
+        lambda batches: _write_shard(folder, encode(batches)),
         _OFFSETS,
     )
     sizes = (
@@ -150,7 +152,7 @@ def _read_records(folder: str, packed: bool, batches: Iterator[pa.RecordBatch])
         for entry, payload, expected in zip(entries, payloads, frame(payloads)):
             if stored[place(entry)] != expected:
                 path = _shard_path(folder, entry["shard"])
-                raise CorruptFileError(f"{path}: the record at {entry['offset']} fails its checksum")
+                raise CorruptFileError(f"{path}: wrong checksum at offset {entry['offset']}")
             width, has_key, key = _PAYLOAD_HEAD.unpack_from(payload)
             ids = np.frombuffer(payload, f"<u{width}", offset=_PAYLOAD_HEAD.size).astype("<i4")
             ids = ids.tobytes() if packed else ids

@@ -21,21 +21,22 @@ def _as_list(values: pa.Array) -> list:
 
 
 class Encoder:
-    """Gives each text's ids as little-endian unsigned integers, as narrow as the vocabulary allows."""
+    """Gives each text's ids as little-endian unsigned integers of two bytes, or four if need be."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
     def whole_texts(self, texts: pa.Array) -> list[bytes]:
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in _as_list(texts))
+        encoded = (self._tokenizer.encode(one, add_special_tokens=False) for one in _as_list(texts))
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encoded]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Like ``whole_texts`` for a vocabulary that drops white space, but each word is cut once."""
+        """``whole_texts`` for a vocabulary that drops white space, cutting each word only once."""
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))

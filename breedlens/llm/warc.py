@@ -43,7 +43,9 @@ CHUNKS = (
 # Extension fields, which the format allows and other readers ignore.
 _PAGE_ID, _REFERS_TO_PAGE_ID, _PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Payload-Length"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:invalid"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _GZIP_LEVEL, _GZIP_FRAMING = 3, 31
@@ -265,5 +267,5 @@ def read_warc(
     repeat what the record says of its full payload. A cut-off archive fails the job, and so does a
     payload that contradicts its digest, unless ``verify`` is off.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return map_records(files.select("path"), partial(_read_archives, chunk_bytes, verify), CHUNKS)

@@ -79,7 +79,7 @@ def _pruned(
             return child.holds_main or (is_most and child.tag in ("div", "form", "section"))
         return True
 
-    inner = (_pruned(child, page_chars, keep, article_chars) for child in filter(belongs, node.children))
+    inner = (_pruned(one, page_chars, keep, article_chars) for one in node.children if belongs(one))
     children = [child for child in inner if child.n_chars]
     blocks = keep(node, article_chars) if node.blocks else []
     return replace(

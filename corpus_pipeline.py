@@ -53,7 +53,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``piece_ids`` that decode to it: null for null, none for the empty text."""
+    """Replace ``text`` by ``piece_ids`` that decode to it: null for null, none if it is empty."""
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL)).drop("text")
 
 
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads what the one before wrote to the shared folder."""
+    """Apply the stages to ``documents``, handing over through Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

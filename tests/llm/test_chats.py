@@ -29,7 +29,8 @@ def test_only_conversations_that_no_other_continues_stay(spark, turns_per_part):
     continued = {turns[:cut] for turns in ids for cut in range(len(turns))}
     expected = [(min(own), len(own)) for turns, own in ids.items() if turns not in continued]
     draws.shuffle(log)
-    assert_rows(maximal_conversations(frame(spark, log, LOG), turns_per_part=turns_per_part), expected)
+    result = maximal_conversations(frame(spark, log, LOG), turns_per_part=turns_per_part)
+    assert_rows(result, expected)
 
 
 def test_spans_cover_what_the_assistant_says_and_markers_cannot_be_forged(spark):
@@ -64,7 +65,8 @@ def test_odd_rows(spark):
 
 def test_the_query_renders_every_maximal_conversation(spark, small_dir):
     texts = defaultdict(str)
-    for conv_id, _, *turn in sorted(stored(small_dir, "conversations", "conv_id", "turn", "role", "text")):
+    log = stored(small_dir, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, *turn in sorted(log):
         texts[conv_id] += chatml(turn)
     firsts = {text: conv_id for conv_id, text in reversed(texts.items())}
     expected = [

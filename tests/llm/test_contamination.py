@@ -31,7 +31,8 @@ def test_findings_equal_a_plain_search_in_one_block_or_several(spark, block_byte
     draws = random.Random(3)
 
     def text(n_words: int) -> str:
-        return "".join(draws.choice("aAbcÉé") + draws.choice([" ", ", ", "\n"]) for _ in range(n_words))
+        gaps = draws.choices([" ", ", ", "\n"], k=n_words)
+        return "".join(draws.choice("aAbcÉé") + gap for gap in gaps)
 
     items = [(n, text(2 + n % 6)) for n in range(15)] + [(None, "a a"), (20, None), (21, "?!")]
     items += [items[3], (22, items[3][1]), (23, "one")]
@@ -55,7 +56,10 @@ def test_equal_hashes_alone_are_no_hit(monkeypatch):
 
 def test_spans_or_whole_documents_are_removed(spark):
     items = frame(spark, [(1, "What is two plus two?")], ITEMS)
-    rows = [(1, "Été: WHAT is two-plus-two, she asked him twice. Four."), (2, "what is two plus two")]
+    rows = [
+        (1, "Été: WHAT is two-plus-two, she asked him twice. Four."),
+        (2, "what is two plus two"),
+    ]
     untouched = [(3, "What is two"), (4, None), (None, "")]
     docs = with_clashes(frame(spark, rows + untouched), "n_hit", "hit_spans")
     cut = (1, "Été: , she asked him twice. Four.")

@@ -73,8 +73,8 @@ def test_within_an_article_only_wholly_constant_nodes_go():
         ("<table><tr><td>a<td>b<tr><td>c</table>d", "a\nb\nc\nd"),
         (
             "<header><h1>Site</h1></header><div class='cookie-notice'>Agree</div><main><article>"
-            "<header><h1>Title</h1></header><p>See <a href=x>this long link</a></p><aside>Also</aside>"
-            "<div class='ad-slot'>Buy</div><footer>Tags</footer></article>"
+            "<header><h1>Title</h1></header><p>See <a href=x>this long link</a></p>"
+            "<aside>Also</aside><div class='ad-slot'>Buy</div><footer>Tags</footer></article>"
             "<section id=comments><article><p>First!</article></section></main><form>Mail</form>",
             "Title\nSee this long link",
         ),
@@ -115,7 +115,8 @@ def test_odd_pages(spark):
         (4, "http://a.example/long", long, LONG_TEXT),
     ]
     pages = with_clashes(frame(spark, [case[:3] for case in cases], PAGES), "text", "host", "share")
-    assert_rows(extract_main_text(pages), [(key, url, text, len(text)) for key, url, _, text in cases])
+    expected = [(key, url, text, len(text)) for key, url, _, text in cases]
+    assert_rows(extract_main_text(pages), expected)
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
 

@@ -20,7 +20,8 @@ def texts_after(spark, rows, chunking=Chunking()) -> dict:
 def test_the_query_equals_a_plain_pass_over_the_chunks(spark, small_dir):
     docs = queries.read_corpus(spark, small_dir, "documents").orderBy("doc_id")
     seen, expected = set(), []
-    for key, text, chunks in docs.select("doc_id", "text", Chunking().chunks(F.col("text"))).collect():
+    chunked = docs.select("doc_id", "text", Chunking().chunks(F.col("text")))
+    for key, text, chunks in chunked.collect():
         assert "\n".join(chunk.text for chunk in chunks) == text
         kept, gone = [], []
         for chunk in chunks:

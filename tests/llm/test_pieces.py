@@ -34,7 +34,8 @@ def test_segmentations_come_as_often_as_their_weight_says(vocabulary, piece_mode
     paths = segmentations(" théine to".encode(), ids)
     weights = {path: math.exp(vocabulary.log_weights[list(path)].sum()) for path in paths}
     seeds = np.random.default_rng(0).integers(-(2**63), 2**63, n_draws)
-    drawn = Counter(map(tuple, sample(vocabulary, pa.array(["théine to"] * n_draws), seeds).tolist()))
+    texts = pa.array(["théine to"] * n_draws)
+    drawn = Counter(map(tuple, sample(vocabulary, texts, seeds).tolist()))
     assert len(drawn) > 20 and drawn.keys() <= weights.keys()
     for path, weight in weights.items():
         expected = n_draws * weight / sum(weights.values())

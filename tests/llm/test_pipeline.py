@@ -11,7 +11,8 @@ QUESTION = prose("question", 20)
 
 
 def documents(spark, rows):
-    return frame(spark, [(key, text, None, "web", text and len(text) or 0) for key, text in rows], DOCUMENTS)
+    described = [(key, text, None, "web", len(text or "")) for key, text in rows]
+    return frame(spark, described, DOCUMENTS)
 
 
 @pytest.fixture

@@ -17,7 +17,8 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    covered = {start + step for start in starts for step in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -25,13 +26,15 @@ def plain_counts(text: str | None) -> tuple:
 def test_counts_on_odd_rows_need_no_python_and_no_shuffle(spark):
     repeats = ["a a a", "a a a a", "a b c x A b c", "x\n\n \nx\nx \n \n#<é>", "go on " * 100_000]
     docs = [*ODD_DOCS, *enumerate(repeats, 20)]
-    measured = measure_quality(with_clashes(frame(spark, docs), "n_words")).select("doc_id", *COUNTS)
+    clashing = with_clashes(frame(spark, docs), "n_words")
+    measured = measure_quality(clashing).select("doc_id", *COUNTS)
     assert not re.search("Python|Arrow|Pandas|Exchange", final_plan(measured))
     assert_rows(measured, [(key, *plain_counts(text)) for key, text in docs])
 
 
 def test_accuracies_are_recovered_without_labels():
-    random, accuracies = np.random.default_rng(0), np.array([[0.95, 0.9], [0.9, 0.6], [0.7, 0.8], [0.6, 0.55]])
+    random = np.random.default_rng(0)
+    accuracies = np.array([[0.95, 0.9], [0.9, 0.6], [0.7, 0.8], [0.6, 0.55]])
     is_good = random.random((100_000, 1)) < 0.7
     is_right = random.random((100_000, 4)) < np.where(is_good, *accuracies.T)
     votes = np.where(is_right == is_good, 1, -1) * (random.random((100_000, 4)) < 0.8)
@@ -71,10 +74,12 @@ def test_filtering_keeps_the_columns_and_the_sound_ones_of_odd_rows(spark):
 
 def test_the_query_counts_exactly_and_agrees_with_labels_it_never_saw(spark, small_dir):
     result = queries.quality_rules(spark, small_dir).toArrow()
-    counted = [(key, *plain_counts(text)) for key, text in stored(small_dir, "documents", "doc_id", "text")]
+    docs = stored(small_dir, "documents", "doc_id", "text")
+    counted = [(key, *plain_counts(text)) for key, text in docs]
     expected = [(*row, row[1] < 50 or 100 * row[5] > 50 * row[1]) for row in counted]
     assert_rows(result.select(["doc_id", *COUNTS, "base_failed"]), expected)
     labels = dict(stored(small_dir, "labels", "doc_id", "quality"))
     assert not any(row["kept"] for row in result.to_pylist() if row["base_failed"])
-    judged = [row for row in result.to_pylist() if row["doc_id"] in labels and not row["base_failed"]]
+    labelled = [row for row in result.to_pylist() if row["doc_id"] in labels]
+    judged = [row for row in labelled if not row["base_failed"]]
     assert np.mean([row["kept"] == labels[row["doc_id"]] for row in judged]) > 0.99

@@ -41,7 +41,9 @@ def test_odd_rows_come_back_in_order_as_the_library_encodes_them(spark, tmp_path
     write_token_records(docs, folder, path, end_id=1, drops_white_space=by_word)
     records = read_token_records(spark, folder).toArrow().sort_by("start")
     encode = Tokenizer.from_file(path).encode
-    expected = [(key, [*encode(text or "", add_special_tokens=False).ids, 1]) for key, text in ODD_DOCS]
+    expected = [
+        (key, [*encode(text or "", add_special_tokens=False).ids, 1]) for key, text in ODD_DOCS
+    ]
     assert_rows(records.drop(["start"]), expected)
     keys, starts, sequences = records.to_pydict().values()
     assert keys == [-8, 1, 2, 3, 4, 5, 6, 7, 7, 7, None, None]

@@ -219,7 +219,7 @@ def evaluate(job: Job) -> DataFrame:
 
 @_command("[--root]", "--folder", "--model-run-id")
 def predict(job: Job) -> DataFrame:
-    """Score all new pictures, of the file store or below --root, into the table and its CSV copy."""
+    """Score the new pictures, in the file store or below --root, into a table and a CSV copy."""
     root, folder = job.options.root, job.options.folder
     files = folders.read_subfolder(job.spark, root, folder, job.run.stash) if root else job.files
     return prediction.predict_folder(job.run, files, job.network, job.classes, folder)

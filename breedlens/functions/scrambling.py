@@ -20,6 +20,6 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def uniform_at(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The number from 0 up to 1 that stands at each place of each seed's stream; both are 64-bit."""
+    """The number from 0 up to 1 at each place of each seed's stream. Both inputs are 64-bit."""
     bits = mix(seeds.view(np.uint64) + places.view(np.uint64) * GOLDEN)
     return (bits >> 11).view(np.int64) * 2.0**-53

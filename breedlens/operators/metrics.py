@@ -92,7 +92,8 @@ def with_overall_metrics(tallies: DataFrame, n_classes: int = N_CLASSES) -> Data
             totals[f"weighted_{name}"] = totals.get(f"weighted_{name}", 0) + true * value
     # Recall weighted by true counts is the share of hits; this way it is so to the last digit.
     totals["weighted_recall"] = F.col("n_hits")
-    return tallies.withColumns({name: ratio(sum_, F.col("n_pairs")) for name, sum_ in totals.items()})
+    means = {name: ratio(total, F.col("n_pairs")) for name, total in totals.items()}
+    return tallies.withColumns(means)
 
 
 def overall_metrics(

@@ -98,6 +98,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose files are removed when the block ends."""
+    with storage.scratch_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def as_arrow(records: Sequence[Mapping], schema: str) -> pa.Table:
     """A few records under a Spark schema. Absent fields are null, others are ignored."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))

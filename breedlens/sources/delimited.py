@@ -70,12 +70,14 @@ class CsvExport:
 
             drafts = [name for name in storage.list_names(spark, draft) if name.endswith(".csv")]
             earlier = filter(_EXPORT_FILE.fullmatch, storage.list_names(spark, self.path))
+            header_line = f"{','.join(rows.columns)}\n".encode()
             for name in list(earlier)[len(drafts) :]:
-                storage.write_bytes(spark, f"{draft}/{name}", f"{','.join(rows.columns)}\n".encode())
+                storage.write_bytes(spark, f"{draft}/{name}", header_line)
                 drafts.append(name)
             storage.make_folder(spark, self.path)
             for number, name in enumerate(drafts):
-                storage.put_in_place(spark, f"{draft}/{name}", f"{self.path}/export-{number:06d}.csv")
+                target = f"{self.path}/export-{number:06d}.csv"
+                storage.put_in_place(spark, f"{draft}/{name}", target)
 
 
 def export_splits(workspace: Workspace, images: DataFrame) -> CsvExport:

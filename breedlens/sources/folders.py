@@ -98,7 +98,10 @@ def read_picture_tree(
 
 
 def read_subfolder(
-    spark: SparkSession, root: str, folder: str, keep: Callable[[DataFrame], DataFrame] = materialize
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The pictures below ``root``/``folder`` alone, with paths relative to ``root``."""
     files = read_picture_tree(spark, f"{root}/{folder}", keep)

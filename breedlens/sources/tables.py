@@ -5,8 +5,8 @@ A reader takes the newest full version plus the parts added after it. Several jo
 once; replacing takes a single writer.
 
 Compaction folds parts into a merged folder, and then publishes a small numbered ledger that names
-the merged folders in force and the parts they cover. A ledger's number can be taken only once, so of
-two rival compactions one wins, and a part that no ledger names is always read.
+the merged folders in force and the parts they cover. A ledger's number can be taken only once, so
+of two rival compactions one wins, and a part that no ledger names is always read.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -48,7 +49,7 @@ def _writer_and_batch(tag: str) -> tuple[str, int]:
 
 @dataclass(frozen=True)
 class _Ledger:
-    """Merged folders with the number of parts in each, parts they cover, and each writer's last batch."""
+    """Merged folders and their sizes in parts, the parts covered, and each writer's last batch."""
 
     number: int = 0
     merged: dict[str, int] = field(default_factory=dict)
@@ -165,10 +166,9 @@ class Table:
 
     def _last_whole_ledger(self, numbers: Sequence[int]) -> _Ledger:
         for number in reversed(numbers):
-            try:
-                return _Ledger(**json.loads(storage.read_bytes(self.spark, self._ledger_path(number))))
-            except json.JSONDecodeError:
-                continue
+            content = storage.read_bytes(self.spark, self._ledger_path(number))
+            with suppress(json.JSONDecodeError):
+                return _Ledger(**json.loads(content))
         return _Ledger()
 
     def _state(self) -> _State:

@@ -102,7 +102,8 @@ def start_hourly_scores(
 def _latest_entries(log: DataFrame) -> DataFrame:
     """Sorted by bucket, so that a scan for some buckets can skip the pages of all others."""
     order = [F.desc("logged_at"), F.desc("metric_value")]
-    return first_per_group(log, ["bucket", *MODEL_KEY, "epoch"], order).sortWithinPartitions("bucket")
+    latest = first_per_group(log, ["bucket", *MODEL_KEY, "epoch"], order)
+    return latest.sortWithinPartitions("bucket")
 
 
 def val_losses(workspace: Workspace) -> Table:

@@ -53,7 +53,7 @@ def test_from_loose_files_and_a_csv_sheet_to_predictions(command, workspace, tmp
     assert_rows(workspace.predictions.read().select("image_file_path", "predicted_label"), expected)
 
 
-def test_a_run_on_five_classes_leads_to_its_own_reports(spark, command, workspace, tiny_dir, tmp_path):
+def test_a_five_class_run_leads_to_its_own_reports(spark, command, workspace, tiny_dir, tmp_path):
     breeds, root, data = [*BREEDS, "Blue Heeler"], tmp_path / "pictures", tmp_path / "data"
     lines = ["Image_File_Path,Breed"]
     for folder in (root / "new_images", data):

@@ -111,7 +111,9 @@ def test_trees_grow_to_single_rows_unless_the_training_set_is_bounded(spark, tmp
         return spark.read.parquet(str(tmp_path / name / "data")).select("nodeData.*")
 
     noise = spark.range(9_000).selectExpr(
-        "id", "pmod(hash(id), 4) AS label", "transform(sequence(1, 6), n -> float(hash(id, n))) features"
+        "id",
+        "pmod(hash(id), 4) AS label",
+        "transform(sequence(1, 6), n -> float(hash(id, n))) AS features",
     )
     assert not nodes(Forest(trees=1), "full").where("leftChild = -1 AND rawCount = 1").isEmpty()
     bounded = nodes(Forest(trees=1, max_depth=2, max_train_rows=500), "bounded")

@@ -61,7 +61,8 @@ def test_describing_files_sends_no_pixels_to_python(file_store):
 
 
 def test_files_that_no_row_names_are_not_decoded(spark, small_dir, file_store):
-    plan = final_plan(pictures.check_files(read_table(spark, small_dir, "dataset_splits"), file_store))
+    images = read_table(spark, small_dir, "dataset_splits")
+    plan = final_plan(pictures.check_files(images, file_store))
     assert "LeftSemi" in plan.partition("breedlens_decode(")[2]
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from breedlens.operators import joins
 from breedlens.operators.labels import STOCK_CLASSES
+from breedlens.operators.scores import PASS_KEY
 from breedlens.queries import dataset, evaluation, history, review, scoring
 from breedlens.sources.folders import watch_folder
 from breedlens.sources.inputs import read_arrivals, read_table
@@ -98,7 +99,7 @@ def test_running_metrics(spark, deliver, workspace, awkward_dir, monkeypatch):
     images = read_table(spark, awkward_dir, "dataset_splits")
     deliver(lambda rows: monitoring.start_running_metrics(rows, images, workspace), "model_scores")
     metrics = monitoring.running_metrics(workspace).read()
-    metrics = metrics.select("run_id", "model", "epoch", "split", "n_pairs", "accuracy", "weighted_f1")
+    metrics = metrics.select(*PASS_KEY, "n_pairs", "accuracy", "weighted_f1")
     expected = f"SELECT {', '.join(metrics.columns)} FROM ({evaluation.WEIGHTED_METRICS_SQL})"
     assert_matches_sql(metrics, expected, awkward_dir)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from breedlens.runtime import materialize, ship_package
 LINKS = "node bigint, parent bigint"
 LINKS_PER_TASK = 1_000_000
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def star_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Links that connect the same nodes as these, each leading to the least node it can reach."""
@@ -36,23 +38,25 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from star_links(links["node"].to_numpy(), links["parent"].to_numpy()).to_batches()
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(
+    links: DataFrame, keep: Keep = materialize, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """For each ``node`` of ``links`` but the least of its component, that least one as ``parent``.
 
     Two steps alternate, after Kiveris et al., "Connected Components in MapReduce and Beyond". Tasks
     of bounded size contract their share of the links to stars; then every link moves on to its
     parent's parent. Links are dealt by their child, so the centre of a huge star is no hot key.
-    Every step is written to the shared folder.
+    ``keep`` writes every step to the shared folder.
     """
     ship_package(links.sparkSession)
-    links = materialize(links)
+    links = keep(links)
     while True:
         n_tasks = links.count() // links_per_task + 1
-        stars = materialize(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
+        stars = keep(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
         parents = stars.groupBy(F.col("node").alias("parent")).agg(
             F.min(stars["parent"]).alias("above")
         )
-        moved = materialize(salted_join(stars, parents, "parent", "left").distinct())
+        moved = keep(salted_join(stars, parents, "parent", "left").distinct())
         progress = moved.groupBy("node").agg((F.count("*") + F.count("above")).alias("n_ways"))
         links = moved.select("node", F.coalesce("above", "parent").alias("parent"))
         if progress.agg(F.max("n_ways")).first()[0] in (None, 1):

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from breedlens.llm.batches import with_computed
 from breedlens.llm.columns import document_key, fingerprint, free_name, or_empty
-from breedlens.llm.components import LINKS, connected_components, star_links
+from breedlens.llm.components import LINKS, Keep, connected_components, star_links
 from breedlens.llm.sketches import Similarity, similar_pairs, sketch_bands
 from breedlens.operators.joins import salted_join
-from breedlens.runtime import materialize
+from breedlens.runtime import materialize, scratch_tables
 
 BLOCK_SHINGLES = 500_000
 
@@ -36,7 +36,7 @@ def _block(n_blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(draw)), n_blocks)
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
     """``bucket``, ``node`` and the least node as ``leader``, for buckets of two or more."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
@@ -46,7 +46,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .drop("n_nodes")
     )
     # With both sides fresh from a shuffle, adaptive execution splits the largest buckets.
-    return materialize(placed.join(materialize(shared), "bucket"))
+    return keep(placed.join(keep(shared), "bucket"))
 
 
 def _neighbour_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
@@ -61,7 +61,9 @@ def _neighbour_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, candidates: DataFrame, classes: DataFrame) -> DataFrame:
+def _unsettled(
+    members: DataFrame, candidates: DataFrame, classes: DataFrame, keep: Keep
+) -> DataFrame:
     """The nodes of buckets that span several classes, pooled by the least ``leader`` in the bucket.
 
     Pooling spares nodes that meet in many bands from being compared as many times.
@@ -69,14 +71,14 @@ def _unsettled(members: DataFrame, candidates: DataFrame, classes: DataFrame) ->
     labelled = candidates.join(classes, "node", "left").select(
         "node", "leader", "weight", F.coalesce("parent", "node").alias("label")
     )
-    seated = materialize(members.drop("leader").join(labelled, "node"))
+    seated = keep(members.drop("leader").join(labelled, "node"))
     mixed = (
         seated.groupBy("bucket")
         .agg(F.min("leader").alias("leader"), (F.min("label") < F.max("label")).alias("mixed"))
         .where("mixed")
     )
     pooled = salted_join(seated.drop("leader"), mixed, "bucket", "inner")
-    return materialize(pooled.select("leader", "node", "label", "weight").distinct())
+    return keep(pooled.select("leader", "node", "label", "weight").distinct())
 
 
 def _closing_tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
@@ -119,11 +121,11 @@ def _verified_links(tiles: DataFrame, candidates: DataFrame, similarity: Similar
 
 
 def _node_classes(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, keep: Keep
 ) -> DataFrame:
-    members = _bucket_members(nodes)
+    members = _bucket_members(nodes, keep)
     weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
-    candidates = materialize(
+    candidates = keep(
         members.groupBy("node")
         .agg(F.min("leader").alias("leader"))
         .join(nodes.select("node", "content", weight), "node")
@@ -131,31 +133,26 @@ def _node_classes(
         .drop("content")
     )
     neighbours = _neighbour_tiles(candidates, block_shingles)
-    classes = connected_components(_verified_links(neighbours, candidates, similarity))
-    closing = _closing_tiles(_unsettled(members, candidates, classes), block_shingles)
-    return connected_components(classes.union(_verified_links(closing, candidates, similarity)))
+    classes = connected_components(_verified_links(neighbours, candidates, similarity), keep)
+    closing = _closing_tiles(_unsettled(members, candidates, classes, keep), block_shingles)
+    links = classes.union(_verified_links(closing, candidates, similarity))
+    return connected_components(links, keep)
 
 
-def _classify(
-    docs: DataFrame, similarity: Similarity, key: str, text: str, block_shingles: int
+def _first_of_class(
+    texts: DataFrame, similarity: Similarity, block_shingles: int, keep: Keep
 ) -> DataFrame:
-    """Per row: its ``document`` key, ``n_shingles`` and the ``first`` document of its class."""
-    texts = docs.select(
-        F.col(key).alias("id"),
-        or_empty(text).alias("text"),
-        fingerprint(or_empty(text)).alias("content"),
-    )
     sketch, schema = partial(sketch_bands, similarity), "n_shingles bigint, bands array<bigint>"
-    rows = materialize(with_computed(texts, sketch, schema, F.col("text")).drop("text"))
+    rows = keep(with_computed(texts, sketch, schema, F.col("text")).drop("text"))
     rows = rows.withColumn("document", document_key(F.col("id"), F.col("content")))
-    nodes = materialize(
+    nodes = keep(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("content", "n_shingles")
         .agg(F.min("document").alias("document"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    classes = _node_classes(nodes, texts.drop("id"), similarity, block_shingles)
-    labelled = materialize(
+    classes = _node_classes(nodes, texts.drop("id"), similarity, block_shingles, keep)
+    labelled = keep(
         nodes.join(classes, "node", "left").select(
             "content", "document", F.coalesce("parent", "node").alias("label")
         )
@@ -168,6 +165,19 @@ def _classify(
     )
 
 
+def _classify(
+    docs: DataFrame, similarity: Similarity, key: str, text: str, block_shingles: int
+) -> DataFrame:
+    """Per row: its ``document`` key, ``n_shingles`` and the ``first`` document of its class."""
+    texts = docs.select(
+        F.col(key).alias("id"),
+        or_empty(text).alias("text"),
+        fingerprint(or_empty(text)).alias("content"),
+    )
+    with scratch_tables(docs.sparkSession) as keep:
+        return materialize(_first_of_class(texts, similarity, block_shingles, keep))
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),

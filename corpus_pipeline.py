@@ -7,6 +7,8 @@ handed on, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from breedlens.llm.pieces import encode_pieces
 from breedlens.llm.quality import filter_by_quality
 from breedlens.llm.queries import PIECE_MODEL, read_corpus, tokenizer_file
 from breedlens.llm.sketches import Similarity
-from breedlens.runtime import materialize
+from breedlens.runtime import get_session, materialize, scratch_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +71,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing over through Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -36,8 +36,8 @@ def test_every_stage_takes_effect(spark, corpus_dir, piece_model):
     }
     documents(spark, rows.items()).write.parquet(f"{corpus_dir}/documents.parquet")
     result = decode_pieces(corpus_pipeline.run(spark, corpus_dir), piece_model)
-    expected = [(key, text, len(text)) for key, text in survivors.items()]
-    assert_rows(result.select("doc_id", "decoded", "n_chars"), expected)
+    expected = [(key, text, len(text), True) for key, text in survivors.items()]
+    assert_rows(result.select("doc_id", "decoded", "n_chars", "lossless"), expected)
 
 
 @pytest.mark.parametrize(

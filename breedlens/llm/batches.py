@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,14 @@ from breedlens.runtime import ship_package
 
 SLICE_BYTES = 2 * 2**20
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session sizes Arrow batches itself, have them hold about one slice."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES // 4)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -35,7 +43,7 @@ def with_computed(
 
     Only ``inputs`` travel to Python, and the first of them decides how batches are sliced.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -65,7 +73,7 @@ def map_records(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], schema: str
 ) -> DataFrame:
     """The records that ``work`` yields for each partition, handed on in batches of bounded size."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     wide = [f.name for f in layout if pa.types.is_binary(f.type) or pa.types.is_list(f.type)]
 

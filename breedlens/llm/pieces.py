@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ def encode_pieces(
     *,
     alpha: float = 0.5,
     seed: int = SEED,
+    verify: bool = False,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -25,19 +28,23 @@ def encode_pieces(
     equally likely. Draws depend on ``seed``, the row's ``key`` and its text alone: partitioning and
     retries change nothing, and another seed gives another epoch. Texts are not normalised, and
     characters that the vocabulary lacks become byte pieces, which keeps decoding lossless.
+    ``verify`` decodes the ids again in the same pass, and adds whether that was ``lossless``.
 
     A null text gives null and an empty one no ids; texts of any length are encoded whole. A null
     key is a seed like any other, repeated rows get equal ids, and an empty table stays empty.
-    Other columns pass through, except that one named ``piece_ids`` is replaced.
+    Other columns pass through, except that those of the new names are replaced.
     """
     vocabulary = Vocabulary.load(model_path, alpha)
-    return with_computed(
-        docs,
-        lambda texts, seeds: [sample(vocabulary, texts, seeds.to_numpy())],
-        "piece_ids array<int>",
-        F.col(text).cast("string"),
-        F.xxhash64(F.lit(seed), key),
-    )
+
+    def encode(texts: pa.Array, seeds: pa.Array) -> list[pa.Array]:
+        ids = sample(vocabulary, texts, seeds.to_numpy())
+        if not verify:
+            return [ids]
+        return [ids, pc.equal(spell(vocabulary, ids), texts.cast(pa.binary())).fill_null(True)]
+
+    schema = "piece_ids array<int>" + (", lossless boolean" if verify else "")
+    inputs = F.col(text).cast("string"), F.xxhash64(F.lit(seed), key)
+    return with_computed(docs, encode, schema, *inputs)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, *, ids: str = "piece_ids") -> DataFrame:

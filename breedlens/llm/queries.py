@@ -13,7 +13,7 @@ from breedlens.llm.extraction import extract_main_text
 from breedlens.llm.licenses import scan_licenses
 from breedlens.llm.line_chunks import remove_repeated_chunks
 from breedlens.llm.near_duplicates import near_duplicate_classes
-from breedlens.llm.pieces import decode_pieces, encode_pieces
+from breedlens.llm.pieces import encode_pieces
 from breedlens.llm.quality import judge_quality, measure_quality
 from breedlens.llm.sketches import Similarity
 from breedlens.llm.token_records import read_token_records, write_token_records
@@ -44,13 +44,9 @@ def _count(values: Column | str) -> Column:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.array_size("piece_ids").cast("bigint").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL), verify=True)
+    n_pieces = F.array_size("piece_ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "lossless")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from breedlens.llm.contamination import decontaminate
 from breedlens.llm.line_chunks import remove_repeated_chunks
 from breedlens.llm.near_duplicates import drop_near_duplicates
-from breedlens.llm.pieces import decode_pieces, encode_pieces
+from breedlens.llm.pieces import encode_pieces
 from breedlens.llm.quality import filter_by_quality
 from breedlens.llm.queries import PIECE_MODEL, read_corpus, tokenizer_file
 from breedlens.llm.sketches import Similarity
@@ -59,9 +59,7 @@ def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null text gives null ids, and an empty one gives none.
     """
-    model = tokenizer_file(PIECE_MODEL)
-    checked = decode_pieces(encode_pieces(docs, model), model)
-    return checked.withColumn("lossless", F.equal_null("decoded", "text")).drop("text", "decoded")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).drop("text")
 
 
 STAGES = [

@@ -66,9 +66,9 @@ def test_draws_follow_key_and_seed_but_not_partitioning(spark, piece_model):
 
 def test_odd_rows_round_trip(spark, piece_model):
     docs = with_clashes(frame(spark, [*ODD_DOCS, (9, "a" * 20_000)]), "piece_ids", "decoded")
-    rows = decode_pieces(encode_pieces(docs, piece_model), piece_model).collect()
+    rows = decode_pieces(encode_pieces(docs, piece_model, verify=True), piece_model).collect()
     assert len(rows) == len(ODD_DOCS) + 1
-    assert all(row.decoded == row.text and row.fields == "mine" for row in rows)
+    assert all(row.decoded == row.text and row.lossless and row.fields == "mine" for row in rows)
     assert {row.doc_id: row.piece_ids for row in rows if row.doc_id in (1, 2)} == {1: None, 2: []}
     assert len({tuple(row.piece_ids) for row in rows if row.doc_id == 7}) == 2
     assert decode_pieces(encode_pieces(frame(spark, []), piece_model), piece_model).collect() == []
@@ -83,5 +83,5 @@ def test_ids_that_spell_no_text_are_replaced(spark, piece_model):
 def test_the_query_is_lossless_and_encodes_once_without_a_shuffle(spark, tiny_dir):
     result = queries.sampled_pieces(spark, tiny_dir)
     plan = final_plan(result)
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 2
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert all(row.lossless and row.n_pieces == len(row.piece_ids) for row in result.collect())

@@ -177,6 +177,8 @@ def write_warc(
     start = F.col("chunk_no") * chunk_bytes
     chunks = (
         _with_originals(captures, min_revisit_bytes)
+        # A fixed order has a retried task put the same records into the same archives.
+        .sortWithinPartitions("page_id", "url", "content")
         .withColumn("sha1", F.sha1("data"))
         .withColumn("n_chunks", F.greatest(ceil_div(stored, chunk_bytes), F.lit(1)).cast("int"))
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))

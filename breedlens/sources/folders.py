@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +21,7 @@ from breedlens.sources import storage
 
 _FILES_PER_TASK = 2000
 _FILES_PER_CHUNK = 32
+_ENTRIES_PER_BATCH = 10_000
 _ENTRIES = "file_path string, modified_at timestamp, is_folder boolean"
 _ARROW_ENTRIES = pa.schema(
     {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
@@ -32,6 +35,15 @@ def open_folder(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """Files and subfolders. A mounted folder is streamed; other stores give a whole listing."""
+    if isinstance(system, fs.LocalFileSystem):
+        listing = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        listing = system.get_file_info(fs.FileSelector(folder))
+    return (entry for entry in listing if entry.is_file or entry.type == fs.FileType.Directory)
+
+
 def _list_folders(folders: DataFrame, root: str) -> DataFrame:
     """The entries of each folder, given by its ``prefix`` below ``root``."""
 
@@ -39,14 +51,14 @@ def _list_folders(folders: DataFrame, root: str) -> DataFrame:
         system, base = open_folder(root)
         for batch in batches:
             for prefix in batch["prefix"].to_pylist():
-                listing = system.get_file_info(fs.FileSelector(f"{base}/{prefix}"))
-                found = [one for one in listing if one.is_file or one.type == fs.FileType.Directory]
-                columns = [
-                    [prefix + entry.base_name for entry in found],
-                    [entry.mtime for entry in found],
-                    [not entry.is_file for entry in found],
-                ]
-                yield from pa.table(columns, schema=_ARROW_ENTRIES).to_batches(10_000)
+                entries = _entries(system, f"{base}/{prefix}")
+                while found := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    columns = [
+                        [prefix + entry.base_name for entry in found],
+                        [entry.mtime for entry in found],
+                        [not entry.is_file for entry in found],
+                    ]
+                    yield pa.record_batch(columns, schema=_ARROW_ENTRIES)
 
     tasks = folders.sparkSession.sparkContext.defaultParallelism
     return folders.repartition(tasks, "prefix").mapInArrow(list_entries, _ENTRIES)

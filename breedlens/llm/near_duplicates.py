@@ -23,19 +23,25 @@ from breedlens.llm.columns import document_key, fingerprint, free_name, or_empty
 from breedlens.llm.components import LINKS, Keep, connected_components, star_links
 from breedlens.llm.sketches import Similarity, similar_pairs, sketch_bands
 from breedlens.operators.joins import salted_join
-from breedlens.runtime import materialize, scratch_tables
+from breedlens.runtime import materialize, scratch_tables, shuffle_partitions
 
 BLOCK_SHINGLES = 500_000
 
 # A text weighs this much more than its shingles, which also bounds the rows of a block.
 _TEXT_WEIGHT = 500
 _SMALL_BLOCKS_PER_BLOCK = 16
+_LEAST_OUTER_BLOCKS = 3
 
 
 def _block(n_blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(draw)), n_blocks)
 
 
+def _tile(number: Column) -> Column:
+    """The tiles of one leader get consecutive ids, so that they go to different tasks."""
+    return (F.shiftright(F.xxhash64("leader"), 1) + number).alias("tile")
+
+
 def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
     """``bucket``, ``node`` and the least node as ``leader``, for buckets of two or more."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -57,7 +63,7 @@ def _neighbour_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
     return (
         salted_join(candidates.select("node", "leader"), sizes, "leader", "inner")
         .withColumn("seat", F.explode(seats))
-        .select("node", F.xxhash64("leader", "seat").alias("tile"))
+        .select("node", _tile(F.col("seat")))
     )
 
 
@@ -88,7 +94,7 @@ def _closing_tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
     """
     outside = F.sum("weight") - F.max("weight")
     small = F.lit(block_shingles / _SMALL_BLOCKS_PER_BLOCK)
-    capacity = F.least(F.greatest(outside, small), F.lit(block_shingles))
+    capacity = F.least(F.greatest(outside / _LEAST_OUTER_BLOCKS, small), F.lit(block_shingles))
     layouts = (
         pools.groupBy("leader", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -102,11 +108,11 @@ def _closing_tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
     is_main, n_outer, n_main = F.col("label") == F.col("main"), F.col("n_outer"), F.col("n_main")
     own = F.when(is_main, n_outer + _block(n_main)).otherwise(_block(n_outer))
     n_met = F.when(is_main, n_outer).otherwise(n_outer + n_main)
-    tile = F.xxhash64("leader", F.least(own, "met"), F.greatest(own, "met"))
+    tile = _tile(F.greatest(own, "met") * n_outer + F.least(own, "met"))
     return (
         salted_join(pools, layouts, "leader", "inner")
         .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .select("node", tile.alias("tile"))
+        .select("node", tile)
     )
 
 
@@ -116,8 +122,14 @@ def _verified_links(tiles: DataFrame, candidates: DataFrame, similarity: Similar
         left, right = similar_pairs(similarity, tile["text"].combine_chunks())
         return star_links(nodes[left], nodes[right])
 
-    filled = tiles.join(candidates.select("node", "text"), "node")
-    return filled.groupBy("tile").applyInArrow(link_tile, LINKS)
+    n_tasks = shuffle_partitions(tiles.sparkSession)
+    return (
+        tiles.join(candidates.select("node", "text"), "node")
+        .withColumn("task", F.pmod("tile", n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
+        .applyInArrow(link_tile, LINKS)
+    )
 
 
 def _node_classes(

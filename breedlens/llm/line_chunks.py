@@ -154,4 +154,6 @@ def remove_repeated_chunks(
         result = let(_removable_but(own, F.col(spared)), lambda gone: _without(own, gone, text))
         return let(result, lambda new: new.withField(text, F.when(F.isnotnull(text), new[text])))
 
-    return with_fields(sparing(sole.union(firsts)), let(chunks, rewritten)).drop(document, spared)
+    # With the key taken from ``document``, both joins can share one shuffle of keys and texts.
+    judged = sparing(sole.union(firsts)).withColumn(key, F.col(document)["id"])
+    return with_fields(judged, let(chunks, rewritten)).drop(document, spared)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 from breedlens.llm.arrays import bounds_of, byte_runs, flat_bytes
 from breedlens.llm.words import SPACED, Words
 
-_REMEMBERED_WORDS = 600_000
+_WORDS_PER_GENERATION = 500_000
 _WORDS_PER_CALL = 2_000
 
 
@@ -27,7 +26,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         largest_id = max(self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
@@ -37,16 +37,18 @@ class Encoder:
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
         """``whole_texts`` for a vocabulary that drops white space, cutting each word only once."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        if len(self._recent) > _WORDS_PER_GENERATION:
+            self._older, self._recent = self._recent, {}
         words = Words.of(texts, SPACED)
         numbered = words.numbered()
         distinct = _as_list(numbered.dictionary)
-        new = [word for word in distinct if word not in self._known]
+        # A word is forgotten once a whole generation has passed without it.
+        absent = set(distinct).difference(self._recent)
+        new = list(absent.difference(self._older))
+        self._recent.update((word, self._older.pop(word)) for word in absent.difference(new))
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
-        packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        packed = pa.array([self._recent[word] for word in distinct], pa.large_binary())
         data, word_bounds = flat_bytes(packed.take(numbered.indices))
         return _as_list(byte_runs(data, word_bounds[words.bounds]))
 
@@ -55,7 +57,7 @@ class Encoder:
         encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         ids = np.array(encoding.ids, self.id_type)
-        self._known.update(zip(words, _as_list(byte_runs(ids, bounds_of(counts) * ids.itemsize))))
+        self._recent.update(zip(words, _as_list(byte_runs(ids, bounds_of(counts) * ids.itemsize))))
 
 
 @lru_cache(maxsize=1)

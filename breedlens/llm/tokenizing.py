@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from breedlens.llm.arrays import bounds_of, byte_runs, flat_bytes
+from breedlens.llm.arrays import byte_runs, flat_bytes
 from breedlens.llm.words import SPACED, Words
 
-_WORDS_PER_GENERATION = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_TEXT = 64
+_MARK = "`"
 
 
 def _as_list(values: pa.Array) -> list:
@@ -23,41 +26,55 @@ class Encoder:
     """Gives each text's ids as little-endian unsigned integers of two bytes, or four if need be."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; Spark does the parallelising.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
         largest_id = max(self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
+        self._mark = self._encode([_MARK])[0].tobytes()
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
 
     def whole_texts(self, texts: pa.Array) -> list[bytes]:
-        encoded = (self._tokenizer.encode(one, add_special_tokens=False) for one in _as_list(texts))
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encoded]
+        return [ids.tobytes() for ids in self._encode(_as_list(texts))]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
         """``whole_texts`` for a vocabulary that drops white space, cutting each word only once."""
-        if len(self._recent) > _WORDS_PER_GENERATION:
-            self._older, self._recent = self._recent, {}
         words = Words.of(texts, SPACED)
         numbered = words.numbered()
-        distinct = _as_list(numbered.dictionary)
-        # A word is forgotten once a whole generation has passed without it.
-        absent = set(distinct).difference(self._recent)
-        new = list(absent.difference(self._older))
-        self._recent.update((word, self._older.pop(word)) for word in absent.difference(new))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        packed = pa.array([self._recent[word] for word in distinct], pa.large_binary())
-        data, word_bounds = flat_bytes(packed.take(numbered.indices))
+        data, word_bounds = flat_bytes(self._recall(numbered.dictionary).take(numbered.indices))
         return _as_list(byte_runs(data, word_bounds[words.bounds]))
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = np.array(encoding.ids, self.id_type)
-        self._recent.update(zip(words, _as_list(byte_runs(ids, bounds_of(counts) * ids.itemsize))))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. One is forgotten when a generation has passed without it."""
+        if 2 * len(self._recent) > _REMEMBERED_WORDS:
+            self._older, self._recent = self._recent, {}
+        packed = pa.array(list(map(self._recent.get, _as_list(words))), pa.large_binary())
+        missing = packed.is_null()
+        absent = {word: self._older.pop(word, None) for word in _as_list(words.filter(missing))}
+        if new := [word for word, ids in absent.items() if ids is None]:
+            absent.update(zip(new, self._each_word([word.decode() for word in new])))
+        self._recent.update(absent)
+        return pc.replace_with_mask(packed, missing, pa.array(absent.values(), packed.type))
+
+    def _each_word(self, words: list[str]) -> list[bytes]:
+        """The library is faster on texts than on lone words, so they are joined by a rare token."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        groups = [words[start : start + _WORDS_PER_TEXT] for start in starts]
+        packed = []
+        for group, ids in zip(groups, self._encode([f" {_MARK} ".join(group) for group in groups])):
+            parts = ids.tobytes().split(self._mark) if self._mark else []
+            # Where the mark's bytes also occur within a word, the cuts can't be trusted.
+            if len(parts) != len(group) or any(len(part) % ids.itemsize for part in parts):
+                parts = [own.tobytes() for own in self._encode(group)]
+            packed += parts
+        return packed
 
 
 @lru_cache(maxsize=1)

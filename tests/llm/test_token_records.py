@@ -2,12 +2,17 @@ import random
 import struct
 import zlib
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from breedlens.llm import queries
+from breedlens.llm import queries, tokenizing
 from breedlens.llm.checksums import crc32c
 from breedlens.llm.token_records import read_token_index, read_token_records, write_token_records
 from tests.comparing import assert_rows
@@ -34,6 +39,14 @@ def test_checksums_are_crc32c():
     assert crc32c([b"123456789"]).tolist() == [0xE3069283]
 
 
+@settings(deadline=None, database=None)
+@given(texts=st.lists(st.text() | st.text("aB`' \u00a0\u0301"), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(word_vocabulary, texts):
+    encoder = tokenizing.encoder_for(Path(word_vocabulary).read_text(encoding="utf-8"))
+    with patch.object(tokenizing, "_REMEMBERED_WORDS", 10):
+        assert encoder.word_by_word(pa.array(texts)) == encoder.whole_texts(pa.array(texts))
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_odd_rows_come_back_in_order_as_the_library_encodes_them(spark, tmp_path, name, by_word):
     folder, path = str(tmp_path / "token files"), queries.tokenizer_file(f"{name}.json")

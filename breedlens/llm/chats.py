@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breedlens.llm.columns import fingerprint, or_empty
-from breedlens.operators.joins import salted_join
 from breedlens.runtime import materialize
 
 TURNS_PER_PART = 1024
@@ -75,8 +74,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     def carried(total: Column) -> Column:
         return F.coalesce(total.over(earlier_parts), F.lit(0))
 
-    ranked = turns.drop("text").distinct().withColumn("rank", F.row_number().over(_in_part()))
-    ranked = materialize(ranked)
+    distinct = turns.drop("text").repartition(*_PART).distinct()
+    ranked = materialize(distinct.withColumn("rank", F.row_number().over(_in_part())))
     offsets = ranked.groupBy(*_PART).count().select(*_PART, carried(F.sum("count")).alias("offset"))
     terms = (
         ranked.join(offsets, list(_PART))
@@ -98,20 +97,13 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         return F.struct(n_turns.alias("n_turns"), *(hashes[lane].alias(lane) for lane in _LANES))
 
     return terms.join(carries, list(_PART)).select(
-        "conv_id",
+        *_PART,
         prefix(F.col("position") - 1, before).alias("before"),
         prefix(F.col("position"), after).alias("after"),
     )
 
 
-def maximal_conversations(log: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The ``conv_id`` of each conversation that no other one continues, and its ``n_copies``.
-
-    Conversations are compared by the roles and texts of their turns in order. Of equal ones the
-    smallest id stays. Prefixes are made distinct before the anti-join, so an opening that most
-    conversations share is no hot key. Odd rows are treated as in ``render_chats``.
-    """
-    prefixes = materialize(_prefix_hashes(_turns(log, turns_per_part)))
+def _maximal(prefixes: DataFrame) -> DataFrame:
     wholes = (
         prefixes.groupBy("conv_id")
         .agg(F.max("after").alias("prefix"))
@@ -122,19 +114,17 @@ def maximal_conversations(log: DataFrame, *, turns_per_part: int = TURNS_PER_PAR
     return wholes.join(continued, "prefix", "anti").drop("prefix")
 
 
-def render_chats(
-    log: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Per conversation and ``part``: ``n_turns``, the rendered ``text`` and its ``trained_spans``.
-
-    The spans (code points from 0, end excluded) cover what the trained roles say and the marker
-    that closes it, for the loss mask. Parts joined in order give the whole conversation.
+def maximal_conversations(log: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that no other one continues, and its ``n_copies``.
 
-    Rows without a ``conv_id`` belong to no conversation and are left out. A null role is
-    ``unknown``, a null text is empty, and no text is shortened. A null ``turn`` comes last in part
-    0; ties go by role and a hash of the text. A repeated row counts once. Other columns are
-    ignored, and an empty table gives no rows.
+    Conversations are compared by the roles and texts of their turns in order. Of equal ones the
+    smallest id stays. Prefixes are made distinct before the anti-join, so an opening that most
+    conversations share is no hot key. Odd rows are treated as in ``render_chats``.
     """
+    return _maximal(materialize(_prefix_hashes(_turns(log, turns_per_part))))
+
+
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role = template.defused(F.col("role"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.divider))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
@@ -142,7 +132,7 @@ def render_chats(
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     trained = F.when(F.col("role").isin(*template.trained_roles), span).alias("span")
     return (
-        _turns(log, turns_per_part)
+        turns.repartition(*_PART)
         .distinct()
         .withColumn("body", body)
         .withColumn("rendered", F.concat(head, "body", F.lit(template.gap)))
@@ -158,11 +148,27 @@ def render_chats(
     )
 
 
+def render_chats(
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Per conversation and ``part``: ``n_turns``, the rendered ``text`` and its ``trained_spans``.
+
+    The spans (code points from 0, end excluded) cover what the trained roles say and the marker
+    that closes it, for the loss mask. Parts joined in order give the whole conversation.
+
+    Rows without a ``conv_id`` belong to no conversation and are left out. A null role is
+    ``unknown``, a null text is empty, and no text is shortened. A null ``turn`` comes last in part
+    0; ties go by role and a hash of the text. A repeated row counts once. Other columns are
+    ignored, and an empty table gives no rows.
+    """
+    return _render(_turns(log, turns_per_part), template)
+
+
 def format_chats(
     log: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``render_chats`` of the ``maximal_conversations``."""
-    maximal = materialize(maximal_conversations(log, turns_per_part=turns_per_part))
-    turns = log.select("conv_id", "turn", "role", "text")
-    kept = salted_join(turns, maximal.select("conv_id"), "conv_id", "semi")
-    return render_chats(kept, template, turns_per_part=turns_per_part)
+    """``render_chats`` of the ``maximal_conversations``. The texts are shuffled once."""
+    turns = _turns(log, turns_per_part)
+    prefixes = materialize(_prefix_hashes(turns))
+    parts = materialize(prefixes.select(*_PART).distinct().join(_maximal(prefixes), "conv_id"))
+    return _render(turns.join(parts, list(_PART), "semi"), template)

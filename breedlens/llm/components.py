@@ -53,6 +53,8 @@ def connected_components(
     while True:
         n_tasks = links.count() // links_per_task + 1
         stars = keep(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
+        if n_tasks == 1:
+            return stars
         parents = stars.groupBy(F.col("node").alias("parent")).agg(
             F.min(stars["parent"]).alias("above")
         )

@@ -18,10 +18,17 @@ from breedlens.models.store import DEFAULT_HEAD, ModelError, ModelStore, classif
 from breedlens.models.training import Schedule
 from breedlens.operators import figures, reports
 from breedlens.operators.labels import STOCK_CLASSES, ClassMap
-from breedlens.plans import feature_training, ingest, picture_training, prediction
-from breedlens.plans.comparison import compare_with_truth
+from breedlens.plans import (
+    feature_training,
+    ingest,
+    picture_training,
+    prediction,
+    reported_training,
+)
+from breedlens.plans.comparison import compare_with_truth, score_and_compare_folder
 from breedlens.plans.end_to_end import run_all_stages
 from breedlens.plans.fine_tuning import fine_tune_head
+from breedlens.plans.promotion import promote_best
 from breedlens.plans.setup import set_up_dataset
 from breedlens.runtime import get_session
 from breedlens.sources import folders, inputs, storage
@@ -104,6 +111,11 @@ class Job:
             return ingest.ingest_predictions(self.run, path)
         return self.table("stored_predictions", "predictions")
 
+    @cached_property
+    def truth_if_any(self) -> DataFrame | None:
+        has_truth = self._given("truth") or self._has("real_breeds")
+        return self.sheet("truth", "real_breeds") if has_truth else None
+
     @cached_property
     def scores_and_truth(self) -> tuple[DataFrame, DataFrame]:
         """The scores of the workspace's own runs, or else the given ones, with their split."""
@@ -182,6 +194,22 @@ def train(job: Job) -> DataFrame:
     ).drop("features")
 
 
+@_command(*_FIT_OPTIONS, "--model-run-id", "[--out]")
+def train_and_report(job: Job) -> DataFrame:
+    """Train with the last five base layers tuned, save the model by run id, and report on it."""
+    schedule = job.schedule(picture_training.BASE_TUNING)
+    reported_training.train_and_report(job.run, job.pictures, job.network, schedule)
+    if job.options.out:
+        _write_figures(job.run.table("test_heat_map").read(), job.options.out, "run_id", "model")
+    return job.run.table("epoch_history").read().orderBy("epoch")
+
+
+@_command("--splits")
+def promote(job: Job) -> DataFrame:
+    """Try all saved classifiers on the val pictures, and make the best one the default."""
+    return promote_best(job.run, job.images, job.files, job.models)
+
+
 @_command(*_FIT_OPTIONS)
 def train_from_scratch(job: Job) -> DataFrame:
     """Train the large convolutional network from random weights."""
@@ -225,6 +253,13 @@ def predict(job: Job) -> DataFrame:
     return prediction.predict_folder(job.run, files, job.network, job.classes, folder)
 
 
+@_command("--root", "--folder", "--model-run-id", "--truth")
+def score_folder(job: Job) -> DataFrame:
+    """Score a folder of picture files, publish table and CSV, and compare with any truth sheet."""
+    settings = job.network, job.classes, job.truth_if_any, job.options.folder
+    return score_and_compare_folder(job.run, job.options.root, *settings)
+
+
 @_command("--folder", "--model-run-id")
 def merge(job: Job) -> DataFrame:
     """Update the predictions table, scoring only new or rewritten pictures."""

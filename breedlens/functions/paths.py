@@ -90,8 +90,13 @@ def has_picture_ending(path: Column) -> Column:
     return reduce(or_, (path.endswith(ending) for ending in PICTURE_ENDINGS))
 
 
+def folder_prefix(folder: str) -> str:
+    """What the clean paths of a folder's entries start with."""
+    folder = posixpath.normpath(folder.replace("\\", "/"))
+    return "" if folder == "." else folder.rstrip("/") + "/"
+
+
 def lies_directly_in(path: Column, folder: str) -> Column:
     """Whether a clean path names an entry of ``folder`` itself. The prefix reaches the scan."""
-    folder = posixpath.normpath(folder.replace("\\", "/"))
-    prefix = "" if folder == "." else folder.rstrip("/") + "/"
+    prefix = folder_prefix(folder)
     return path.startswith(prefix) & (F.locate("/", path, len(prefix) + 1) == 0)

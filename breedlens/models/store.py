@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from math import isqrt
 
 import numpy as np
@@ -16,6 +16,7 @@ from breedlens.imaging.pixels import SIDE
 from breedlens.models.network import Layer, Network
 from breedlens.runtime import ship_package
 from breedlens.schemas import LAYERS
+from breedlens.sources import storage
 from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Run, Workspace
 
@@ -30,7 +31,7 @@ class ModelError(ValueError):
     """A model is absent or can't be used."""
 
 
-def run_uri(run_id: int, name: str = "classifier") -> str:
+def run_uri(run_id: int | str, name: str = "classifier") -> str:
     return f"runs/{run_id}/{name}"
 
 
@@ -144,9 +145,26 @@ class ModelStore:
                     return load_network(self.given, row.model_uri)
         raise ModelError("there is no sound pretrained model to start from")
 
+    def run_classifiers(self) -> set[str]:
+        """The URIs of the classifiers that training runs left, given or in the workspace."""
+        run_ids = storage.list_names(self.workspace.spark, self.workspace.path("models/runs"))
+        saved = {uri for uri in map(run_uri, run_ids) if self._table(uri).exists()}
+        return saved if self.given is None else saved.union(dict(run_models(self.given)))
+
     def save(self, network: Network, uri: str, run_id: int | None = None) -> None:
         self._table(uri).replace(_layer_records(network, uri, run_id))
 
+    @contextmanager
+    def on_probation(self, network: Network, uri: str) -> Iterator[Network]:
+        """Save ``network`` over ``uri`` and load it again. If the block fails, that is undone."""
+        earlier = self.load(uri)
+        self.save(network, uri)
+        try:
+            yield self.load(uri)
+        except BaseException:
+            self.save(earlier, uri)
+            raise
+
 
 def save_under_run(run: Run, network: Network, name: str = "classifier") -> None:
     ModelStore(run.workspace).save(network, run_uri(run.run_id, name), run.run_id)

@@ -15,7 +15,7 @@ from breedlens.functions.numbers import ratio
 from breedlens.operators.labels import ClassMap, look_up
 from breedlens.schemas import N_CLASSES
 
-_LEAST_PROBABILITY = 1e-7
+LEAST_PROBABILITY = 1e-7
 _TALLIES = ("true", "predicted", "hits")
 
 
@@ -115,7 +115,7 @@ def cross_entropy(
     label = F.col("label")
     probability = F.get("probs", label).cast("double")
     clamped = F.least(
-        F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY)
+        F.greatest(probability, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY)
     )
     weight = F.coalesce(look_up(label, class_weights, "double"), F.lit(1.0))
     return (

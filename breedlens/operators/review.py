@@ -61,15 +61,22 @@ def coverage(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def breed_quality(predictions: DataFrame, truth: DataFrame, class_map: DataFrame) -> DataFrame:
-    """Precision, recall and F1 per breed of the current predictions with an undisputed truth."""
-    undisputed = (
+def undisputed_truth(truth: DataFrame, classes: ClassMap) -> DataFrame:
+    """The ``real_breed`` of each picture whose entries name exactly one known breed."""
+    return (
         clean_truth(truth)
-        .where(F.col("real_breed").isin(*ClassMap.from_table(class_map).labels))
+        .where(F.col("real_breed").isin(*classes.labels))
         .groupBy(PATH)
-        .agg(F.min("real_breed").alias("label"), F.max("real_breed").alias("_other"))
-        .where(F.col("label") == F.col("_other"))
+        .agg(F.min("real_breed").alias("real_breed"), F.max("real_breed").alias("_other"))
+        .where(F.col("real_breed") == F.col("_other"))
+        .drop("_other")
     )
+
+
+def breed_quality(predictions: DataFrame, truth: DataFrame, class_map: DataFrame) -> DataFrame:
+    """Precision, recall and F1 per breed of the current predictions with an undisputed truth."""
+    classes = ClassMap.from_table(class_map)
+    undisputed = undisputed_truth(truth, classes).withColumnRenamed("real_breed", "label")
     pairs = current_predictions(predictions).join(undisputed, PATH)
     quality = class_metrics(pairs.withColumnRenamed("predicted_label", "predicted"))
     by_breed = quality.withColumnRenamed("label", "breed")

@@ -1,13 +1,33 @@
-"""Review: predicted and real breed side by side, for the lists that are complete."""
+"""Review: predicted and real breed side by side, for review lists or for a whole folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from breedlens.operators.review import FAULTS, check_entries, faulty_entries, side_by_side
-from breedlens.schemas import PATH, DataCheckError
+from breedlens.models.network import Network
+from breedlens.operators.keys import stack
+from breedlens.operators.labels import ClassMap
+from breedlens.operators.review import (
+    FAULTS,
+    check_entries,
+    faulty_entries,
+    is_correct,
+    side_by_side,
+    undisputed_truth,
+)
+from breedlens.plans.prediction import predict_folder
+from breedlens.runtime import local_frame
+from breedlens.schemas import INPUTS, NEW_PICTURES_FOLDER, PATH, DataCheckError
+from breedlens.sources.delimited import predictions_export
+from breedlens.sources.folders import read_subfolder
 from breedlens.sources.workspace import Run
 
+_FOLDER_COMPARISON = (
+    "image_file_path string, readable boolean, predicted_label string, confidence float, "
+    "real_breed string, correct boolean"
+)
+
 
 def compare_with_truth(
     run: Run,
@@ -38,3 +58,31 @@ def compare_with_truth(
     table = run.workspace.table("comparison", shown.schema.toNullable().toDDL())
     run.record("compare", rows_written=table.replace(shown.orderBy("list_id", "pos")))
     return table.read()
+
+
+def score_and_compare_folder(
+    run: Run,
+    root: str,
+    network: Network,
+    classes: ClassMap,
+    truth: DataFrame | None = None,
+    folder: str = NEW_PICTURES_FOLDER,
+) -> DataFrame:
+    """Score the loose pictures in ``root``/``folder``, publish them, and set them beside ``truth``.
+
+    The predictions table and its CSV copy are replaced. So is table ``folder_comparison``, which
+    has a row for every file, readable or not, and shows the predictions as the CSV's readers get
+    them. ``real_breed`` is null where the truth names no known breed or several, or isn't given.
+    """
+    if truth is None:
+        truth = local_frame(run.spark, [], INPUTS["real_breeds"])
+    real_breeds = undisputed_truth(truth, classes)
+    files = read_subfolder(run.spark, root, folder, run.stash)
+    predict_folder(run, files, network, classes, folder)
+
+    exported = predictions_export(run.workspace).read().toDF(PATH, "predicted_label", "confidence")
+    listed = stack([exported, run.quarantined("new_pictures")])
+    compared = listed.withColumn("readable", F.isnull("reason")).join(real_breeds, PATH, "left")
+    table = run.workspace.table("folder_comparison", _FOLDER_COMPARISON)
+    run.record("compare", rows_written=table.replace(compared.select("*", is_correct())))
+    return table.read()

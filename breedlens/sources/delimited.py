@@ -87,9 +87,13 @@ def export_splits(workspace: Workspace, images: DataFrame) -> CsvExport:
     return export
 
 
+def predictions_export(workspace: Workspace) -> CsvExport:
+    return CsvExport(workspace, "predictions", PREDICTIONS_FILE)
+
+
 def export_predictions(workspace: Workspace, predictions: DataFrame) -> CsvExport:
     """Replace the CSV copy of the predictions. Confidences keep every bit; NaN is an empty cell."""
-    export = CsvExport(workspace, "predictions", PREDICTIONS_FILE)
+    export = predictions_export(workspace)
     export.replace(predictions.withColumn("confidence", nan_to_null(F.col("confidence"))))
     return export
 

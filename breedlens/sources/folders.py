@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breedlens.functions.paths import has_picture_ending
+from breedlens.functions.paths import folder_prefix, has_picture_ending
 from breedlens.imaging.chunks import rechunk
 from breedlens.operators.keys import stack
 from breedlens.runtime import local_frame, materialize, ship_package
@@ -60,6 +60,7 @@ def _list_folders(folders: DataFrame, root: str) -> DataFrame:
                     ]
                     yield pa.record_batch(columns, schema=_ARROW_ENTRIES)
 
+    ship_package(folders.sparkSession)
     tasks = folders.sparkSession.sparkContext.defaultParallelism
     return folders.repartition(tasks, "prefix").mapInArrow(list_entries, _ENTRIES)
 
@@ -68,7 +69,6 @@ def list_tree(
     spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
     """All files below ``root``, listed by executors depth by depth; ``keep`` stores a depth."""
-    ship_package(spark)
     folders, depths = local_frame(spark, [{"prefix": ""}], "prefix string"), []
     while not folders.isEmpty():
         depths.append(keep(_list_folders(folders, root)))
@@ -77,17 +77,8 @@ def list_tree(
     return stack(depths).where(~F.col("is_folder")).drop("is_folder")
 
 
-def read_picture_tree(
-    spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """Every file below ``root`` that is named like a picture and isn't empty, with its bytes.
-
-    Spark's ``binaryFile`` source would hold the whole listing in one process and skip names that
-    start with '_' or '.', as many cameras' do. Here the listing is itself a DataFrame, and the
-    files are dealt out by path, so a huge folder is read by all tasks.
-    """
-    storage.require_path(spark, root, "the picture folder")
-    root = storage.qualified(spark, root)
+def _read_pictures(listing: DataFrame, root: str) -> DataFrame:
+    """The listed files that are named like pictures, dealt out by path and read by all tasks."""
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(root)
@@ -98,26 +89,45 @@ def read_picture_tree(
                     contents.append(file.read())
             yield chunk.append_column("content", pa.array(contents, pa.binary()))
 
-    pictures = list_tree(spark, root, keep).where(has_picture_ending(F.col("file_path")))
-    tasks = max(spark.sparkContext.defaultParallelism, pictures.count() // _FILES_PER_TASK)
+    pictures = listing.where(has_picture_ending(F.col("file_path")))
+    cores = listing.sparkSession.sparkContext.defaultParallelism
     size = F.octet_length("content").cast("bigint").alias("byte_count")
     return (
-        pictures.repartition(tasks, "file_path")
+        pictures.repartition(max(cores, pictures.count() // _FILES_PER_TASK), "file_path")
         .mapInArrow(read_files, "file_path string, modified_at timestamp, content binary")
         .select("file_path", "modified_at", size, "content")
-        .where(F.col("byte_count") > 0)
     )
 
 
+def read_picture_tree(
+    spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Every file below ``root`` that is named like a picture and isn't empty, with its bytes.
+
+    Spark's ``binaryFile`` source would hold the whole listing in one process and skip names that
+    start with '_' or '.', as many cameras' do. Here the listing is itself a DataFrame, and the
+    files are dealt out by path, so a huge folder is read by all tasks.
+    """
+    storage.require_path(spark, root, "the picture folder")
+    root = storage.qualified(spark, root)
+    return _read_pictures(list_tree(spark, root, keep), root).where(F.col("byte_count") > 0)
+
+
 def read_subfolder(
     spark: SparkSession,
     root: str,
     folder: str,
     keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """The pictures below ``root``/``folder`` alone, with paths relative to ``root``."""
-    files = read_picture_tree(spark, f"{root}/{folder}", keep)
-    return files.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
+    """The files directly in ``root``/``folder`` that are named like pictures, empty ones included.
+
+    Paths are relative to ``root``. Folders further down aren't even listed.
+    """
+    prefix = folder_prefix(folder)
+    storage.require_path(spark, root and f"{root}/{prefix}", "the picture folder")
+    root = storage.qualified(spark, root)
+    entries = _list_folders(local_frame(spark, [{"prefix": prefix}], "prefix string"), root)
+    return _read_pictures(keep(entries.where(~F.col("is_folder")).drop("is_folder")), root)
 
 
 def watch_folder(

@@ -85,6 +85,21 @@ def test_a_five_class_run_leads_to_its_own_reports(spark, command, workspace, ti
     assert_rows(exported.drop("Confidence"), [("new_images/unpacked.png", "Blue Heeler")])
 
 
+def test_a_reported_run_competes_for_the_default(command, workspace, tmp_path):
+    command("train-and-report", "--epochs", 1, "--run-id", 11, "--out", tmp_path / "maps")
+    assert (tmp_path / "maps/11-transfer_cnn.svg").read_text().startswith("<svg")
+    command("promote", "--run-id", 12)
+    ranking = workspace.run(12).table("promotion").read().collect()
+    assert len(ranking) == 4 and "runs/11/classifier" in {row.model_uri for row in ranking}
+
+    (loose := tmp_path / "loose").mkdir()
+    (loose / "dog.png").write_bytes(png(noise(1)))
+    (loose / "empty.jpg").touch()
+    command("score-folder", "--root", loose, "--folder", ".", data=tmp_path)
+    compared = workspace.table("folder_comparison").read().drop("predicted_label", "confidence")
+    assert_rows(compared, [("dog.png", True, None, None), ("empty.jpg", False, None, None)])
+
+
 def test_a_report_is_kept_under_its_run(command, workspace, tiny_dir):
     command("report", "history.best_runs", "--run-id", 4)
     assert_matches_sql(workspace.run(4).table("best_runs").read(), BEST_RUNS_SQL, tiny_dir)

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from breedlens.imaging import pixels
+from breedlens.imaging import decoder, pixels
 from breedlens.runtime import ship_package
 
 # Rows per chunk, by the column that holds a network's input.
@@ -36,22 +37,34 @@ def rechunk(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
+def apply_warps(rows: DataFrame, pool: int = 1) -> DataFrame:
+    """Warp the pictures that have ``settings``, for a ``network_input`` with the same ``pool``."""
+    if "settings" not in rows.columns:
+        return rows
+    warped = decoder.warp(rows.sparkSession, F.col("picture"), F.col("settings"), pool)
+    return rows.withColumn("picture", warped)
+
+
+def _rgb(picture: dict) -> np.ndarray:
+    return np.frombuffer(picture["rgb"], np.uint8).reshape(picture["height"], picture["width"], 3)
+
+
 def rgb_arrays(chunk: pa.RecordBatch) -> list[np.ndarray]:
-    """The chunk's pictures as (rows, columns, 3) bytes."""
-    return [
-        np.frombuffer(picture["rgb"], np.uint8).reshape(picture["height"], picture["width"], 3)
-        for picture in chunk["picture"].to_pylist()
-    ]
+    """The chunk's unwarped pictures as (rows, columns, 3) bytes."""
+    return [_rgb(picture) for picture in chunk["picture"].to_pylist()]
+
+
+def _planes(picture: dict, pool: int) -> np.ndarray:
+    if warped := picture.get("planes"):
+        return np.frombuffer(warped, "<f4").reshape(3, pixels.SIDE // pool, pixels.SIDE // pool)
+    return pixels.prepare(_rgb(picture), pool)
 
 
 def network_input(chunk: pa.RecordBatch, pool: int = 1) -> np.ndarray:
-    """The chunk's feature vectors, or its pictures prepared and warped by their ``settings``."""
+    """The chunk's feature vectors, or its pictures resized, scaled and pooled."""
     if input_column(chunk.column_names) == "features":
         return chunk["features"].flatten().to_numpy().reshape(len(chunk), -1)
-    has_settings = "settings" in chunk.column_names
-    settings = chunk["settings"].to_pylist() if has_settings else [None] * len(chunk)
-    prepared = [pixels.prepare(rgb, own, pool) for rgb, own in zip(rgb_arrays(chunk), settings)]
-    return np.stack(prepared, axis=1)
+    return np.stack([_planes(picture, pool) for picture in chunk["picture"].to_pylist()], axis=1)
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:
@@ -61,11 +74,15 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 
 
 def map_chunks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[pa.Array]], adds: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+    adds: str,
+    pool: int = 1,
 ) -> DataFrame:
     """Replace the ``picture`` or ``features`` column by the columns that ``compute`` makes of it.
 
-    Results stay in the row they belong to. Where the input is null, they are null.
+    Results stay in the row they belong to. Where the input is null, they are null. Pictures with
+    ``settings`` reach ``compute`` warped, and already averaged over blocks of side ``pool``.
     """
     ship_package(rows.sparkSession)
     source = input_column(rows.columns)
@@ -87,4 +104,4 @@ def map_chunks(
             for chunk in rechunk([batch], CHUNK_ROWS[source]):
                 yield extended(chunk, compute(chunk))
 
-    return rows.mapInArrow(run, schema)
+    return apply_warps(rows, pool).mapInArrow(run, schema)

@@ -1,8 +1,9 @@
-"""JPEG and PNG decoding inside the executors' JVMs.
+"""JPEG and PNG decoding, and the warps of augmentation, inside the executors' JVMs.
 
 Spark's ``image`` source reads only loose files, not a column of bytes, and lets cut-off JPEGs
-pass. ``RgbDecoder.java`` offers the same JVM codecs as a SQL function. It is compiled on first use
-with the compiler that ships with Spark, so there is nothing to build or install.
+pass. ``RgbDecoder.java`` offers the same JVM codecs as a SQL function, and ``Warper.java`` does the
+work per pixel that NumPy is slow at. Both are compiled on first use with the compiler that ships
+with Spark, so there is nothing to build or install.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
+from breedlens.imaging.pixels import SIDE
 from breedlens.runtime import once_per_session, share_archive
 
 PICTURE = "format string, height int, width int, rgb binary"
@@ -28,31 +30,33 @@ FULL_SIZE = 2**31 - 1
 _FUNCTIONS = {
     "breedlens_decode": ("breedlens.RgbDecoder", PICTURE),
     "breedlens_means": ("breedlens.RgbDecoder$Means", MEANS),
+    "breedlens_warp": ("breedlens.Warper", "binary"),
 }
-_compiled: WeakKeyDictionary[SparkContext, tuple[str, object]] = WeakKeyDictionary()
+_compiled: WeakKeyDictionary[SparkContext, tuple[str, dict]] = WeakKeyDictionary()
 
 
-def _compile(spark: SparkSession) -> tuple[str, object]:
-    """The URI of the decoder's jar in the shared folder, and a loader of its classes."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(files(__package__).joinpath("RgbDecoder.java").read_text("utf-8"))
-    classes = {
-        name.replace(".", "/") + ".class": bytes(code)
-        for name, code in compiler.getBytecodes().items()
-    }
-    return share_archive(spark, ".jar", classes), compiler.getClassLoader()
+def _compile(spark: SparkSession) -> tuple[str, dict]:
+    """The URI of the functions' jar in the shared folder, and its Java classes by name."""
+    members, classes = {}, {}
+    for source in ("RgbDecoder.java", "Warper.java"):
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(files(__package__).joinpath(source).read_text("utf-8"))
+        for name, code in compiler.getBytecodes().items():
+            members[name.replace(".", "/") + ".class"] = bytes(code)
+            classes[name] = compiler.getClassLoader().loadClass(name)
+    return share_archive(spark, ".jar", members), classes
 
 
 @once_per_session
 def _register(spark: SparkSession) -> None:
     if spark.sparkContext not in _compiled:
         _compiled[spark.sparkContext] = _compile(spark)
-    jar, loader = _compiled[spark.sparkContext]
+    jar, classes = _compiled[spark.sparkContext]
     spark.sql(f'ADD JAR "{jar}"')
     session = spark._jsparkSession
     for name, (java_class, result) in _FUNCTIONS.items():
-        result_type = session.parseDataType(StructType.fromDDL(result).json())
-        session.udf().register(name, loader.loadClass(java_class).newInstance(), result_type)
+        result_type = session.parseDataType(DataType.fromDDL(result).json())
+        session.udf().register(name, classes[java_class].newInstance(), result_type)
 
 
 def decode(spark: SparkSession, content: Column, max_side: int = FULL_SIZE) -> Column:
@@ -69,3 +73,15 @@ def mean_colour(spark: SparkSession, content: Column) -> Column:
     """The ``MEANS`` over all the pixels that ``decode`` gives, without keeping them."""
     _register(spark)
     return F.call_function("breedlens_means", content, F.lit(FULL_SIZE))
+
+
+def warp(spark: SparkSession, picture: Column, settings: Column, pool: int = 1) -> Column:
+    """``picture``, with ``planes`` in place of its ``rgb`` where it has ``settings``.
+
+    They hold the floats of ``pixels.prepare``, with the warp applied before the pooling.
+    """
+    _register(spark)
+    pair = F.struct(picture.alias("picture"), settings.alias("settings"))
+    planes = F.call_function("breedlens_warp", pair, F.lit(SIDE), F.lit(pool))
+    plain = F.when(settings.isNull(), picture["rgb"])
+    return picture.withField("planes", planes).withField("rgb", plain)

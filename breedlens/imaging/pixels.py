@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import lru_cache
-from math import cos, radians, sin
 
 import numpy as np
 
 SIDE = 224
-_CENTRE = (SIDE - 1) / 2
-_FROM_CENTRE = np.arange(SIDE, dtype=np.float32) - _CENTRE
-_CHANNEL_BITS = np.array([[0xFF], [0xFF00], [0xFF0000]], np.int32)
-_BAND_ROWS = 32
 
 # Once glibc has seen a large block freed, it stops handing the kernels' short-lived arrays back to
-# the system after every use. The page faults this spares would double a warp's time.
+# the system after every use, which spares their page faults.
 np.empty(2**24, np.uint8)
 
 
@@ -36,67 +30,12 @@ def resize(rgb: np.ndarray) -> np.ndarray:
     return rgb.take(_nearest(rgb.shape[1]), axis=1).take(_nearest(rgb.shape[0]), axis=0)
 
 
-def _to_source(settings: Sequence[float]) -> np.ndarray:
-    """The matrix from an output pixel's (x, y, 1), counted from the centre, to its source."""
-    rotation, shift_x, shift_y, shear, zoom_x, zoom_y, flip = settings
-    turn, slant = radians(rotation), radians(shear)
-    rotate = [[cos(turn), -sin(turn), _CENTRE], [sin(turn), cos(turn), _CENTRE]]
-    stretch = [
-        [-zoom_x if flip else zoom_x, -zoom_y * sin(slant), SIDE * shift_x],
-        [0, zoom_y * cos(slant), SIDE * shift_y],
-        [0, 0, 1],
-    ]
-    return np.matmul(rotate, stretch).astype(np.float32)
+def prepare(rgb: np.ndarray, pool: int = 1) -> np.ndarray:
+    """Resize, scale to 0..1, and average ``pool``-sided blocks.
 
-
-def _blend(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Interpolate linearly, reusing the memory of ``end``."""
-    end -= start
-    end *= share
-    end += start
-    return end
-
-
-def _sample(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The three channels at each (column, row) of ``places``: bilinear, with repeated edges."""
-    places = places.clip(0, SIDE - 1)
-    column, row = whole = np.floor(places)
-    rightward, downward = places - whole
-    corner = (row * SIDE + column).astype(np.intp)
-
-    def neighbour(step: int) -> np.ndarray:
-        # One beyond the last row or column has weight 0, so any value will do for it.
-        return (packed[step:].take(corner, mode="wrap") & _CHANNEL_BITS).astype(np.float32)
-
-    upper = _blend(neighbour(0), neighbour(1), rightward)
-    return _blend(upper, _blend(neighbour(SIDE), neighbour(SIDE + 1), rightward), downward)
-
-
-def _warp(rgb: np.ndarray, settings: Sequence[float], pool: int) -> np.ndarray:
-    """Warp and pool a band of rows at a time, on one integer per pixel, to stay in cache."""
-    packed = resize(rgb @ (_CHANNEL_BITS // 255)).ravel()
-    side, mean = SIDE // pool, np.full(pool, 1 / pool, np.float32)
-    per_x, per_y, offset = _to_source(settings).T.reshape(3, 2, 1, 1).copy()
-    steps = _FROM_CENTRE[: side * pool]
-    across, down = per_x * steps, per_y * steps[:, None] + offset
-
-    bands, band_rows = [], pool * max(_BAND_ROWS // pool, 1)
-    for top in range(0, len(steps), band_rows):
-        band = _sample(packed, (across + down[:, top : top + band_rows]).reshape(2, -1))
-        if pool > 1:
-            band = (mean @ band.reshape(-1, pool, len(steps))).reshape(-1, pool) @ mean
-        bands.append(band.reshape(3, -1))
-    return (np.hstack(bands) / np.float32(_CHANNEL_BITS)).reshape(3, side, side)
-
-
-def prepare(rgb: np.ndarray, settings: Sequence[float] | None = None, pool: int = 1) -> np.ndarray:
-    """Resize, scale to 0..1, warp by ``settings`` if given, and average ``pool``-sided blocks.
-
-    The result is (3, rows, columns). Without a warp, resizing and pooling are one small matrix
-    product per axis and the full-size picture is never built.
+    The result is (3, rows, columns). Resizing and pooling are one small matrix product per axis,
+    so the full-size picture is never built.
     """
-    if settings is not None:
-        return _warp(rgb, settings, pool)
     if pool == 1:
         return resize(rgb).transpose(2, 0, 1) / np.float32(255)
     planes = np.ascontiguousarray(rgb.transpose(2, 0, 1)) / np.float32(255)

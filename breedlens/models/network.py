@@ -139,6 +139,10 @@ class Network:
     def n_bytes(self) -> int:
         return sum(layer.weights.nbytes for layer in self.layers if layer.weights is not None)
 
+    @property
+    def input_pool(self) -> int:
+        return self.split_input_pool()[0]
+
     def base(self) -> Network:
         """The feature extractor: all layers up to and including flatten."""
         return Network(self.layers[: [layer.kind for layer in self.layers].index("flatten") + 1])

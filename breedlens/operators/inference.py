@@ -37,6 +37,7 @@ def with_features(pictures: DataFrame, network: Network) -> DataFrame:
         pictures,
         lambda chunk: [list_column(network_output(base.value, chunk))],
         "features array<float>",
+        network.input_pool,
     )
 
 
@@ -65,6 +66,7 @@ def with_probabilities(rows: DataFrame, network: Network, element: str = "float"
         rows,
         lambda chunk: [list_column(softmax(network_output(shared.value, chunk)))],
         f"probs array<{element}>",
+        network.input_pool,
     )
 
 
@@ -76,7 +78,8 @@ def with_features_and_probabilities(pictures: DataFrame, network: Network) -> Da
         features = network_output(shared.value.base(), chunk)
         return [list_column(features), list_column(softmax(shared.value.head().forward(features)))]
 
-    return map_chunks(pictures, score, "features array<float>, probs array<double>")
+    adds = "features array<float>, probs array<double>"
+    return map_chunks(pictures, score, adds, network.input_pool)
 
 
 @contextmanager
@@ -85,7 +88,8 @@ def scored_by_each(
 ) -> Iterator[DataFrame]:
     """One row per picture and network, with its key as ``name`` and ``probs``, from one pass.
 
-    The networks leave the executors when the block ends, so write the rows within it.
+    The pictures must have no ``settings``, as the networks may differ in how they pool. The
+    networks leave the executors when the block ends, so write the rows within it.
     """
     shared = [share(pictures.sparkSession, network) for network in networks.values()]
     columns = [f"_probs_{place}" for place in range(len(networks))]

@@ -139,7 +139,10 @@ def with_pixels(pictures: DataFrame) -> DataFrame:
 def with_grid(pictures: DataFrame) -> DataFrame:
     """Replace ``picture`` by ``grid``: the mean colours of its 4 x 4 blocks, as 48 values."""
     return map_chunks(
-        pictures, lambda chunk: [_channels_last(chunk, GRID_BLOCK)], "grid array<double>"
+        pictures,
+        lambda chunk: [_channels_last(chunk, GRID_BLOCK)],
+        "grid array<double>",
+        GRID_BLOCK,
     )
 
 
@@ -172,6 +175,10 @@ def pixel_batches(placed: DataFrame) -> DataFrame:
         inputs="input",
     )
 
+    def warped(one: Column) -> Column:
+        picture = decoder.warp(placed.sparkSession, one["picture"], one["settings"])
+        return F.struct(picture.alias("picture"))
+
     def expand(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rechunk(rows, 1):
             values = _channels_last(pa.RecordBatch.from_struct_array(row["inputs"].flatten()))
@@ -179,4 +186,5 @@ def pixel_batches(placed: DataFrame) -> DataFrame:
             yield row.drop_columns("inputs").append_column("pixels", nested)
 
     kept = batches.drop("inputs").schema.toNullable().toDDL()
+    batches = batches.withColumn("inputs", F.transform("inputs", warped))
     return batches.mapInArrow(expand, f"{kept}, pixels array<array<float>>")

@@ -5,10 +5,11 @@ import struct
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from breedlens.imaging import pixels
-from breedlens.imaging.chunks import rechunk
-from breedlens.imaging.decoder import FULL_SIZE
+from breedlens.imaging.chunks import apply_warps, network_input, rechunk
+from breedlens.imaging.decoder import FULL_SIZE, decode
 from breedlens.operators import pictures
 from breedlens.operators.augmentation import Warp
 from breedlens.operators.inference import with_outside_model
@@ -188,11 +189,15 @@ def test_shrinking_in_the_decoder_keeps_the_pixels_that_resizing_picks(spark):
     "settings",
     [None, (0, 0, 0, 0, 1, 1, 0), (-30, -0.3, 0.3, -0.3, 1.3, 0.7, 1), (135, 2, 0, 20, 0.1, 3, 0)],
 )
-def test_prepared_pixels_equal_the_literal_formula(settings, pool):
+def test_prepared_pixels_equal_the_literal_formula(spark, settings, pool):
     rgb, side = noise(6, 31, 45), 224 // pool
     full = brute_force.prepare(rgb, settings)[: side * pool, : side * pool]
     expected = full.reshape(side, pool, side, pool, 3).mean(axis=(1, 3))
-    prepared = pixels.prepare(rgb, settings, pool)
+    row = spark.range(0, 1, 1, 1).select(
+        decode(spark, F.lit(png(rgb))).alias("picture"),
+        F.lit(settings and list(map(float, settings))).cast("array<double>").alias("settings"),
+    )
+    prepared = network_input(*apply_warps(row, pool).toArrow().to_batches(), pool)[:, 0]
     assert prepared.dtype == np.float32
     np.testing.assert_allclose(prepared.transpose(1, 2, 0), expected, atol=1e-4)
 

@@ -83,7 +83,8 @@ def _forward(layer: Layer, x: np.ndarray) -> np.ndarray:
     elif layer.kind == "scale":
         out = x * layer.weights + layer.bias
     elif layer.kind == "conv":
-        out = layer.weights.T @ _patches(x, layer.side) + layer.bias[:, None]
+        out = layer.weights.T @ _patches(x, layer.side)
+        out += layer.bias[:, None]
         out = out.reshape(-1, *x.shape[1:])
     elif layer.kind == "max_pool":
         out = reduce(np.maximum, _tiles(x, layer.side))
@@ -91,7 +92,9 @@ def _forward(layer: Layer, x: np.ndarray) -> np.ndarray:
         out = reduce(np.add, _tiles(x, layer.side)) / layer.side**2
     else:
         out = x.transpose(1, 2, 3, 0).reshape(x.shape[1], -1)
-    return np.maximum(out, 0) if layer.activation == "relu" else out
+    if layer.activation == "relu":
+        return np.maximum(out, 0, out=None if np.may_share_memory(out, x) else out)
+    return out
 
 
 def _input_gradient(layer: Layer, x: np.ndarray, out: np.ndarray, slope: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 A document is cut into chunks where a rolling hash of its line hashes says so. Boundaries depend on
 nearby lines alone, so a passage is cut alike wherever it stands. Chunks are only ever aggregated,
 never joined on, so one that a third of the corpus shares leaves each task as a single row.
+
+Lines are never divided: of a passage that starts or ends inside a line, that line stays.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from breedlens.llm.columns import document_key, free_name, let, with_fields
 
+_WORDING = ("text", "before", "after")
+
 
 def _rotated(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))
@@ -28,6 +32,10 @@ class Chunking:
     and a chunk ends with the first of consecutive marked lines. A chunk may be removed if it has
     ``min_lines`` lines that aren't blank. A line of more than ``passage_words`` words is a whole
     unwrapped paragraph: it forms a removable chunk by itself. ``None`` turns that off.
+
+    A shorter chunk, such as a heading, is a repeat only where the chunk before it (at the start of
+    a text, the one after it) repeats with it. So copied text leaves no scraps, while a common line
+    stays wherever its surroundings are new.
     """
 
     window: int = 2
@@ -62,9 +70,24 @@ class Chunking:
         return F.struct(
             F.array_join(lines["text"], "\n").alias("text"),
             F.size(lines).alias("n_lines"),
-            (lines[0]["is_passage"] | (n_filled >= self.min_lines)).alias("removable"),
+            F.when(lines[0]["is_passage"], self.min_lines).otherwise(n_filled).alias("weight"),
         )
 
+    def _with_context(self, chunks: Column) -> Column:
+        def described(own: Column, number: Column) -> Column:
+            is_short, is_first = own["weight"] < self.min_lines, number == 0
+            neighbour = F.when(is_short, F.get(chunks, F.abs(number - 1)))
+            weight = own["weight"] + F.coalesce(neighbour["weight"], F.lit(0))
+            return F.struct(
+                F.when(~is_first, neighbour["text"]).alias("before"),
+                own["text"].alias("text"),
+                F.when(is_first, neighbour["text"]).alias("after"),
+                own["n_lines"].alias("n_lines"),
+                (weight >= self.min_lines).alias("removable"),
+            )
+
+        return F.transform(chunks, described)
+
     def _cut(self, lines: Column) -> Column:
         def between(start: Column, following: Column) -> Column:
             numbers = F.sequence(start, F.coalesce(following, F.size(lines)) - 1)
@@ -77,9 +100,12 @@ class Chunking:
         )
 
     def chunks(self, text: Column) -> Column:
-        """The chunks of a text in order, each with ``text``, ``n_lines`` and ``removable``."""
+        """The chunks of a text in order, each with ``text``, ``n_lines`` and ``removable``.
+
+        A short one has the text that must repeat with it as ``before`` or ``after``.
+        """
         lines = F.split(F.coalesce(text, F.lit("")), "\n")
-        return let(F.transform(lines, self._describe), self._cut)
+        return let(let(F.transform(lines, self._describe), self._cut), self._with_context)
 
 
 def _removable_but(chunks: Column, spared: Column) -> Column:
@@ -89,16 +115,15 @@ def _removable_but(chunks: Column, spared: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, document: Column, chunks: Column, spared: Column) -> DataFrame:
-    """``place`` and ``text`` of every removable chunk that isn't among ``spared``."""
+    """``place`` and wording of every removable chunk that isn't among ``spared``."""
 
     def listed(own: Column) -> Column:
         return F.transform(
-            _removable_but(own, spared),
-            lambda number: F.struct(number.alias("number"), own[number]["text"].alias("text")),
+            _removable_but(own, spared), lambda number: own[number].withField("number", number)
         )
 
     found = docs.select(document.alias("document"), F.inline(let(chunks, listed)))
-    return found.select(F.struct("document", "number").alias("place"), "text")
+    return found.select(F.struct("document", "number").alias("place"), *_WORDING)
 
 
 def _without(chunks: Column, removed: Column, text: str) -> Column:
@@ -137,7 +162,7 @@ def remove_repeated_chunks(
 
     sole = (
         _occurrences(keyed, F.col(document), chunks, F.array().cast("array<int>"))
-        .select("place", F.xxhash64("text").alias("hash"))
+        .select("place", F.xxhash64(*_WORDING).alias("hash"))
         .groupBy("hash")
         .agg(F.min("place").alias("place"), F.max("place").alias("last"))
         .where(F.col("place") == F.col("last"))
@@ -145,7 +170,7 @@ def remove_repeated_chunks(
     )
     firsts = (
         _occurrences(sparing(sole), F.col(document), chunks, F.col(spared))
-        .groupBy("text")
+        .groupBy(*_WORDING)
         .agg(F.min("place").alias("place"))
         .select("place")
     )

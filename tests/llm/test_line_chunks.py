@@ -17,6 +17,11 @@ def texts_after(spark, rows, chunking=Chunking()) -> dict:
     return {row.doc_id: row.text for row in result}
 
 
+def is_enough(*chunks: str) -> bool:
+    sizes = [len(spaced_words(line)) for chunk in chunks for line in chunk.split("\n")]
+    return len(sizes) - sizes.count(0) > 1 or max(sizes) > 50
+
+
 def test_the_query_equals_a_plain_pass_over_the_chunks(spark, small_dir):
     docs = queries.read_corpus(spark, small_dir, "documents").orderBy("doc_id")
     seen, expected = set(), []
@@ -24,11 +29,13 @@ def test_the_query_equals_a_plain_pass_over_the_chunks(spark, small_dir):
     for key, text, chunks in chunked.collect():
         assert "\n".join(chunk.text for chunk in chunks) == text
         kept, gone = [], []
-        for chunk in chunks:
-            filled = [line for line in chunk.text.split("\n") if spaced_words(line)]
-            removable = len(filled) > 1 or len(spaced_words(chunk.text)) > 50
-            (gone if removable and chunk.text in seen else kept).append(chunk.text)
-            seen.add(chunk.text)
+        for number, chunk in enumerate(chunks):
+            wording, side = (chunk.text,), None
+            if not is_enough(chunk.text) and len(chunks) > 1:
+                side = -1 if number else 1
+                wording += (chunks[number + side].text,)
+            (gone if is_enough(*wording) and (wording, side) in seen else kept).append(chunk.text)
+            seen.add((wording, side))
         expected.append((key, "\n".join(kept), len(gone), sum(g.count("\n") + 1 for g in gone)))
     assert sum(row[2] for row in expected) > 100
     result = queries.line_dedup(spark, small_dir)
@@ -54,6 +61,19 @@ def test_a_single_line_goes_only_if_it_is_a_whole_passage(spark):
     assert texts_after(spark, [(1, long), (2, long)], Chunking(passage_words=None))[2] == long
 
 
+def test_a_copy_leaves_no_scraps_but_a_common_line_stays_in_new_surroundings(spark):
+    heading, remark = lines("short", 2)
+    article = "\n".join([heading, prose(1, 60), remark, prose(2, 60), "", prose(3, 60), remark])
+    other = "\n".join([heading, prose(4, 60), remark])
+    rows = [(1, article), (2, article), (3, other), (4, heading), (5, heading)]
+    assert texts_after(spark, rows) == dict(rows) | {2: ""}
+
+
+def test_texts_of_a_few_short_lines_stay_whole_and_their_copies_go_whole(spark):
+    texts = ["\n".join(lines(key, 2 + key % 5)) for key in range(100)]
+    assert texts_after(spark, list(enumerate(texts * 2))) == dict(enumerate(texts + [""] * 100))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_chunks.F, "xxhash64", lambda *columns: F.lit(1).cast("bigint"))
     rows = [(1, prose(1, 60)), (2, prose(2, 60)), (3, prose(2, 60))]

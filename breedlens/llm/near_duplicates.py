@@ -6,7 +6,9 @@ a row: texts are dealt into tiles of bounded size, and a tile returns at most on
 
 1. Each node is compared with a few of its neighbours. That is linear work, and it connects nearly
    all of a group of near copies, however large.
-2. Where a bucket still spans several classes, the nodes outside the main class are compared with
+2. Texts on a common template crowd into buckets without being near copies. There, a count of the
+   shingles that no other class has shows, in linear work, which of them can't be linked.
+3. Where a bucket still spans several classes, the nodes outside the main class are compared with
    all others. Members of the main class are not compared with each other again.
 """
 
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from breedlens.llm.batches import with_computed
 from breedlens.llm.columns import document_key, fingerprint, free_name, or_empty
 from breedlens.llm.components import LINKS, Keep, connected_components, star_links
-from breedlens.llm.sketches import Similarity, similar_pairs, sketch_bands
-from breedlens.operators.joins import salted_join
+from breedlens.llm.sketches import Similarity, shingle_hashes, similar_pairs, sketch_bands
+from breedlens.operators.joins import lookup_join, salted_join
 from breedlens.runtime import materialize, scratch_tables, shuffle_partitions
 
 BLOCK_SHINGLES = 500_000
@@ -31,6 +33,10 @@ BLOCK_SHINGLES = 500_000
 _TEXT_WEIGHT = 500
 _SMALL_BLOCKS_PER_BLOCK = 16
 _LEAST_OUTER_BLOCKS = 3
+# Beyond this many blocks, counting shingles moves fewer bytes than sending texts to their tiles.
+_CROWD_BLOCKS = 4
+# The label of nodes that need no comparison with each other, though they aren't connected.
+_ALOOF = -1
 
 
 def _block(n_blocks: Column, draw: int = 0) -> Column:
@@ -43,25 +49,30 @@ def _tile(number: Column) -> Column:
 
 
 def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
-    """``bucket``, ``node`` and the least node as ``leader``, for buckets of two or more."""
+    """Each ``node`` of a ``bucket`` of two or more ``n_nodes``, with the least as ``leader``."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
         placed.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
-        .drop("n_nodes")
     )
     # With both sides fresh from a shuffle, adaptive execution splits the largest buckets.
     return keep(placed.join(keep(shared), "bucket"))
 
 
 def _neighbour_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Small tiles of nodes with one leader. Each node sits in two, which ties them together."""
+    """Small tiles of nodes with one leader. Each node sits in two, which ties them together.
+
+    In a crowd, neighbours are mostly strangers, so a node also sits with its smallest bucket.
+    """
+    in_crowd = F.col("largest_bucket") * F.col("weight") > _CROWD_BLOCKS * block_shingles
+    leaders = F.array("leader", F.when(in_crowd, F.col("nearest")).otherwise(F.col("leader")))
+    led = candidates.select("node", "weight", F.explode(F.array_distinct(leaders)).alias("leader"))
     small = block_shingles / _SMALL_BLOCKS_PER_BLOCK
-    sizes = candidates.groupBy("leader").agg(F.ceil(2 * F.sum("weight") / small).alias("n_tiles"))
+    sizes = led.groupBy("leader").agg(F.ceil(2 * F.sum("weight") / small).alias("n_tiles"))
     seats = F.array_distinct(F.array(*(_block(F.col("n_tiles"), draw) for draw in (0, 1))))
     return (
-        salted_join(candidates.select("node", "leader"), sizes, "leader", "inner")
+        salted_join(led.drop("weight"), sizes, "leader", "inner")
         .withColumn("seat", F.explode(seats))
         .select("node", _tile(F.col("seat")))
     )
@@ -77,7 +88,7 @@ def _unsettled(
     labelled = candidates.join(classes, "node", "left").select(
         "node", "leader", "weight", F.coalesce("parent", "node").alias("label")
     )
-    seated = keep(members.drop("leader").join(labelled, "node"))
+    seated = keep(members.select("bucket", "node").join(labelled, "node"))
     mixed = (
         seated.groupBy("bucket")
         .agg(F.min("leader").alias("leader"), (F.min("label") < F.max("label")).alias("mixed"))
@@ -87,22 +98,74 @@ def _unsettled(
     return keep(pooled.select("leader", "node", "label", "weight").distinct())
 
 
+def _pool_weights(pools: DataFrame) -> DataFrame:
+    """Per pool: the label of its ``main`` class, and the weight ``inside`` and ``outside`` it."""
+    return (
+        pools.groupBy("leader", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("weight", "label"))["label"].alias("main"),
+            F.max("weight").alias("inside"),
+            (F.sum("weight") - F.max("weight")).alias("outside"),
+        )
+    )
+
+
+def _private_counts(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """``n_private`` of each node that has shingles which no text of another class has."""
+    hashes, schema = partial(shingle_hashes, similarity), "shingles array<bigint>"
+    sets = keep(with_computed(texts, hashes, schema, F.col("text")).drop("text"))
+    held = sets.select("node", "label", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("mixed"))
+    private = lookup_join(held, keep(spread.where("mixed").select("shingle")), "shingle", "anti")
+    return private.groupBy("node").agg(F.count("*").alias("n_private"))
+
+
+def _thinned(
+    pools: DataFrame, candidates: DataFrame, similarity: Similarity, block_shingles: int, keep: Keep
+) -> DataFrame:
+    """``pools``, with the comparisons taken out of crowded ones that can't give a link.
+
+    Texts of two classes share none of their private shingles, and their union holds those of both.
+    A node leaves if its own keep it below the threshold. It is aloof if twice its own would: of two
+    such nodes one has at least as many as the other, so they aren't linked. A collision of hashes
+    makes fewer shingles private, and so only adds comparisons.
+    """
+    is_crowded = F.col("outside") > _CROWD_BLOCKS * block_shingles
+    crowded = keep(_pool_weights(pools).where(is_crowded).select("leader"))
+    if crowded.isEmpty():
+        return pools
+    crowd = lookup_join(pools, crowded, "leader", "semi")
+    texts = crowd.select("node", "label").distinct().join(candidates.select("node", "text"), "node")
+    counted = crowd.join(_private_counts(texts, similarity, keep), "node", "left")
+
+    size, private = F.col("weight") - _TEXT_WEIGHT, F.coalesce("n_private", F.lit(0))
+
+    def falls_short(union: Column) -> Column:
+        return 100 * (size - private) < similarity.percent * union
+
+    label = F.when(falls_short(size + private), _ALOOF).otherwise(F.col("label"))
+    hopeful = counted.where(~falls_short(size)).withColumn("label", label)
+    others = lookup_join(pools, crowded, "leader", "anti")
+    return keep(others.unionByName(hopeful.select(*pools.columns)))
+
+
 def _closing_tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which each node outside a pool's main class meets every other node of the pool.
 
     The outsiders fill the pool's first blocks and the main class the rest; a tile is two blocks.
     """
-    outside = F.sum("weight") - F.max("weight")
-    small = F.lit(block_shingles / _SMALL_BLOCKS_PER_BLOCK)
+    outside, small = F.col("outside"), F.lit(block_shingles / _SMALL_BLOCKS_PER_BLOCK)
     capacity = F.least(F.greatest(outside / _LEAST_OUTER_BLOCKS, small), F.lit(block_shingles))
     layouts = (
-        pools.groupBy("leader", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("leader")
-        .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main"),
+        _pool_weights(pools)
+        .where(outside > 0)
+        .select(
+            "leader",
+            "main",
             F.ceil(outside / capacity).alias("n_outer"),
-            F.ceil(F.max("weight") / capacity).alias("n_main"),
+            F.ceil(F.col("inside") / capacity).alias("n_main"),
         )
     )
     is_main, n_outer, n_main = F.col("label") == F.col("main"), F.col("n_outer"), F.col("n_main")
@@ -139,14 +202,20 @@ def _node_classes(
     weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
     candidates = keep(
         members.groupBy("node")
-        .agg(F.min("leader").alias("leader"))
+        .agg(
+            F.min("leader").alias("leader"),
+            F.min_by("leader", "n_nodes").alias("nearest"),
+            F.max("n_nodes").alias("largest_bucket"),
+        )
         .join(nodes.select("node", "content", weight), "node")
         .join(texts.dropDuplicates(["content"]), "content")
         .drop("content")
     )
     neighbours = _neighbour_tiles(candidates, block_shingles)
     classes = connected_components(_verified_links(neighbours, candidates, similarity), keep)
-    closing = _closing_tiles(_unsettled(members, candidates, classes, keep), block_shingles)
+    pools = _unsettled(members, candidates, classes, keep)
+    pools = _thinned(pools, candidates, similarity, block_shingles, keep)
+    closing = _closing_tiles(pools, block_shingles)
     links = classes.union(_verified_links(closing, candidates, similarity))
     return connected_components(links, keep)
 

@@ -75,15 +75,25 @@ def fill_bins(owner: np.ndarray, elements: np.ndarray, n_sets: int, n_bins: int)
     return bins
 
 
-def sketch_bands(similarity: Similarity, texts: pa.Array) -> list:
-    """The number of distinct shingles of each text, and a hash of each band of its sketch."""
-    owner, _, shingles = Words.of(texts, SPACED_LOWER).shingles(similarity.shingle_words)
+def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted, distinct pairs of text and shingle hash."""
+    owner, _, shingles = Words.of(texts, SPACED_LOWER).shingles(width)
     for start, stop in pairwise(np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()):
         shingles[start:stop].sort()
     distinct = np.ones(len(owner), bool)
     distinct[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-    owner, shingles = owner[distinct], shingles[distinct]
+    return owner[distinct], shingles[distinct]
+
+
+def shingle_hashes(similarity: Similarity, texts: pa.Array) -> list:
+    """The hashes of each text's distinct shingles."""
+    owner, shingles = _hashed_sets(texts, similarity.shingle_words)
+    return [list_runs(shingles.view(np.int64), bounds_of(np.bincount(owner, minlength=len(texts))))]
 
+
+def sketch_bands(similarity: Similarity, texts: pa.Array) -> list:
+    """The number of distinct shingles of each text, and a hash of each band of its sketch."""
+    owner, shingles = _hashed_sets(texts, similarity.shingle_words)
     n_bands, width = similarity.n_bands, similarity.band_width
     sizes = np.bincount(owner, minlength=len(texts))
     bins = fill_bins(owner, shingles, len(texts), n_bands * width)[sizes > 0]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from breedlens.models.network import Network
 from breedlens.operators.inference import classify
-from breedlens.operators.joins import salt_of
+from breedlens.operators.joins import among, multiplying_join
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.pictures import decode_files, new_pictures
 from breedlens.operators.review import clean_predictions, clean_truth, is_correct, latest_per_path
@@ -19,7 +19,7 @@ from breedlens.sources.tables import Table
 from breedlens.sources.workspace import Workspace, accepted, rejected
 from breedlens.streaming.runner import Batch, cached, start_stream
 
-JOIN_SALTS = 4
+_PATH_BUCKETS = 1024
 
 
 def unreadable_arrivals(workspace: Workspace) -> Table:
@@ -31,6 +31,22 @@ def truth_matches(workspace: Workspace) -> Table:
     return workspace.table("truth_matches", f"{PATH} string, {schema}")
 
 
+def match_history(workspace: Workspace) -> Table:
+    """Every prediction and truth entry that has arrived, with a ``bucket`` drawn from its path.
+
+    Rows are sorted by bucket, so that a scan for some buckets can skip the pages of all others.
+    """
+    schema = (
+        f"{PATH} string, scored_at timestamp, predicted_label string, real_breed string, "
+        "is_truth boolean, bucket int"
+    )
+    return workspace.table("match_history", schema, _by_bucket)
+
+
+def _by_bucket(entries: DataFrame) -> DataFrame:
+    return entries.sortWithinPartitions("bucket")
+
+
 def start_scoring(
     files: DataFrame,
     workspace: Workspace,
@@ -61,29 +77,38 @@ def start_upserting(
     return start_stream(clean_predictions(predictions), workspace, "upserting", handle, interval)
 
 
+def history_of(arrivals: DataFrame, history: Table) -> DataFrame:
+    """The stored entries for the paths of ``arrivals``, and perhaps a few more, unshuffled."""
+    buckets = [row.bucket for row in arrivals.select("bucket").distinct().collect()]
+    return among(history.read().where(F.col("bucket").isin(buckets)), arrivals, PATH)
+
+
+def _pairs(with_predictions: DataFrame, with_truth: DataFrame) -> DataFrame:
+    scored = with_predictions.where("NOT is_truth").select(PATH, "scored_at", "predicted_label")
+    return multiplying_join(scored, with_truth.where("is_truth").select(PATH, "real_breed"), PATH)
+
+
 def start_matching(
-    predictions: DataFrame,
-    truth: DataFrame,
-    workspace: Workspace,
-    interval: str | None = None,
-    salts: int = JOIN_SALTS,
+    predictions: DataFrame, truth: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a prediction and a truth entry for its picture, whichever comes first.
 
-    A path's rows are laid over a grid of ``salts`` x ``salts`` state keys: a prediction fills one
-    row of it and a truth entry one column, so they meet in exactly one cell and a hot path is
-    shared among tasks. ``salts`` must stay the same for as long as the checkpoint is kept.
+    Each entry is kept once, in ``match_history``, and a batch makes the pairs that one of its own
+    rows is part of. Unlike keyed state, that lets a hot path take as many tasks as its pairs need.
+    The history belongs to the stream's checkpoint: keep or discard the two together.
     """
-
-    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, salt_of(rows, F.lit(salts)).cast("int"))
-        return placed.withColumn(other, F.explode(F.lit(list(range(salts)))))
+    history, matches = match_history(workspace), truth_matches(workspace)
 
     def handle(batch: Batch) -> None:
-        batch.add_to(truth_matches(workspace), batch.rows.select("*", is_correct()))
+        with cached(batch.rows) as new, cached(history_of(new, history)) as old:
+            pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
+            # In this order, a batch that is replayed for its pairs is not yet in the history.
+            batch.add_to(matches, pairs.select("*", is_correct()))
+            batch.add_to(history, _by_bucket(new))
 
     scored = clean_predictions(predictions).select(PATH, "scored_at", "predicted_label")
-    matches = on_grid(scored, "_row", "_column").join(
-        on_grid(clean_truth(truth), "_column", "_row"), [PATH, "_row", "_column"]
+    entries = scored.withColumn("is_truth", F.lit(False)).unionByName(
+        clean_truth(truth).withColumn("is_truth", F.lit(True)), allowMissingColumns=True
     )
-    return start_stream(matches, workspace, "matching", handle, interval)
+    entries = entries.withColumn("bucket", F.pmod(F.hash(PATH), _PATH_BUCKETS))
+    return start_stream(entries, workspace, "matching", handle, interval)

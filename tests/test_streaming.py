@@ -9,6 +9,7 @@ from breedlens.operators import joins
 from breedlens.operators.labels import STOCK_CLASSES
 from breedlens.operators.scores import PASS_KEY
 from breedlens.queries import dataset, evaluation, history, review, scoring
+from breedlens.runtime import materialize
 from breedlens.sources.folders import watch_folder
 from breedlens.sources.inputs import read_arrivals, read_table
 from breedlens.streaming import intake, monitoring, predictions, runner
@@ -91,6 +92,12 @@ def test_matching(deliver, workspace, awkward_dir):
         SELECT image_file_path, scored_at, predicted_label, real_breed, correct FROM matches"""
     assert_matches_sql(predictions.truth_matches(workspace).read(), expected, awkward_dir)
 
+    stored = predictions.match_history(workspace)
+    paths = [pq.read_table(f"{awkward_dir}/{name}.parquet")["image_file_path"] for name in tables]
+    assert stored.read().count() == sum(len(column.drop_null()) for column in paths)
+    plan = final_plan(predictions.history_of(materialize(stored.read().limit(1)), stored))
+    assert "EqualTo(bucket," in plan and "Exchange hashpartitioning" not in plan
+
 
 def test_running_metrics(spark, deliver, workspace, awkward_dir, monkeypatch):
     # The images table outgrows a broadcast between two starts of the stream.

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from breedlens.functions.draws import DRAW_BITS, draw
 from breedlens.runtime import local_frame, materialize, shuffle_partitions
 
+_FEW_BUCKETS = 2**16
+
 
 def shuffled_positions(
     rows: DataFrame,
@@ -22,11 +24,13 @@ def shuffled_positions(
     seed: int,
     within: Sequence[str],
     describe_groups: Callable[[DataFrame], DataFrame] | None = None,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Add ``pos``: 0, 1, 2, ... in each ``within`` group, in an order drawn from seed and key.
 
     ``describe_groups`` may turn the groups' sizes (``within`` and ``n_rows``) into more columns for
     their rows. They travel with the buckets, so no join on the group alone is needed.
+    Where ``n_groups`` is known and leaves few buckets, their sizes are totalled without a shuffle.
     """
     bucket_bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
     drawn = rows.withColumn("_draw", draw(seed, f"order within {' '.join(within)}", *within, *key))
@@ -35,6 +39,8 @@ def shuffled_positions(
     # Structs are equal also where both hold a null, so a null group survives the joins.
     group, cell = F.struct(*within), F.struct(*within, "_bucket")
     sizes = drawn.groupBy(*within, "_bucket").agg(F.count("*").alias("_rows"))
+    if n_groups is not None and n_groups << bucket_bits <= _FEW_BUCKETS:
+        sizes = sizes.coalesce(1)
     before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_bucket")) - F.col("_rows")
     offsets = sizes.select(group.alias("_group"), cell.alias("_cell"), before.alias("_offset"))
     if describe_groups:

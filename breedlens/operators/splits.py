@@ -119,7 +119,8 @@ def assign_counted_splits(
         for name in ("n_train", "n_val")
     )
     split = _split_at(F.col("pos"), train, val).alias("split")
-    return shuffled_positions(rows, key, seed, ["label"]).select(*rows.drop("split").columns, split)
+    placed = shuffled_positions(rows, key, seed, ["label"], n_groups=len(labels))
+    return placed.select(*rows.drop("split").columns, split)
 
 
 def assign_stable_splits(

@@ -94,7 +94,7 @@ def test_setup_reads_the_sheet_once_and_starts_few_jobs(spark, run, sheet):
     set_up_dataset(run, sheet.mapInArrow(counted, sheet.schema), STOCK_CLASSES)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert rows_read.value == len(SHEET)
-    assert len(context.statusTracker().getJobIdsForGroup("setup")) <= 11
+    assert len(context.statusTracker().getJobIdsForGroup("setup")) <= 10
 
 
 def test_setup_that_refuses_its_sheet_writes_nothing(workspace, sheet, tmp_path):

@@ -46,15 +46,17 @@ def connected_components(
     Two steps alternate, after Kiveris et al., "Connected Components in MapReduce and Beyond". Tasks
     of bounded size contract their share of the links to stars; then every link moves on to its
     parent's parent. Links are dealt by their child, so the centre of a huge star is no hot key.
-    ``keep`` writes every step to the shared folder.
+    Fewer than ``links_per_task`` links take one contraction. ``keep`` writes every step to the
+    shared folder.
     """
     ship_package(links.sparkSession)
     links = keep(links)
     while True:
         n_tasks = links.count() // links_per_task + 1
-        stars = keep(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
         if n_tasks == 1:
-            return stars
+            # One contraction is final only if it sees every link, so these aren't dealt by a key.
+            return keep(links.repartition(1).mapInArrow(_contract, LINKS))
+        stars = keep(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
         parents = stars.groupBy(F.col("node").alias("parent")).agg(
             F.min(stars["parent"]).alias("above")
         )

@@ -1,4 +1,5 @@
 import re
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -22,21 +23,40 @@ def is_enough(*chunks: str) -> bool:
     return len(sizes) - sizes.count(0) > 1 or max(sizes) > 50
 
 
+def lines_of_repeated_passages(own: list[str], places: dict) -> set[int]:
+    """Follows each line's match with every earlier equal line as far as it goes."""
+    found = set()
+    for start, line in enumerate(own):
+        for other, place in places.setdefault(line, []) if spaced_words(line) else ():
+            shared = commonprefix([own[start:], other[place:]])
+            while not spaced_words(shared[-1]):
+                shared = shared[:-1]
+            if len(spaced_words(" ".join(shared))) > 50:
+                found.update(range(start, start + len(shared)))
+        places.setdefault(line, []).append((own, start))
+    return found
+
+
 def test_the_query_equals_a_plain_pass_over_the_chunks(spark, small_dir):
     docs = queries.read_corpus(spark, small_dir, "documents").orderBy("doc_id")
-    seen, expected = set(), []
+    seen, places, expected = set(), {}, []
     chunked = docs.select("doc_id", "text", Chunking().chunks(F.col("text")))
     for key, text, chunks in chunked.collect():
         assert "\n".join(chunk.text for chunk in chunks) == text
-        kept, gone = [], []
+        own, chunk_of = text.split("\n"), []
+        gone = lines_of_repeated_passages(own, places)
         for number, chunk in enumerate(chunks):
             wording, side = (chunk.text,), None
             if not is_enough(chunk.text) and len(chunks) > 1:
                 side = -1 if number else 1
                 wording += (chunks[number + side].text,)
-            (gone if is_enough(*wording) and (wording, side) in seen else kept).append(chunk.text)
+            start = len(chunk_of)
+            chunk_of += [number] * (chunk.text.count("\n") + 1)
+            if is_enough(*wording) and (wording, side) in seen:
+                gone.update(range(start, len(chunk_of)))
             seen.add((wording, side))
-        expected.append((key, "\n".join(kept), len(gone), sum(g.count("\n") + 1 for g in gone)))
+        kept = [line for number, line in enumerate(own) if number not in gone]
+        expected.append((key, "\n".join(kept), len({chunk_of[n] for n in gone}), len(gone)))
     assert sum(row[2] for row in expected) > 100
     result = queries.line_dedup(spark, small_dir)
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
@@ -54,6 +74,20 @@ def test_a_shifted_passage_is_cut_alike_and_stays_only_once(spark):
         assert not set(text.split("\n")) & set(passage[15:45])
 
 
+def test_passages_of_a_few_lines_go_whole_in_new_surroundings(spark):
+    shapes = [[50 // n + 1] * n for n in range(2, 11)]
+    shapes += [[1] * 51, [2, 30, 30, 2], [50, 1], [3, 60, 3], [26, 0, 0, 25], [60, 0, 0, 0, 0, 60]]
+    rows, expected = [], {}
+    for shape in shapes:
+        passage = [prose((shape, number), size) for number, size in enumerate(shape)]
+        for copy in range(4):
+            key = len(rows)
+            before, after = lines(("before", key), 1 + copy), lines(("after", key), 2)
+            rows.append((key, "\n".join(before + passage + after)))
+            expected[key] = "\n".join(before + after) if copy else rows[-1][1]
+    assert texts_after(spark, rows) == expected
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_passage(spark):
     short, long = prose("short", 50), prose("long", 51)
     rows = [(1, f"{short}\n{long}\n{long}"), (None, long), (2, f"{long}\n{short}")]

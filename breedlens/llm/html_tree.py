@@ -76,6 +76,7 @@ class Node:
     n_chars: int = 0
     holds_title: bool = False
     holds_main: bool = False
+    opening: Block | None = None
 
 
 @lru_cache(maxsize=4096)
@@ -152,7 +153,7 @@ class _Builder:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             block = Block(text, 2 * self._link_chars > len(text))
-            self._attach(Node(_TEXT, _TEXT, blocks=[block], n_chars=len(text)))
+            self._attach(Node(_TEXT, _TEXT, blocks=[block], n_chars=len(text), opening=block))
         self._pieces, self._link_chars = [], 0
 
     def _close(self) -> str:
@@ -171,6 +172,7 @@ class _Builder:
 
     def _attach(self, node: Node) -> None:
         parent = self._open[-1]
+        parent.opening = parent.opening or node.opening
         parent.n_chars += node.n_chars
         parent.holds_title |= node.holds_title
         parent.holds_main |= node.holds_main

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections import Counter, deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from difflib import SequenceMatcher
+from hashlib import blake2b
 
 from breedlens.llm.html_tree import ARTICLE, FURNITURE, HEADER, MAIN, TITLE, Block, Node
 
-# Matching costs the product of two trees' sizes, so the wrapper's is bounded. Templates sit near
-# the root and at the ends of long lists; a node that finds no slot counts as varying.
-_MAX_SLOTS = 2_000
-_ALIGNED_AT_EACH_END = 24
+# Matching two lists of siblings costs the product of their lengths, so long ones go block by block.
+_BLOCK_SIBLINGS = 24
 
 # On how many pages, and what share of them, a text must recur to be template. Inside an element
 # that the markup itself calls the article, more evidence is needed.
@@ -28,19 +28,35 @@ class Slot:
 
     label: str
     children: list[Slot] = field(default_factory=list)
-    pages_by_block: Counter = field(default_factory=Counter)
-    pages_by_filling: Counter = field(default_factory=Counter)
+    opening: Block | None = None
+    blocks: set[Block] = field(default_factory=set)
     link_balance: int = 0
 
     def count(self, blocks: Sequence[Block]) -> None:
-        self.pages_by_block.update(set(blocks))
-        self.pages_by_filling[tuple(blocks)] += 1
+        self.blocks.update(blocks)
         self.link_balance += sum(len(text) if linked else -len(text) for text, linked in blocks)
 
 
-def _alignable(node: Node) -> list[Node]:
-    nodes, n = node.children, _ALIGNED_AT_EACH_END
-    return nodes if len(nodes) <= 2 * n else nodes[:n] + nodes[-n:]
+def _in_blocks(slots: range, nodes: range) -> list[tuple[range, range]]:
+    """Pair off blocks from both ends, until what is left of one side is short."""
+    front, back, n = [], [], _BLOCK_SIBLINGS
+    while min(len(slots), len(nodes)) > 2 * n:
+        front.append((slots[:n], nodes[:n]))
+        back.append((slots[-n:], nodes[-n:]))
+        slots, nodes = slots[n:-n], nodes[n:-n]
+    return [*front, (slots, nodes), *reversed(back)]
+
+
+def _stretches(slots: Sequence[Slot], nodes: Sequence[Node]) -> Iterator[tuple[range, range]]:
+    """Divide two lists of siblings for matching. Long ones are anchored on equal label and text."""
+    i = j = 0
+    if min(len(slots), len(nodes)) > 2 * _BLOCK_SIBLINGS:
+        keys = ([(one.label, one.opening) for one in side] for side in (slots, nodes))
+        for next_i, next_j, length in SequenceMatcher(None, *keys).get_matching_blocks()[:-1]:
+            yield from _in_blocks(range(i, next_i), range(j, next_j))
+            i, j = next_i + length, next_j + length
+            yield from _in_blocks(range(next_i, i), range(next_j, j))
+    yield from _in_blocks(range(i, len(slots)), range(j, len(nodes)))
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[float, tuple]:
@@ -48,21 +64,45 @@ def match_trees(slot: Slot, node: Node) -> tuple[float, tuple]:
 
     Gives its size, and for each matched pair of children their two places and their own matches.
     A node counts half more in a slot that has had its text, which settles ties among like siblings.
+    All children take part; in long lists the matching is the largest within each stretch.
     """
-    nodes = _alignable(node)
-    above = [(0.0, ())] * (len(nodes) + 1)
-    for i, inner_slot in enumerate(slot.children):
-        row = [above[0]]
-        for j, inner_node in enumerate(nodes):
-            best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            if inner_slot.label == inner_node.label:
-                size, matches = match_trees(inner_slot, inner_node)
-                if above[j][0] + size > best[0]:
-                    best = above[j][0] + size, (*above[j][1], (i, j, matches))
-            row.append(best)
-        above = row
-    is_familiar = bool(node.blocks) and node.blocks[0] in slot.pages_by_block
-    return 1 + is_familiar / 2 + above[-1][0], above[-1][1]
+    total, pairs = 1 + (bool(node.blocks) and node.blocks[0] in slot.blocks) / 2, []
+    if not (slot.children and node.children):
+        return total, ()
+    for slots, nodes in _stretches(slot.children, node.children):
+        above = [(0.0, ())] * (len(nodes) + 1)
+        for i in slots:
+            inner_slot, row = slot.children[i], [above[0]]
+            for k, j in enumerate(nodes):
+                best = above[k + 1] if above[k + 1][0] >= row[k][0] else row[k]
+                if inner_slot.label == node.children[j].label:
+                    size, matches = match_trees(inner_slot, node.children[j])
+                    if above[k][0] + size > best[0]:
+                        best = above[k][0] + size, (*above[k][1], (i, j, matches))
+                row.append(best)
+            above = row
+        total += above[-1][0]
+        pairs += above[-1][1]
+    return total, tuple(pairs)
+
+
+def _digest(path: bytes, text: str) -> bytes:
+    return blake2b(path + text.encode(errors="surrogatepass"), digest_size=16).digest()
+
+
+def _label_paths(page: Node) -> dict[Node, bytes]:
+    """A digest of the labels from the root down to each node, and so to its slot."""
+    paths, pending = {page: b""}, [page]
+    for node in pending:
+        paths.update((child, _digest(paths[node], child.label)) for child in node.children)
+        pending += node.children
+    return paths
+
+
+def _marks(path: bytes, blocks: Sequence[Block], in_article: bool) -> list[bytes]:
+    """What is counted of a leaf: each block, but within an article only all of them together."""
+    texts = [f"{linked:d}{text}" for text, linked in blocks]
+    return [_digest(path, text) for text in (["\n".join(texts)] if in_article else texts)]
 
 
 def _pruned(
@@ -135,13 +175,25 @@ class Wrapper:
     """The merged tree of some pages of a site, in which each of their nodes has its slot."""
 
     def __init__(self, pages: Sequence[Node]) -> None:
-        self._root, self._n_slots = Slot("body"), 1
+        self._root = Slot("body")
         self._slot_of: dict[Node, Slot] = {}
+        self._path_of: dict[Node, bytes] = {}
+        self._pages_by_mark: Counter[bytes] = Counter()
         articles: set[str] = set()
         for page in pages:
             # The same article under another address is no evidence of a template.
             article = _read(page, _unless_links)
             self._merge(page, counts=article not in articles)
+            self._path_of.update(paths := _label_paths(page))
+            if article not in articles:
+                self._pages_by_mark.update(
+                    {
+                        mark
+                        for node, path in paths.items()
+                        for in_article in (False, True)
+                        for mark in _marks(path, node.blocks, in_article)
+                    }
+                )
             articles.add(article)
         self._n_pages = len(articles - {""})
 
@@ -155,30 +207,27 @@ class Wrapper:
                 slot.count(node.blocks)
             matched = {j: (i, inner) for i, j, inner in matches}
             place = n_opened = 0
-            for j, child in enumerate(_alignable(node)):
+            for j, child in enumerate(node.children):
                 if j in matched:
                     place, inner = matched[j][0] + n_opened, matched[j][1]
-                elif self._n_slots < _MAX_SLOTS:
-                    slot.children.insert(place, Slot(child.label))
-                    self._n_slots, n_opened, inner = self._n_slots + 1, n_opened + 1, ()
                 else:
-                    continue
+                    slot.children.insert(place, Slot(child.label, opening=child.opening))
+                    n_opened, inner = n_opened + 1, ()
                 pending.append((slot.children[place], child, inner))
                 place += 1
 
     def _varying(self, node: Node, article_chars: int) -> list[Block]:
         """The blocks of a leaf that are neither template nor entries of a menu."""
-        slot, blocks = self._slot_of.get(node), _unless_links(node, article_chars)
-        if slot is None:
-            return blocks
+        slot, blocks = self._slot_of[node], _unless_links(node, article_chars)
+        marks = _marks(self._path_of[node], blocks, article_chars > 0)
         if article_chars:
             enough = max(_MIN_PAGES_IN_ARTICLE, _MIN_SHARE_IN_ARTICLE * self._n_pages)
             is_minor = node.tag != TITLE and 2 * node.n_chars < article_chars
-            return [] if is_minor and slot.pages_by_filling[tuple(blocks)] >= enough else blocks
+            return [] if is_minor and self._pages_by_mark[marks[0]] >= enough else blocks
         if slot.link_balance > 0 and node.tag != TITLE:
             return []
         enough = max(_MIN_PAGES, _MIN_SHARE * self._n_pages)
-        return [block for block in blocks if slot.pages_by_block[block] < enough]
+        return [block for block, mark in zip(blocks, marks) if self._pages_by_mark[mark] < enough]
 
     def main_text(self, page: Node) -> str:
         """The content of one of the wrapper's pages, a block per line."""

@@ -63,6 +63,32 @@ def test_within_an_article_only_wholly_constant_nodes_go():
     assert extracted(*pages) == [f"Diary\nDear diary\n{prose(n, 9)}" for n in range(8)]
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_notice_in_the_middle_of_long_pages_is_template(container):
+    pages, expected = [], []
+    for seed, n_sections in enumerate([3, 4, 30, 45, 60, 90, 150]):
+        sections = [(prose((seed, n), 3), prose((n, seed, 0), 9)) for n in range(n_sections)]
+        parts = [f"<h2>{heading}</h2><p>{text}</p>" for heading, text in sections]
+        parts.insert(n_sections // 2, "<div>Half price today</div>")
+        pages.append(f"<{container}>{''.join(parts)}</{container}>")
+        expected.append("\n".join(sum(sections, ())))
+    assert extracted(*pages) == expected
+
+
+def test_all_children_of_a_long_list_are_aligned():
+    page = parse("".join(f"<h2>{n}</h2><p>{n}</p>" for n in range(200)))
+    slots = [Slot(child.label) for child in page.children]
+    assert match_trees(Slot("body", slots), page)[1] == tuple((n, n, ()) for n in range(400))
+    slots[100].opening = page.children[300].opening
+    assert (100, 300, ()) in match_trees(Slot("body", slots), page)[1]
+
+
+def test_a_large_page_does_not_hide_the_template_of_later_ones():
+    large = f"<section>{'<h2>a</h2><p>b</p>' * 24}</section>" * 48
+    pages = [f"<div><div>The Daily Example</div><p>{prose(n, 9)}</div>" for n in range(6)]
+    assert extracted(large, *pages)[1:] == [prose(n, 9) for n in range(6)]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -1,10 +1,10 @@
-"""Extracting the main text of web pages by wrapper induction, with one shuffle."""
+"""Extracting the main text of web pages by wrapper induction, with one shuffle of the pages."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from breedlens.functions.numbers import ceil_div
 from breedlens.llm.batches import map_records, records_of
 from breedlens.llm.columns import or_empty
 from breedlens.llm.html_tree import parse
-from breedlens.llm.wrappers import Wrapper
+from breedlens.llm.wrappers import EVERY_PAGE, MIN_PAGES, MIN_SHARE, Wrapper, evidence_of
 
 COHORT_PAGES = 32
 
@@ -43,11 +43,42 @@ def _cohorts(pages: Iterable[dict], cohort_pages: int) -> Iterator[list[dict]]:
     yield held
 
 
+def _evidence(batches) -> Iterator[dict]:
+    for page in records_of(batches):
+        article, marks = evidence_of(parse(page["html"]))
+        yield {"host": page["host"], "article": article, "marks": marks}
+
+
+def _host_totals(hosted: DataFrame) -> DataFrame:
+    """Per host, the ``totals`` of the marks that are frequent enough to be template anywhere."""
+    pages = hosted.where(F.col("host") != "").select("host", "html")
+    counts = (
+        map_records(pages, _evidence, "host string, article binary, marks array<binary>")
+        .groupBy("host", "article")
+        .agg(F.min("marks").alias("marks"))
+        .select("host", F.explode("marks").alias("mark"))
+        .groupBy("host", "mark")
+        .count()
+        .where(F.col("count") >= MIN_PAGES)
+    )
+    sizes = counts.where(F.col("mark") == EVERY_PAGE).select("host", F.col("count").alias("size"))
+    return (
+        counts.join(sizes, "host")
+        .where(F.col("count") >= MIN_SHARE * F.col("size"))
+        .groupBy(F.xxhash64("host").alias("site"), "host")
+        .agg(F.collect_list(F.struct("mark", "count")).alias("totals"))
+    )
+
+
 def _extract(cohort_pages: int, batches) -> Iterator[dict]:
-    for (host, _), pages in groupby(records_of(batches), itemgetter("host", "share")):
+    for (host, _), rows in groupby(records_of(batches), itemgetter("host", "share")):
+        # If the host has totals, they lead each share of its pages in a row of their own.
+        first = next(rows)
+        totals = {total["mark"]: total["count"] for total in first["totals"] or ()}
+        pages = rows if totals else chain([first], rows)
         for cohort in _cohorts(pages, cohort_pages) if host else ([page] for page in pages):
             trees = [parse(page["html"]) for page in cohort]
-            wrapper = Wrapper(trees)
+            wrapper = Wrapper(trees, totals)
             for page, tree in zip(cohort, trees):
                 text = wrapper.main_text(tree)
                 yield {"id": page["id"], "url": page["url"], "text": text.encode()}
@@ -63,11 +94,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Per page: ``key``, ``url``, its article as ``text`` with a block per line, and ``n_chars``.
 
-    The pages of a host are dealt by hash into cohorts of about ``cohort_pages``, so a huge site is
-    spread over the cluster and every page takes part in an induction. The trees of a cohort are
-    aligned: text that recurs in one slot is template, and slots that vary are content. Varying
-    slots are dropped too where they hold mostly links, or where the markup declares them to be
-    menus, adverts, comments and the like. That is also all there is to go by for a lone page.
+    Text that recurs under one path of labels is template, by counts over all pages of the host.
+    The pages are then dealt by hash into cohorts of about ``cohort_pages``, so a huge site is
+    spread over the cluster. The trees of a cohort are aligned, and slots that vary are content,
+    except where they hold mostly links, or where the markup declares them to be menus, adverts,
+    comments and the like. That is also all there is to go by for a lone page.
 
     A null or empty page gives the empty text, and a long one is read whole. A page without a host
     stands alone. Keys are only handed on, so they may be null or repeated; copies of an article
@@ -88,12 +119,19 @@ def extract_main_text(
         .orderBy(F.desc("n_shares"), "site")
         .limit(_MAX_SPLIT_HOSTS)
     )
+    sizes, n_shares = F.broadcast(large_sites), F.coalesce("n_shares", F.lit(1))
+    totals = (
+        _host_totals(hosted)
+        .join(sizes, "site", "left")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    )
     dealt = (
-        hosted.join(F.broadcast(large_sites), "site", "left")
-        .withColumn("share", F.pmod("draw", F.coalesce("n_shares", F.lit(1))))
+        hosted.join(sizes, "site", "left")
+        .withColumn("share", F.pmod("draw", n_shares))
+        .unionByName(totals, allowMissingColumns=True)
         .repartition("site", "share")
-        .sortWithinPartitions("site", "share", "draw")
-        .select("id", "url", "html", "host", "share")
+        .sortWithinPartitions("site", "host", "share", F.asc_nulls_first("draw"))
+        .select("id", "url", "html", "host", "share", "totals")
     )
     schema = f"id {hosted.schema['id'].dataType.simpleString()}, url binary, text binary"
     text = F.col("text").cast("string")

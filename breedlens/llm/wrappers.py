@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from hashlib import blake2b
@@ -15,12 +15,15 @@ _BLOCK_SIBLINGS = 24
 
 # On how many pages, and what share of them, a text must recur to be template. Inside an element
 # that the markup itself calls the article, more evidence is needed.
-_MIN_PAGES, _MIN_SHARE = 2, 0.5
+MIN_PAGES, MIN_SHARE = 2, 0.5
 _MIN_PAGES_IN_ARTICLE, _MIN_SHARE_IN_ARTICLE = 5, 0.9
 _MIN_LANDMARK_SHARE = 0.25
 _DOMINANT_SHARE = 0.7
 _LAYOUT_TAGS = ("div", "section", "form", "table", "tr", "td")
 
+# The mark that all pages with an article bear, so that its count is their number.
+EVERY_PAGE = b""
+
 
 @dataclass(slots=True, eq=False)
 class Slot:
@@ -171,31 +174,44 @@ def _unless_links(node: Node, article_chars: int) -> list[Block]:
     return [block for block in node.blocks if not block.mostly_links]
 
 
+def evidence_of(page: Node) -> tuple[bytes, list[bytes]]:
+    """A digest of a page's article, and a mark for each place and text that may be template.
+
+    The same article under another address is no evidence of a template: count it only once.
+    """
+    paths, marks = _label_paths(page), {EVERY_PAGE}
+
+    def noted(node: Node, article_chars: int) -> list[Block]:
+        blocks = _unless_links(node, article_chars)
+        marks.update(_marks(paths[node], blocks, article_chars > 0))
+        return blocks
+
+    article = _read(page, noted)
+    return _digest(b"", article), sorted(marks) if article else []
+
+
 class Wrapper:
-    """The merged tree of some pages of a site, in which each of their nodes has its slot."""
+    """The merged tree of some pages of a site, in which each of their nodes has its slot.
+
+    ``pages_by_mark`` totals the evidence of the whole site. Without it, ``pages`` are the site.
+    """
 
-    def __init__(self, pages: Sequence[Node]) -> None:
+    def __init__(
+        self, pages: Sequence[Node], pages_by_mark: Mapping[bytes, int] | None = None
+    ) -> None:
         self._root = Slot("body")
         self._slot_of: dict[Node, Slot] = {}
         self._path_of: dict[Node, bytes] = {}
-        self._pages_by_mark: Counter[bytes] = Counter()
-        articles: set[str] = set()
+        self._pages_by_mark = Counter(pages_by_mark)
+        articles: set[bytes] = set()
         for page in pages:
-            # The same article under another address is no evidence of a template.
-            article = _read(page, _unless_links)
+            article, marks = evidence_of(page)
             self._merge(page, counts=article not in articles)
-            self._path_of.update(paths := _label_paths(page))
-            if article not in articles:
-                self._pages_by_mark.update(
-                    {
-                        mark
-                        for node, path in paths.items()
-                        for in_article in (False, True)
-                        for mark in _marks(path, node.blocks, in_article)
-                    }
-                )
+            self._path_of.update(_label_paths(page))
+            if pages_by_mark is None and article not in articles:
+                self._pages_by_mark.update(marks)
             articles.add(article)
-        self._n_pages = len(articles - {""})
+        self._n_pages = self._pages_by_mark[EVERY_PAGE]
 
     def _merge(self, page: Node, counts: bool) -> None:
         """Align a page with the wrapper, and open new slots for its unmatched nodes."""
@@ -226,7 +242,7 @@ class Wrapper:
             return [] if is_minor and self._pages_by_mark[marks[0]] >= enough else blocks
         if slot.link_balance > 0 and node.tag != TITLE:
             return []
-        enough = max(_MIN_PAGES, _MIN_SHARE * self._n_pages)
+        enough = max(MIN_PAGES, MIN_SHARE * self._n_pages)
         return [block for block, mark in zip(blocks, marks) if self._pages_by_mark[mark] < enough]
 
     def main_text(self, page: Node) -> str:

@@ -130,6 +130,21 @@ def test_a_large_site_is_split_into_cohorts_that_each_find_the_template(spark):
     assert_rows(result, [(n, "\n".join(paragraphs(3 * n + 1))) for n in range(200)])
 
 
+@pytest.mark.parametrize("cohort_pages", [1, 32])
+def test_the_template_is_decided_by_all_pages_of_a_host(spark, cohort_pages):
+    pages, expected = [], []
+    for tag, enough in [("div", 100), ("article", 180)]:
+        for n in range(200):
+            story, notice = prose(n, 30), "Just often enough" * (n < enough)
+            remark = "Just too rare" * (n < enough - 1)
+            page = f"<{tag}><h3>{notice}</h3><p>{story}</p><h4>{remark}</h4></{tag}>"
+            for copy in range(1 if n else 5):
+                expected.append((len(pages), f"{story}\n{remark}".strip()))
+                pages.append((len(pages), f"http://{tag}.example/{n}/{copy}", page))
+    result = extract_main_text(frame(spark, pages, PAGES), cohort_pages=cohort_pages)
+    assert_rows(result.select("page_id", "text"), expected)
+
+
 def test_odd_pages(spark):
     long = "<article><p>" + LONG_TEXT.replace("\n", "<p>")
     cases = [

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from hashlib import blake2b
@@ -40,6 +40,19 @@ class Slot:
         self.link_balance += sum(len(text) if linked else -len(text) for text, linked in blocks)
 
 
+def _result_of(call: Generator):
+    """Run a function that yields its recursive calls, as pages nest deeper than Python's stack."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            calls.pop()
+            result = finished.value
+    return result
+
+
 def _in_blocks(slots: range, nodes: range) -> list[tuple[range, range]]:
     """Pair off blocks from both ends, until what is left of one side is short."""
     front, back, n = [], [], _BLOCK_SIBLINGS
@@ -69,6 +82,10 @@ def match_trees(slot: Slot, node: Node) -> tuple[float, tuple]:
     A node counts half more in a slot that has had its text, which settles ties among like siblings.
     All children take part; in long lists the matching is the largest within each stretch.
     """
+    return _result_of(_matching(slot, node))
+
+
+def _matching(slot: Slot, node: Node) -> Generator:
     total, pairs = 1 + (bool(node.blocks) and node.blocks[0] in slot.blocks) / 2, []
     if not (slot.children and node.children):
         return total, ()
@@ -79,7 +96,7 @@ def match_trees(slot: Slot, node: Node) -> tuple[float, tuple]:
             for k, j in enumerate(nodes):
                 best = above[k + 1] if above[k + 1][0] >= row[k][0] else row[k]
                 if inner_slot.label == node.children[j].label:
-                    size, matches = match_trees(inner_slot, node.children[j])
+                    size, matches = yield _matching(inner_slot, node.children[j])
                     if above[k][0] + size > best[0]:
                         best = above[k][0] + size, (*above[k][1], (i, j, matches))
                 row.append(best)
@@ -110,7 +127,7 @@ def _marks(path: bytes, blocks: Sequence[Block], in_article: bool) -> list[bytes
 
 def _pruned(
     node: Node, page_chars: int, keep: Callable[[Node, int], list[Block]], article_chars: int = 0
-) -> Node:
+) -> Generator:
     """``node`` without furniture, and with only the blocks that ``keep`` leaves of each leaf."""
     if node.role in (ARTICLE, MAIN):
         article_chars = node.n_chars
@@ -122,7 +139,9 @@ def _pruned(
             return child.holds_main or (is_most and child.tag in ("div", "form", "section"))
         return True
 
-    inner = (_pruned(one, page_chars, keep, article_chars) for one in node.children if belongs(one))
+    inner = []
+    for child in filter(belongs, node.children):
+        inner.append((yield _pruned(child, page_chars, keep, article_chars)))
     children = [child for child in inner if child.n_chars]
     blocks = keep(node, article_chars) if node.blocks else []
     return replace(
@@ -134,38 +153,51 @@ def _pruned(
     )
 
 
-def _outermost(node: Node, role: str) -> Iterator[Node]:
-    if node.role == role:
-        yield node
-    else:
+def _outermost(nodes: Sequence[Node], wanted: Callable[[Node], bool]) -> Iterator[Node]:
+    pending = list(reversed(nodes))
+    while pending:
+        if wanted(node := pending.pop()):
+            yield node
+        else:
+            pending += reversed(node.children)
+
+
+def _landmarks(nodes: Sequence[Node], role: str) -> Iterator[Node]:
+    return _outermost(nodes, lambda node: node.role == role)
+
+
+def _dominant_child(node: Node) -> Node | None:
+    if all(child.tag in _LAYOUT_TAGS for child in node.children):
         for child in node.children:
-            yield from _outermost(child, role)
+            dominates = child.children and child.n_chars >= _DOMINANT_SHARE * node.n_chars
+            if dominates and child.holds_title == node.holds_title:
+                return child
+    return None
 
 
 def _main_nodes(page: Node) -> list[Node]:
     """The declared article, or else the innermost container with the title and most of the text."""
+    declared_chars = {}
     for role in (ARTICLE, MAIN):
-        found = list(_outermost(page, role))
+        found = list(_landmarks([page], role))
         if titled := [node for node in found if node.holds_title]:
             return titled
-        if sum(node.n_chars for node in found) > _MIN_LANDMARK_SHARE * page.n_chars:
+        declared_chars[role] = sum(node.n_chars for node in found)
+        if declared_chars[role] > _MIN_LANDMARK_SHARE * page.n_chars:
             return found
-    if all(child.tag in _LAYOUT_TAGS for child in page.children):
-        for child in page.children:
-            dominates = child.children and child.n_chars >= _DOMINANT_SHARE * page.n_chars
-            if dominates and child.holds_title == page.holds_title:
-                return _main_nodes(child)
+    while inner := _dominant_child(page):
+        page, left_out = inner, [child for child in page.children if child is not inner]
+        for role in (ARTICLE, MAIN):
+            declared_chars[role] -= sum(node.n_chars for node in _landmarks(left_out, role))
+            if declared_chars[role] > _MIN_LANDMARK_SHARE * page.n_chars:
+                return list(_landmarks([page], role))
     return [page]
 
 
-def _texts(nodes: Sequence[Node]) -> Iterator[str]:
-    for node in nodes:
-        yield from (block.text for block in node.blocks)
-        yield from _texts(node.children)
-
-
 def _read(page: Node, keep: Callable[[Node, int], list[Block]]) -> str:
-    return "\n".join(_texts(_main_nodes(_pruned(page, page.n_chars, keep))))
+    main = _main_nodes(_result_of(_pruned(page, page.n_chars, keep)))
+    leaves = _outermost(main, lambda node: bool(node.blocks))
+    return "\n".join(block.text for leaf in leaves for block in leaf.blocks)
 
 
 def _unless_links(node: Node, article_chars: int) -> list[Block]:

@@ -117,6 +117,16 @@ def test_a_lone_page_is_read_by_its_markup(page, text):
     assert extracted(page) == [text]
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<main>", "<div class=with-sidebar>"])
+def test_roles_count_at_any_depth(unclosed):
+    pages = [
+        f"{unclosed * 3_000}<nav>Menu {n}</nav><article><h1>Day {n}</h1><p>{prose(n, 9)}</p>"
+        f"<div class=comments><div>First {n}</div>Second {n}</div></article><footer>{n}</footer>"
+        for n in range(2)
+    ]
+    assert extracted(*pages) == [f"Day {n}\n{prose(n, 9)}" for n in range(2)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <a <!-- > x &".split()))))
 def test_any_tag_soup_gives_clean_lines(soups):

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable
 
 from breedlens.llm.words import ALPHANUMERIC_LOWER
 
 ANCHOR_WORDS = 3
-REPLACEABLE_WORDS = 12
 
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
 _WORD_LIMIT = re.compile(r";words=(\d+)")
@@ -20,8 +19,12 @@ class TokenAutomaton:
 
     The markup is that of SPDX templates. Wording between ``<<beginOptional>>`` and
     ``<<endOptional>>`` may be left out as a whole, and such regions nest. ``<<var;name=holder>>``
-    stands for any words, up to ``REPLACEABLE_WORDS`` or as many as ``;words=N`` says. All other
-    wording is mandatory; case, punctuation and line breaks don't matter.
+    stands for any number of words, or for at most as many as ``;words=N`` says. All other wording
+    is mandatory; case, punctuation and line breaks don't matter.
+
+    A region of any length ends at the first ``ANCHOR_WORDS`` words of the mandatory wording after
+    it, and never runs on past such an opening of the template itself. So the start of a damaged
+    license is not joined to the end of a later one. Shorter wording is too common to end a region.
 
     State ``n`` means that the first ``n`` places of the template are done. The live states are the
     bits of one integer, so all ways through the template advance together, without backtracking.
@@ -29,12 +32,13 @@ class TokenAutomaton:
 
     def __init__(self, markup: str) -> None:
         self._expecting: dict[bytes, int] = defaultdict(int)
-        self._expecting_any = 0
+        self._expecting_any = self._looping = 0
+        self._loop_ends: list[tuple[int, int]] = []
         self._skips: list[tuple[int, int]] = []
         self._start = self.n_mandatory = 0
         self.anchor: list[bytes] = []
 
-        state, open_regions = 1, []
+        state, open_regions, open_loops = 1, [], 0
         parts = ["text", "", *_MARKUP.split(markup)]
         for tag, attributes, wording in zip(parts[::3], parts[1::3], parts[2::3]):
             if tag == "beginOptional":
@@ -43,17 +47,25 @@ class TokenAutomaton:
                 if not open_regions:
                     raise ValueError("an optional region ends that never began")
                 self._skips.append((open_regions.pop(), state))
-            elif tag == "var":
-                limit = _WORD_LIMIT.search(attributes)
-                after = state << (int(limit[1]) if limit else REPLACEABLE_WORDS)
+            elif tag == "var" and (limit := _WORD_LIMIT.search(attributes)):
+                after = state << int(limit[1])
                 self._expecting_any |= after - state
                 self._skips.append((after - state, after))
                 state = after
+            elif tag == "var":
+                # The loop has its own state, which skipping an optional region can't lead into.
+                loop, after = state << 1, state << 2
+                self._skips += [(state, loop), (loop, after)]
+                self._looping |= loop
+                state, open_loops = after, open_loops | loop
             words = wording.encode().translate(ALPHANUMERIC_LOWER).split()
             if words and not open_regions:
                 if not self.n_mandatory:
                     self._start, self.anchor = state, words[:ANCHOR_WORDS]
                 self.n_mandatory += len(words)
+                if open_loops and len(words) >= ANCHOR_WORDS:
+                    self._loop_ends.append((state << ANCHOR_WORDS, open_loops))
+                    open_loops = 0
             for word in words:
                 self._expecting[word] |= state
                 state <<= 1
@@ -63,9 +75,14 @@ class TokenAutomaton:
 
     def match(self, words: Iterable[bytes]) -> int | None:
         """The length of the shortest match that has its first mandatory word first, if any."""
-        live = self._start
+        live, recent, opening = self._start, deque(maxlen=ANCHOR_WORDS), deque(self.anchor)
         for n_read, word in enumerate(words, 1):
-            live = (live & (self._expecting.get(word, 0) | self._expecting_any)) << 1
+            recent.append(word)
+            staying = 0 if recent == opening else live & self._looping
+            live = (live & (self._expecting.get(word, 0) | self._expecting_any)) << 1 | staying
+            for reached, loops in self._loop_ends:
+                if live & reached:
+                    live &= ~loops
             if not live:
                 break
             for sources, target in self._skips:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import is_sound
 from breedlens.models.architectures import fresh_head
 from breedlens.models.forest import Forest, forest_probabilities
+from breedlens.models.forest_table import ForestTable
 from breedlens.models.linear import fit_softmax
 from breedlens.models.store import save_under_run
 from breedlens.models.training import Schedule, Shards, feature_moments, fit
@@ -60,8 +60,8 @@ def train_forest(
     usable = usable_samples(run, samples, width, n_classes)
     train, scores = train_rows(usable), _no_scores(usable)
     if not train.isEmpty():
-        run.save_model("random_forest", forest.fit(train, SAMPLE_KEY, n_classes))
-        model = RandomForestClassificationModel.load(run.model_path("random_forest"))
+        run.save_model("random_forest", forest.fit(train, SAMPLE_KEY, n_classes, run.stash))
+        model = ForestTable.load(run.spark, run.model_path("random_forest"))
         scores = forest_probabilities(_held_out(usable), model)
     return _publish(run, "random_forest", scores, n_classes)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from breedlens.models.forest import Forest, forest_probabilities
+from breedlens.models.forest_table import ForestTable
 from breedlens.models.store import DEFAULT_HEAD, ModelError, ModelStore, run_uri
 from breedlens.models.training import Schedule
 from breedlens.operators import history
@@ -121,6 +122,51 @@ def test_trees_grow_to_single_rows_unless_the_training_set_is_bounded(spark, tmp
     assert bootstrapped == pytest.approx(500, abs=4 * 500**0.5)
 
 
+def noisy_quadrants(spark, n_rows):
+    return spark.range(n_rows).selectExpr(
+        "id",
+        "transform(sequence(1, 5), n -> float(hash(id, n))) AS features",
+        "int(hash(id, 1) > 0) + 2 * int(hash(id, 2) > 0 OR id % 7 = 0) AS label",
+    )
+
+
+def test_forest_is_trained_and_applied_without_a_model_on_the_driver(
+    spark, run, tiny_dir, monkeypatch
+):
+    def refuse(*_):
+        pytest.fail("the whole forest was built in one process")
+
+    monkeypatch.setattr(RandomForestClassificationModel, "__init__", refuse)
+    predictions = feature_training.train_forest(run, samples_of(spark, tiny_dir), Forest(trees=3))
+    assert predictions.count() == held_out(spark, tiny_dir).count()
+
+
+def test_forest_is_the_same_however_its_rows_and_trees_are_divided(spark, tmp_path, monkeypatch):
+    rows, forest = noisy_quadrants(spark, 600), Forest(trees=4, max_depth=6)
+    forest.fit(rows, ["id"]).save(str(tmp_path / "whole"))
+    for name in ("ROWS_PER_GROUP", "ROWS_PER_CELL", "NODES_PER_CELL"):
+        monkeypatch.setattr(f"breedlens.models.forest.{name}", 100)
+    forest.fit(rows.repartition(3), ["id"]).save(str(tmp_path / "divided"))
+    whole, divided = (
+        spark.read.parquet(str(tmp_path / name / "data")).orderBy("treeID", "nodeData.id").collect()
+        for name in ("whole", "divided")
+    )
+    assert divided == whole
+
+    saved, twice = str(tmp_path / "divided"), rows.union(rows)
+    expected = forest_probabilities(twice, RandomForestClassificationModel.load(saved))
+    scored = forest_probabilities(twice, ForestTable.load(spark, saved))
+    assert_rows(scored, rows_of(expected))
+    assert np.mean([np.argmax(row.probs) == row.label for row in scored.collect()]) > 0.9
+
+
+def test_forest_learns_from_every_row_of_a_large_training_set(spark, tmp_path):
+    Forest(trees=1, max_depth=1).fit(noisy_quadrants(spark, 300_000), ["id"]).save(str(tmp_path))
+    root = spark.read.parquet(str(tmp_path / "data")).where("nodeData.id = 0").first().nodeData
+    assert root.rawCount == pytest.approx(300_000, abs=4 * 300_000**0.5)
+    assert root.split.featureIndex == 0
+
+
 @pytest.mark.parametrize("data_dir", ["tiny", "small", "awkward"], indirect=True)
 def test_softmax_reaches_the_exact_minimum(spark, run, data_dir):
     expected, loss = softmax_optimum(data_dir)

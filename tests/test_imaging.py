@@ -1,6 +1,7 @@
 """Decoding and pixel arithmetic. Cut-off and corrupted files are made up for the tests."""
 
 import struct
+import timeit
 
 import numpy as np
 import pyarrow as pa
@@ -202,6 +203,35 @@ def test_prepared_pixels_equal_the_literal_formula(spark, settings, pool):
     np.testing.assert_allclose(prepared.transpose(1, 2, 0), expected, atol=1e-4)
 
 
+@pytest.mark.parametrize("pool", [4, 7])
+def test_warps_are_exact_for_pictures_of_any_size(spark, pool):
+    sizes = [(1, 1), (3, 70), (16, 16), (24, 32), (75, 112), (224, 224), (301, 150)]
+    originals, settings = [noise(9, *size) for size in sizes], Warp(25, 0.2, -0.1, 0.3, 1.3, 0.8)
+    rows = pictures.decode_files(files_of(spark, [png(rgb) for rgb in originals]), max_side=400)
+    warped = apply_warps(rows.withColumn("settings", settings.settings()), pool)
+    (chunk,) = warped.orderBy("file_path").toArrow().combine_chunks().to_batches()
+    prepared = network_input(chunk, pool).transpose(1, 2, 3, 0)
+    for planes, rgb in zip(prepared, originals, strict=True):
+        full = brute_force.prepare(rgb, tuple(vars(settings).values()))
+        expected = full.reshape(224 // pool, pool, -1, pool, 3).mean(axis=(1, 3))
+        np.testing.assert_allclose(planes, expected, atol=1e-6)
+
+
+def test_warping_a_small_picture_costs_less_than_a_full_sized_one(spark):
+    def seconds(side):
+        picture = F.struct(
+            F.lit(side).alias("height"),
+            F.lit(side).alias("width"),
+            F.lit(noise(10, side, side).tobytes()).alias("rgb"),
+        )
+        settings = F.expr("array(double(id % 30), 0D, 0D, 0D, 1D, 1D, 0D)")
+        rows = spark.range(0, 1_500, 1, 1).withColumns({"picture": picture, "settings": settings})
+        sizes = apply_warps(rows, 7).select(F.length("picture.planes"))
+        return min(timeit.repeat(sizes.collect, number=1, repeat=3))
+
+    assert 0.5 * seconds(224) > seconds(32)
+
+
 def test_full_pixels_are_offered_plain_and_warped(spark):
     rgb = noise(7)
     rows = pictures.decode_files(files_of(spark, [png(rgb), b""]))

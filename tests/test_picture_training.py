@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from breedlens.models.architectures import LARGE_CNN
 from breedlens.models.store import ModelStore, run_uri
-from breedlens.models.training import Schedule
+from breedlens.models.training import Schedule, Shards
 from breedlens.operators import history
 from breedlens.operators.labels import STOCK_CLASSES
 from breedlens.plans import end_to_end, picture_training
@@ -68,6 +68,24 @@ def test_transfer_classifier_learns_and_reports_what_it_returns(spark, run, smal
     np.testing.assert_array_equal(default.base().parameters(), pretrained.base().parameters())
 
 
+def test_a_frozen_base_is_not_run_again_to_validate_each_epoch(spark, run, tiny_dir, monkeypatch):
+    def counted(shards, *arguments):
+        if "weight" not in shards.rows.columns:
+            reads_pictures.append("picture" in shards.rows.columns)
+        return total(shards, *arguments)
+
+    total, reads_pictures = Shards.total, []
+    monkeypatch.setattr(Shards, "total", counted)
+    data, pretrained = data_of(spark, tiny_dir), read_network(spark, tiny_dir)
+    schedule = Schedule(epochs=2, steps=1, keep="last")
+    picture_training.train_transfer_classifier(run, data, pretrained, schedule)
+    assert reads_pictures == [False, False]
+
+    val = run.table("held_out_predictions").read().where("split = 'val'").collect()
+    loss = run.log().where("stage = 'val' AND metric = 'loss' AND epoch = 2").first().metric_value
+    assert loss == pytest.approx(-np.log([row.probs[row.label] for row in val]).mean(), abs=1e-5)
+
+
 def test_tuning_the_last_five_layers_leaves_earlier_ones_alone(spark, run, awkward_dir):
     data, pretrained = data_of(spark, awkward_dir), read_network(spark, awkward_dir)
     rows = picture_training.train_transfer_classifier(

@@ -15,7 +15,7 @@ from breedlens.imaging import decoder, pixels
 from breedlens.runtime import ship_package
 
 # Rows per chunk, by the column that holds a network's input.
-CHUNK_ROWS = {"picture": 16, "features": 1024}
+CHUNK_ROWS = {"picture": 32, "features": 1024}
 
 
 def input_column(columns: Sequence[str]) -> str:

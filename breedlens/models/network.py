@@ -9,11 +9,11 @@ Vectors flow as (row, value).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
-from math import sqrt
+from math import prod, sqrt
 
 import numpy as np
 
@@ -21,6 +21,8 @@ from breedlens.functions.scrambling import uniform_at
 
 _PATCH_VALUES = 2**24
 _ADAM_BLOCK = 2**15
+_NARROW_CHANNELS = 32
+_CORNERS = tuple(product(range(2), repeat=2))
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,6 +57,13 @@ def _tiles(x: np.ndarray, side: int) -> Iterator[np.ndarray]:
         yield x[:, :, i:rows:side, j:columns:side]
 
 
+def _windows(x: np.ndarray, side: int) -> np.ndarray:
+    """A view of all ``_tiles`` at once, by their row and column inside the window."""
+    rows, columns = (length // side for length in x.shape[2:])
+    whole = x[:, :, : rows * side, : columns * side]
+    return whole.reshape(*x.shape[:2], rows, side, columns, side).transpose(3, 5, 0, 1, 2, 4)
+
+
 def _shifts(padded: np.ndarray, side: int) -> Iterator[np.ndarray]:
     """One view of ``padded`` for each position inside the convolution's window."""
     rows, columns = (length - side + 1 for length in padded.shape[2:])
@@ -89,7 +98,7 @@ def _forward(layer: Layer, x: np.ndarray) -> np.ndarray:
     elif layer.kind == "max_pool":
         out = reduce(np.maximum, _tiles(x, layer.side))
     elif layer.kind == "avg_pool":
-        out = reduce(np.add, _tiles(x, layer.side)) / layer.side**2
+        out = np.ascontiguousarray(_windows(x, layer.side)).sum(axis=(0, 1)) / layer.side**2
     else:
         out = x.transpose(1, 2, 3, 0).reshape(x.shape[1], -1)
     if layer.activation == "relu":
@@ -112,16 +121,81 @@ def _input_gradient(layer: Layer, x: np.ndarray, out: np.ndarray, slope: np.ndar
             view += part
         return inside
     gradient = np.zeros_like(x)
-    for view, tile in zip(_tiles(gradient, layer.side), _tiles(x, layer.side)):
-        if layer.kind == "avg_pool":
-            view += slope / layer.side**2
-        else:
-            # Of several equal maxima only the first is credited.
-            view += slope * (tile == out)
-            slope = slope - view
+    if layer.kind == "avg_pool":
+        _windows(gradient, layer.side)[...] = slope / layer.side**2
+    else:
+        _credit_maxima(_tiles(gradient, layer.side), _tiles(x, layer.side), out, slope)
     return gradient
 
 
+def _credit_maxima(
+    views: Iterable[np.ndarray], tiles: Iterable[np.ndarray], maxima: np.ndarray, slope: np.ndarray
+) -> None:
+    """Fill each view with the ``slope`` where its tile is the first to reach the maximum."""
+    for view, tile in zip(views, tiles):
+        np.multiply(slope, tile == maxima, out=view)
+        slope = slope - view
+
+
+class _PooledConv:
+    """A convolution and the 2 x 2 max pool after it, applied to ``x`` in one step.
+
+    The four pixels of a pool share one patch, a pixel wider than the window. That takes more
+    arithmetic but far less copying, which is where a narrow convolution spends its time.
+    """
+
+    def __init__(self, layer: Layer, x: np.ndarray) -> None:
+        self.x, self.side, n_out = x, layer.side, len(layer.bias)
+        rows, columns = (length // 2 for length in x.shape[2:])
+        window = (self.side + 1, self.side + 1, len(x))
+        weights = np.zeros((*window, 2, 2, n_out), layer.weights.dtype)
+        for view in self._by_corner(weights):
+            view[...] = layer.weights.reshape(view.shape)
+
+        padded, inside = _zero_border(x, self.side)
+        inside[...] = x
+        halves = {(i, j): padded[:, :, i::2, j::2].copy() for i, j in _CORNERS}
+        patches = np.empty((*window, x.shape[1], rows, columns), x.dtype)
+        for i, j in np.ndindex(window[:2]):
+            half = halves[i % 2, j % 2]
+            patches[i, j] = half[:, :, i // 2 : i // 2 + rows, j // 2 : j // 2 + columns]
+
+        self.weights, self.patches = (one.reshape(prod(window), -1) for one in (weights, patches))
+        self.corners = np.empty((4, n_out, *patches.shape[3:]), np.result_type(weights, x))
+        # One product per picture, so that its rounding doesn't depend on its place in the chunk.
+        inputs, outputs = (
+            one.reshape(-1, x.shape[1], rows * columns).swapaxes(0, 1)
+            for one in (patches, self.corners)
+        )
+        np.matmul(self.weights.T, inputs, out=outputs)
+        self.maxima = self.corners.max(axis=0)
+        self.out = self.maxima + layer.bias[:, None, None, None]
+        if layer.activation == "relu":
+            np.maximum(self.out, np.zeros(self.out.shape[1:], self.out.dtype), out=self.out)
+
+    def _by_corner(self, wide: np.ndarray) -> list[np.ndarray]:
+        """Where the layer's weights stand among the wider ones, for each pixel of the pool."""
+        wide = wide.reshape(self.side + 1, self.side + 1, len(self.x), 2, 2, -1)
+        return [wide[i : i + self.side, j : j + self.side, :, i, j] for i, j in _CORNERS]
+
+    def corner_slopes(self, slope: np.ndarray) -> np.ndarray:
+        """The slope by the convolution's output, given that by the pool's."""
+        spread = np.empty_like(self.corners)
+        _credit_maxima(spread, self.corners, self.maxima, slope)
+        return spread.reshape(4 * len(slope), -1)
+
+    def weight_gradient(self, corner_slopes: np.ndarray) -> np.ndarray:
+        return sum(self._by_corner(self.patches @ corner_slopes.T))
+
+    def input_gradient(self, corner_slopes: np.ndarray) -> np.ndarray:
+        wide, (pictures, rows, columns) = self.side + 1, self.out.shape[1:]
+        parts = (self.weights @ corner_slopes).reshape(wide, wide, -1, pictures, rows, columns)
+        padded, inside = _zero_border(self.x, self.side)
+        for i, j in np.ndindex(wide, wide):
+            padded[:, :, i : i + 2 * rows : 2, j : j + 2 * columns : 2] += parts[i, j]
+        return inside
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Layers in order. The first ``frozen`` of them keep their weights in training."""
@@ -174,12 +248,25 @@ class Network:
         runs = [slice(start, start + size) for start in range(0, x.shape[1], size)]
         return [(run, x[:, run]) for run in runs]
 
+    def _pooled_convs(self) -> set[int]:
+        """The places of the convolutions that are evaluated together with the next layer."""
+        return {
+            place
+            for place, (conv, pool) in enumerate(zip(self.layers, self.layers[1:]))
+            if (conv.kind, pool.kind, pool.side, pool.activation) == ("conv", "max_pool", 2, None)
+            and len(conv.bias) <= _NARROW_CHANNELS
+            and not conv.dropout
+        }
+
     def forward(self, x: np.ndarray) -> np.ndarray:
         """The last layer's output, one row per input, before any softmax and without dropout."""
-        outputs = []
+        outputs, pooled = [], self._pooled_convs()
         for _, values in self._pieces(x):
-            for layer in self.layers:
-                values = _forward(layer, values)
+            for place, layer in enumerate(self.layers):
+                if place in pooled:
+                    values = _PooledConv(layer, values).out
+                elif place - 1 not in pooled:
+                    values = _forward(layer, values)
             outputs.append(values)
         return np.concatenate(outputs)
 
@@ -229,9 +316,13 @@ class Network:
         row_weights: np.ndarray,
         seeds: np.ndarray | None = None,
     ) -> tuple[float, np.ndarray]:
-        values, kept_shares = [x], []
+        values, kept_shares, pooled = [x], [], dict.fromkeys(self._pooled_convs())
         for place, layer in enumerate(self.layers):
-            out = _forward(layer, values[-1])
+            if place in pooled:
+                pooled[place] = _PooledConv(layer, values[-1])
+                out = pooled[place].out
+            else:
+                out = values[-1] if place - 1 in pooled else _forward(layer, values[-1])
             kept_shares.append(1.0 if seeds is None else 1 - layer.dropout)
             if kept_shares[-1] < 1:
                 draws = uniform_at(seeds[:, None], (place << 32) + np.arange(out.shape[1]))
@@ -250,6 +341,13 @@ class Network:
             layer, x, out = self.layers[place], values[place], values.pop()
             if layer.activation == "relu":
                 slope = slope * (out > 0) / kept_shares[place]
+            if place - 1 in pooled:
+                continue
+            if conv := pooled.get(place):
+                corner_slopes = conv.corner_slopes(slope)
+                parts = [conv.weight_gradient(corner_slopes), slope.sum(axis=(1, 2, 3)), *parts]
+                slope = conv.input_gradient(corner_slopes) if place > first else None
+                continue
             if layer.kind == "dense":
                 parts = [x.T @ slope, slope.sum(axis=0), *parts]
             elif layer.kind == "conv":

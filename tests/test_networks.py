@@ -61,6 +61,20 @@ def test_a_batch_cut_up_to_save_memory_gives_the_same_results(monkeypatch):
     assert results() == pytest.approx(whole)
 
 
+def test_narrow_convolutions_share_patches_with_their_pool_and_agree(monkeypatch):
+    def results():
+        loss, gradient = network.loss_and_gradient(odd_sided, LABELS, ROW_WEIGHTS)
+        return [loss, *gradient, *network.forward(odd_sided).ravel()]
+
+    network = architectures.SMALL_CNN.build().split_input_pool()[1].in_double_precision()
+    odd_sided = np.random.default_rng(2).random((3, 5, 35, 33))
+    with monkeypatch.context() as patch:
+        patch.setattr("breedlens.models.network._patches", None)
+        together = results()
+    monkeypatch.setattr("breedlens.models.network._NARROW_CHANNELS", 0)
+    np.testing.assert_allclose(together, results(), atol=1e-12)
+
+
 def test_folding_the_scale_layer_keeps_the_function():
     network = every_kind_of_layer()
     folded = architectures.without_scaling(network)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import product
+from itertools import product, takewhile
 from math import prod, sqrt
 
 import numpy as np
@@ -268,7 +268,7 @@ class Network:
                 elif place - 1 not in pooled:
                     values = _forward(layer, values)
             outputs.append(values)
-        return np.concatenate(outputs)
+        return np.concatenate(outputs, axis=0 if outputs[0].ndim == 2 else 1)
 
     def _trainable(self) -> list[int]:
         places = range(self.frozen, len(self.layers))
@@ -358,6 +358,16 @@ class Network:
         return float(-log_probs[truth] @ row_weights), np.concatenate([p.ravel() for p in parts])
 
 
+def common_layers(networks: Iterable[Network]) -> int:
+    """How many layers from the start are the same in all these networks."""
+
+    def alike(layers: tuple[Layer, ...]) -> bool:
+        first, *others = (vars(layer).values() for layer in layers)
+        return all(all(map(np.array_equal, first, other)) for other in others)
+
+    return len(list(takewhile(alike, zip(*(network.layers for network in networks)))))
+
+
 @dataclass
 class Adam:
     """The state of the Adam optimiser (Kingma and Ba, 2015)."""

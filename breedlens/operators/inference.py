@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from breedlens.functions.numbers import argmax, is_sound
 from breedlens.imaging.chunks import list_column, map_chunks, network_input
-from breedlens.models.network import Network, softmax
+from breedlens.models.network import Network, common_layers, softmax
 from breedlens.models.store import share
 from breedlens.operators.labels import ClassMap
 from breedlens.operators.pictures import flag_unreadable
@@ -89,15 +88,21 @@ def scored_by_each(
     """One row per picture and network, with its key as ``name`` and ``probs``, from one pass.
 
     The pictures must have no ``settings``, as the networks may differ in how they pool. The
-    networks leave the executors when the block ends, so write the rows within it.
+    networks leave the executors when the block ends, so write the rows within it. Leading layers
+    that all of them have in common, such as a frozen base, are evaluated once.
     """
     shared = [share(pictures.sparkSession, network) for network in networks.values()]
     columns = [f"_probs_{place}" for place in range(len(networks))]
+    n_common = common_layers(networks.values())
 
     def score(chunk: pa.RecordBatch) -> list[pa.Array]:
-        prepared = cache(partial(network_input, chunk))
-        parts = (one.value.split_input_pool() for one in shared)
-        logits = (rest.forward(prepared(pool)).astype(np.float64) for pool, rest in parts)
+        begun, logits = {}, []
+        for network in (one.value for one in shared):
+            pool, rest = network.split_input_pool()
+            cut = max(n_common - len(network.layers) + len(rest.layers), 0)
+            if pool not in begun:
+                begun[pool] = Network(rest.layers[:cut]).forward(network_input(chunk, pool))
+            logits.append(Network(rest.layers[cut:]).forward(begun[pool]).astype(np.float64))
         return [list_column(softmax(values)) for values in logits]
 
     try:

@@ -64,7 +64,12 @@ def network_input(chunk: pa.RecordBatch, pool: int = 1) -> np.ndarray:
     """The chunk's feature vectors, or its pictures resized, scaled and pooled."""
     if input_column(chunk.column_names) == "features":
         return chunk["features"].flatten().to_numpy().reshape(len(chunk), -1)
-    return np.stack([_planes(picture, pool) for picture in chunk["picture"].to_pylist()], axis=1)
+    pictures, side = chunk["picture"], pixels.SIDE // pool
+    if "planes" in pictures.type.names and not pictures.field("planes").null_count:
+        packed = pictures.field("planes").cast(pa.binary(4 * 3 * side**2))
+        planes = np.frombuffer(packed.buffers()[1], "<f4").reshape(-1, 3, side, side)
+        return planes[packed.offset : packed.offset + len(packed)].transpose(1, 0, 2, 3)
+    return np.stack([_planes(picture, pool) for picture in pictures.to_pylist()], axis=1)
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:

@@ -232,6 +232,13 @@ def test_warping_a_small_picture_costs_less_than_a_full_sized_one(spark):
     assert 0.5 * seconds(224) > seconds(32)
 
 
+def test_warped_pictures_are_not_unpacked_one_by_one(monkeypatch):
+    monkeypatch.setattr("breedlens.imaging.chunks._planes", None)
+    planes = np.random.default_rng(0).random((5, 3, 4, 4), np.float32)
+    chunk = pa.record_batch({"picture": [{"planes": one.tobytes()} for one in planes]})
+    np.testing.assert_array_equal(network_input(chunk[1:4], 56), planes[1:4].transpose(1, 0, 2, 3))
+
+
 def test_full_pixels_are_offered_plain_and_warped(spark):
     rgb = noise(7)
     rows = pictures.decode_files(files_of(spark, [png(rgb), b""]))

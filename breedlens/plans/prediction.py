@@ -8,6 +8,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from breedlens.imaging.chunks import small_batches
 from breedlens.models.network import Network
 from breedlens.models.store import ModelStore
 from breedlens.operators.inference import MODELS_PER_PASS, classify, scored_by_each
@@ -36,7 +37,8 @@ def predict_folder(
     """Replace the predictions table and its CSV copy by the scores of all new pictures."""
     listed = new_pictures(files, folder)
     pictures = decode_files(listed, "modified_at").withColumnRenamed("file_path", PATH)
-    scored = run.stash(classify(pictures, network, classes, run.started_at))
+    with small_batches(run.spark):
+        scored = run.stash(classify(pictures, network, classes, run.started_at))
     unreadable = run.quarantine("new_pictures", scored.select(PATH, "reason"))
 
     table = run.workspace.predictions

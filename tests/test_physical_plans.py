@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from breedlens.queries.pictures import image_warp
 from breedlens.runtime import materialize
 from breedlens.sources.inputs import read_table
 from tests.comparing import assert_rows, final_plan, rows_of
+from tests.made_up import png
 
 
 @pytest.fixture
@@ -111,6 +114,22 @@ def test_stored_pictures_come_in_row_groups_that_fit_a_readers_memory(spark):
     assert pq.read_metadata(*stored.inputFiles()).num_row_groups == 4
 
 
+def test_python_gets_a_few_megabytes_of_pictures_at_a_time(spark, run):
+    def measure(batches):
+        for batch in batches:
+            sizes = pa.array([batch.nbytes] * len(batch))
+            yield batch.select(["file_path", "reason"]).append_column("batch_bytes", sizes)
+
+    def measured(decoded):
+        schema = "file_path string, reason string, batch_bytes bigint"
+        return decoded.coalesce(1).mapInArrow(measure, schema)
+
+    content = F.lit(png(np.zeros((224, 224, 3), np.uint8))).alias("content")
+    files = spark.range(200).select(F.col("id").cast("string").alias("file_path"), content)
+    rows = preparation.process_files(run, "measured", files, measured).collect()
+    assert len(rows) == 200 and max(row.batch_bytes for row in rows) < 4 * 2**20
+
+
 def test_scoring_stored_vectors_stays_in_generated_code(spark, tiny_dir):
     plan = final_plan(evaluation.weighted_metrics(spark, tiny_dir))
     for slow in ("lambda", "Python", "SortAggregate", "SinglePartition"):
